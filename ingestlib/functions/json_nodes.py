@@ -1,0 +1,165 @@
+"""Exact access to raw JSON through ``from_json``. Functions take and return Spark SQL text.
+
+Ingestion has to tell ``7`` from ``"7"``, keep ``1.50`` and the order of keys as they were sent,
+and refuse a document with anything after its end. Neither ``from_json`` nor ``VARIANT`` does all
+that, so ``parse`` first marks the text: every string gets a leading space, and every fraction is
+put in quotes so that its digits survive. A value then comes back as a *node*, a string column
+whose first character tells its kind:
+
+=================  ==========================================================
+JSON               node
+=================  ==========================================================
+null or missing    NULL
+string             a space, then the string
+number, boolean    as written
+list, object       compact marked JSON, opened by ``elements``, ``fields`` or
+                   ``members``
+=================  ==========================================================
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from ingestlib.functions.sql import function, identifier, let, literal
+
+NODE = "string"
+LIST = "array<string>"
+MEMBERS = "map<string,string>"
+
+Shape = str | Mapping[str, "Shape"]
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_NEXT_FRACTION = rf'\G((?:"[^"]*+"|[^"\d-]++|(?!{_FRACTION})[\d.eE+-]++)*+)({_FRACTION})'
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+_MARKED_TOKEN = r'(") ((?:[^"\\]++|\\.)*+")|"([^"]*+)"'
+
+
+def parse(text: str, shape: Shape = NODE) -> str:
+    """The JSON document ``text``; NULL if it is invalid or does not have the ``shape``.
+
+    A shape is ``NODE``, ``LIST``, ``MEMBERS`` or a mapping from keys to shapes, which gives a
+    struct. It opens several levels of a document in one pass.
+    """
+    return let(_read(text, shape), lambda read: f"if({_is_whole(read)}, {_unmarked(read, shape)}, NULL)")
+
+
+def is_valid(text: str) -> str:
+    """Whether all of ``text`` is one JSON value of any kind, ``null`` included."""
+    return let(_read(text, NODE), lambda read: f"coalesce({_is_whole(read)}, false)")
+
+
+def _read(text: str, shape: Shape) -> str:
+    # The document is put before an end mark, which the parser only reaches if nothing trails it.
+    unescaped = rf"""replace(replace({text}, r'\\', '\\u005c'), r'\"', '\\u0022')"""
+    framed = f"""concat('{{"value":[', replace({unescaped}, '"', '" '), ',null],"ended":true}}')"""
+    marked = let(
+        framed,
+        lambda json: f"if({json} RLIKE {literal(_MAY_HOLD_FRACTION)}, "
+        f"""regexp_replace({json}, {literal(_NEXT_FRACTION)}, '$1"$2"'), {json})""",
+    )
+    layout = f"struct<value:array<{_layout(shape, ' ')}>,ended:boolean,error:string>"
+    return f"from_json({marked}, {literal(layout)}, {_STRICT})"
+
+
+def _is_whole(read: str) -> str:
+    return f"({read}.error IS NULL AND {read}.ended AND size({read}.value) = 2)"
+
+
+def _unmarked(read: str, shape: Shape) -> str:
+    return f"CAST({read}.value[0] AS {_layout(shape, '')})"
+
+
+def _layout(shape: Shape, mark: str) -> str:
+    if isinstance(shape, str):
+        return shape
+    inner = ",".join(f"{identifier(mark + key)}:{_layout(value, mark)}" for key, value in shape.items())
+    return f"struct<{inner} >"
+
+
+def is_string(node: str) -> str:
+    """Whether the node is a JSON string."""
+    return f"startswith({node}, ' ')"
+
+
+def is_number(node: str) -> str:
+    """Whether the node is a JSON number."""
+    return f"(substring({node}, 1, 1) >= '-' AND substring({node}, 1, 1) <= '9')"
+
+
+def is_list(node: str) -> str:
+    """Whether the node is a JSON list."""
+    return f"startswith({node}, '[')"
+
+
+def is_object(node: str) -> str:
+    """Whether the node is a JSON object."""
+    return f"startswith({node}, '{{')"
+
+
+def is_filled_object(node: str) -> str:
+    """Whether the node is a JSON object with at least one key."""
+    return f"""startswith({node}, '{{"')"""
+
+
+def elements(node: str) -> str:
+    """The nodes of a list; NULL for any other kind."""
+    return f"from_json(if({is_list(node)}, {node}, NULL), '{LIST}')"
+
+
+def fields(node: str, keys: Sequence[str], body: Callable[[list[str]], str]) -> str:
+    """Open an object once and give ``body`` the nodes under ``keys``; all NULL for other kinds."""
+    if not keys:
+        return body([])
+    wanted = _layout(dict.fromkeys(keys, NODE), " ")
+    numbered = _layout({f"f{index}": NODE for index in range(len(keys))}, "")
+    opened = f"CAST(from_json(if({is_object(node)}, {node}, NULL), {literal(wanted)}) AS {numbered})"
+    return let(opened, lambda struct: body([f"{struct}.f{index}" for index in range(len(keys))]))
+
+
+def field(node: str, key: str, body: Callable[[str], str] = str) -> str:
+    """The node under one key of an object, passed through ``body``."""
+    return fields(node, [key], lambda nodes: body(nodes[0]))
+
+
+def members(node: str) -> str:
+    """An object as a map for ``member`` and ``entries``; NULL for any other kind."""
+    return without_repeats(f"from_json(if({is_object(node)}, {node}, NULL), '{MEMBERS}')")
+
+
+def without_repeats(object_members: str) -> str:
+    """Of the members that share a key, keep the last."""
+
+    def last_of_each(found: str) -> str:
+        later_keys = f"slice(map_keys({found}), _index + 2, size({found}))"
+        kept = f"filter(map_entries({found}), (_entry, _index) -> NOT array_contains({later_keys}, _entry.key))"
+        return f"if(size(array_distinct(map_keys({found}))) < size({found}), map_from_entries({kept}), {found})"
+
+    return let(object_members, last_of_each)
+
+
+def member(object_members: str, key: str) -> str:
+    """The node under a key, which is given as an expression."""
+    return f"{object_members}[concat(' ', {key})]"
+
+
+def entries(object_members: str) -> str:
+    """The members as an array of ``struct<key, node>``, in the order in which they were sent."""
+    entry = function(lambda found: f"named_struct('key', substring({found}.key, 2), 'node', {found}.value)")
+    return f"transform(map_entries({object_members}), {entry})"
+
+
+def text(node: str) -> str:
+    """A string's own text, and compact JSON for any other kind."""
+    return (
+        f"CASE WHEN {is_string(node)} THEN substring({node}, 2) "
+        f"WHEN {is_list(node)} OR {is_object(node)} THEN regexp_replace({node}, {literal(_MARKED_TOKEN)}, '$1$2$3') "
+        f"ELSE {node} END"
+    )
+
+
+def json_text(node: str) -> str:
+    """The node as compact JSON, strings in quotes."""
+    quoted = let(f"to_json(array(substring({node}, 2)))", lambda json: f"substring({json}, 2, length({json}) - 2)")
+    return f"if({is_string(node)}, {quoted}, {text(node)})"

@@ -1,0 +1 @@
+"""Jobs that span the services: specs, the table catalogue, landed pages, plug-in sources and quality checks."""

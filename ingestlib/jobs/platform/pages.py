@@ -1,0 +1,94 @@
+"""Landed API pages of all services, whatever their envelope."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ingestlib.functions import json_nodes as json
+from ingestlib.functions.convert import only_identifier, only_integer
+from ingestlib.functions.instants import iso_text, utc_instant
+from ingestlib.functions.sql import let, named_struct
+from ingestlib.operators import envelopes
+from ingestlib.operators.conform import RecordSchema, evaluate_once
+from ingestlib.operators.cursors import next_cursor
+from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON
+from ingestlib.operators.joins import lookup
+from ingestlib.operators.rejects import accepted, reject_counts
+from ingestlib.sinks.table import Table
+from ingestlib.sinks.warehouse import Warehouse, warehouse_for
+from ingestlib.sources.landing import read_table
+from ingestlib.streaming.flows import load
+from ingestlib.workspace import cached
+
+# Where each service puts the records of a page.
+ENVELOPES = {
+    "code": envelopes.bare_list(),
+    "payments": envelopes.list_under("data"),
+    "desk": envelopes.list_named_by("resource"),
+    "people": envelopes.list_under("results"),
+}
+ANY_ENVELOPE = envelopes.envelope_by("source_name", ENVELOPES)
+KEY_NAME = "CASE resource WHEN 'commits' THEN 'sha' WHEN 'profiles' THEN '$distinct_id' ELSE 'id' END"
+
+CURSOR_KEY = ["resource", "account"]
+CURSOR_FIELDS = RecordSchema(
+    "updated_at string, created bigint, commit struct<author: struct<date: string>>",
+    rules={"created": only_integer},
+    checked=(),
+)
+
+
+def unpack_envelopes(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write every record of every page, as JSON stamped with resource and account, to ``api_records``.
+
+    Failed and unreadable pages, and elements that are no objects, go to its quarantine and are
+    counted in ``api_record_rejects``.
+    """
+
+    def described(members: str) -> str:
+        key = let(json.member(members, KEY_NAME), only_identifier)
+        return named_struct({"record_key": key, "field_count": f"bigint(size({members}))", "record_json": RECORD_JSON})
+
+    warehouse = warehouse_for(spark, warehouse)
+    stamps = ("source_name", "resource", "account")
+    records = envelopes.unpack_pages(read_table(spark, landing, "api_pages"), ANY_ENVELOPE, stamps)
+    rows = evaluate_once(records, "_described", let(json.members(RECORD), described)).select("*", "_described.*")
+    table = warehouse.table("api_records")
+    stored = load(rows.drop("_described", RECORD), table, Table.overwrite)
+    warehouse.replace("api_record_rejects", reject_counts(table.quarantine.read()))
+    return stored.select(*PAGE_ORDER, *stamps, "record_key", "field_count")
+
+
+def next_cursors(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Work out where each account's resource resumes, in the form its service takes, and keep it in ``cursors``.
+
+    Where the landed pages give no cursor, the stored one stays.
+    """
+    pages = read_table(spark, landing, "api_pages")
+    records = accepted(envelopes.typed_records(pages, ANY_ENVELOPE, CURSOR_FIELDS, [*CURSOR_KEY, "page_no"]))
+    updated, authored = (F.unix_seconds(utc_instant(path)) for path in ("updated_at", "commit.author.date"))
+    cursor_by_resources = {
+        ("issues", "pulls"): iso_text(next_cursor(updated)),
+        ("commits",): iso_text(F.max(authored)),
+        ("customers", "charges", "refunds", "invoices"): F.max("created"),
+        ("users",): F.max(updated),
+        ("articles",): F.max("page_no"),
+    }
+    choices = (F.when(F.col("resource").isin(*names), value.cast("string")) for names, value in cursor_by_resources.items())
+    reached = (
+        records.unionByName(pages.select(CURSOR_KEY), allowMissingColumns=True)
+        .groupBy(CURSOR_KEY)
+        .agg(F.count("page_id").alias("record_count"), F.coalesce(*choices).alias("next_cursor"))
+    )
+
+    def keeping_stored(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return reached
+        both = lookup(reached, stored.selectExpr(*CURSOR_KEY, "next_cursor AS stored_cursor"), CURSOR_KEY)
+        return both.withColumn("next_cursor", F.coalesce("next_cursor", "stored_cursor")).drop("stored_cursor")
+
+    table = warehouse_for(spark, warehouse).table("cursors")
+    with cached(reached):
+        table.merge(reached, CURSOR_KEY, keeping_stored)
+    return table.read()

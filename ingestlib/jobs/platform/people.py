@@ -1,0 +1,49 @@
+"""The same people in four services."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ingestlib.functions.text import folded
+from ingestlib.jobs.analytics.profiles import PROFILE_CHANGES, profile_changes
+from ingestlib.jobs.crm.feeds import live_objects
+from ingestlib.jobs.helpdesk.feeds import PAGED_CHANGES, paged_changes
+from ingestlib.jobs.payments.records import latest_objects
+from ingestlib.operators.changes import latest
+from ingestlib.operators.conform import RecordSchema, conform_json
+from ingestlib.operators.rejects import accepted
+from ingestlib.sources.landing import read_table
+
+
+def people_across_sources(spark: SparkSession, landing: str) -> DataFrame:
+    """Per email address, its current CRM contacts, payment customers, help-desk users and analytics profiles.
+
+    The sources are stacked and aggregated rather than joined, so an address that very many
+    records share multiplies nothing.
+    """
+    pages = read_table(spark, landing, "api_pages")
+    contacts = live_objects(spark, landing, "properties").where("object_type = 'contacts'")
+    customers = latest_objects(spark, landing, "customers", "email string, deleted boolean")
+    users = latest(accepted(paged_changes(pages.where("resource = 'users'"))), PAGED_CHANGES)
+    profiles = latest(accepted(profile_changes(pages)), PROFILE_CHANGES)
+    sources = {
+        "contact_count": conform_json(contacts, "properties", RecordSchema("email string", checked=())).select("email"),
+        "customer_count": customers.where("NOT deleted <=> true").select("email"),
+        "desk_user_count": users.select("email"),
+        "profile_count": profiles.selectExpr("properties.`$email` AS email", "last_seen"),
+    }
+    labelled = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    return (
+        reduce(lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True), labelled)
+        .withColumn("email", folded("email"))
+        .where("email <> ''")
+        .groupBy("email")
+        .agg(
+            *(F.expr(f"count_if(source = '{name}') AS {name}") for name in sources),
+            F.expr(" + ".join(f"bigint(bool_or(source = '{name}'))" for name in sources)).alias("source_count"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )

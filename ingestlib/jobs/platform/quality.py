@@ -1,0 +1,77 @@
+"""A report on whether tables keep their promises."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import chain
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ingestlib.functions.instants import ISO_MILLISECONDS, ISO_SECONDS
+from ingestlib.operators.quality import TableExpectation, check_rows, check_schema
+from ingestlib.sinks.warehouse import Warehouse, warehouse_for
+from ingestlib.sources.landing import table_path
+from ingestlib.workspace import concurrently, small_frame
+
+SAMPLE_ROWS = 3
+LANDED_EXPECTATIONS = (
+    TableExpectation("ticket_feed", ["ticket_id"], "updated_at", cursor_layout=ISO_SECONDS),
+    TableExpectation("ticket_events", ["event_id"], "updated_at", cursor_layout=ISO_SECONDS),
+    TableExpectation("crm_records", ["object_type", "record_id"], "updated_at", "cdc_with_deletes", ISO_MILLISECONDS),
+    TableExpectation("place_snapshots", ["sync_no", "place_id"], mode="snapshot"),
+    TableExpectation("cohort_members", ["sync_no", "cohort_id", "distinct_id"], mode="snapshot"),
+)
+
+_REPORT = """table_name string, scope string, check_name string, checked_rows bigint, failed_rows bigint, status string,
+    problems array<string>, sample_rows array<string>"""
+
+
+def quality_report(
+    spark: SparkSession, read: Callable[[str], DataFrame], expectations: Sequence[TableExpectation]
+) -> DataFrame:
+    """Check any tables: one row per table and check, of the ``scope`` 'schema' or 'rows', 'PASSED' or 'FAILED'.
+
+    A table that cannot be read gives an 'ERROR' row, and the others are still checked; a readable
+    one gives a few ``sample_rows``. ``success_rate`` is the percentage of the scope's checks that passed.
+    """
+
+    def check(expected: TableExpectation) -> list[tuple]:
+        try:
+            return _findings(read(expected.name), expected)
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            return [(expected.name, "rows", "readable", None, None, "ERROR", [str(error)], None)]
+
+    report = small_frame(spark, chain(*concurrently(spark, check, expectations)), _REPORT)
+    return report.withColumn("success_rate", F.avg(F.expr("if(status = 'PASSED', 100D, 0D)")).over(Window.partitionBy("scope")))
+
+
+def connector_quality_report(
+    spark: SparkSession,
+    landing: str,
+    warehouse: Warehouse | None = None,
+    *,
+    expectations: Sequence[TableExpectation] = LANDED_EXPECTATIONS,
+) -> DataFrame:
+    """Write the ``quality_report`` of the landed tables, as their files have them, and return its checks of rows."""
+    report = quality_report(spark, lambda name: spark.read.parquet(table_path(landing, name)), expectations)
+    stored = warehouse_for(spark, warehouse).replace("quality_report", report)
+    return stored.where("scope = 'rows'").drop("scope", "problems", "sample_rows")
+
+
+def _findings(rows: DataFrame, expected: TableExpectation) -> list[tuple]:
+    samples = [row[0] for row in rows.select(F.to_json(F.struct("*"))).take(SAMPLE_ROWS)]
+    findings = [(expected.name, "schema", "readable", None, None, "PASSED", None, samples)]
+    problems = dict(check_schema(rows.schema, expected))
+    findings += [(expected.name, "schema", name, None, None, _status(found), found, None) for name, found in problems.items()]
+    if not problems["key_declared"] and not problems["cursor_declared"]:
+        failures = check_rows(rows, expected).first().asDict()
+        checked = failures.pop("checked_rows")
+        findings += [(expected.name, "rows", name, checked, failed, _status(failed), None, None) for name, failed in failures.items()]
+    return findings
+
+
+def _status(failures: int | list[str]) -> str:
+    return "FAILED" if failures else "PASSED"

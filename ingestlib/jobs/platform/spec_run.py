@@ -1,0 +1,57 @@
+"""Ingest the landed feeds and snapshots by a spec."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ingestlib.jobs.crm import feeds as crm
+from ingestlib.jobs.helpdesk.feeds import with_update_time
+from ingestlib.plans.ingest import ingest
+from ingestlib.sinks.warehouse import Warehouse, warehouse_for
+from ingestlib.sources.base import LandedSource, LandedTable, TableInfo
+
+FEEDS = {
+    "ticket_feed": LandedTable(
+        "ticket_feed", TableInfo(["ticket_id"], "updated_at", tie_breakers=["row_id"]), with_update_time
+    ),
+    "crm_records": LandedTable(
+        "crm_records", TableInfo(crm.OBJECT_KEY, "updated_at", "cdc_with_deletes", ["row_id"]), crm.upserts, crm.deletes
+    ),
+    "place_snapshots": LandedTable(
+        "place_snapshots",
+        TableInfo(["place_id"], mode="snapshot", tie_breakers=["row_id"], snapshot_by="sync_no", ignored=["fetched_at"]),
+    ),
+}
+
+
+def _table(source_table: str, destination_table: str, **configuration: Any) -> dict:
+    table = {"source_table": source_table, "destination_table": destination_table, "table_configuration": configuration}
+    return {"table": table}
+
+
+STANDARD_SPEC = {
+    "objects": [
+        _table("ticket_feed", "tickets"),
+        _table("ticket_feed", "tickets_history", scd_type="SCD_TYPE_2"),
+        _table("ticket_feed", "tickets_log", scd_type="APPEND_ONLY"),
+        _table("ticket_feed", "last_ticket_per_requester", primary_keys=["requester_id"], sequence_by="fetched_at"),
+        _table("crm_records", "crm"),
+        _table("place_snapshots", "places_history", scd_type="scd_type_2"),
+    ]
+}
+
+
+def ingest_spec_run(
+    spark: SparkSession,
+    landing: str,
+    warehouse: Warehouse | None = None,
+    *,
+    spec: Mapping[str, Any] = STANDARD_SPEC,
+    full_refresh: bool | Collection[str] = False,
+) -> DataFrame:
+    """Ingest tickets, CRM objects and places into the destinations of a spec, and report each one."""
+    source = LandedSource(spark, landing, FEEDS)
+    return ingest(spark, spec, source, warehouse_for(spark, warehouse), full_refresh=full_refresh)

@@ -1,0 +1,48 @@
+"""The few file operations that commits need, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """Small files below one folder. Nothing here removes or replaces a file."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_class(path)
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this relative name."""
+        return self._files.exists(self._path(name))
+
+    def list(self, name: str) -> list[str]:
+        """The names in a sub-folder; none if it is missing."""
+        if not self.exists(name):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path(name))]
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a new file that readers see either whole or not at all."""
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(draft, self._path(name)):
+            raise FileExistsError(f"{self._path(name)} was written by someone else.")
+
+    def _path(self, name: str):
+        return self._path_class(self._root, name)
