@@ -62,7 +62,7 @@ def invoice_lines_sync(spark: SparkSession, landing: str, warehouse: Warehouse |
         "lines_incomplete": "lines.has_more <=> true",
     }
     invoice = ({"invoice_id": "id"}, "position", "customer", "currency", "status")
-    return flatten(explode_keep(invoices, "lines.data", "line"), *invoice, line)
+    return flatten(explode_keep(invoices.drop("position"), "lines.data", "line"), *invoice, line)
 
 
 def payments_net_revenue(spark: SparkSession, landing: str) -> DataFrame:

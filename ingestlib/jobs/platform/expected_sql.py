@@ -1,0 +1,103 @@
+"""The results of the jobs that span services, stated independently in DuckDB SQL for the tests."""
+
+from ingestlib.jobs.analytics.expected_sql import PROFILES
+from ingestlib.jobs.crm.expected_sql import CRM_LIVE_OBJECTS
+from ingestlib.jobs.helpdesk.expected_sql import (
+    DESK_PAGED_RECORDS,
+    TICKETS_SYNC_HISTORY,
+    TICKETS_SYNC_LATEST,
+    USABLE_TICKET_ROWS,
+)
+from ingestlib.jobs.maps.expected_sql import PLACE_HISTORY
+from ingestlib.jobs.payments.expected_sql import LAST_PAYMENT_DELIVERIES
+from ingestlib.jobs.sql_snippets import OPTIONAL_MILLISECONDS, instant, json_id, json_integer, page_records
+
+_RECORDS = page_records(
+    "source_name IN ('code', 'payments', 'desk', 'people')",
+    """CASE source_name WHEN 'code' THEN '$' WHEN 'payments' THEN '/data' WHEN 'desk' THEN '/' || resource
+       ELSE '/results' END""",
+)
+
+UNPACKED_RECORDS = f"""
+    SELECT page_id, position, source_name, resource, account, {json_id("r -> key_path")} AS record_key,
+           len(list_distinct(json_keys(r))) AS field_count
+    FROM (
+        SELECT *, CASE resource WHEN 'commits' THEN '/sha' WHEN 'profiles' THEN '/$distinct_id' ELSE '/id' END
+                      AS key_path
+        FROM ({_RECORDS})
+    )"""
+
+NEXT_CURSORS = f"""
+    SELECT resource, account, count(r) AS record_count,
+           CASE WHEN resource IN ('issues', 'pulls')
+                THEN strftime(max(updated_at) - INTERVAL 300 SECOND, '%Y-%m-%dT%H:%M:%SZ')
+                WHEN resource = 'commits' THEN strftime(max(authored_at), '%Y-%m-%dT%H:%M:%SZ')
+                WHEN resource IN ('customers', 'charges', 'refunds', 'invoices')
+                THEN max({json_integer("r -> 'created'")})::VARCHAR
+                WHEN resource = 'users' THEN epoch(max(updated_at))::BIGINT::VARCHAR
+                WHEN resource = 'articles' THEN max(page_no)::VARCHAR END AS next_cursor
+    FROM (SELECT DISTINCT resource, account FROM api_pages) LEFT JOIN (
+        SELECT *, {instant("(r ->> 'updated_at')")} AS updated_at,
+               {instant("(r ->> '$.commit.author.date')")} AS authored_at
+        FROM ({_RECORDS})
+    ) USING (resource, account)
+    GROUP BY resource, account"""
+
+PEOPLE_ACROSS_SOURCES = f"""
+    WITH mentions(source, address, last_seen) AS (
+        SELECT 'contacts', try_cast(properties AS JSON) ->> 'email', NULL::TIMESTAMP
+        FROM ({CRM_LIVE_OBJECTS}) WHERE object_type = 'contacts'
+        UNION ALL
+        SELECT 'customers', r ->> 'email', NULL
+        FROM ({LAST_PAYMENT_DELIVERIES}) WHERE resource = 'customers' AND NOT is_deleted
+        UNION ALL SELECT 'users', email, NULL FROM ({DESK_PAGED_RECORDS}) WHERE resource = 'users'
+        UNION ALL SELECT 'profiles', email, last_seen FROM ({PROFILES})
+    )
+    SELECT lower(trim(address, ' ')) AS email, count(*) FILTER (source = 'contacts') AS contact_count,
+           count(*) FILTER (source = 'customers') AS customer_count,
+           count(*) FILTER (source = 'users') AS desk_user_count,
+           count(*) FILTER (source = 'profiles') AS profile_count, count(DISTINCT source) AS source_count,
+           max(last_seen) AS last_seen
+    FROM mentions WHERE email <> '' GROUP BY email"""
+
+SERVED_TICKETS = f"""
+    SELECT DISTINCT row_id, ticket_id, status, priority, via.channel, tags, updated_at FROM ({USABLE_TICKET_ROWS})
+    WHERE updated_at >= TIMESTAMP '2025-02-01' AND status IN ('open', 'pending')"""
+
+SERVED_DEALS = """
+    SELECT row_id, if(archived, 'delete', 'upsert') AS flow, record_id,
+           if(archived AND archived_at <> '', archived_at, updated_at) AS cursor_text
+    FROM crm_records WHERE object_type = 'deals'"""
+
+SPEC_DESTINATIONS = f"""
+    SELECT * REPLACE (scd_type::BIGINT AS scd_type) FROM (VALUES
+        ('tickets', 'ticket_feed', 'cdc', 1, (SELECT count(*) FROM ({TICKETS_SYNC_LATEST}))),
+        ('tickets_history', 'ticket_feed', 'cdc', 2, (SELECT count(*) FROM ({TICKETS_SYNC_HISTORY}))),
+        ('tickets_log', 'ticket_feed', 'append', NULL, (SELECT count(*) FROM ticket_feed)),
+        ('last_ticket_per_requester', 'ticket_feed', 'cdc', 1, (SELECT count(DISTINCT requester_id) FROM ticket_feed)),
+        ('crm', 'crm_records', 'cdc_with_deletes', 1, (SELECT count(*) FROM ({CRM_LIVE_OBJECTS}))),
+        ('places_history', 'place_snapshots', 'snapshot', 2, (SELECT count(*) FROM ({PLACE_HISTORY})))
+    ) report(destination, source_table, ingestion_type, scd_type, row_count)"""
+
+
+def _checks(table: str, keys: str, cursor: str | None = None) -> str:
+    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys.split(", "))
+    second, failing = "key_unique", f"count(*) FILTER ({filled}) - count(DISTINCT row({keys})) FILTER ({filled})"
+    if cursor:
+        second, failing = "cursor_valid", f"count(*) - count({cursor})"
+    return f"""
+        SELECT '{table}' AS table_name, unnest(['key_filled', '{second}']) AS check_name, count(*) AS checked_rows,
+               unnest([count(*) FILTER (NOT ({filled})), {failing}]) AS failed_rows
+        FROM {table}"""
+
+
+QUALITY_REPORT = f"""
+    SELECT *, if(failed_rows = 0, 'PASSED', 'FAILED') AS status,
+           avg(if(failed_rows = 0, 100, 0)) OVER () AS success_rate
+    FROM (
+        {_checks("ticket_feed", "ticket_id", instant("updated_at"))}
+        UNION ALL {_checks("ticket_events", "event_id", instant("updated_at"))}
+        UNION ALL {_checks("crm_records", "object_type, record_id", instant("updated_at", OPTIONAL_MILLISECONDS))}
+        UNION ALL {_checks("place_snapshots", "sync_no, place_id")}
+        UNION ALL {_checks("cohort_members", "sync_no, cohort_id, distinct_id")}
+    )"""

@@ -70,7 +70,7 @@ class LandedFeeds(Connector):
         if not groups:
             return offset
         first, last = min(group.first_id for group in groups), max(group.last_id for group in groups)
-        step = min((last - first) // MIN_BATCHES + 1, MAX_IDS_PER_BATCH)
+        step = (last - first) // MIN_BATCHES + 1
         return {"row_id": min(offset.get("row_id", first - 1) + step, last)}
 
     def pieces(self, table: str, start: Offset, end: Offset) -> Sequence[tuple]:
