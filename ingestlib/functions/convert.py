@@ -1,4 +1,4 @@
-"""Rules that turn a JSON node into a typed value. Functions take and return Spark SQL text.
+"""Rules that turn a JSON value into Spark SQL for a typed value.
 
 A rule gives NULL for a value that it cannot convert. It never raises, and it depends neither on
 ANSI mode nor on the session's time zone. The ``to_*`` rules are the lenient defaults of their
@@ -12,11 +12,11 @@ from functools import partial
 
 from pyspark.sql import types as T
 
-from ingestlib.functions import json_nodes as json
 from ingestlib.functions.instants import DAY, TIME_OF_DAY, YEAR
+from ingestlib.functions.json_values import Json
 from ingestlib.functions.sql import function, let, literal
 
-Rule = Callable[[str], str]
+Rule = Callable[[Json], str]
 
 # Strings that mean false, in any case. Every other string means true.
 FALSE_WORDS = ("false", "f", "no", "n", "0", "")
@@ -40,140 +40,119 @@ TIMESTAMP_LAYOUTS = (
     (rf"({YEAR})/(\d\d)/(\d\d) ({TIME_OF_DAY})", "$1-$2-$3T$4Z"),
 )
 
-_NUMERIC = r" *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
-_WITHOUT_EXPONENT = r" *+[+-]?\d++\.?+\d*+ *+"
-_STRING_WITH_EXPONENT_ONLY = r" [^.eE]*+[eE].*"
-_BASE64 = r" (?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
-_HEX = r" (?:\p{XDigit}{2})*+"
+# An exponent has at most four digits, since rescaling a decimal like 1e-999999999 would not end.
+_NUMERIC = r" *+([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?) *+"
+_BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
+_HEX = r"(?:\p{XDigit}{2})*+"
 _BYTE_LIST = r"\[(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:,|(?=\])))*+\]"
 _FIRST_INSTANT = "TIMESTAMP_LTZ '0001-01-01T00:00:00Z'"
 _LAST_INSTANT = "TIMESTAMP_LTZ '9999-12-31T23:59:59.999999Z'"
 
 
-def _whole_text(pattern: str) -> str:
-    return literal(rf"^{pattern}\z")
-
-
-def _matches(node: str, pattern: str) -> str:
-    return f"{node} RLIKE {_whole_text(pattern)}"
+def only_string(value: Json) -> str:
+    """A JSON string and nothing else."""
+    return f"if({value.is_string}, {value.text}, NULL)"
 
 
-def _rewritten(node: str, layouts: tuple[tuple[str, str], ...]) -> str:
-    branches = " ".join(
-        f"WHEN {_matches(node, ' ' + layout)} THEN regexp_replace({node}, {_whole_text(' ' + layout)}, '{rewriting}')"
-        for layout, rewriting in layouts
-    )
-    return f"CASE {branches} END"
+def only_integer(value: Json) -> str:
+    """A JSON number without fraction or exponent, and nothing else."""
+    return f"if({value.kind} = 'BIGINT', {value.read_as('bigint')}, NULL)"
 
 
-def unconverted(node: str) -> str:
-    """The node itself, for a string field that a later step takes apart."""
-    return node
+def only_boolean(value: Json) -> str:
+    """A JSON boolean and nothing else."""
+    return f"if({value.kind} = 'BOOLEAN', {value.read_as('boolean')}, NULL)"
 
 
-def only_string(node: str) -> str:
-    """A JSON string and nothing else."""
-    return f"if({json.is_string(node)}, substring({node}, 2), NULL)"
+def only_identifier(value: Json) -> str:
+    """A string's text or a number's digits, the two ways in which services send ids."""
+    return f"if({value.is_string} OR {value.is_number}, {value.text}, NULL)"
 
 
-def only_integer(node: str) -> str:
-    """A JSON number without fraction or exponent, and nothing else."""
-    return f"if({_matches(node, '-?[0-9]++')}, try_cast({node} AS bigint), NULL)"
+def whole_number(value: Json) -> str:
+    """A number or numeric string, cut toward zero."""
+    return whole_number_in(value.text)
 
 
-def only_boolean(node: str) -> str:
-    """A JSON boolean and nothing else."""
-    return f"CASE {node} WHEN 'true' THEN true WHEN 'false' THEN false END"
+def whole_number_in(text: str) -> str:
+    """``whole_number`` for a value that is already SQL for its text."""
+    return f"try_cast(try_cast({_numeric(text)} AS decimal(38,19)) AS bigint)"
 
 
-def only_identifier(node: str) -> str:
-    """A string's text or a number's digits, the two ways in which services send ids."""
-    return f"CASE WHEN {json.is_string(node)} THEN substring({node}, 2) WHEN {json.is_number(node)} THEN {node} END"
+def to_text(value: Json) -> str:
+    """A string's own text, and compact JSON for any other kind."""
+    return value.text
 
 
-def whole_number(node: str) -> str:
-    """A number or numeric string, cut toward zero."""
-    return (
-        f"if({_matches(node, _WITHOUT_EXPONENT)}, try_cast(substring_index({node}, '.', 1) AS bigint), "
-        f"try_cast({to_decimal(node, 38, 19)} AS bigint))"
-    )
+def to_json_text(value: Json) -> str:
+    """Compact JSON for every kind, for free-form values that will be parsed again."""
+    return value.json_text
 
 
-def to_integer(node: str, sql_type: str = "bigint") -> str:
+def to_integer(value: Json, sql_type: str = "bigint") -> str:
     """As ``whole_number``, but booleans are 1 and 0, and a string without a point must be plain digits."""
-    return (
-        f"try_cast(CASE WHEN {node} = 'true' THEN 1 WHEN {node} = 'false' THEN 0 "
-        f"WHEN NOT {_matches(node, _STRING_WITH_EXPONENT_ONLY)} THEN {whole_number(node)} END AS {sql_type})"
-    )
+    number = f"if({value.text} RLIKE '^[^.eE]*+[eE]', int({only_boolean(value)}), {whole_number(value)})"
+    return f"try_cast({number} AS {sql_type})"
 
 
-def to_floating(node: str, sql_type: str = "double") -> str:
+def to_floating(value: Json, sql_type: str = "double") -> str:
     """A number or numeric string within the type's range; booleans are 1 and 0."""
-    value = f"try_cast({node} AS {sql_type})"
-    return (
-        f"CAST(CASE WHEN {node} = 'true' THEN 1 WHEN {node} = 'false' THEN 0 "
-        f"WHEN {_matches(node, _NUMERIC)} AND abs({value}) < double('Infinity') THEN {value} END AS {sql_type})"
-    )
+    number = f"try_cast({_numeric(value.text)} AS {sql_type})"
+    return f"if(abs({number}) < double('Infinity'), {number}, CAST({only_boolean(value)} AS {sql_type}))"
 
 
-def to_decimal(node: str, precision: int, scale: int) -> str:
+def to_decimal(value: Json, precision: int, scale: int) -> str:
     """The exact value of a number or numeric string, rounded half away from zero."""
-    # The magnitude is checked first, since rescaling a value like 1e-999999999 would not end.
-    magnitude = f"abs(try_cast({node} AS double))"
-    digits = f"CASE WHEN {magnitude} < 1e-40 THEN '0' WHEN {magnitude} < 1e39 THEN {node} END"
-    return f"try_cast(if({_matches(node, _NUMERIC)}, {digits}, NULL) AS decimal({precision},{scale}))"
+    return f"try_cast({_numeric(value.text)} AS decimal({precision},{scale}))"
 
 
-def to_boolean(node: str) -> str:
+def to_boolean(value: Json) -> str:
     """False for false, zero, empty lists and objects, and the ``FALSE_WORDS``; otherwise true."""
     words = ", ".join(map(literal, FALSE_WORDS))
-    return (
-        f"CASE WHEN {json.is_string(node)} THEN lower(substring({node}, 2)) NOT IN ({words}) "
-        f"WHEN {json.is_number(node)} THEN {node} RLIKE '^[-0.]*+[1-9]' "
-        f"ELSE {node} NOT IN ('false', '[]', '{{}}') END"
-    )
+    empty = "'false', '0', '0.0', '-0.0', '[]', '{}'"
+    return f"if({value.is_string}, lower({value.text}) NOT IN ({words}), {value.text} NOT IN ({empty}))"
 
 
-def to_date(node: str) -> str:
+def to_date(value: Json) -> str:
     """A string in one of the ``DATE_LAYOUTS``; a date with a time stays as written, in any zone."""
-    return f"try_cast({_rewritten(node, DATE_LAYOUTS)} AS date)"
+    return f"try_cast({_rewritten(value, DATE_LAYOUTS)} AS date)"
 
 
-def to_timestamp(node: str) -> str:
+def to_timestamp(value: Json) -> str:
     """Epoch seconds, or a string in one of the ``TIMESTAMP_LAYOUTS``, within the years 1 to 9999."""
-    from_number = f"timestamp_micros(try_cast(floor({to_decimal(node, 30, 18)} * 1000000) AS bigint))"
-    from_text = f"try_cast({_rewritten(node, TIMESTAMP_LAYOUTS)} AS timestamp_ltz)"
+    from_number = f"timestamp_micros(try_cast(floor({to_decimal(value, 30, 18)} * 1000000) AS bigint))"
+    from_text = f"try_cast({_rewritten(value, TIMESTAMP_LAYOUTS)} AS timestamp_ltz)"
     return let(
-        f"if({json.is_number(node)}, {from_number}, {from_text})",
+        f"if({value.is_string}, {from_text}, {from_number})",
         lambda instant: f"if({instant} >= {_FIRST_INSTANT} AND {instant} <= {_LAST_INSTANT}, {instant}, NULL)",
     )
 
 
-def binary_reading(node: str) -> str:
+def binary_reading(value: Json) -> str:
     """How ``to_binary`` reads a value: 'base64', 'hex', 'list', 'utf8' or 'invalid'."""
-    return (
-        f"CASE WHEN {_matches(node, _BASE64)} THEN 'base64' WHEN {_matches(node, _HEX)} THEN 'hex' "
-        f"WHEN {_matches(node, _BYTE_LIST)} THEN 'list' WHEN {json.is_list(node)} THEN 'invalid' "
-        f"WHEN {node} IS NOT NULL THEN 'utf8' END"
-    )
+    return f"""CASE
+        WHEN {value.is_string} AND {_matches(value, _BASE64)} THEN 'base64'
+        WHEN {value.is_string} AND {_matches(value, _HEX)} THEN 'hex'
+        WHEN {value.kind} IN ('ARRAY<BIGINT>', 'ARRAY<VOID>') AND {_matches(value, _BYTE_LIST)} THEN 'list'
+        WHEN {value.is_list} THEN 'invalid'
+        WHEN {value.is_present} THEN 'utf8' END"""
 
 
-def to_binary(node: str) -> str:
+def to_binary(value: Json) -> str:
     """Bytes from padded base64, hex digits or a list of bytes; anything else but a list is its own text."""
-    two_digits = function(lambda byte: f"lpad(hex(int({byte})), 2, '0')")
-    return (
-        f"CASE {binary_reading(node)} WHEN 'base64' THEN unbase64(substring({node}, 2)) "
-        f"WHEN 'hex' THEN unhex(substring({node}, 2)) "
-        f"WHEN 'list' THEN unhex(array_join(transform({json.elements(node)}, {two_digits}), '')) "
-        f"WHEN 'utf8' THEN CAST({json.text(node)} AS binary) END"
-    )
+    two_digits = function(lambda byte: f"lpad(hex({byte}), 2, '0')")
+    return f"""CASE {binary_reading(value)}
+        WHEN 'base64' THEN unbase64({value.text})
+        WHEN 'hex' THEN unhex({value.text})
+        WHEN 'list' THEN unhex(array_join(transform({value.read_as("array<int>")}, {two_digits}), ''))
+        WHEN 'utf8' THEN CAST({value.text} AS binary) END"""
 
 
 def default_rule(data_type: T.DataType) -> Rule:
     """The lenient rule of a scalar type."""
     match data_type:
         case T.StringType():
-            return json.text
+            return to_text
         case T.IntegralType():
             return partial(to_integer, sql_type=data_type.simpleString())
         case T.FloatType() | T.DoubleType():
@@ -189,3 +168,23 @@ def default_rule(data_type: T.DataType) -> Rule:
         case T.BinaryType():
             return to_binary
     raise TypeError(f"JSON values cannot be converted to {data_type.simpleString()}.")
+
+
+def _whole_text(pattern: str) -> str:
+    return literal(rf"^{pattern}\z")
+
+
+def _matches(value: Json, pattern: str) -> str:
+    return f"{value.text} RLIKE {_whole_text(pattern)}"
+
+
+def _numeric(text: str) -> str:
+    return f"regexp_extract({text}, {_whole_text(_NUMERIC)})"
+
+
+def _rewritten(value: Json, layouts: tuple[tuple[str, str], ...]) -> str:
+    branches = " ".join(
+        f"WHEN {_matches(value, layout)} THEN regexp_replace({value.text}, {_whole_text(layout)}, '{rewriting}')"
+        for layout, rewriting in layouts
+    )
+    return f"CASE {branches} END"

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
-from ingestlib.functions.convert import only_string, whole_number
-from ingestlib.functions.sql import let, literal, named_struct
+from ingestlib.functions.convert import whole_number_in
+from ingestlib.functions.json_values import Json
+from ingestlib.functions.sql import literal
 from ingestlib.operators.changes import ChangeRule, flag_unusable, latest
-from ingestlib.operators.conform import RecordSchema, evaluate_once
-from ingestlib.operators.envelopes import RECORD, unpack_lines
-from ingestlib.operators.rejects import REJECT_REASON, accepted
+from ingestlib.operators.json_lines import LINE, as_written, parse_lines, unpack_lines
+from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON, accepted
 from ingestlib.operators.reshape import CUSTOM_PROPERTIES, flatten, split_properties
 from ingestlib.sinks import writers
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
@@ -22,29 +21,23 @@ EVENT_KEY = "$insert_id"
 EVENT_CHANGES = ChangeRule([EVENT_KEY], "properties.time", ["line_id"])
 SKETCH_BITS = 14
 
-# The standard properties of an event. All others are custom.
-STANDARD_PROPERTIES = RecordSchema(
-    """time bigint, distinct_id string, `$browser` string, `$browser_version` bigint, `$city` string,
-    `$current_url` string, `$device_id` string, `$initial_referrer` string, `$initial_referring_domain` string,
-    `$lib_version` string, `$mp_api_endpoint` string, `$mp_api_timestamp_ms` bigint, `$os` string, `$region` string,
-    `$screen_height` bigint, `$screen_width` bigint, mp_country_code string, mp_lib string,
-    mp_processing_time_ms bigint, mp_sent_by_lib_version string""",
-    rules={"<bigint>": whole_number},
-)
+# The standard properties of an event, and those of them that are integers. All others are custom.
+STANDARD_KEYS = """time distinct_id $browser $browser_version $city $current_url $device_id $initial_referrer
+    $initial_referring_domain $lib_version $mp_api_endpoint $mp_api_timestamp_ms $os $region $screen_height
+    $screen_width mp_country_code mp_lib mp_processing_time_ms mp_sent_by_lib_version""".split()
+INTEGER_KEYS = "time $browser_version $mp_api_timestamp_ms $screen_height $screen_width mp_processing_time_ms".split()
+
+_LIKE_OTHER_JSON = r"^(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+)\z)"
 
 
 def event_changes(lines: DataFrame) -> DataFrame:
     """Each line that is not blank as an event with typed ``properties``; lines that are no event are marked."""
-
-    def typed(members: str) -> str:
-        key = f"nullif({only_string(json.member(members, literal(EVENT_KEY)))}, '')"
-        return named_struct({EVENT_KEY: key, "properties": split_properties(members, STANDARD_PROPERTIES)})
-
-    parsed = unpack_lines(lines, "line", {"event": json.NODE, "properties": json.MEMBERS})
-    events = evaluate_once(parsed, "_typed", let(json.without_repeats(f"{RECORD}.properties"), typed)).selectExpr(
-        "line_id", "project_id", f"{json.text(f'{RECORD}.event')} AS event", "_typed.*", REJECT_REASON, "line"
-    )
-    return flag_unusable(events, EVENT_CHANGES, raw="line").drop("line")
+    parsed = unpack_lines(lines, "line", "event: string, properties: map<string, string>")
+    texts = flatten(parsed, "*", f"{LINE}.event", {"_texts": as_written("line", "properties")})
+    needed = {EVENT_KEY: _event_key(f"_texts['{EVENT_KEY}']"), "time": whole_number_in("_texts['time']")}
+    marked = flag_unusable(flatten(texts, "*", needed), ChangeRule([EVENT_KEY], "time"), raw="line")
+    properties = {"properties": split_properties("_texts", STANDARD_KEYS, INTEGER_KEYS)}
+    return flatten(marked, "line_id", "project_id", "event", f"`{EVENT_KEY}`", properties, REJECT_REASON, RAW_RECORD)
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
@@ -52,15 +45,14 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 
     Reports start here: the parser skips all other properties instead of building them.
     """
-    shape = {"event": json.NODE, "properties": dict.fromkeys((EVENT_KEY, "time", "distinct_id"), json.NODE)}
+    layout = f"event: string, properties: struct<`{EVENT_KEY}`: string, time: string, distinct_id: string>"
     fields = {
-        "insert_id": only_string(f"{RECORD}.properties.`{EVENT_KEY}`"),
-        "event": json.text(f"{RECORD}.event"),
-        "time": whole_number(f"{RECORD}.properties.time"),
-        "distinct_id": f"nullif({json.text(f'{RECORD}.properties.distinct_id')}, '')",
+        "insert_id": _event_key(f"{LINE}.properties.`{EVENT_KEY}`"),
+        "event": f"{LINE}.event",
+        "time": whole_number_in(f"{LINE}.properties.time"),
+        "distinct_id": f"nullif({LINE}.properties.distinct_id, '')",
     }
-    parsed = evaluate_once(lines, RECORD, json.parse("line", shape))
-    return flatten(parsed, "line_id", "project_id", fields).where("insert_id <> ''")
+    return flatten(parse_lines(lines, "line", layout), "line_id", "project_id", fields).where("insert_id IS NOT NULL")
 
 
 def unique_events(lines: DataFrame) -> DataFrame:
@@ -115,3 +107,9 @@ def usage_key_counts_approx(spark: SparkSession, landing: str) -> DataFrame:
     )
     estimates = {"approx_events": "hll_sketch_estimate(events)", "approx_users": "hll_sketch_estimate(users)"}
     return flatten(projects.unionByName(total, allowMissingColumns=True), "project_id", "line_count", estimates)
+
+
+def _event_key(text: str) -> str:
+    """The key's text if it was a non-empty JSON string. The line is parsed again only if the text leaves that open."""
+    sent = Json("try_parse_json(line)")["properties"][EVENT_KEY]
+    return f"if({text} <> '' AND ({text} NOT RLIKE {literal(_LIKE_OTHER_JSON)} OR {sent.is_string}), {text}, NULL)"

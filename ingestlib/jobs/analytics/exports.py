@@ -9,12 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
 from ingestlib.functions.instants import utc_day
 from ingestlib.jobs.analytics.events import typed_events
 from ingestlib.operators.cursors import date_chunks, resume_points
-from ingestlib.operators.envelopes import RECORD, unpack_lines
 from ingestlib.operators.joins import lookup
+from ingestlib.operators.json_lines import LINE, unpack_lines
 from ingestlib.operators.ordered import Running, with_running
 from ingestlib.operators.rejects import REJECT_REASON
 from ingestlib.sinks.table import Table
@@ -48,7 +47,7 @@ def usage_line_rejects(spark: SparkSession, landing: str, warehouse: Warehouse |
     """
     lines = read_table(spark, landing, "usage_lines").where("http_status = 200")
     table = warehouse_for(spark, warehouse).table("usage_good_lines")
-    load(unpack_lines(lines, "line", {"event": json.NODE}).drop(RECORD), table, Table.overwrite)
+    load(unpack_lines(lines, "line", "event: string").drop(LINE), table, Table.overwrite)
 
     malformed = table.quarantine.read()
     errors = malformed.groupBy(*CALL).agg(F.expr("count(*) AS call_errors"))

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestlib.functions import json_nodes as json
 from ingestlib.functions.convert import only_identifier
 from ingestlib.functions.instants import ISO_LOOSE, utc_instant
-from ingestlib.functions.sql import named_struct
 from ingestlib.operators.changes import ChangeRule
-from ingestlib.operators.conform import RecordSchema, evaluate_once
+from ingestlib.operators.conform import PARSED
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON, list_under, unpack_pages
 from ingestlib.operators.rejects import flag
 from ingestlib.operators.reshape import CUSTOM_PROPERTIES, flatten, split_properties
@@ -23,23 +21,18 @@ PROFILE_CHANGES = ChangeRule(["account", "distinct_id"], "last_seen", PAGE_ORDER
 # The standard properties of a profile. All others are custom.
 STANDARD_KEYS = """$first_name $last_name $email $created $last_seen $name $phone $city $region $country_code
     $timezone $browser $os""".split()
-STANDARD_PROPERTIES = RecordSchema(", ".join(f"`{key}` string" for key in STANDARD_KEYS))
 
 
 def profile_changes(pages: DataFrame) -> DataFrame:
     """The delivered profiles. One without an id is marked; one whose ``last_seen`` is unreadable stays, with NULL."""
-
-    def typed(nodes: list[str]) -> str:
-        properties = split_properties(json.members(nodes[1]), STANDARD_PROPERTIES)
-        return named_struct({"distinct_id": only_identifier(nodes[0]), "properties": properties})
-
     records = unpack_pages(pages.where("resource = 'profiles'"), list_under("results"), ["account"])
-    profiles = (
-        evaluate_once(records, "_typed", json.fields(RECORD, ["$distinct_id", "$properties"], typed))
-        .select("*", "_typed.*")
-        .withColumn("last_seen", utc_instant("properties.$last_seen", ISO_LOOSE))
-    )
-    return flag(profiles, {"missing_key": "distinct_id IS NULL"}, RECORD_JSON).drop("_typed", RECORD)
+    sent = {
+        "distinct_id": only_identifier(RECORD["$distinct_id"]),
+        "_texts": RECORD["$properties"].read_as("map<string, string>"),
+    }
+    split = flatten(flatten(records, "*", sent), "*", {"properties": split_properties("_texts", STANDARD_KEYS)})
+    profiles = split.withColumn("last_seen", utc_instant("properties.$last_seen", ISO_LOOSE))
+    return flag(profiles, {"missing_key": "distinct_id IS NULL"}, RECORD_JSON).drop(PARSED, "_texts")
 
 
 def profiles_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:

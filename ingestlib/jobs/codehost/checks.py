@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlib.jobs.codehost.records import ISSUE, records_of
-from ingestlib.operators.conform import VIOLATIONS
-from ingestlib.operators.envelopes import LISTING, PAGE_ORDER, RECORD, followed_links
+from ingestlib.operators.conform import PARSED, VIOLATIONS
+from ingestlib.operators.envelopes import LISTING, PAGE_ORDER, followed_links
 from ingestlib.operators.rejects import REJECT_REASON
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
@@ -23,7 +23,7 @@ def conform_quarantine(spark: SparkSession, landing: str, warehouse: Warehouse |
     """
     warehouse = warehouse_for(spark, warehouse)
     table = warehouse.table("conforming_issues")
-    delivered = records_of(read_table(spark, landing, "api_pages"), "issues", ISSUE).drop(RECORD)
+    delivered = records_of(read_table(spark, landing, "api_pages"), "issues", ISSUE).drop(PARSED)
     conforming = load(delivered, table, Table.overwrite)
     failing = table.quarantine.read().where(F.col(REJECT_REASON) == "schema_violation")
     outcomes = conforming.selectExpr("1D AS conforms").union(failing.selectExpr("0D"))

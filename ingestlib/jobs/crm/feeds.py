@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
 from ingestlib.functions.instants import ISO_MILLISECONDS, utc_instant
-from ingestlib.functions.sql import let, literal, named_struct
+from ingestlib.functions.sql import literal
 from ingestlib.operators.changes import DELETED, ChangeRule, flag_unusable, latest, live, union_feeds
-from ingestlib.operators.conform import evaluate_once
-from ingestlib.operators.reshape import linked_ids
+from ingestlib.operators.conform import DOCUMENT, PARSED, parse_json
+from ingestlib.operators.reshape import flatten, linked_ids
 from ingestlib.sources.landing import read_table, stream_table
 
 OBJECT_KEY = ("object_type", "record_id")
@@ -54,28 +53,23 @@ def change_stream(spark: SparkSession, landing: str) -> DataFrame:
     return flag_unusable(union_feeds(upserts(records), deletes(records)), CRM_CHANGES)
 
 
-def winning_changes(spark: SparkSession, landing: str, *columns: str) -> DataFrame:
-    """The key and ``columns`` of each object's latest change, which may be a delete."""
+def winning_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """Each object's latest change, which may be a delete."""
     changes = with_change_time(read_table(spark, landing, "crm_records"))
     usable = changes.where("record_id IS NOT NULL AND updated_at IS NOT NULL")
-    narrowed = usable.selectExpr(*OBJECT_KEY, "updated_at", "row_id", f"archived <=> true AS {DELETED}", *columns)
-    return latest(narrowed, CRM_CHANGES)
+    return latest(usable.selectExpr("*", f"archived <=> true AS {DELETED}"), CRM_CHANGES)
 
 
-def live_objects(spark: SparkSession, landing: str, *columns: str) -> DataFrame:
-    """The key and ``columns`` of the objects whose latest change is no delete."""
-    return live(winning_changes(spark, landing, *columns))
+def live_objects(spark: SparkSession, landing: str) -> DataFrame:
+    """The objects whose latest change is no delete."""
+    return live(winning_changes(spark, landing))
 
 
 def with_linked_ids(records: DataFrame, linked_types: Sequence[str] = LINKED_TYPES) -> DataFrame:
     """Add a list of ids per linked type. It is NULL where the record's type has no such links."""
 
-    def ids_of(associations: str, linked_type: str) -> str:
+    def ids_of(linked_type: str) -> str:
         owners = ", ".join(literal(owner) for owner, linked in ASSOCIATIONS.items() if linked_type in linked)
-        return f"if(object_type IN ({owners}), {linked_ids(f'{associations}.{linked_type}')}, NULL)"
+        return f"if(object_type IN ({owners}), {linked_ids(DOCUMENT[linked_type])}, NULL)"
 
-    if not linked_types:
-        return records
-    parsed = json.parse("associations", dict.fromkeys(linked_types, json.NODE))
-    lists = let(parsed, lambda found: named_struct({name: ids_of(found, name) for name in linked_types}))
-    return evaluate_once(records, "_links", lists).select(*records.columns, "_links.*")
+    return flatten(parse_json(records, "associations"), "*", {name: ids_of(name) for name in linked_types}).drop(PARSED)

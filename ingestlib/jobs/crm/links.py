@@ -40,7 +40,7 @@ def crm_association_ids(spark: SparkSession, landing: str) -> DataFrame:
 
 def crm_dangling_associations(spark: SparkSession, landing: str) -> DataFrame:
     """The links of live objects whose target is 'deleted' or 'unknown'."""
-    links = links_of(live_objects(spark, landing, "associations"))
+    links = links_of(live_objects(spark, landing))
     targets = winning_changes(spark, landing).select(*OBJECT_KEY, DELETED)
     checked = lookup(links, targets, {"target_type": "object_type", "target_id": "record_id"})
     reason = f"if({DELETED}, 'deleted', 'unknown') AS reason"
@@ -49,7 +49,7 @@ def crm_dangling_associations(spark: SparkSession, landing: str) -> DataFrame:
 
 def crm_account_groups(spark: SparkSession, landing: str) -> DataFrame:
     """Group live contacts, companies and deals that are linked, directly or through others, into accounts."""
-    objects = live_objects(spark, landing, "associations").where(F.col("object_type").isin(*ACCOUNT_TYPES))
+    objects = live_objects(spark, landing).where(F.col("object_type").isin(*ACCOUNT_TYPES))
     nodes = objects.select(*OBJECT_KEY, F.concat_ws(":", *OBJECT_KEY).alias("node"))
     listed = links_of(objects, ACCOUNT_TYPES).select(
         F.concat_ws(":", *OBJECT_KEY).alias("source"), F.concat_ws(":", "target_type", "target_id").alias("target")
@@ -62,7 +62,7 @@ def crm_company_deal_ranking(spark: SparkSession, landing: str, warehouse: Wareh
 
     A deal counts in full for each company that it lists, and an amount that is no number counts 0.
     """
-    objects = live_objects(spark, landing, "properties", "associations")
+    objects = live_objects(spark, landing)
     deals = conform_json(with_linked_ids(objects.where("object_type = 'deals'"), ["companies"]), "properties", DEAL)
     totals = (
         deals.selectExpr("explode(array_distinct(companies)) AS record_id", "dealstage <=> 'won' AS is_won", "amount")

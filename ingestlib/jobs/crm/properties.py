@@ -6,54 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlib.functions import convert
-from ingestlib.functions import json_nodes as json
-from ingestlib.operators.conform import evaluate_once
+from ingestlib.functions.json_values import Json
+from ingestlib.operators.conform import DOCUMENT, evaluate_once, parse_json
 from ingestlib.operators.reshape import flatten
 from ingestlib.sources.landing import read_table
 
 PROPERTY_KEY = ["object_type", "property_name"]
+VALUE = Json("value")
 
 
 def delivered_properties(records: DataFrame) -> DataFrame:
-    """One row per record and key of its properties, with the value as ``node``. Broken JSON has no keys."""
-    entries = json.entries(json.without_repeats(json.parse("properties", json.MEMBERS)))
-    return records.selectExpr("row_id", "fetched_at", "object_type", f"inline({entries}) AS (property_name, node)")
+    """One row per record and key of its properties, with the parsed ``VALUE``. Broken JSON has no keys."""
+    entries = f"explode({DOCUMENT.members}) AS (property_name, value)"
+    return parse_json(records, "properties").selectExpr("row_id", "fetched_at", "object_type", entries)
 
 
 def declared_values(spark: SparkSession, landing: str, *property_types: str) -> DataFrame:
     """The non-null values, in all versions of all records, of the properties with one of these catalogue types."""
     catalogue = read_table(spark, landing, "crm_properties")
     declared = catalogue.where(F.lower("property_type").isin(*property_types)).select(*PROPERTY_KEY)
-    values = delivered_properties(read_table(spark, landing, "crm_records")).where("node IS NOT NULL")
+    values = delivered_properties(read_table(spark, landing, "crm_records")).where("NOT is_variant_null(value)")
     return values.join(declared, PROPERTY_KEY, "semi")
 
 
 def conform_numbers(spark: SparkSession, landing: str) -> DataFrame:
     """Each number property as an integer, a double and a decimal; NULL where it cannot be one."""
     typed = {
-        "long_value": convert.to_integer("node"),
-        "double_value": convert.to_floating("node"),
-        "decimal_value": convert.to_decimal("node", 20, 2),
+        "long_value": convert.to_integer(VALUE),
+        "double_value": convert.to_floating(VALUE),
+        "decimal_value": convert.to_decimal(VALUE, 20, 2),
     }
     return flatten(declared_values(spark, landing, "number"), "row_id", "property_name", typed)
 
 
 def conform_booleans(spark: SparkSession, landing: str) -> DataFrame:
     """Each boolean property as true or false, in whichever spelling it came."""
-    typed = {"bool_value": convert.to_boolean("node")}
+    typed = {"bool_value": convert.to_boolean(VALUE)}
     return flatten(declared_values(spark, landing, "bool"), "row_id", "property_name", typed)
 
 
 def conform_dates(spark: SparkSession, landing: str) -> DataFrame:
     """Each date property as a date; NULL if it is in none of the accepted layouts."""
-    typed = {"date_value": convert.to_date("node")}
+    typed = {"date_value": convert.to_date(VALUE)}
     return flatten(declared_values(spark, landing, "date"), "row_id", "property_name", typed)
 
 
 def conform_timestamps(spark: SparkSession, landing: str) -> DataFrame:
     """Each time property, given as text or epoch seconds, as an instant and as epoch milliseconds."""
     values = declared_values(spark, landing, "datetime", "date-time")
-    typed = flatten(values, "row_id", "property_name", {"timestamp_value": convert.to_timestamp("node")})
+    typed = flatten(values, "row_id", "property_name", {"timestamp_value": convert.to_timestamp(VALUE)})
     return typed.withColumn("epoch_millis", F.unix_millis("timestamp_value"))
 
 
@@ -62,13 +63,14 @@ def conform_binary(
 ) -> DataFrame:
     """A property that holds bytes as base64, hex, text or a list: how it was read, and the bytes in hex."""
     records = read_table(spark, landing, "crm_records").where(F.col("object_type") == object_type)
-    values = delivered_properties(records).where((F.col("property_name") == property_name) & F.isnotnull("node"))
+    value = DOCUMENT[property_name]
+    filled = parse_json(records, "properties").where(value.is_present)
     shown = {
-        "read_as": convert.binary_reading("node"),
+        "read_as": convert.binary_reading(value),
         "bytes_hex": "translate(hex(bytes), 'ABCDEF', 'abcdef')",
         "byte_count": "bigint(length(bytes))",
     }
-    return flatten(evaluate_once(values, "bytes", convert.to_binary("node")), "row_id", shown)
+    return flatten(evaluate_once(filled, "bytes", convert.to_binary(value)), "row_id", shown)
 
 
 def crm_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
@@ -78,7 +80,7 @@ def crm_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
         .groupBy(*PROPERTY_KEY)
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("count_if(node IS NULL) AS null_count"),
+            F.expr("count_if(is_variant_null(value)) AS null_count"),
             F.min("fetched_at").alias("first_fetched_at"),
         )
     )

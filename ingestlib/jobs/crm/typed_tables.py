@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestlib.functions import json_nodes as json
-from ingestlib.functions.sql import identifier, let, literal, named_struct
+from ingestlib.functions.sql import identifier, literal, named_struct
 from ingestlib.jobs.crm.feeds import ASSOCIATIONS, live_objects, with_linked_ids
-from ingestlib.operators.conform import JSON_KEY, VIOLATIONS, RecordSchema, evaluate_once
+from ingestlib.operators.conform import DOCUMENT, PARSED, VIOLATIONS, RecordSchema, json_key, parse_json, with_field
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sources.landing import read_table
@@ -27,20 +26,14 @@ _PROFILE = """object_type string, property_name string, column_type string, valu
 
 
 def schemas_from_catalogue(catalogue: DataFrame) -> dict[str, T.StructType]:
-    """The struct of properties of each catalogued object type, custom ones included.
-
-    Parquet refuses names that differ only in case, so such a field gets underscores appended and
-    keeps its true name in its metadata.
-    """
+    """The struct of properties of each catalogued object type, custom ones included."""
     rows = catalogue.select("object_type", "property_name", "property_type").take(MAX_CATALOGUE_ROWS + 1)
     if len(rows) > MAX_CATALOGUE_ROWS:
         raise ValueError(f"The property catalogue has over {MAX_CATALOGUE_ROWS} rows.")
     schemas: dict[str, T.StructType] = defaultdict(T.StructType)
     for object_type, key, declared in sorted(rows, key=lambda row: row[:2]):
-        name, taken = key, {taken.lower() for taken in schemas[object_type].names}
-        while name.lower() in taken or not name:
-            name += "_"
-        schemas[object_type].add(name, COLUMN_TYPES.get((declared or "").lower(), T.StringType()), True, {JSON_KEY: key})
+        column_type = COLUMN_TYPES.get((declared or "").lower(), T.StringType())
+        schemas[object_type] = with_field(schemas[object_type], key, column_type)
     return dict(schemas)
 
 
@@ -51,14 +44,9 @@ def typed_objects(records: DataFrame, object_type: str, properties: T.StructType
     """
     own = with_linked_ids(records.where(F.col("object_type") == object_type), ASSOCIATIONS.get(object_type, ()))
     schema = RecordSchema(properties)
-
-    def typed(nodes: list[str]) -> str:
-        values = named_struct(schema.values(nodes, properties))
-        return named_struct({"properties": values, VIOLATIONS: schema.violations(nodes, properties)})
-
-    keys = [declared.metadata[JSON_KEY] for declared in properties]
-    conformed = evaluate_once(own, "_typed", let(json.parse("properties"), lambda node: json.fields(node, keys, typed)))
-    return conformed.drop("properties", "associations").select("*", "_typed.*").drop("_typed")
+    typed = {"properties": named_struct(schema.values(DOCUMENT)), VIOLATIONS: schema.violations(DOCUMENT)}
+    parsed = parse_json(own, "properties")
+    return parsed.withColumns({name: F.expr(value) for name, value in typed.items()}).drop("associations", PARSED)
 
 
 def crm_discovered_schema_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -69,7 +57,7 @@ def crm_discovered_schema_sync(spark: SparkSession, landing: str, warehouse: War
     """
     tables = warehouse_for(spark, warehouse).schema("crm_objects")
     schemas = schemas_from_catalogue(read_table(spark, landing, "crm_properties"))
-    with cached(live_objects(spark, landing, "created_at", "archived", "properties", "associations")) as objects:
+    with cached(live_objects(spark, landing)) as objects:
 
         def load(object_type: str) -> DataFrame:
             table = tables.table(object_type)
@@ -92,7 +80,7 @@ def _profile(table: Table, object_type: str, properties: T.StructType) -> DataFr
         number = value if declared.dataType == T.LongType() else "bigint(NULL)"
         profile = {
             "object_type": literal(object_type),
-            "property_name": literal(declared.metadata[JSON_KEY]),
+            "property_name": literal(json_key(declared)),
             "column_type": literal(declared.dataType.simpleString()),
             "value_count": f"count({value})",
             "bad_count": f"count_if(field_name = {literal(declared.name)})",

@@ -7,11 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
 from ingestlib.functions.convert import only_string
-from ingestlib.functions.sql import identifier, let, named_struct
+from ingestlib.functions.sql import named_struct
 from ingestlib.jobs.crm.feeds import upserts
-from ingestlib.operators.conform import evaluate_once
+from ingestlib.operators.conform import DOCUMENT, PARSED, parse_json
 from ingestlib.operators.cursors import with_high_watermark
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import Running, as_of_join
@@ -83,13 +82,8 @@ def _with_strings(contacts: DataFrame, paths: Iterable[str]) -> DataFrame:
 
     A number or list equals nothing that was written, so a contact with one is not ``is_comparable``.
     """
-    names = list(dict.fromkeys(path.removeprefix("properties.") for path in paths if path.startswith("properties.")))
-
-    def strings(found: str) -> str:
-        nodes = {name: f"{found}.{identifier(name)}" for name in names}
-        comparable = " AND ".join(f"coalesce({json.is_string(node)}, true)" for node in nodes.values())
-        values = named_struct({name: only_string(node) for name, node in nodes.items()})
-        return f"if({found} IS NULL, NULL, {named_struct({'properties': values, 'is_comparable': comparable})})"
-
-    parsed = evaluate_once(contacts, "_read", let(json.parse("properties", dict.fromkeys(names, json.NODE)), strings))
-    return parsed.where("_read IS NOT NULL").drop("properties").select("*", "_read.*").drop("_read")
+    names = [path.removeprefix("properties.") for path in paths if path.startswith("properties.")]
+    strings = named_struct({name: only_string(DOCUMENT[name]) for name in names})
+    comparable = " AND ".join(f"({DOCUMENT[name].is_string} OR NOT {DOCUMENT[name].is_present})" for name in names)
+    readable = parse_json(contacts, "properties").where(DOCUMENT.is_object)
+    return readable.withColumns({"properties": F.expr(strings), "is_comparable": F.expr(comparable)}).drop(PARSED)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ingestlib.functions.convert import only_integer
 from ingestlib.functions.instants import utc_instant
 from ingestlib.operators.changes import ChangeRule, flag_unusable
-from ingestlib.operators.conform import RecordSchema
-from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON, list_named_by, typed_records
+from ingestlib.operators.conform import PARSED, RecordSchema
+from ingestlib.operators.envelopes import PAGE_ORDER, RECORD_JSON, list_named_by, typed_records
 from ingestlib.operators.reshape import extract_children
 from ingestlib.sources.landing import read_table
 
@@ -59,4 +59,4 @@ def paged_changes(pages: DataFrame) -> DataFrame:
     desk_pages = pages.where("source_name = 'desk'")
     records = typed_records(desk_pages, list_named_by("resource"), PAGED_RECORD, ["resource", "account"])
     timed = records.withColumns({"updated_at": utc_instant("updated_at"), "record_json": F.expr(RECORD_JSON)})
-    return flag_unusable(timed, PAGED_CHANGES).drop(RECORD)
+    return flag_unusable(timed, PAGED_CHANGES).drop(PARSED)

@@ -19,12 +19,9 @@ GEOCODE_LOCATION = ("geometry.location.lat AS latitude", "geometry.location.lng
 
 
 def current_places(spark: SparkSession, landing: str, *columns: str) -> DataFrame:
-    """The places of the newest snapshot, each once. Given SQL ``columns``, only they and the id are read."""
-    snapshots = read_table(spark, landing, "place_snapshots")
-    if not columns:
-        return last_snapshot(snapshots, PLACE_SNAPSHOTS)
-    narrowed = snapshots.selectExpr("place_id", "sync_no", "row_id", *columns)
-    return last_snapshot(narrowed, PLACE_SNAPSHOTS).drop("sync_no", "row_id")
+    """The places of the newest snapshot, each once; given SQL ``columns``, only the id and those."""
+    places = last_snapshot(read_table(spark, landing, "place_snapshots"), PLACE_SNAPSHOTS)
+    return places.selectExpr("place_id", *columns) if columns else places
 
 
 def geocode_changes(responses: DataFrame) -> DataFrame:
@@ -42,12 +39,9 @@ def geocode_changes(responses: DataFrame) -> DataFrame:
 
 
 def geocodes(spark: SparkSession, landing: str, *columns: str) -> DataFrame:
-    """Each geocoded place as the latest answer has it. Given SQL ``columns``, only they and the id are kept."""
-    results = accepted(geocode_changes(read_table(spark, landing, "geocode_responses")))
-    if not columns:
-        return latest(results, GEOCODE_CHANGES)
-    narrowed = results.selectExpr("place_id", "request_id", "precedence", *columns)
-    return latest(narrowed, GEOCODE_CHANGES).drop("request_id", "precedence")
+    """Each geocoded place as the latest answer has it; given SQL ``columns``, only the id and those."""
+    results = latest(accepted(geocode_changes(read_table(spark, landing, "geocode_responses"))), GEOCODE_CHANGES)
+    return results.selectExpr("place_id", *columns) if columns else results
 
 
 def route_elements(responses: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ ADDRESS_TAGS = {
     "neighborhood": "neighborhood",
 }
 
-GEOMETRY_INPUTS = ("formatted_address", "types", "partial_match", "geometry", "plus_code", "postcode_localities")
-
 _PLACE_NAME = {"place_name": "display_name.text"}
 _PLUS_CODES = {"plus_code_global": "plus_code.global_code", "plus_code_compound": "plus_code.compound_code"}
 

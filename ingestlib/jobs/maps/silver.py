@@ -52,48 +52,44 @@ def silver_layer_build(spark: SparkSession, landing: str, warehouse: Warehouse |
 
 def places_flattened(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the current places with all their structs opened."""
-    return _replace(warehouse, "places_flattened", refine.flat_places(current_places(spark, landing)))
+    return _build_one(spark, landing, warehouse, "places_flattened")
 
 
 def places_address_components(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the current places' address components."""
-    places = current_places(spark, landing, "display_name", "address_components")
-    return _replace(warehouse, "places_address_components", refine.place_components(places))
+    return _build_one(spark, landing, warehouse, "places_address_components")
 
 
 def places_types(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the current places' types."""
-    places = current_places(spark, landing, "display_name", "types")
-    return _replace(warehouse, "places_types", refine.place_types(places))
+    return _build_one(spark, landing, warehouse, "places_types")
 
 
 def places_opening_hours(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the current places' regular opening periods."""
-    places = current_places(spark, landing, "display_name", "regular_opening_hours")
-    return _replace(warehouse, "places_opening_hours", refine.place_periods(places))
+    return _build_one(spark, landing, warehouse, "places_opening_hours")
 
 
 def geocoder_flattened(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the geocodes with their geometry opened."""
-    return _replace(warehouse, "geocoder_flattened", refine.flat_geocodes(geocodes(spark, landing, *refine.GEOMETRY_INPUTS)))
+    return _build_one(spark, landing, warehouse, "geocoder_flattened")
 
 
 def geocoder_address_components(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the geocodes' address components."""
-    located = geocodes(spark, landing, "formatted_address", "address_components")
-    return _replace(warehouse, "geocoder_address_components", refine.geocode_components(located))
+    return _build_one(spark, landing, warehouse, "geocoder_address_components")
 
 
 def geocoder_address_parsed(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the geocodes with their tagged address components as named columns."""
-    located = geocodes(spark, landing, "formatted_address", "geometry", "address_components")
-    return _replace(warehouse, "geocoder_address_parsed", refine.parsed_addresses(located))
+    return _build_one(spark, landing, warehouse, "geocoder_address_parsed")
 
 
 def distance_matrix_flattened(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table of the routes with their distance, durations and fare opened."""
-    return _replace(warehouse, "distance_matrix_flattened", refine.flat_routes(routes(spark, landing)))
+    return _build_one(spark, landing, warehouse, "distance_matrix_flattened")
 
 
-def _replace(warehouse: Warehouse | None, name: str, rows: DataFrame) -> DataFrame:
-    return warehouse_for(rows.sparkSession, warehouse).schema(SILVER).replace(name, rows)
+def _build_one(spark: SparkSession, landing: str, warehouse: Warehouse | None, name: str) -> DataFrame:
+    read, tables = next((read, tables) for read, tables in SILVER_TABLES.items() if name in tables)
+    return warehouse_for(spark, warehouse).schema(SILVER).replace(name, tables[name](read(spark, landing)))

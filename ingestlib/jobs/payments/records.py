@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
-from ingestlib.functions.convert import only_boolean, only_integer, only_string, unconverted, whole_number
-from ingestlib.functions.sql import let
+from ingestlib.functions.convert import only_boolean, only_integer, only_string, to_json_text, whole_number
 from ingestlib.operators.changes import ChangeRule, flag_unusable, latest
-from ingestlib.operators.conform import RecordSchema
+from ingestlib.operators.conform import PARSED, RecordSchema
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON, list_under, typed_records
 from ingestlib.operators.rejects import accepted
 from ingestlib.sources.landing import read_table
@@ -26,7 +24,7 @@ CHARGE = RecordSchema(
     billing_details struct<email: string, address: struct<line1: string, line2: string, city: string, country: string>>,
     payment_method_details struct<type: string, card: struct<brand: string, country: string, last4: string>>,
     outcome struct<type: string, risk_score: bigint>""",
-    rules={"<bigint>": whole_number, "id": only_string, "metadata": unconverted},
+    rules={"<bigint>": whole_number, "id": only_string, "metadata": to_json_text},
     checked={
         "created",
         "amount",
@@ -48,7 +46,7 @@ INVOICE = RecordSchema(
 
 
 def changes_of(pages: DataFrame, schema: RecordSchema) -> DataFrame:
-    """The pages' records, still with their ``record`` node; those without id or creation time are marked."""
+    """The pages' records, still with their parsed ``RECORD``; those without id or creation time are marked."""
     records = typed_records(pages, list_under("data"), schema, ["resource", "account"])
     return flag_unusable(records, PAYMENT_CHANGES, RECORD_JSON)
 
@@ -67,17 +65,16 @@ def charge_changes(pages: DataFrame) -> DataFrame:
     but cards, are kept as JSON text.
     """
     method = "payment_method_details.type"
-    details = json.field(RECORD, "payment_method_details", lambda node: json.member(json.members(node), method))
+    details = RECORD["payment_method_details"].named_by(method)
     free_form = {
-        "channel": json.field("metadata", "channel", json.text),
-        "metadata": json.json_text("metadata"),
-        "other_method_details": f"if({method} <> 'card', {let(details, json.json_text)}, NULL)",
+        "channel": RECORD["metadata"]["channel"].text,
+        "other_method_details": f"if({method} <> 'card', {details.json_text}, NULL)",
     }
     charges = changes_of(pages.where("resource = 'charges'"), CHARGE)
-    return charges.withColumns({name: F.expr(value) for name, value in free_form.items()}).drop(RECORD, "resource")
+    return charges.withColumns({name: F.expr(value) for name, value in free_form.items()}).drop(PARSED, "resource")
 
 
 def latest_objects(spark: SparkSession, landing: str, resource: str, fields: str) -> DataFrame:
     """The last delivery of each object of one kind."""
     pages = read_table(spark, landing, "api_pages").where(F.col("resource") == resource)
-    return latest(accepted(object_changes(pages, fields)).drop(RECORD), PAYMENT_CHANGES)
+    return latest(accepted(object_changes(pages, fields)).drop(PARSED), PAYMENT_CHANGES)

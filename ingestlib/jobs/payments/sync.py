@@ -9,7 +9,8 @@ from ingestlib.functions.instants import utc_month
 from ingestlib.jobs.payments import records
 from ingestlib.jobs.payments.records import PAYMENT_CHANGES
 from ingestlib.operators.changes import latest
-from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON
+from ingestlib.operators.conform import PARSED
+from ingestlib.operators.envelopes import RECORD_JSON
 from ingestlib.operators.rejects import accepted
 from ingestlib.operators.reshape import explode_keep, flatten
 from ingestlib.sinks import writers
@@ -39,7 +40,7 @@ def payments_all_objects_sync(spark: SparkSession, landing: str, warehouse: Ware
     """
     delivered = records.object_changes(stream_table(spark, landing, "api_pages"), "status string, deleted boolean")
     derived = {"is_deleted": "deleted <=> true", "delivery_count": "1L", "record_json": RECORD_JSON}
-    changes = flatten(delivered, "*", derived).drop(RECORD, "deleted")
+    changes = flatten(delivered, "*", derived).drop(PARSED, "deleted")
     writer = writers.upsert_latest(PAYMENT_CHANGES, totals=["delivery_count"])
     objects = sync_by_value(changes, "resource", "created", warehouse_for(spark, warehouse).schema("payments"), writer)
     return objects.select("resource", "id", "account", "created", "status", "is_deleted", "page_id", "delivery_count")
@@ -51,7 +52,7 @@ def invoice_lines_sync(spark: SparkSession, landing: str, warehouse: Warehouse |
     An invoice and its lines are one row, so a newer version replaces all of them at once.
     """
     pages = stream_table(spark, landing, "api_pages").where("resource = 'invoices'")
-    changes = records.changes_of(pages, records.INVOICE).drop(RECORD, "resource")
+    changes = records.changes_of(pages, records.INVOICE).drop(PARSED, "resource")
     invoices = sync(changes, warehouse_for(spark, warehouse).table("invoices"), writers.upsert_latest(PAYMENT_CHANGES))
     line = {
         "line_id": "line.id",
@@ -68,7 +69,6 @@ def invoice_lines_sync(spark: SparkSession, landing: str, warehouse: Warehouse |
 def payments_net_revenue(spark: SparkSession, landing: str) -> DataFrame:
     """Revenue after refunds, in minor units, per account, currency, sales channel and month of the charge."""
     delivered = accepted(records.charge_changes(read_table(spark, landing, "api_pages")))
-    narrowed = delivered.select("id", "created", *PAGE_ORDER, "account", "currency", "channel", "status", "amount")
     refunds = (
         records.latest_objects(spark, landing, "refunds", "status string, charge string, amount bigint")
         .where("status = 'succeeded'")
@@ -76,7 +76,7 @@ def payments_net_revenue(spark: SparkSession, landing: str) -> DataFrame:
         .agg(F.sum("amount").alias("refunded"))
     )
     return (
-        latest(narrowed, PAYMENT_CHANGES)
+        latest(delivered, PAYMENT_CHANGES)
         .where("status = 'succeeded'")
         .join(refunds, "id", "left")
         .groupBy("account", "currency", "channel", utc_month(F.col("created")).alias("charge_month"))

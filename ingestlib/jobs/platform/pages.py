@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
 from ingestlib.functions.convert import only_identifier, only_integer
 from ingestlib.functions.instants import iso_text, utc_instant
-from ingestlib.functions.sql import let, named_struct
 from ingestlib.operators import envelopes
-from ingestlib.operators.conform import RecordSchema, evaluate_once
+from ingestlib.operators.conform import PARSED, RecordSchema
 from ingestlib.operators.cursors import next_cursor
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import accepted, reject_counts
+from ingestlib.operators.reshape import flatten
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sources.landing import read_table
@@ -29,7 +28,10 @@ ENVELOPES = {
     "people": envelopes.list_under("results"),
 }
 ANY_ENVELOPE = envelopes.envelope_by("source_name", ENVELOPES)
-KEY_NAME = "CASE resource WHEN 'commits' THEN 'sha' WHEN 'profiles' THEN '$distinct_id' ELSE 'id' END"
+RECORD_KEY = f"""CASE resource
+    WHEN 'commits' THEN {only_identifier(RECORD["sha"])}
+    WHEN 'profiles' THEN {only_identifier(RECORD["$distinct_id"])}
+    ELSE {only_identifier(RECORD["id"])} END"""
 
 CURSOR_KEY = ["resource", "account"]
 CURSOR_FIELDS = RecordSchema(
@@ -45,17 +47,12 @@ def unpack_envelopes(spark: SparkSession, landing: str, warehouse: Warehouse | N
     Failed and unreadable pages, and elements that are no objects, go to its quarantine and are
     counted in ``api_record_rejects``.
     """
-
-    def described(members: str) -> str:
-        key = let(json.member(members, KEY_NAME), only_identifier)
-        return named_struct({"record_key": key, "field_count": f"bigint(size({members}))", "record_json": RECORD_JSON})
-
     warehouse = warehouse_for(spark, warehouse)
     stamps = ("source_name", "resource", "account")
     records = envelopes.unpack_pages(read_table(spark, landing, "api_pages"), ANY_ENVELOPE, stamps)
-    rows = evaluate_once(records, "_described", let(json.members(RECORD), described)).select("*", "_described.*")
+    described = {"record_key": RECORD_KEY, "field_count": f"bigint(size({RECORD.keys}))", "record_json": RECORD_JSON}
     table = warehouse.table("api_records")
-    stored = load(rows.drop("_described", RECORD), table, Table.overwrite)
+    stored = load(flatten(records, "*", described).drop(PARSED), table, Table.overwrite)
     warehouse.replace("api_record_rejects", reject_counts(table.quarantine.read()))
     return stored.select(*PAGE_ORDER, *stamps, "record_key", "field_count")
 

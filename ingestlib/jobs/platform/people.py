@@ -25,7 +25,7 @@ def people_across_sources(spark: SparkSession, landing: str) -> DataFrame:
     records share multiplies nothing.
     """
     pages = read_table(spark, landing, "api_pages")
-    contacts = live_objects(spark, landing, "properties").where("object_type = 'contacts'")
+    contacts = live_objects(spark, landing).where("object_type = 'contacts'")
     customers = latest_objects(spark, landing, "customers", "email string, deleted boolean")
     users = latest(accepted(paged_changes(pages.where("resource = 'users'"))), PAGED_CHANGES)
     profiles = latest(accepted(profile_changes(pages)), PROFILE_CHANGES)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlib.functions.sql import identifier
-from ingestlib.operators.ordered import Running, with_running
+from ingestlib.operators.ordered import Running, top_per_key, with_running
 from ingestlib.operators.rejects import flag
 
 DELETED = "_deleted"
@@ -56,30 +56,27 @@ def live(rows: DataFrame) -> DataFrame:
 
 
 def one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    *,
-    first: bool = False,
-    totals: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, first: bool = False
 ) -> DataFrame:
     """Each key's whole row with the greatest ``order`` (NULL lowest), or the smallest if ``first``.
 
-    The ``totals`` columns are summed over all rows of the key instead. This is an aggregation, so
-    each task passes on one row per key, however hot the key is.
+    Each task passes on one row per key before the shuffle, however hot the key is.
     """
-    columns = rows.columns
-    carried = [name for name in columns if name not in keys and name not in totals]
-    groups = [F.col(key) if key in columns else F.col(key).alias(f"_key{index}") for index, key in enumerate(keys)]
-    ranking = F.struct(*(F.coalesce(value).alias(f"rank{index}") for index, value in enumerate(order)))
-    winner = (F.min_by if first else F.max_by)(F.expr(f"struct({', '.join(map(identifier, carried))})"), ranking)
-    reduced = rows.groupBy(*groups).agg(winner.alias("_winner"), *(F.sum(name).alias(name) for name in totals))
-    return reduced.selectExpr(*(("_winner." if name in carried else "") + identifier(name) for name in columns))
+    return top_per_key(rows, keys, [(F.asc if first else F.desc)(value) for value in order], 1)
 
 
-def latest(changes: DataFrame, rule: ChangeRule, totals: Sequence[str] = ()) -> DataFrame:
+def latest(changes: DataFrame, rule: ChangeRule) -> DataFrame:
     """The winning change of each key. Winning deletes stay, so that they outlast older upserts."""
-    return one_per_key(changes, rule.keys, rule.order(changes), totals=totals)
+    return one_per_key(changes, rule.keys, rule.order(changes))
+
+
+def latest_with_totals(changes: DataFrame, rule: ChangeRule, totals: Sequence[str]) -> DataFrame:
+    """As ``latest``, but the ``totals`` columns are summed over all changes of the key."""
+    ranking = F.struct(*(F.coalesce(value).alias(f"rank{index}") for index, value in enumerate(rule.order(changes))))
+    reduced = changes.groupBy(*(F.col(key).alias(f"_key{index}") for index, key in enumerate(rule.keys))).agg(
+        F.max_by(F.struct("*"), ranking).alias("_winner"), *(F.sum(name).alias(name) for name in totals)
+    )
+    return reduced.selectExpr(*(("" if name in totals else "_winner.") + identifier(name) for name in changes.columns))
 
 
 def versions(changes: DataFrame, rule: ChangeRule) -> DataFrame:

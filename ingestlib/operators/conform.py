@@ -1,4 +1,4 @@
-"""Conform raw JSON records to a declared schema, and name what does not fit."""
+"""Parse raw JSON, conform it to a declared schema, and name what does not fit."""
 
 from __future__ import annotations
 
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestlib.functions import convert
-from ingestlib.functions import json_nodes as json
+from ingestlib.functions.json_values import Json, framed, framed_document, is_whole
 from ingestlib.functions.sql import function, identifier, let, literal, named_struct
 
 VIOLATIONS = "violations"
 JSON_KEY = "json_key"
 
-_VIOLATION_LIST = "array<struct<field_name:string,target_type:string,reason:string,raw_value:string> >"
+# The column that ``parse_json`` adds, and the document in it.
+PARSED = "_json"
+DOCUMENT = framed_document(PARSED)
+
+_VIOLATION_LIST = "array<struct<field_name: string, target_type: string, reason: string, raw_value: string> >"
 _NO_VIOLATIONS = f"CAST(array() AS {_VIOLATION_LIST})"
 
 
@@ -48,121 +52,123 @@ class RecordSchema:
         """The fields as a struct type."""
         return T.StructType.fromDDL(self.fields) if isinstance(self.fields, str) else self.fields
 
-    def value(self, node: str, data_type: T.DataType, path: str) -> str:
-        """SQL for the typed value of a node."""
+    def values(self, record: Json) -> dict[str, str]:
+        """SQL for each typed field of a record."""
+        return self._values(record, self.struct, "")
+
+    def violations(self, record: Json) -> str:
+        """SQL for the list of a record's violations."""
+        return f"concat({', '.join([_NO_VIOLATIONS, *self._violations(record, self.struct, '')])})"
+
+    def _values(self, record: Json, struct: T.StructType, path: str) -> dict[str, str]:
+        return {each.name: self._value(record[json_key(each)], each.dataType, _below(path, each)) for each in struct}
+
+    def _value(self, value: Json, data_type: T.DataType, path: str) -> str:
         if isinstance(data_type, T.StructType):
-            opened = json.fields(node, _keys(data_type), lambda nodes: named_struct(self.values(nodes, data_type, path)))
-            return f"if({json.is_filled_object(node)}, {opened}, NULL)"
+            return f"if({value.is_filled_object}, {named_struct(self._values(value, data_type, path))}, NULL)"
         if isinstance(data_type, T.ArrayType):
-            element = function(lambda item: self.value(item, data_type.elementType, path))
-            return f"transform({self._items(node, data_type)}, {element})"
+            element = function(lambda item: self._value(Json(item), data_type.elementType, path))
+            return f"transform({self._items(value, data_type)}, {element})"
         if isinstance(data_type, T.MapType):
-            return self._map(node, data_type, path)
+            return self._map(value, data_type, path)
         rule = self.rules.get(path) or self.rules.get(f"<{data_type.simpleString()}>")
-        return (rule or convert.default_rule(data_type))(node)
+        return (rule or convert.default_rule(data_type))(value)
 
-    def values(self, nodes: list[str], struct: T.StructType, path: str = "") -> dict[str, str]:
-        """SQL for each field of a struct, given the nodes of its fields."""
-        return {
-            declared.name: self.value(node, declared.dataType, _below(path, declared))
-            for node, declared in zip(nodes, struct.fields, strict=True)
-        }
+    def _items(self, value: Json, data_type: T.ArrayType) -> str:
+        if self.wraps_lone_values and data_type.containsNull:
+            return f"coalesce({value.elements}, if({value.is_present}, array({value.whole}), NULL))"
+        return value.elements
+
+    def _map(self, value: Json, data_type: T.MapType, path: str) -> str:
+        def typed(entry: str) -> str:
+            item = self._value(Json(f"{entry}.value"), data_type.valueType, path)
+            return named_struct({"key": _map_key(entry, data_type), "value": item})
 
-    def violations(self, nodes: list[str], struct: T.StructType, path: str = "") -> str:
-        """SQL for the violations in and below the fields of a struct."""
-        found = [_NO_VIOLATIONS]
-        for node, declared in zip(nodes, struct.fields, strict=True):
-            inner = _below(path, declared)
+        def first_of_each_key(pairs: str) -> str:
+            return f"filter({pairs}, (_pair, _index) -> array_position({pairs}.key, _pair.key) = _index + 1)"
+
+        entries = f"transform(map_entries({value.members}), {function(typed)})"
+        if not isinstance(data_type.keyType, T.StringType):
+            # Different keys, like "1" and "01", may convert to the same value, or to none.
+            entries = let(entries, first_of_each_key)
+        return f"map_from_entries({entries})"
+
+    def _violations(self, record: Json, struct: T.StructType, path: str) -> list[str]:
+        found = []
+        for declared in struct:
+            value, inner = record[json_key(declared)], _below(path, declared)
             if self.checked is None or inner in self.checked:
-                found.append(self._own_violation(node, declared, inner))
-            if isinstance(declared.dataType, T.StructType):
-                found.append(self._nested_violations(node, declared.dataType, inner))
-        return f"concat({', '.join(found)})"
+                found.append(self._own_violation(value, declared, inner))
+            found += self._nested_violations(value, declared.dataType, inner)
+        return found
 
-    def _own_violation(self, node: str, declared: T.StructField, path: str) -> str:
+    def _own_violation(self, value: Json, declared: T.StructField, path: str) -> str:
         data_type = declared.dataType
-        nested = isinstance(data_type, (T.StructType, T.ArrayType, T.MapType))
+        is_nested = isinstance(data_type, (T.StructType, T.ArrayType, T.MapType))
         violation = {
             "field_name": literal(path),
-            "target_type": literal(data_type.typeName() if nested else data_type.simpleString()),
-            "reason": f"CASE WHEN {node} IS NULL THEN 'missing' WHEN {node} = '{{}}' THEN 'empty_object' "
-            "ELSE 'wrong_type' END",
-            "raw_value": json.json_text(node),
+            "target_type": literal(data_type.typeName() if is_nested else data_type.simpleString()),
+            "reason": f"CASE WHEN array_size({value.keys}) = 0 THEN 'empty_object' "
+            f"WHEN {value.is_present} THEN 'wrong_type' ELSE 'missing' END",
+            "raw_value": value.json_text,
         }
-        fails = f"if({node} IS NULL, {not declared.nullable}, {self._misfit(node, data_type, path)})"
+        fails = self._misfit(value, data_type, path) + (f" AND {value.is_present}" if declared.nullable else "")
         return f"if({fails}, array({named_struct(violation)}), {_NO_VIOLATIONS})"
 
-    def _nested_violations(self, node: str, struct: T.StructType, path: str) -> str:
-        if self.checked is not None and not any(checked.startswith(f"{path}.") for checked in self.checked):
-            return _NO_VIOLATIONS
-        found = json.fields(node, _keys(struct), lambda nodes: self.violations(nodes, struct, path))
-        return f"if({json.is_filled_object(node)}, {found}, {_NO_VIOLATIONS})"
+    def _nested_violations(self, value: Json, data_type: T.DataType, path: str) -> list[str]:
+        found = self._violations(value, data_type, path) if isinstance(data_type, T.StructType) else []
+        return [f"if({value.is_filled_object}, concat({', '.join(found)}), {_NO_VIOLATIONS})"] if found else []
 
-    def _misfit(self, node: str, data_type: T.DataType, path: str) -> str:
-        """Whether a node that is present cannot become the type. A list or map fails with any of its items."""
+    def _misfit(self, value: Json, data_type: T.DataType, path: str) -> str:
+        """Whether a value is absent or cannot become the type. A list or map fails with any of its items."""
         if isinstance(data_type, T.StructType):
-            return f"NOT {json.is_filled_object(node)}"
+            return f"NOT {value.is_filled_object}"
         if isinstance(data_type, T.ArrayType):
-            bad_item = function(lambda item: self._bad_item(item, data_type.elementType, path))
-            return f"coalesce(exists({self._items(node, data_type)}, {bad_item}), true)"
+            bad_item = function(lambda item: self._bad_item(Json(item), data_type.elementType, path))
+            return f"coalesce(exists({self._items(value, data_type)}, {bad_item}), true)"
         if isinstance(data_type, T.MapType):
             bad_entry = function(
                 lambda entry: f"({_map_key(entry, data_type)}) IS NULL "
-                f"OR {self._bad_item(f'{entry}.node', data_type.valueType, path)}"
+                f"OR {self._bad_item(Json(f'{entry}.value'), data_type.valueType, path)}"
             )
-            return f"coalesce(exists({json.entries(json.members(node))}, {bad_entry}), true)"
-        return f"({self.value(node, data_type, path)}) IS NULL"
+            return f"coalesce(exists(map_entries({value.members}), {bad_entry}), true)"
+        return f"({self._value(value, data_type, path)}) IS NULL"
 
-    def _bad_item(self, node: str, data_type: T.DataType, path: str) -> str:
-        misfit = self._misfit(node, data_type, path)
-        if isinstance(data_type, T.StructType):
-            misfit += f" OR size({self._nested_violations(node, data_type, path)}) > 0"
-        return f"({node} IS NOT NULL AND ({misfit}))"
+    def _bad_item(self, item: Json, data_type: T.DataType, path: str) -> str:
+        inside = (f"size({found}) > 0" for found in self._nested_violations(item, data_type, path))
+        return f"(({' OR '.join([self._misfit(item, data_type, path), *inside])}) AND {item.is_present})"
 
-    def _items(self, node: str, data_type: T.ArrayType) -> str:
-        if self.wraps_lone_values and data_type.containsNull:
-            return f"if(NOT {json.is_list(node)}, array({node}), {json.elements(node)})"
-        return json.elements(node)
 
-    def _map(self, node: str, data_type: T.MapType, path: str) -> str:
-        pair = function(
-            lambda entry: named_struct(
-                {"key": _map_key(entry, data_type), "value": self.value(f"{entry}.node", data_type.valueType, path)}
-            )
-        )
-        pairs = f"transform({json.entries(json.members(node))}, {pair})"
-        if not isinstance(data_type.keyType, T.StringType):
-            # Different keys, like "1" and "01", may convert to the same value, or to none.
-            pairs = let(
-                pairs,
-                lambda typed: f"filter({typed}, (_pair, _index) -> array_position({typed}.key, _pair.key) = _index + 1)",
-            )
-        return f"map_from_entries({pairs})"
+def parse_json(rows: DataFrame, text: str) -> DataFrame:
+    """Parse the JSON that the SQL ``text`` gives. ``DOCUMENT`` then reads it; ``PARSED`` is NULL if it is invalid."""
+    allow_repeated_keys(rows.sparkSession)
+    parsed = evaluate_once(rows, "_frame", framed(text))
+    return evaluate_once(parsed, PARSED, f"if({is_whole('_frame')}, _frame, NULL)").drop("_frame")
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Make the session accept a key that is sent twice, as JSON does; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def conform(records: DataFrame, node: str, schema: RecordSchema) -> DataFrame:
-    """Add the schema's fields and ``violations``, read from the object that the SQL ``node`` gives.
+def conform(records: DataFrame, record: Json, schema: RecordSchema) -> DataFrame:
+    """Add the schema's fields and ``violations``, read from the object ``record``.
 
     ``violations`` lists each failing field with its target type, the reason ('missing',
     'empty_object' or 'wrong_type') and the raw value; it is left out if nothing is checked.
     Columns that share a name with a field are replaced. No row is dropped and none is shuffled.
     """
-    struct = schema.struct
-    is_checked = schema.checked is None or len(schema.checked) > 0
-
-    def typed(nodes: list[str]) -> str:
-        violations = {VIOLATIONS: schema.violations(nodes, struct)} if is_checked else {}
-        return named_struct({**schema.values(nodes, struct), **violations})
-
-    record = let(node, lambda opened: json.fields(opened, _keys(struct), typed))
-    replaced = {name.lower() for name in struct.names} | ({VIOLATIONS} if is_checked else set())
+    added = schema.values(record)
+    if schema.checked is None or schema.checked:
+        added[VIOLATIONS] = schema.violations(record)
+    replaced = {name.lower() for name in added}
     kept = [identifier(name) for name in records.columns if name.lower() not in replaced]
-    return evaluate_once(records, "_typed", record).select(*kept, "_typed.*")
+    return records.selectExpr(*kept, *(f"{value} AS {identifier(name)}" for name, value in added.items()))
 
 
 def conform_json(records: DataFrame, column: str, schema: RecordSchema) -> DataFrame:
     """``conform`` for a column of JSON text. Text that is no JSON object has no fields."""
-    return conform(records, json.parse(identifier(column)), schema)
+    return conform(parse_json(records, identifier(column)), DOCUMENT, schema).drop(PARSED)
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -171,11 +177,24 @@ def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     The optimizer copies a plain column's expression into every filter on it, which would parse
     the same JSON many times. It does not look through a generator.
     """
-    return rows.select("*", F.expr(f"explode(array({expression}))").alias(name))
+    return rows.selectExpr("*", f"explode(array({expression})) AS {identifier(name)}")
+
 
+def json_key(declared: T.StructField) -> str:
+    """The key from which a field is read."""
+    return declared.metadata.get(JSON_KEY, declared.name)
 
-def _keys(struct: T.StructType) -> list[str]:
-    return [declared.metadata.get(JSON_KEY, declared.name) for declared in struct.fields]
+
+def with_field(struct: T.StructType, key: str, data_type: T.DataType, taken: Collection[str] = ()) -> T.StructType:
+    """``struct`` with one more field, which reads ``key``.
+
+    Parquet refuses names that differ only in case, so a name that is in use, or ``taken``, gets
+    underscores appended.
+    """
+    name, in_use = key, {used.lower() for used in (*struct.names, *taken, "")}
+    while name.lower() in in_use:
+        name += "_"
+    return T.StructType([*struct, T.StructField(name, data_type, metadata={} if name == key else {JSON_KEY: key})])
 
 
 def _below(path: str, declared: T.StructField) -> str:
@@ -185,4 +204,4 @@ def _below(path: str, declared: T.StructField) -> str:
 def _map_key(entry: str, data_type: T.MapType) -> str:
     if isinstance(data_type.keyType, T.StringType):
         return f"{entry}.key"
-    return convert.default_rule(data_type.keyType)(f"concat(' ', {entry}.key)")
+    return convert.default_rule(data_type.keyType)(Json(f"CAST({entry}.key AS variant)"))

@@ -1,4 +1,4 @@
-"""Turn landed API pages and JSON lines into one row per record."""
+"""Turn landed API pages into one row per record."""
 
 from __future__ import annotations
 
@@ -7,32 +7,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
-from ingestlib.functions.sql import let, literal
+from ingestlib.functions.json_values import Json
+from ingestlib.functions.sql import literal
 from ingestlib.functions.text import next_link
-from ingestlib.operators.conform import VIOLATIONS, RecordSchema, conform, evaluate_once
+from ingestlib.operators.conform import DOCUMENT, PARSED, VIOLATIONS, RecordSchema, conform, parse_json
 from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON, flag
 
-RECORD = "record"
-RECORD_JSON = json.json_text(RECORD)
+RECORD = Json(PARSED)
+RECORD_JSON = f"to_json({PARSED})"
 PAGE_ORDER = ("page_id", "position")
 LISTING = ("resource", "account", "sync_id")
 
 
 def bare_list() -> str:
     """The envelope of a body that is itself the list of records."""
-    return json.parse("body", json.LIST)
+    return DOCUMENT.elements
 
 
 def list_under(key: str) -> str:
     """The envelope of a body that holds its records under a fixed key."""
-    return let(json.parse("body", {key: json.LIST}), lambda body: f"{body}[{literal(key)}]")
+    return DOCUMENT[key].elements
 
 
 def list_named_by(column: str) -> str:
     """The envelope of a body that holds its records under the key that a column of the page gives."""
-    members = json.without_repeats(json.parse("body", json.MEMBERS))
-    return let(json.member(members, column), json.elements)
+    return DOCUMENT.named_by(column).elements
 
 
 def envelope_by(column: str, envelopes: Mapping[str, str]) -> str:
@@ -42,26 +41,27 @@ def envelope_by(column: str, envelopes: Mapping[str, str]) -> str:
 
 
 def unpack_pages(pages: DataFrame, envelope: str, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per element of each page's list: ``page_id``, ``carried``, ``position`` and the ``record`` node.
+    """One row per element of each page's list: ``page_id``, ``carried``, ``position`` and the parsed ``RECORD``.
 
     Nothing vanishes. A failed call, a body without the list and an element that is no object each
     give a row that is marked for quarantine and keeps the raw text.
     """
-    listed = evaluate_once(pages, "_records", f"if(http_status = 200, {envelope}, NULL)")
-    page_fault = "CASE WHEN http_status <> 200 THEN 'failed_call' WHEN _records IS NULL THEN 'unreadable_page' END"
-    elements = listed.where("_records IS NULL OR size(_records) > 0").selectExpr(
+    listed = _parsed(pages).selectExpr("page_id", *carried, "http_status", "body", f"{envelope} AS _records")
+    elements = listed.selectExpr(
         "page_id",
         *carried,
-        f"{page_fault} AS {REJECT_REASON}",
-        f"if(_records IS NULL, body, NULL) AS {RAW_RECORD}",
+        "CASE WHEN http_status <> 200 THEN 'failed_call' WHEN _records IS NULL THEN 'unreadable_page' END AS _fault",
+        "if(_records IS NULL, body, NULL) AS _body",
         "_records",
+    ).selectExpr("*", f"posexplode(coalesce(_records, array(NULL))) AS (_position, {PARSED})")
+    return elements.selectExpr(
+        "page_id",
+        *carried,
+        "if(_fault IS NULL, bigint(_position), NULL) AS position",
+        f"coalesce(_fault, if({RECORD.is_object}, NULL, 'not_an_object')) AS {REJECT_REASON}",
+        f"if({RECORD.is_object}, NULL, coalesce(_body, {RECORD_JSON})) AS {RAW_RECORD}",
+        PARSED,
     )
-    records = (
-        elements.select("*", F.posexplode_outer("_records").alias("position", RECORD))
-        .withColumn("position", F.col("position").cast("bigint"))
-        .drop("_records")
-    )
-    return flag(records, {"not_an_object": f"NOT coalesce({json.is_object(RECORD)}, false)"}, RECORD_JSON)
 
 
 def typed_records(pages: DataFrame, envelope: str, schema: RecordSchema, carried: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +78,7 @@ def followed_links(pages: DataFrame) -> DataFrame:
     ``is_announced`` if a readable page names it as the next, ``is_landed`` if it was fetched
     readable, ``is_first`` if that was as page 1, and the number of ``failed_attempts``.
     """
-    checked = evaluate_once(pages, "_readable", f"http_status = 200 AND {bare_list()} IS NOT NULL")
+    checked = _parsed(pages).withColumn("_readable", F.expr(DOCUMENT.is_list))
     mentions = checked.withColumn("_next_url", F.when(F.col("_readable"), next_link("link_header"))).selectExpr(
         *LISTING, "_readable", "page_no", "stack(2, request_url, true, _next_url, false) AS (url, _requested)"
     )
@@ -105,15 +105,5 @@ def newest_complete(listings: DataFrame) -> DataFrame:
     return listings.where("is_complete").groupBy("resource", "account").agg(F.max("sync_id").alias("sync_id"))
 
 
-def unpack_lines(lines: DataFrame, column: str, shape: json.Shape) -> DataFrame:
-    """Parse JSON lines into ``record``, which is NULL unless the line has the ``shape``.
-
-    Blank lines are skipped. Lines that are no JSON object are marked 'not_json' or 'not_object'.
-    """
-    filled = lines.where(F.rlike(column, F.lit(r"[^ \t\r\n]")))
-    parsed = evaluate_once(filled, RECORD, json.parse(column, shape))
-    fault = (
-        f"CASE WHEN {RECORD} IS NOT NULL THEN NULL WHEN NOT {json.is_valid(column)} THEN 'not_json' "
-        rf"WHEN NOT {column} RLIKE r'^\s*+\{{' THEN 'not_object' END"
-    )
-    return parsed.withColumn(REJECT_REASON, F.expr(fault))
+def _parsed(pages: DataFrame) -> DataFrame:
+    return parse_json(pages, "if(http_status = 200, body, NULL)")

@@ -149,12 +149,13 @@ def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str | None = None
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1.
+    """The first ``count`` rows of each key, numbered from 1 in the column ``name`` if one is given.
 
-    Spark applies a constant limit on a row number in every map task, so a key with very many
-    rows sends only ``count`` of them per task through the shuffle.
+    Spark applies a constant limit on a row number in every map task (a partial WindowGroupLimit),
+    so a key with very many rows sends only ``count`` of them per task through the shuffle.
     """
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    kept = rows.withColumn("_number", number).where(f"_number <= {count}")
+    return kept.selectExpr("* EXCEPT (_number)", *([f"bigint(_number) AS {name}"] if name else []))

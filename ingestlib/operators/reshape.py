@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlib.functions import json_nodes as json
-from ingestlib.functions.convert import only_identifier
-from ingestlib.functions.sql import function, identifier, let, literal, named_struct
-from ingestlib.operators.conform import RecordSchema
+from ingestlib.functions.convert import only_identifier, whole_number_in
+from ingestlib.functions.json_values import Json
+from ingestlib.functions.sql import function, identifier, literal, named_struct
 
 CUSTOM_PROPERTIES = "custom_properties"
 
@@ -77,36 +76,33 @@ def unroll_matrix(
     return flatten(by_cell, *carried, positions, "cell")
 
 
-def split_properties(members: str, standard: RecordSchema) -> str:
-    """SQL for a struct of the typed ``standard`` properties and a text map, ``custom_properties``, of the rest.
+def split_properties(texts: str, standard: Sequence[str], integers: Collection[str] = ()) -> str:
+    """SQL for a struct of the ``standard`` properties and a text map, ``custom_properties``, of the rest.
 
-    ``members`` is SQL for the object's members. Keys are compared exactly, and a dot is no path.
+    ``texts`` names a map of all properties as text. Standard properties are text too, but for the
+    ``integers``. Keys are compared exactly, and a dot is no path.
     """
-    struct = standard.struct
-    names = [literal(name) for name in struct.names]
+    fields = {key: f"{texts}[{literal(key)}]" for key in standard}
+    fields |= {key: whole_number_in(fields[key]) for key in integers}
+    others = f"map_filter({texts}, (_key, _) -> _key NOT IN ({', '.join(map(literal, standard))}))"
+    # Unlike transform_values, map_zip_with also keeps a key that was sent twice only once.
+    custom = f"map_zip_with({others}, map(), (_key, _text, _) -> _text)"
+    return named_struct({**fields, CUSTOM_PROPERTIES: f"coalesce({custom}, map())"})
 
-    def split(found: str) -> str:
-        is_custom = function(lambda entry: f"{entry}.key NOT IN ({', '.join(names)})")
-        as_text = function(lambda entry: f"struct({entry}.key, {json.text(f'{entry}.node')})")
-        custom = f"map_from_entries(transform(filter({json.entries(found)}, {is_custom}), {as_text}))"
-        typed = standard.values([json.member(found, name) for name in names], struct)
-        return named_struct({**typed, CUSTOM_PROPERTIES: f"coalesce({custom}, map())"})
 
-    return let(members, split)
-
-
-def linked_ids(node: str) -> str:
+def linked_ids(association: Json) -> str:
     """SQL for the ids of an association, sent as ``{"results": [...]}`` or as a plain list.
 
     An object gives its ``id``, or empty text without one; a string or number is the id itself.
     Any other shape gives an empty list.
     """
-    listed = f"coalesce({json.elements(node)}, {json.field(node, 'results', json.elements)}, array())"
-    one_id = function(
-        lambda item: f"if({json.is_object(item)}, coalesce({json.field(item, 'id', json.text)}, ''), "
-        f"{only_identifier(item)})"
-    )
-    return f"array_compact(transform({listed}, {one_id}))"
+
+    def one_id(element: str) -> str:
+        link = Json(element)
+        return f"if({link.is_object}, coalesce({link['id'].text}, ''), {only_identifier(link)})"
+
+    listed = f"coalesce({association['results'].elements}, {association.elements}, array())"
+    return f"array_compact(transform({listed}, {function(one_id)}))"
 
 
 def split_account(account: str = "account") -> dict[str, Column]:

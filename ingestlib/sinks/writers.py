@@ -49,7 +49,11 @@ def upsert_latest(rule: ChangeRule, totals: Sequence[str] = ()) -> Writer:
     """Keep each key's latest change (type 1); the ``totals`` columns add up over all its changes."""
 
     def write(table: Table, rows: DataFrame, progress: Progress) -> None:
-        table.merge(rows, rule.keys, lambda stored: changes.latest(_together(stored, rows), rule, totals), progress)
+        def winners(stored: DataFrame | None) -> DataFrame:
+            both = _together(stored, rows)
+            return changes.latest_with_totals(both, rule, totals) if totals else changes.latest(both, rule)
+
+        table.merge(rows, rule.keys, winners, progress)
 
     return write
 
