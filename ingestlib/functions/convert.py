@@ -2,7 +2,7 @@
 
 A rule gives NULL for a value that it cannot convert. It never raises, and it depends neither on
 ANSI mode nor on the session's time zone. The ``to_*`` rules are the lenient defaults of their
-types; ``whole_number`` and the ``only_*`` rules accept less.
+types; the others accept less.
 """
 
 from __future__ import annotations
@@ -69,6 +69,11 @@ def only_identifier(value: Json) -> str:
     return f"if({value.is_string} OR {value.is_number}, {value.text}, NULL)"
 
 
+def exact_integer(value: Json) -> str:
+    """An integer or its digits as a string; nothing is cut off."""
+    return f"try_cast({value.text} AS bigint)"
+
+
 def whole_number(value: Json) -> str:
     """A number or numeric string, cut toward zero."""
     return whole_number_in(value.text)

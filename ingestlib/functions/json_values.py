@@ -126,3 +126,11 @@ def is_whole(frame: str) -> str:
 def framed_document(frame: str) -> Json:
     """The value of the text that was ``framed``."""
     return Json(frame, "$[0]")
+
+
+def with_wide_characters(json_text: str) -> str:
+    """JSON text from ``from_json`` or ``get_json_object``, which escape emoji and the like, with those restored."""
+    is_escaped = rf"contains({json_text}, r'\uD') AND left({json_text}, 1) IN ('[', '{{')"
+    pieces = rf"regexp_extract_all({json_text}, r'(?s)\\uD[89AB][0-9A-F]{{2}}\\uD[C-F][0-9A-F]{{2}}|\\.?|[^\\]++', 0)"
+    restored = r"if(_piece LIKE r'\\uD%', decode(unhex(replace(_piece, r'\u')), 'UTF-16BE'), _piece)"
+    return f"if({is_escaped}, array_join(transform({pieces}, _piece -> {restored}), ''), {json_text})"

@@ -6,3 +6,8 @@ one it writes to a new folder under ``spark.checkpoint.dir``.
 
 Each package's ``expected_sql`` module states the results once more in DuckDB SQL, for the tests.
 """
+
+from ingestlib.jobs import analytics, codehost, crm, helpdesk, ingestion, maps, payments
+
+PACKAGES = (analytics, codehost, crm, helpdesk, ingestion, maps, payments)
+JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}

@@ -116,3 +116,15 @@ COHORT_OVERLAP = f"""
            count(*) / (a.size + b.size - count(*)) AS jaccard
     FROM members a JOIN members b ON a.distinct_id = b.distinct_id AND a.cohort_id < b.cohort_id
     GROUP BY a.cohort_id, b.cohort_id, a.size, b.size"""
+
+BY_JOB = {
+    "usage_events_sync": USAGE_EVENTS,
+    "usage_property_split": USAGE_CUSTOM_PROPERTIES,
+    "usage_line_rejects": USAGE_LINE_REJECTS,
+    "usage_chunked_backfill": USAGE_CHUNK_COUNTS,
+    "usage_resume_points": USAGE_RESUME_POINTS,
+    "profiles_sync": PROFILES,
+    "cohort_members_sync": COHORT_STAYS,
+    "cohort_activity": COHORT_ACTIVITY,
+    "cohort_overlap": COHORT_OVERLAP,
+}

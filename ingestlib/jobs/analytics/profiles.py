@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingestlib.functions.convert import only_identifier
 from ingestlib.functions.instants import ISO_LOOSE, utc_instant
-from ingestlib.operators.changes import ChangeRule
+from ingestlib.operators.changes import ChangeRule, flag_keyless
 from ingestlib.operators.conform import PARSED
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON, list_under, unpack_pages
-from ingestlib.operators.rejects import flag
 from ingestlib.operators.reshape import CUSTOM_PROPERTIES, flatten, split_properties
 from ingestlib.sinks import writers
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
@@ -32,7 +31,7 @@ def profile_changes(pages: DataFrame) -> DataFrame:
     }
     split = flatten(flatten(records, "*", sent), "*", {"properties": split_properties("_texts", STANDARD_KEYS)})
     profiles = split.withColumn("last_seen", utc_instant("properties.$last_seen", ISO_LOOSE))
-    return flag(profiles, {"missing_key": "distinct_id IS NULL"}, RECORD_JSON).drop(PARSED, "_texts")
+    return flag_keyless(profiles, ["distinct_id"], RECORD_JSON).drop(PARSED, "_texts")
 
 
 def profiles_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1 +1,22 @@
 """Code host: issues, pull requests, reviews, commits and collaborators of many repositories."""
+
+from ingestlib.jobs.codehost.checks import conform_quarantine, missing_pages
+from ingestlib.jobs.codehost.sync import (
+    collaborators_snapshot_sync,
+    commits_append_once,
+    commits_append_sync,
+    issues_sync,
+    repository_matrix_fan_out,
+    reviews_child_sync,
+)
+
+__all__ = [
+    "collaborators_snapshot_sync",
+    "commits_append_once",
+    "commits_append_sync",
+    "conform_quarantine",
+    "issues_sync",
+    "missing_pages",
+    "repository_matrix_fan_out",
+    "reviews_child_sync",
+]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestlib.functions.json_values import with_wide_characters
 from ingestlib.jobs.codehost.records import ISSUE, records_of
 from ingestlib.operators.conform import PARSED, VIOLATIONS
-from ingestlib.operators.envelopes import LISTING, PAGE_ORDER, followed_links
+from ingestlib.operators.envelopes import PAGE_ORDER, followed_links
 from ingestlib.operators.rejects import REJECT_REASON
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
@@ -23,8 +24,8 @@ def conform_quarantine(spark: SparkSession, landing: str, warehouse: Warehouse |
     """
     warehouse = warehouse_for(spark, warehouse)
     table = warehouse.table("conforming_issues")
-    delivered = records_of(read_table(spark, landing, "api_pages"), "issues", ISSUE).drop(PARSED)
-    conforming = load(delivered, table, Table.overwrite)
+    delivered = records_of(read_table(spark, landing, "api_pages"), "issues", ISSUE, "body")
+    conforming = load(_with_values_as_sent(delivered).drop(PARSED, "body"), table, Table.overwrite)
     failing = table.quarantine.read().where(F.col(REJECT_REASON) == "schema_violation")
     outcomes = conforming.selectExpr("1D AS conforms").union(failing.selectExpr("0D"))
     warehouse.replace("issue_conformance", outcomes.selectExpr("count(*) AS record_count", "avg(conforms) AS share"))
@@ -34,4 +35,13 @@ def conform_quarantine(spark: SparkSession, landing: str, warehouse: Warehouse |
 def missing_pages(spark: SparkSession, landing: str) -> DataFrame:
     """The pages that a Link header announced but that never landed readable, with their failed attempts."""
     links = followed_links(read_table(spark, landing, "api_pages").where("source_name = 'code'"))
-    return links.where("is_announced AND NOT is_landed").selectExpr(*LISTING, "url AS next_url", "failed_attempts")
+    missing = links.where("is_announced AND NOT is_landed")
+    return missing.selectExpr("resource", "account", "sync_id", "url AS next_url", "failed_attempts")
+
+
+def _with_values_as_sent(records: DataFrame) -> DataFrame:
+    """Quote each violation's raw value from the page's ``body``, where its keys still have their order."""
+    sent = with_wide_characters("get_json_object(body, concat('$[', position, '].', found.field_name))")
+    raw_value = f"""if(found.raw_value NOT LIKE '"%', {sent}, found.raw_value) AS raw_value"""
+    violation = f"struct(found.field_name, found.target_type, found.reason, {raw_value})"
+    return records.withColumn(VIOLATIONS, F.expr(f"transform({VIOLATIONS}, found -> {violation})"))

@@ -109,3 +109,14 @@ COLLABORATORS = f"""
     FROM ({page_records("resource = 'collaborators'")})
     SEMI JOIN (SELECT account, max(sync_id) AS sync_id FROM complete GROUP BY account) USING (account, sync_id)
     WHERE id IS NOT NULL {first_per("account, id", "page_id DESC, position DESC")}"""
+
+BY_JOB = {
+    "conform_quarantine": ISSUE_VIOLATIONS,
+    "issues_sync": ISSUES,
+    "commits_append_sync": COMMIT_DELIVERIES,
+    "commits_append_once": FIRST_COMMIT_DELIVERIES,
+    "reviews_child_sync": REVIEWS,
+    "repository_matrix_fan_out": OPEN_PULLS_BY_REPOSITORY,
+    "missing_pages": MISSING_PAGES,
+    "collaborators_snapshot_sync": COLLABORATORS,
+}

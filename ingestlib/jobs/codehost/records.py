@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ingestlib.functions.convert import only_boolean, only_integer, only_string, whole_number
 from ingestlib.functions.instants import utc_instant
-from ingestlib.operators.changes import ChangeRule, flag_unusable
+from ingestlib.operators.changes import ChangeRule, flag_keyless, flag_unusable
 from ingestlib.operators.conform import PARSED, RecordSchema
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD_JSON, bare_list, typed_records
-from ingestlib.operators.rejects import flag
 from ingestlib.operators.reshape import split_account
 
 ISSUE_CHANGES = ChangeRule(["id"], "updated_at", PAGE_ORDER)
@@ -60,7 +59,7 @@ def records_of(pages: DataFrame, resource: str, schema: RecordSchema, *carried:
 
 def requiring(records: DataFrame, key: str) -> DataFrame:
     """Finish records that need nothing but a key."""
-    return flag(records, {"missing_key": F.isnull(key)}, RECORD_JSON).drop(PARSED)
+    return flag_keyless(records, [key], RECORD_JSON).drop(PARSED)
 
 
 def as_changes(records: DataFrame, rule: ChangeRule) -> DataFrame:

@@ -92,7 +92,8 @@ def collaborators_snapshot_sync(spark: SparkSession, landing: str, warehouse: Wa
         chosen = envelopes.newest_complete(listings)
         chosen_pages = lookup(pages, chosen, envelopes.LISTING, "semi")
         listed = records.requiring(records.records_of(chosen_pages, "collaborators", records.COLLABORATOR, "sync_id"), "id")
-        writers.replace_groups(table, chosen.select("account"), one_per_key(accepted(listed), ["account", "id"], PAGE_ORDER))
+        distinct = one_per_key(accepted(listed), ["account", "id"], PAGE_ORDER)
+        load(distinct, table, writers.replace_groups(chosen.select("account")))
     permissions = {f"can_{name}": f"permissions.{name}" for name in ("admin", "push", "pull")}
     return flatten(table.read(), "account", "id", "login", permissions, "sync_id")
 

@@ -219,3 +219,22 @@ INCREMENT_AFTER_WRITE = f"""
     FROM writes w LEFT JOIN contacts c
       ON c.content = w.content AND fetched_at >= written_at AND updated_at >= coalesce(cursor_at, '-infinity')
     GROUP BY ALL"""
+
+BY_JOB = {
+    "crm_sync_with_deletes": CRM_LIVE_OBJECTS,
+    "crm_sync_history": CRM_HISTORY,
+    "crm_delete_feed": CRM_DELETE_FEED,
+    "conform_numbers": CONFORMED_NUMBERS,
+    "conform_booleans": CONFORMED_BOOLEANS,
+    "conform_dates": CONFORMED_DATES,
+    "conform_timestamps": CONFORMED_TIMESTAMPS,
+    "conform_binary": CONFORMED_BINARY,
+    "crm_schema_drift": CRM_SCHEMA_DRIFT,
+    "crm_discovered_schema_sync": CRM_PROPERTY_PROFILE,
+    "crm_association_ids": CRM_ASSOCIATION_IDS,
+    "crm_dangling_associations": CRM_DANGLING_ASSOCIATIONS,
+    "crm_account_groups": CRM_ACCOUNT_GROUPS,
+    "crm_company_deal_ranking": CRM_COMPANY_DEAL_RANKING,
+    "reconcile_contact_writes": UNMATCHED_CONTACT_WRITES,
+    "increment_after_write": INCREMENT_AFTER_WRITE,
+}

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 from ingestlib.functions.sql import identifier, literal, named_struct
 from ingestlib.jobs.crm.feeds import ASSOCIATIONS, live_objects, with_linked_ids
 from ingestlib.operators.conform import DOCUMENT, PARSED, VIOLATIONS, RecordSchema, json_key, parse_json, with_field
+from ingestlib.operators.reshape import flatten
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sources.landing import read_table
-from ingestlib.workspace import cached, concurrently, small_frame
+from ingestlib.workspace import at_most, cached, concurrently, small_frame
 
 # The catalogue types that are not stored as text.
 COLUMN_TYPES = {"number": T.LongType(), "bool": T.BooleanType()}
@@ -27,9 +28,7 @@ _PROFILE = """object_type string, property_name string, column_type string, valu
 
 def schemas_from_catalogue(catalogue: DataFrame) -> dict[str, T.StructType]:
     """The struct of properties of each catalogued object type, custom ones included."""
-    rows = catalogue.select("object_type", "property_name", "property_type").take(MAX_CATALOGUE_ROWS + 1)
-    if len(rows) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"The property catalogue has over {MAX_CATALOGUE_ROWS} rows.")
+    rows = at_most(catalogue.select("object_type", "property_name", "property_type"), MAX_CATALOGUE_ROWS, "properties")
     schemas: dict[str, T.StructType] = defaultdict(T.StructType)
     for object_type, key, declared in sorted(rows, key=lambda row: row[:2]):
         column_type = COLUMN_TYPES.get((declared or "").lower(), T.StringType())
@@ -40,13 +39,17 @@ def schemas_from_catalogue(catalogue: DataFrame) -> dict[str, T.StructType]:
 def typed_objects(records: DataFrame, object_type: str, properties: T.StructType) -> DataFrame:
     """The records of one type with lists of linked ids, a typed ``properties`` struct and its ``violations``.
 
-    Properties that the struct lacks are dropped; a value that does not convert is NULL.
+    Properties that the struct lacks are dropped; a value that does not convert is NULL. If no
+    property is catalogued at all, they are kept as the text map ``raw_properties``.
     """
     own = with_linked_ids(records.where(F.col("object_type") == object_type), ASSOCIATIONS.get(object_type, ()))
     schema = RecordSchema(properties)
-    typed = {"properties": named_struct(schema.values(DOCUMENT)), VIOLATIONS: schema.violations(DOCUMENT)}
-    parsed = parse_json(own, "properties")
-    return parsed.withColumns({name: F.expr(value) for name, value in typed.items()}).drop("associations", PARSED)
+    if properties:
+        typed = {"properties": named_struct(schema.values(DOCUMENT))}
+    else:
+        typed = {"raw_properties": DOCUMENT.read_as("map<string, string>")}
+    parsed = parse_json(own, "properties").drop("properties", "associations")
+    return flatten(parsed, "*", typed, {VIOLATIONS: schema.violations(DOCUMENT)}).drop(PARSED)
 
 
 def crm_discovered_schema_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:

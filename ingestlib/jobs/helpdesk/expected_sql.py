@@ -122,3 +122,20 @@ TICKETS_MERGE_OUTCOMES = f"""
            count(*) FILTER (offered < held) AS late,
            (SELECT count(DISTINCT ticket_id) FROM offers e WHERE e.batch_day <= c.batch_day) AS target_rows
     FROM compared c GROUP BY batch_day"""
+
+BY_JOB = {
+    "tickets_sync_latest": TICKETS_SYNC_LATEST,
+    "tickets_full_refresh": TICKETS_FULL_REFRESH,
+    "tickets_sync_history": TICKETS_SYNC_HISTORY,
+    "tickets_history_compacted": TICKETS_HISTORY_COMPACTED,
+    "tickets_as_of": TICKETS_AS_OF,
+    "ticket_events_point_in_time": TICKET_EVENTS_POINT_IN_TIME,
+    "ticket_time_in_status": TICKET_TIME_IN_STATUS,
+    "ticket_backlog_stream": TICKET_BACKLOG,
+    "ticket_comments_sync": TICKET_COMMENTS,
+    "desk_paged_sync": DESK_PAGED_RECORDS,
+    "tickets_increment_read": TICKETS_INCREMENT,
+    "tickets_capped_batches": TICKETS_CAPPED_BATCHES,
+    "tickets_lookback_misses": TICKETS_LOOKBACK_MISSES,
+    "tickets_merge_outcomes": TICKETS_MERGE_OUTCOMES,
+}

@@ -101,3 +101,13 @@ QUALITY_REPORT = f"""
         UNION ALL {_checks("place_snapshots", "sync_no, place_id")}
         UNION ALL {_checks("cohort_members", "sync_no, cohort_id, distinct_id")}
     )"""
+
+BY_JOB = {
+    "unpack_envelopes": UNPACKED_RECORDS,
+    "next_cursors": NEXT_CURSORS,
+    "people_across_sources": PEOPLE_ACROSS_SOURCES,
+    "source_plugin_batch_read": SERVED_TICKETS,
+    "source_plugin_stream_read": SERVED_DEALS,
+    "ingest_spec_run": SPEC_DESTINATIONS,
+    "connector_quality_report": QUALITY_REPORT,
+}

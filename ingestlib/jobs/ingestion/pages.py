@@ -22,10 +22,11 @@ from ingestlib.workspace import cached
 
 # Where each service puts the records of a page.
 ENVELOPES = {
-    "code": envelopes.bare_list(),
+    "code": envelopes.envelope_by("resource", {"users": envelopes.lone_record()}, envelopes.bare_list()),
     "payments": envelopes.list_under("data"),
     "desk": envelopes.list_named_by("resource"),
-    "people": envelopes.list_under("results"),
+    "people": envelopes.envelope_by("resource", {"cohorts": envelopes.bare_list()}, envelopes.list_under("results")),
+    "example": envelopes.bare_list(),
 }
 ANY_ENVELOPE = envelopes.envelope_by("source_name", ENVELOPES)
 RECORD_KEY = f"""CASE resource

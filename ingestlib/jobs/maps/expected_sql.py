@@ -402,3 +402,38 @@ BEST_SITES = f"""
     )
     SELECT *, row_number() OVER (ORDER BY site_score DESC, geocode_id) AS site_rank
     FROM scored QUALIFY site_rank <= 100"""
+
+BY_JOB = {
+    "places_snapshot_diff": PLACE_CHANGES,
+    "places_snapshot_history": PLACE_HISTORY,
+    "places_snapshot_sync": SYNCED_PLACES,
+    "geocode_sync": SYNCED_GEOCODES,
+    "route_matrix_append": APPENDED_ROUTES,
+    "places_address_components": PLACES_ADDRESS_COMPONENTS,
+    "places_types": PLACES_TYPES,
+    "places_opening_hours": PLACES_OPENING_HOURS,
+    "geocoder_flattened": GEOCODER_FLATTENED,
+    "geocoder_address_components": GEOCODER_ADDRESS_COMPONENTS,
+    "geocoder_address_parsed": GEOCODER_ADDRESS_PARSED,
+    "geocoder_enriched": GEOCODER_ENRICHED,
+    "distance_matrix_flattened": DISTANCE_MATRIX_FLATTENED,
+    "travel_analysis": TRAVEL_ANALYSIS,
+    "congested_routes": CONGESTED_ROUTES,
+    "places_intelligence": PLACES_INTELLIGENCE,
+    "location_summary": LOCATION_SUMMARY,
+    "places_by_type": PLACES_BY_TYPE,
+    "top_rated_places": TOP_RATED_PLACES,
+    "nearest_places": NEAREST_PLACES,
+    "top_rated_within_5km": TOP_RATED_WITHIN_5KM,
+    "silver_layer_build": SILVER_ROW_COUNTS,
+    "gold_layer_build": GOLD_ROW_COUNTS,
+    "places_nearby_search": NEARBY_RESULTS,
+    "search_center_lookup": SEARCH_CENTRES,
+    "places_matrix_fan_out": PLACES_BY_DESTINATION,
+    "places_text_search": TEXT_RESULTS,
+    "nearest_gas_stations": NEAREST_GAS_STATIONS,
+    "reverse_geocode_places": NEAREST_STREET_ADDRESSES,
+    "place_competition": PLACE_COMPETITION,
+    "straight_line_matrix": STRAIGHT_LINE_MATRIX,
+    "site_selection": BEST_SITES,
+}

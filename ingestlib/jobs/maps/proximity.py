@@ -28,7 +28,9 @@ def nearest_gas_stations(spark: SparkSession, landing: str, *, count: int = 3, w
         radius_m=within_km * 1000,
         most=count,
     )
-    return nearest.selectExpr("geocode_id", "place_id AS station_id", "rank AS nearness_rank", "distance_m / 1000 AS distance_km")
+    return nearest.selectExpr(
+        "geocode_id", "place_id AS station_id", "rank AS nearness_rank", "distance_m / 1000 AS distance_km"
+    )
 
 
 def reverse_geocode_places(spark: SparkSession, landing: str, *, within_m: float = 1000) -> DataFrame:
@@ -51,8 +53,9 @@ def reverse_geocode_places(spark: SparkSession, landing: str, *, within_m: float
 def place_competition(spark: SparkSession, landing: str, *, within_m: float = 500) -> DataFrame:
     """For every located place, its rivals of the same primary type close by: how many, how rated, how many better."""
     places = _rated_places(spark, landing).where("primary_type IS NOT NULL")
+    rivals = places.withColumnRenamed("rating", "rival_rating")
     near = counts_within(
-        places, places.withColumnRenamed("rating", "rival_rating"), radius_m=within_m, values=["rival_rating"], on=["primary_type"]
+        places, rivals, probe_id="place_id", radius_m=within_m, values=["rival_rating"], on=["primary_type"]
     )
     # Each place finds itself too, among the places with its own rating.
     by_rating = near.groupBy("place_id", "primary_type", "rating", "rival_rating").agg(
@@ -79,17 +82,17 @@ def site_selection(
     places = _rated_places(spark, landing).withColumns(
         {
             "is_rival": F.equal_null("primary_type", F.lit(site_type)),
-            "strength": F.expr(f"CAST(least(greatest(coalesce(rating, {PRIOR_RATING}), 1), 5) AS decimal(3,2))"),
+            "strength": F.expr(f"bigint(round(100 * least(greatest(coalesce(rating, {PRIOR_RATING}), 1), 5)))"),
         }
     )
     surroundings = (
-        counts_within(sites, places, radius_m=within_m, values=["is_rival", "strength"])
+        counts_within(sites, places, probe_id="geocode_id", radius_m=within_m, values=["is_rival", "strength"])
         .groupBy("geocode_id", "formatted_address")
         .agg(
             F.expr("sum(if(is_rival, 0, weight)) AS nearby_places"),
             F.expr("sum(if(is_rival, weight, 0)) AS rival_count"),
-            F.expr(f"double(sum(if(is_rival, 0, weight * strength))) / {PRIOR_RATING} AS attraction"),
-            F.expr(f"double(sum(if(is_rival, weight * strength, 0))) / {PRIOR_RATING} AS rivalry"),
+            F.expr(f"sum(if(is_rival, 0, weight * strength)) / {100 * PRIOR_RATING}D AS attraction"),
+            F.expr(f"sum(if(is_rival, weight * strength, 0)) / {100 * PRIOR_RATING}D AS rivalry"),
         )
     )
     short_drives = driving_legs(spark, landing).where(f"cost <= {CATCHMENT_SECONDS}")

@@ -68,3 +68,10 @@ NET_REVENUE = f"""
         FROM ({LAST_PAYMENT_DELIVERIES}) WHERE resource = 'refunds' AND status = 'succeeded' GROUP BY 1
     ) USING (id)
     WHERE status = 'succeeded' GROUP BY 1, 2, 3, 4"""
+
+BY_JOB = {
+    "charges_sync": CHARGES,
+    "payments_all_objects_sync": PAYMENT_OBJECTS,
+    "invoice_lines_sync": INVOICE_LINES,
+    "payments_net_revenue": NET_REVENUE,
+}

@@ -6,8 +6,10 @@ together with a new batch therefore gives the same table as reducing the whole f
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,8 +43,17 @@ class ChangeRule:
 
 def flag_unusable(changes: DataFrame, rule: ChangeRule, raw: str | None = None) -> DataFrame:
     """Mark the changes that cannot be applied because they lack a key or a sequence value."""
-    keyless = F.array_contains(F.array(*map(F.isnull, rule.keys)), True)
-    return flag(changes, {"missing_key": keyless, "invalid_sequence": F.isnull(rule.sequence_by)}, raw)
+    return flag(changes, {"missing_key": lacks_any(rule.keys), "invalid_sequence": F.isnull(rule.sequence_by)}, raw)
+
+
+def flag_keyless(rows: DataFrame, keys: Sequence[str], raw: str | None = None) -> DataFrame:
+    """Mark the rows that lack a key."""
+    return flag(rows, {"missing_key": lacks_any(keys)}, raw)
+
+
+def lacks_any(paths: Sequence[str]) -> Column:
+    """Whether any of the paths is NULL."""
+    return reduce(operator.or_, map(F.isnull, paths))
 
 
 def union_feeds(upserts: DataFrame, deletes: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ingestlib.functions import convert
@@ -20,6 +19,7 @@ JSON_KEY = "json_key"
 PARSED = "_json"
 DOCUMENT = framed_document(PARSED)
 
+_NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType)
 _VIOLATION_LIST = "array<struct<field_name: string, target_type: string, reason: string, raw_value: string> >"
 _NO_VIOLATIONS = f"CAST(array() AS {_VIOLATION_LIST})"
 
@@ -71,8 +71,13 @@ class RecordSchema:
             return f"transform({self._items(value, data_type)}, {element})"
         if isinstance(data_type, T.MapType):
             return self._map(value, data_type, path)
-        rule = self.rules.get(path) or self.rules.get(f"<{data_type.simpleString()}>")
-        return (rule or convert.default_rule(data_type))(value)
+        return self._rule(data_type, path)(value)
+
+    def _rule(self, data_type: T.DataType, path: str) -> convert.Rule | None:
+        if isinstance(data_type, _NESTED_TYPES):
+            return None
+        chosen = self.rules.get(path) or self.rules.get(f"<{data_type.simpleString()}>")
+        return chosen or convert.default_rule(data_type)
 
     def _items(self, value: Json, data_type: T.ArrayType) -> str:
         if self.wraps_lone_values and data_type.containsNull:
@@ -80,6 +85,9 @@ class RecordSchema:
         return value.elements
 
     def _map(self, value: Json, data_type: T.MapType, path: str) -> str:
+        if self._is_text_map(data_type, path):
+            return value.read_as("map<string, string>")
+
         def typed(entry: str) -> str:
             item = self._value(Json(f"{entry}.value"), data_type.valueType, path)
             return named_struct({"key": _map_key(entry, data_type), "value": item})
@@ -93,18 +101,22 @@ class RecordSchema:
             entries = let(entries, first_of_each_key)
         return f"map_from_entries({entries})"
 
+    def _is_text_map(self, data_type: T.MapType, path: str) -> bool:
+        return data_type.keyType == T.StringType() and self._rule(data_type.valueType, path) is convert.to_text
+
     def _violations(self, record: Json, struct: T.StructType, path: str) -> list[str]:
         found = []
         for declared in struct:
             value, inner = record[json_key(declared)], _below(path, declared)
-            if self.checked is None or inner in self.checked:
+            takes_anything = declared.nullable and self._rule(declared.dataType, inner) is convert.to_text
+            if (self.checked is None or inner in self.checked) and not takes_anything:
                 found.append(self._own_violation(value, declared, inner))
             found += self._nested_violations(value, declared.dataType, inner)
         return found
 
     def _own_violation(self, value: Json, declared: T.StructField, path: str) -> str:
         data_type = declared.dataType
-        is_nested = isinstance(data_type, (T.StructType, T.ArrayType, T.MapType))
+        is_nested = isinstance(data_type, _NESTED_TYPES)
         violation = {
             "field_name": literal(path),
             "target_type": literal(data_type.typeName() if is_nested else data_type.simpleString()),
@@ -126,6 +138,8 @@ class RecordSchema:
         if isinstance(data_type, T.ArrayType):
             bad_item = function(lambda item: self._bad_item(Json(item), data_type.elementType, path))
             return f"coalesce(exists({self._items(value, data_type)}, {bad_item}), true)"
+        if isinstance(data_type, T.MapType) and self._is_text_map(data_type, path):
+            return f"NOT {value.is_object}"
         if isinstance(data_type, T.MapType):
             bad_entry = function(
                 lambda entry: f"({_map_key(entry, data_type)}) IS NULL "

@@ -16,7 +16,7 @@ from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON, flag
 RECORD = Json(PARSED)
 RECORD_JSON = f"to_json({PARSED})"
 PAGE_ORDER = ("page_id", "position")
-LISTING = ("resource", "account", "sync_id")
+LISTING = ("source_name", "resource", "account", "sync_id")
 
 
 def bare_list() -> str:
@@ -24,6 +24,11 @@ def bare_list() -> str:
     return DOCUMENT.elements
 
 
+def lone_record() -> str:
+    """The envelope of a body that is itself the only record."""
+    return f"if({DOCUMENT.is_object}, array({DOCUMENT.whole}), NULL)"
+
+
 def list_under(key: str) -> str:
     """The envelope of a body that holds its records under a fixed key."""
     return DOCUMENT[key].elements
@@ -34,10 +39,10 @@ def list_named_by(column: str) -> str:
     return DOCUMENT.named_by(column).elements
 
 
-def envelope_by(column: str, envelopes: Mapping[str, str]) -> str:
-    """An envelope chosen by a column of the page. Pages with other values are unreadable."""
+def envelope_by(column: str, envelopes: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """An envelope chosen by a column of the page. By default, pages with other values are unreadable."""
     choices = " ".join(f"WHEN {literal(value)} THEN {envelope}" for value, envelope in envelopes.items())
-    return f"CASE {column} {choices} END"
+    return f"CASE {column} {choices} ELSE {otherwise} END"
 
 
 def unpack_pages(pages: DataFrame, envelope: str, carried: Sequence[str] = ()) -> DataFrame:
@@ -72,13 +77,13 @@ def typed_records(pages: DataFrame, envelope: str, schema: RecordSchema, carried
     return flag(records, {"schema_violation": f"size({VIOLATIONS}) > 0"}, RECORD_JSON)
 
 
-def followed_links(pages: DataFrame) -> DataFrame:
-    """What became of each ``url`` of a listing whose pages are bare lists, chained by Link headers.
+def followed_links(pages: DataFrame, is_readable: str = DOCUMENT.is_list) -> DataFrame:
+    """What became of each ``url`` of a listing whose pages, by default bare lists, are chained by Link headers.
 
     ``is_announced`` if a readable page names it as the next, ``is_landed`` if it was fetched
     readable, ``is_first`` if that was as page 1, and the number of ``failed_attempts``.
     """
-    checked = _parsed(pages).withColumn("_readable", F.expr(DOCUMENT.is_list))
+    checked = _parsed(pages).withColumn("_readable", F.expr(is_readable))
     mentions = checked.withColumn("_next_url", F.when(F.col("_readable"), next_link("link_header"))).selectExpr(
         *LISTING, "_readable", "page_no", "stack(2, request_url, true, _next_url, false) AS (url, _requested)"
     )
@@ -94,15 +99,15 @@ def followed_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_status(pages: DataFrame) -> DataFrame:
+def listing_status(pages: DataFrame, is_readable: str = DOCUMENT.is_list) -> DataFrame:
     """One row per listing; it ``is_complete`` if its first page and every announced one landed readable."""
     complete = "bool_or(is_first) AND bool_and(is_landed OR NOT is_announced) AS is_complete"
-    return followed_links(pages).groupBy(*LISTING).agg(F.expr(complete))
+    return followed_links(pages, is_readable).groupBy(*LISTING).agg(F.expr(complete))
 
 
 def newest_complete(listings: DataFrame) -> DataFrame:
     """Of ``listing_status``, each resource's and account's last complete listing."""
-    return listings.where("is_complete").groupBy("resource", "account").agg(F.max("sync_id").alias("sync_id"))
+    return listings.where("is_complete").groupBy(*LISTING[:-1]).agg(F.max("sync_id").alias("sync_id"))
 
 
 def _parsed(pages: DataFrame) -> DataFrame:

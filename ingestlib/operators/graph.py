@@ -67,7 +67,7 @@ def shortest_paths(legs: DataFrame, starts: DataFrame) -> DataFrame:
     for finished_passes in count(1):
         for _ in range(_HOPS_PER_PASS):
             reached = _relaxed(reached, edges)
-        reached, improved = materialize(reached, F.col("improved"))
+        reached, improved = materialize(reached, F.count_if("improved"))
         if not improved:
             return reached.drop("improved")
         if finished_passes >= _PASSES_BEFORE_SHORTCUTS and shortcuts is not None:

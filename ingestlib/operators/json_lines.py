@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlib.functions.json_values import framed, framed_document, is_whole
+from ingestlib.functions.json_values import framed, framed_document, is_whole, with_wide_characters
 from ingestlib.functions.sql import let, literal
 from ingestlib.operators.conform import allow_repeated_keys, evaluate_once
 from ingestlib.operators.rejects import REJECT_REASON
@@ -59,5 +59,7 @@ def as_written(text: str, key: str) -> str:
     """
     marked = rf"""regexp_replace({text}, {literal(_NEXT_FRACTION)}, r'$1"\\u0000$2"')"""
     reread = f"from_json({marked}, '{key} map<string, string>').{key}"
-    unmarked = f"transform_values({reread}, (_, _text) -> regexp_replace(_text, {literal(_MARKED_NUMBER)}, '$1$2'))"
-    return f"if({LINE} IS NOT NULL AND {text} RLIKE {literal(_FRAGILE_NUMBER)}, {unmarked}, {LINE}.{key})"
+    unmarked = with_wide_characters(f"regexp_replace(_text, {literal(_MARKED_NUMBER)}, '$1$2')")
+    has_escapes = rf"contains(array_join(map_values({LINE}.{key}), ''), r'\uD')"
+    is_respelled = f"{LINE} IS NOT NULL AND ({text} RLIKE {literal(_FRAGILE_NUMBER)} OR {has_escapes})"
+    return f"if({is_respelled}, transform_values({reread}, (_, _text) -> {unmarked}), {LINE}.{key})"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestlib.functions.instants import utc_instant
+from ingestlib.operators.changes import lacks_any
 from ingestlib.operators.joins import lookup
 
 
@@ -66,10 +67,9 @@ def check_rows(rows: DataFrame, expected: TableExpectation) -> DataFrame:
     ``key_filled`` fails rows with a NULL key, ``cursor_valid`` those without a readable cursor,
     and, for snapshots, ``key_unique`` all but one row of each repeated key.
     """
-    keyless = F.array_contains(F.array(F.lit(False), *map(F.isnull, expected.keys)), True)
     counts = {"checked_rows": F.count(F.lit(1))}
     if expected.keys:
-        counts["key_filled"] = F.count_if(keyless)
+        counts["key_filled"] = F.count_if(lacks_any(expected.keys))
     if expected.cursor:
         cursor = utc_instant(expected.cursor, expected.cursor_layout) if expected.cursor_layout else expected.cursor
         counts["cursor_valid"] = F.count_if(F.isnull(cursor))

@@ -7,28 +7,40 @@ from pyspark.sql import functions as F
 
 from ingestlib.operators.changes import one_per_key
 from ingestlib.operators.joins import lookup
+from ingestlib.workspace import spread
 
 # Shorter words have too many near neighbours to be corrected, and longer ones are not words.
 CORRECTABLE_WORD = r"^\p{L}{4,40}\z"
+DOCUMENTS_PER_SHARD = 2_000
 
 
 def word_frequencies(documents: DataFrame) -> DataFrame:
     """Each ``word`` of the documents' ``words`` lists with the number of documents that hold it, ``frequency``."""
-    return documents.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").agg(F.expr("count(*) AS frequency"))
+    held = documents.selectExpr("explode(array_distinct(words)) AS word")
+    return held.groupBy("word").agg(F.expr("count(*) AS frequency"))
 
 
-def match_rarest_word(queries: DataFrame, documents: DataFrame) -> DataFrame:
+def match_rarest_word(queries: DataFrame, documents: DataFrame, per_shard: int = DOCUMENTS_PER_SHARD) -> DataFrame:
     """Pair each query with the documents that hold the rarest of its ``terms``.
 
     ``queries`` must be distinct and have a ``terms`` list, and ``documents`` a ``words`` list.
     Going by the rarest word keeps a word that a third of the documents share out of the join,
-    unless a query has no other; equal queries pay for it once.
+    unless a query has no other. Then that word's documents are salted into shards of about
+    ``per_shard``, and the query visits each shard.
     """
     terms = queries.select(F.struct("*").alias("_query"), F.explode("terms").alias("word"))
     counted = lookup(terms, word_frequencies(documents), ["word"])
-    rarest = one_per_key(counted, ["_query"], ["frequency", "word"], first=True).select("_query.*", "word")
-    postings = documents.withColumn("word", F.explode(F.array_distinct("words")))
-    return lookup(postings, rarest, ["word"], "inner").drop("word")
+    rarest = (
+        one_per_key(counted, ["_query"], ["frequency", "word"], first=True)
+        .where("frequency IS NOT NULL")
+        .selectExpr("_query.*", "word", f"ceil(frequency / {per_shard}) AS _shards")
+    )
+    visits = rarest.selectExpr("* EXCEPT (_shards)", "explode(sequence(0, _shards - 1)) AS _shard")
+    postings = documents.selectExpr("*", "xxhash64(*) AS _hash", "explode(array_distinct(words)) AS word")
+    wanted = lookup(postings, rarest.select("word", "_shards").distinct(), ["word"], "inner")
+    sharded = wanted.selectExpr("* EXCEPT (_hash, _shards)", "pmod(_hash, _shards) AS _shard")
+    shard = ["word", "_shard"]
+    return spread(sharded, *shard).join(spread(visits, *shard), shard).drop(*shard)
 
 
 def match_all_words(queries: DataFrame, documents: DataFrame) -> DataFrame:

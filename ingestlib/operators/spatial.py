@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from ingestlib.functions.geo import EARTH_RADIUS_KM, distance_km, is_located
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import top_per_key
+from ingestlib.workspace import materialize, spread
 
-POINTS_PER_CELL = 256
+POINTS_PER_CELL = 128
 
 _RADIUS_M = f"{EARTH_RADIUS_KM * 1000}D"
 _AXES = ("x", "y", "z")
 # Cell sides are 4**level metres. Bounds are widened by a millimetre to absorb rounding.
 _SLACK_M = 0.001
-_DISTANCE_M = ("_probe_latitude", "_probe_longitude", "latitude", "longitude")
+_SQUARED_CHORD = " + ".join(f"(_{axis} - _probe_{axis}) * (_{axis} - _probe_{axis})" for axis in _AXES)
 
 
 def best_within(
@@ -52,8 +53,8 @@ def best_within(
     """
     groups = [kind] if kind else []
     ranking = F.struct((F.lit(0) if priority is None else priority).alias("priority"), point_id)
-    points = _in_space(points).withColumn("_ranking", ranking)
-    probes = _probes(probes, radius_m).withColumns(
+    points, _ = materialize(_in_space(points).withColumn("_ranking", ranking))
+    probes = _probes(probes, probe_id, radius_m).withColumns(
         {
             "_count": F.lit(most) if count is None else count,
             "_by_distance": F.lit(True) if by_distance is None else by_distance,
@@ -65,25 +66,27 @@ def best_within(
 
     def promising(frontier: DataFrame) -> DataFrame:
         """Drop the cells whose best possible point is worse than ``count`` points that are certain."""
-        best = "struct(if(_by_distance, {}, 0D) AS distance, if(_by_distance, NULL, _node.best) AS ranking)"
+        ranked_at = "struct(if(_by_distance, {}, 0D) AS distance, if(_by_distance, NULL, _node.best) AS ranking)"
         certain = F.expr("CASE WHEN _farthest > _reach THEN 0 WHEN _by_distance THEN _node.points ELSE 1 END")
-        in_order = Window.partitionBy(probe_id).orderBy("_at_worst")
+        in_order = Window.partitionBy("_probe", probe_id).orderBy("_at_worst")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         all_cells = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            frontier.withColumn("_at_worst", F.expr(best.format("_farthest")))
+            frontier.withColumn("_at_worst", F.expr(ranked_at.format("_farthest")))
             .withColumn("_certain", F.sum(certain).over(so_far))
             .withColumn("_bound", F.min(F.expr("if(_certain >= _count, _at_worst, NULL)")).over(all_cells))
-            .where(f"_bound IS NULL OR {best.format('_nearest')} <= _bound")
+            .where(f"_bound IS NULL OR {ranked_at.format('_nearest')} <= _bound")
+            .withColumn("_reach", F.expr("if(_by_distance, least(_reach, _bound.distance), _reach)"))
             .drop("_at_worst", "_certain", "_bound")
         )
 
-    cells = grid.descend(probes, points, [], accepts, F.lit(True), promising, F.min("_ranking").alias("best"))
-    pairs = _pairs(cells, grid.by_level(points), groups)
+    best = F.min("_ranking").alias("best")
+    cells = grid.descend(probes, points, [], accepts, F.lit(True), promising, best)
+    pairs = _pairs(cells, grid.by_level(points), groups).where(_is_in_reach()).withColumn("distance_m", _distance_m())
     if accepts is not None:
         pairs = pairs.where(accepts)
     order = [F.expr("if(_by_distance, distance_m, 0D)"), F.expr("if(_by_distance, NULL, _ranking)"), point_id]
-    ranked = top_per_key(pairs.where("distance_m <= _radius"), [probe_id], order, most, "rank")
+    ranked = top_per_key(pairs, ["_probe", probe_id], order, most, "rank")
     return _public(ranked.where("rank <= _count"))
 
 
@@ -91,6 +94,7 @@ def counts_within(
     probes: DataFrame,
     points: DataFrame,
     *,
+    probe_id: str,
     radius_m: Column | float,
     values: Sequence[str],
     on: Sequence[str] = (),
@@ -103,16 +107,17 @@ def counts_within(
     Only points that equal the probe in the ``on`` columns count.
     """
     spots = points.groupBy(*on, "latitude", "longitude", *values).agg(F.expr("count(*) AS weight"))
-    spots, probes = _in_space(spots), _probes(probes, radius_m)
+    (spots, _), probes = materialize(_in_space(spots)), _probes(probes, probe_id, radius_m)
     grid = _Grid.measure(probes, spots, on, points_per_cell)
-    cells = grid.descend(probes, spots, on, None, F.expr("_farthest > _reach"), lambda frontier: frontier)
+    on_the_rim = F.expr("_farthest > _reach")
+    cells = grid.descend(probes, spots, on, None, on_the_rim, lambda frontier: frontier)
     contents = grid.by_level(spots).withColumn("_whole", F.lit(False))
     if grid.depth == 0:
-        return _public(_pairs(cells, contents, on).where("distance_m <= _radius"))
+        return _public(_pairs(cells, contents, on).where(_is_in_reach()))
     summed = contents.groupBy(*on, "_cell", *values).agg(F.sum("weight").alias("weight"), F.lit(True).alias("_whole"))
     cells = cells.withColumn("_whole", F.expr("_farthest <= _reach"))
     pairs = _pairs(cells, contents.unionByName(summed, allowMissingColumns=True), [*on, "_whole"])
-    return _public(pairs.where("_whole OR distance_m <= _radius"))
+    return _public(pairs.where(F.col("_whole") | _is_in_reach()))
 
 
 @dataclass(frozen=True)
@@ -152,7 +157,7 @@ class _Grid:
         """The cells in which each probe has to look, with crowded ones replaced by their sub-cells."""
         frontier = probes.withColumn("_cell", F.explode(_covering_cells()))
         if self.depth == 0:
-            return frontier
+            return spread(frontier, "_probe")
         box = [F.expr(f"{end}(_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
         node = F.struct(F.expr("count(*) AS points"), *box, *summaries)
         nodes = self.by_level(points).groupBy(*self.groups, "_cell").agg(node.alias("_node"))
@@ -165,7 +170,7 @@ class _Grid:
         )
 
         frontier = lookup(frontier, nodes, [*on, "_cell"], "inner")
-        frontier = prune(_in_reach(frontier if accepts is None else frontier.where(accepts)))
+        frontier = prune(spread(_in_reach(frontier if accepts is None else frontier.where(accepts)), "_probe"))
         crowded = F.expr(f"_node.points > {self.points_per_cell} AND _cell.level > {self.bottom}")
         for _ in range(self.depth):
             marked = frontier.withColumn("_opened", crowded & worth_opening)
@@ -182,12 +187,12 @@ def _in_space(rows: DataFrame, prefix: str = "_") -> DataFrame:
     return rows.where(is_located()).selectExpr("*", *(f"{_RADIUS_M} * {unit[axis]} AS {prefix}{axis}" for axis in _AXES))
 
 
-def _probes(probes: DataFrame, radius_m: Column | float) -> DataFrame:
+def _probes(probes: DataFrame, probe_id: str, radius_m: Column | float) -> DataFrame:
     """Probes with their ``_reach``, the radius as a chord, and the ``_level`` whose cells span their circle."""
     reach = f"2 * {_RADIUS_M} * sin(least(_radius / (2 * {_RADIUS_M}), pi() / 2))"
     return (
         _in_space(probes, "_probe_")
-        .withColumn("_radius", F.lit(radius_m).cast("double"))
+        .withColumns({"_probe": F.xxhash64(probe_id), "_radius": F.lit(radius_m).cast("double")})
         .where("_radius >= 0 AND NOT isnan(_radius)")
         .withColumnsRenamed({"latitude": "_probe_latitude", "longitude": "_probe_longitude"})
         .selectExpr("*", f"{reach} AS _reach", f"int(ceil(log(4, 2 * {reach} + 1))) AS _level")
@@ -230,13 +235,23 @@ def _in_reach(frontier: DataFrame) -> DataFrame:
 def _without_hidden(points: DataFrame, groups: Sequence[str], point_id: str, most: int) -> DataFrame:
     """No cell can split the points on one spot, but only the first ``most`` in either order can ever be chosen."""
     spot = [*groups, "latitude", "longitude"]
-    by_id, by_priority = (top_per_key(points, spot, [order], most, "_place") for order in (point_id, "_ranking"))
-    return by_id.union(by_priority).drop("_place").distinct()
+    by_id, by_priority = (top_per_key(points, spot, [order], most) for order in (point_id, "_ranking"))
+    return by_id.union(by_priority).distinct()
 
 
 def _pairs(cells: DataFrame, contents: DataFrame, groups: Sequence[str]) -> DataFrame:
     keys = [*(name for name in groups if name in cells.columns), "_cell"]
-    return lookup(cells, contents, keys, "inner").withColumn("distance_m", distance_km(*_DISTANCE_M) * 1000)
+    return lookup(cells, contents, keys, "inner")
+
+
+def _is_in_reach() -> Column:
+    """The chord decides without trigonometry, except within a millimetre of the rim."""
+    surely, maybe = (F.expr(f"sqrt({_SQUARED_CHORD}) <= _reach {sign} {_SLACK_M}") for sign in "-+")
+    return maybe & (surely | (_distance_m() <= F.col("_radius")))
+
+
+def _distance_m() -> Column:
+    return distance_km("_probe_latitude", "_probe_longitude", "latitude", "longitude") * 1000
 
 
 def _public(rows: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ def ingest(
     return small_frame(spark, concurrently(spark, run, flows), _REPORT)
 
 
+def ingest_table(source: Source, name: str, table: Table) -> None:
+    """Bring ``table`` up to date with one table of a source, just as the source describes it."""
+    _run(_plan(source, Destination(name, (name,)), source.describe({name: {}})[name]), table)
+
+
 def _plan(source: Source, destination: Destination, declared: TableInfo) -> _Flow:
     name, options = destination.source_table, destination.options
     if (declared.mode or "cdc") not in MODES:

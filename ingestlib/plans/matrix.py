@@ -16,6 +16,7 @@ from ingestlib.functions.text import non_empty, render
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
 from ingestlib.sinks.writers import replace_groups
+from ingestlib.streaming.flows import load
 
 DESTINATION = "destination"
 ROWS_PER_DESTINATION_BUCKET = 100_000
@@ -51,7 +52,7 @@ class Destinations:
 
     def replace(self, names: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content of the destinations in ``names``; one that gets no rows ends up empty."""
-        replace_groups(self._table, names.select(DESTINATION), rows)
+        load(rows, self._table, replace_groups(names.select(DESTINATION)))
 
     def read(self, name: str) -> DataFrame:
         """One destination, from its bucket alone."""

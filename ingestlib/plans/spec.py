@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,10 +40,10 @@ class Destination:
 
     source_table: str
     name: tuple[str, ...]
-    scd_type: int | None
-    keys: Sequence[str]
-    sequence_by: str | None
-    options: Mapping[str, str]
+    scd_type: int | None = 1
+    keys: Sequence[str] = ()
+    sequence_by: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 def destinations_of(spark: SparkSession, spec: Mapping[str, Any]) -> list[Destination]:

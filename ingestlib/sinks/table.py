@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestlib.files import Folder
 from ingestlib.operators.changes import live
 from ingestlib.operators.joins import lookup
-from ingestlib.sinks.files import Folder
 
 Progress = Mapping[str, Any]
 
@@ -29,6 +29,7 @@ ROWS_PER_BUCKET = 2_000_000
 BROADCAST_KEY_BYTES = 32 * 2**20
 
 _PART = "_part"
+_APPENDED = "appended-"
 _KEY_OVERHEAD_BYTES = 32
 
 
@@ -98,9 +99,8 @@ class Table:
     def read_key(self, *values: Any) -> DataFrame:
         """The rows of one key of a merged table, from that key's bucket alone."""
         head = self._head()
-        key_fields = self.stored(()).select(*head.bucket_keys).schema
-        key = [F.lit(value).cast(declared.dataType) for value, declared in zip(values, key_fields, strict=True)]
-        rows = self.read({self.spark.range(1).select(_bucket(key, head.buckets)).first()[0]})
+        key = [F.lit(value) for value in values]
+        rows = self.read({self.spark.range(1).select(self._stored_bucket(key)).first()[0]})
         for path, value in zip(head.bucket_keys, key, strict=True):
             rows = rows.where(F.equal_null(path, value))
         return rows
@@ -108,14 +108,14 @@ class Table:
     def rows_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows of a merged table that have the keys of ``changes``, from those keys' buckets alone."""
         head = self._head()
-        buckets = {row[0] for row in changes.select(_bucket(head.bucket_keys, head.buckets)).distinct().collect()}
+        buckets = {row[0] for row in changes.select(self._stored_bucket(head.bucket_keys)).distinct().collect()}
         return lookup(self.stored(buckets), *_distinct_keys(changes, head.bucket_keys), "semi")
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows without touching the stored ones."""
         head = self._head()
         rows = self._with_stored_columns(rows)
-        parts = {**head.parts, f"commit-{head.version + 1}": self._write(rows)}
+        parts = {**head.parts, f"{_APPENDED}{head.version + 1}": self._write(rows)}
         self._commit(rows, progress, parts=parts, bucket_keys=[])
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -146,7 +146,7 @@ class Table:
         head = self._head()
         key_bytes = F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys)))
         touched = (
-            changes.groupBy(_bucket(keys, head.buckets).alias("bucket"))
+            changes.groupBy(self._stored_bucket(keys).alias("bucket"))
             .agg(F.expr("count(*) AS rows"), F.sum(key_bytes + _KEY_OVERHEAD_BYTES).alias("key_bytes"))
             .collect()
         )
@@ -176,6 +176,12 @@ class Table:
         parts = {**self._parts_except(replaced), **written}
         self._commit(rows, progress, parts=parts, bucket_keys=list(keys), buckets=buckets, most_rows=most_rows)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many appends into one folder of well-sized files."""
+        appended = {part for part in self._head().parts if part.startswith(_APPENDED)}
+        if len(appended) > 1:
+            self.replace_parts(self.stored(appended), F.lit(f"{_APPENDED}{self._head().version + 1}"), appended)
+
     def reset(self) -> None:
         """Forget all rows, quarantined rows and progress, so that the next run starts over."""
         if self.quarantine.exists():
@@ -202,6 +208,14 @@ class Table:
         most_rows = incoming + (self.stored().count() if self.exists() else 0)
         return max(head.buckets, 2 ** (most_rows // self.rows_per_bucket).bit_length()), most_rows
 
+    def _stored_bucket(self, key: Sequence[Column | str]) -> Column:
+        """The bucket that holds a key now. A hash depends on the type, so the key takes the stored one."""
+        head = self._head()
+        if head.buckets > 1:
+            stored = self.stored(()).select(*head.bucket_keys).schema
+            key = [F.coalesce(value).cast(declared.dataType) for value, declared in zip(key, stored)] or key
+        return _bucket(key, head.buckets)
+
     def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
         """Rows in the stored schema plus their own new fields. A stored field cannot change its type."""
         if not self.exists():

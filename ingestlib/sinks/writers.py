@@ -17,7 +17,6 @@ from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import REJECT_REASON, accepted, rejected
 from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.sinks.table import Progress, Table
-from ingestlib.workspace import cached
 
 Writer = Callable[[Table, DataFrame, Progress], None]
 
@@ -93,13 +92,26 @@ def with_cursor(writer: Writer, position: str) -> Writer:
     return write
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` the whole content of the ``groups``, whose columns are the group key.
+def with_progress(writer: Writer, noted: Progress) -> Writer:
+    """Also commit what is ``noted``."""
+    return lambda table, rows, progress: writer(table, rows, {**progress, **noted})
+
+
+def last_of_each(keys: Sequence[str], order: Sequence[str], writer: Writer) -> Writer:
+    """Give ``writer`` only the last row, by ``order``, of each key."""
+    return lambda table, rows, progress: writer(table, changes.one_per_key(rows, keys, order), progress)
+
+
+def replace_groups(groups: DataFrame) -> Writer:
+    """Make the rows the whole content of the ``groups``, whose columns are the group key.
 
     A listed group without rows ends up empty, and groups that are not listed stay as they are.
     """
-    with cached(rows):
-        table.merge(rows.select(groups.columns).union(groups), groups.columns, lambda _: rows)
+
+    def write(table: Table, rows: DataFrame, progress: Progress) -> None:
+        table.merge(rows.select(groups.columns).union(groups), groups.columns, lambda _: rows, progress)
+
+    return write
 
 
 def apply_snapshots(

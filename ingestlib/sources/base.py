@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestlib.functions.instants import instant, iso_text
+from ingestlib.operators.changes import ChangeRule
 from ingestlib.operators.conform import VIOLATIONS
 from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON
+from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.sources.landing import read_table, stream_table
 
 MODES = ("cdc", "cdc_with_deletes", "snapshot", "append")
@@ -36,6 +38,13 @@ class TableInfo:
     snapshot_by: str | None = None
     ignored: Sequence[str] = ()
 
+    @classmethod
+    def of(cls, rule: ChangeRule | SnapshotRule, with_deletes: bool = False) -> TableInfo:
+        """The description of a table that follows a rule."""
+        if isinstance(rule, SnapshotRule):
+            return cls(rule.keys, None, "snapshot", rule.tie_breakers, rule.snapshot_by, rule.ignored)
+        return cls(rule.keys, rule.sequence_by, "cdc_with_deletes" if with_deletes else "cdc", rule.tie_breakers)
+
 
 class Source(Protocol):
     """A set of named tables. Each read takes the options that a spec gives for it."""

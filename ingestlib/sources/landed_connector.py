@@ -16,7 +16,6 @@ from ingestlib.sources.connector import Connector, Offset
 
 MIN_PIECES = 4
 MIN_BATCHES = 3
-MAX_IDS_PER_BATCH = 1_000_000_000
 
 _SCHEMAS = {
     "tickets": """row_id bigint, ticket_id bigint, status string, priority string, via struct<channel: string>,

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ingestlib.files import Folder
 from ingestlib.sources.schemas import LANDING_SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.ingestlib.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
 def table_path(landing: str, name: str) -> str:
@@ -18,6 +18,11 @@ def table_path(landing: str, name: str) -> str:
     return f"{landing.rstrip('/')}/{name}.parquet"
 
 
+def is_landed(spark: SparkSession, landing: str, name: str) -> bool:
+    """Whether anything of a table has landed."""
+    return Folder(spark, landing).exists(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """All rows of a landed table, in its declared schema, or in that of its files if it has none."""
     reader = spark.read.schema(LANDING_SCHEMAS[name]) if name in LANDING_SCHEMAS else spark.read
@@ -25,9 +30,13 @@ def read_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A landed table as a stream: oldest files first, about ``spark.ingestlib.maxBytesPerBatch`` at a time."""
-    schema = LANDING_SCHEMAS.get(name) or read_table(spark, landing, name).schema
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    """A landed table as a stream, oldest files first.
+
+    All new files are one batch, so that a first load is merged once, unless the session sets
+    ``spark.ingestlib.maxBytesPerBatch``.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMAS.get(name) or read_table(spark, landing, name).schema)
+    if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = table_path(landing, f"{{{name}}}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(table_path(landing, f"{{{name}}}"))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,6 +11,7 @@ from ingestlib.operators.conform import VIOLATIONS, RecordSchema, conform_json
 from ingestlib.operators.rejects import flag
 from ingestlib.sources.base import Options, TableInfo
 from ingestlib.sources.connector import METADATA_TABLE, RAW_COLUMN, Connector, ConnectorDataSource
+from ingestlib.workspace import send_with_queries
 
 
 def register_connector(spark: SparkSession, connector_class: type[Connector]) -> None:
@@ -20,9 +19,7 @@ def register_connector(spark: SparkSession, connector_class: type[Connector]) ->
 
     The connector's classes travel with the query, so executors need no copy of their modules.
     """
-    for ancestor in connector_class.__mro__:
-        if issubclass(ancestor, Connector):
-            cloudpickle.register_pickle_by_value(sys.modules[ancestor.__module__])
+    send_with_queries(*(ancestor for ancestor in connector_class.__mro__ if issubclass(ancestor, Connector)))
     source = type(f"{connector_class.__name__}Source", (ConnectorDataSource,), {"connector_class": connector_class})
     spark.dataSource.register(source)
 

@@ -18,7 +18,7 @@ from ingestlib.sinks import writers
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
 from ingestlib.sinks.writers import Writer
-from ingestlib.workspace import cached, concurrently
+from ingestlib.workspace import at_most, cached, concurrently
 
 LAST_BATCH = "last_batch"
 MAX_DESTINATIONS = 1_000
@@ -99,13 +99,13 @@ def sync_by_value(feed: DataFrame, column: str, cursor: str, warehouse: Warehous
         def apply_part(value: str) -> None:
             apply_batch(warehouse.table("tables", value), writer, batch.where(F.col(column) == value), batch_id)
 
-        concurrently(warehouse.spark, apply_part, _destinations(batch, column))
+        concurrently(warehouse.spark, apply_part, destinations(batch, column))
         reached = accepted(batch).groupBy(column).agg(F.max(cursor).alias(cursor))
         write_once(cursors, reached, keep_greatest, batch_id)
 
     drain(feed, cursors.checkpoint, apply)
     rows = accepted(no_rows(feed))
-    for value in _destinations(cursors.read(), column) if cursors.exists() else []:
+    for value in destinations(cursors.read(), column) if cursors.exists() else []:
         rows = rows.unionByName(warehouse.table("tables", value).read(), allowMissingColumns=True)
     return rows
 
@@ -116,8 +116,6 @@ def no_rows(feed: DataFrame) -> DataFrame:
     return feed.sparkSession.range(0).select(*columns)
 
 
-def _destinations(rows: DataFrame, column: str) -> list[str]:
-    values = [row[0] for row in rows.select(column).distinct().take(MAX_DESTINATIONS + 1)]
-    if len(values) > MAX_DESTINATIONS:
-        raise ValueError(f"{column} names over {MAX_DESTINATIONS} tables; store that many with plans.matrix instead.")
-    return sorted(values)
+def destinations(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a column that names tables. For more than a few, use ``plans.matrix``."""
+    return sorted(row[0] for row in at_most(rows.select(column).distinct(), MAX_DESTINATIONS, f"values of {column}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,8 +12,8 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,18 +45,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+def materialize(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
     """Cut the lineage of ``rows`` by writing them to the shared folder.
 
-    Returns the written rows and how many of them satisfy ``counted`` (all, by default). The
+    Returns the written rows and the aggregate ``measure`` over them, by default their number. The
     result survives the loss of executors, and Spark plans later joins with its true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     seen = Observation()
-    count = F.count(F.lit(1)) if counted is None else F.count_if(counted)
-    rows.observe(seen, count.alias("rows")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), seen.get["rows"]
+    rows.observe(seen, (F.expr("count(*)") if measure is None else measure).alias("measure")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), seen.get["measure"]
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions, or of cores if that is greater."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash rows over ``task_count`` tasks, ahead of a step that makes much work out of few bytes.
+
+    Adaptive execution sizes tasks by their input, so it would give such a step too few of them.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a result that describes tables, not their content. Raises if there are more than ``limit``."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"There are over {limit} {what}.")
+    return found
+
+
+def send_with_queries(*definitions: Any) -> None:
+    """Let the modules of these functions or classes travel with queries, so that executors need no copy."""
+    for definition in definitions:
+        cloudpickle.register_pickle_by_value(sys.modules[definition.__module__])
 
 
 @contextmanager
