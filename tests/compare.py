@@ -61,3 +61,14 @@ def _close(one: tuple, other: tuple) -> bool:
         math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7) if isinstance(a, float) and isinstance(b, float) else a == b
         for a, b in zip(one, other)
     )
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some SQL ``columns`` of them, as tuples in a fixed order."""
+    found = (result.selectExpr(*columns) if columns else result).collect()
+    return in_order(map(tuple, found))
+
+
+def in_order(values: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with None first."""
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
