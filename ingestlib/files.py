@@ -1,4 +1,4 @@
-"""The few file operations that commits need, on any file system that Spark can write to."""
+"""The few file operations that the library needs, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -25,6 +25,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path(name))]
 
+    def size(self, name: str, enough: int) -> int:
+        """The bytes in a file or folder. Counting stops once there are ``enough``."""
+        if not self.exists(name):
+            return 0
+        total, files = 0, self._files.listFiles(self._path(name), True)
+        while total < enough and files.hasNext():
+            total += files.next().getLen()
+        return total
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._path(name))

@@ -13,6 +13,7 @@ from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sinks.writers import apply_snapshots
 from ingestlib.sources.landing import read_table
+from ingestlib.workspace import spread
 
 MEMBERSHIP = SnapshotRule(["cohort_id", "distinct_id"], "sync_no", ["generated_timestamp"])
 COHORTS_PER_BLOCK = 64
@@ -81,12 +82,16 @@ def cohort_overlap(spark: SparkSession, landing: str, *, cohorts_per_block: int
     block_pairs = (
         blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
         .groupBy("distinct_id", F.expr("least(block, partner)"), F.expr("greatest(block, partner)"))
-        .agg(F.expr("max(if(block <= partner, cohorts, NULL)) AS ones"), F.expr("max(if(block >= partner, cohorts, NULL)) AS others"))
+        .agg(
+            F.expr("max(if(block <= partner, cohorts, NULL)) AS ones"),
+            F.expr("max(if(block >= partner, cohorts, NULL)) AS others"),
+        )
         .groupBy("ones", "others")
         .agg(F.expr("count(*) AS users"))
     )
     shared = (
-        block_pairs.selectExpr("users", "ones = others AS is_one_block", "others", "explode(ones) AS one")
+        spread(block_pairs, F.xxhash64("ones", "others"))
+        .selectExpr("users", "ones = others AS is_one_block", "others", "explode(ones) AS one")
         .selectExpr("users", "is_one_block", "one", "explode(others) AS other")
         .where("one < other OR NOT is_one_block")
         .groupBy(F.expr("least(one, other) AS cohort_a"), F.expr("greatest(one, other) AS cohort_b"))
@@ -94,6 +99,8 @@ def cohort_overlap(spark: SparkSession, landing: str, *, cohorts_per_block: int
     )
     sizes = members.groupBy("cohort_id").count()
     for side in ("a", "b"):
-        shared = lookup(shared, sizes.withColumnRenamed("count", f"size_{side}"), {f"cohort_{side}": "cohort_id"}, "inner")
+        shared = lookup(
+            shared, sizes.withColumnRenamed("count", f"size_{side}"), {f"cohort_{side}": "cohort_id"}, "inner"
+        )
     jaccard = "shared_count / (size_a + size_b - shared_count) AS jaccard"
     return shared.selectExpr("cohort_a", "cohort_b", "shared_count", jaccard)

@@ -33,11 +33,12 @@ _LIKE_OTHER_JSON = r"^(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+)\z)"
 def event_changes(lines: DataFrame) -> DataFrame:
     """Each line that is not blank as an event with typed ``properties``; lines that are no event are marked."""
     parsed = unpack_lines(lines, "line", "event: string, properties: map<string, string>")
-    texts = flatten(parsed, "*", f"{LINE}.event", {"_texts": as_written("line", "properties")})
-    needed = {EVENT_KEY: _event_key(f"_texts['{EVENT_KEY}']"), "time": whole_number_in("_texts['time']")}
-    marked = flag_unusable(flatten(texts, "*", needed), ChangeRule([EVENT_KEY], "time"), raw="line")
+    sent = f"{LINE}.properties"
+    needed = {EVENT_KEY: _event_key(f"{sent}['{EVENT_KEY}']"), "time": whole_number_in(f"{sent}['time']")}
+    marked = flag_unusable(flatten(parsed, "*", needed), ChangeRule([EVENT_KEY], "time"), raw="line")
+    texts = flatten(marked, "*", f"{LINE}.event", {"_texts": as_written("line", "properties")})
     properties = {"properties": split_properties("_texts", STANDARD_KEYS, INTEGER_KEYS)}
-    return flatten(marked, "line_id", "project_id", "event", f"`{EVENT_KEY}`", properties, REJECT_REASON, RAW_RECORD)
+    return flatten(texts, "line_id", "project_id", "event", f"`{EVENT_KEY}`", properties, REJECT_REASON, RAW_RECORD)
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +68,9 @@ def typed_events(spark: SparkSession, landing: str) -> DataFrame:
 
 def usage_events_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the export into ``usage_events``, stamped with the ingestion time; other lines are quarantined."""
-    changes = event_changes(stream_table(spark, landing, "usage_lines")).withColumn("ingested_at", F.current_timestamp())
+    changes = event_changes(
+        stream_table(spark, landing, "usage_lines")
+    ).withColumn("ingested_at", F.current_timestamp())
     events = sync(changes, warehouse_for(spark, warehouse).table("usage_events"), writers.upsert_latest(EVENT_CHANGES))
     shown = {
         "insert_id": f"`{EVENT_KEY}`",

@@ -14,7 +14,7 @@ from ingestlib.jobs.analytics.events import typed_events
 from ingestlib.operators.cursors import date_chunks, resume_points
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.json_lines import LINE, unpack_lines
-from ingestlib.operators.ordered import Running, with_running
+from ingestlib.operators.ordered import with_position_per_key
 from ingestlib.operators.rejects import REJECT_REASON
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
@@ -52,8 +52,10 @@ def usage_line_rejects(spark: SparkSession, landing: str, warehouse: Warehouse |
     malformed = table.quarantine.read()
     errors = malformed.groupBy(*CALL).agg(F.expr("count(*) AS call_errors"))
     affected = lookup(lines.select(*CALL, "line_id"), errors, CALL, "inner")
-    numbered = with_running(affected, CALL, "line_id", {"line_no": Running("sum", F.lit(1), "until")})
-    shown = malformed.selectExpr("line_id", f"{REJECT_REASON} AS reason", f"left(line, {SHOWN_CHARACTERS}) AS beginning")
+    numbered = with_position_per_key(affected, CALL, ["line_id"], "line_no")
+    shown = malformed.selectExpr(
+        "line_id", f"{REJECT_REASON} AS reason", f"left(line, {SHOWN_CHARACTERS}) AS beginning"
+    )
     report = numbered.join(shown, "line_id")
     return report.select("line_id", "project_id", "from_date", "line_no", "reason", "beginning", "call_errors")
 
@@ -86,7 +88,10 @@ def usage_chunked_backfill(
     counts = (
         table.read({chunk.part for chunk in chunks})
         .groupBy("load_name", "chunk_start")
-        .agg(F.expr("count(*) AS event_count"), F.expr("count(DISTINCT nullif(properties.distinct_id, '')) AS user_count"))
+        .agg(
+            F.expr("count(*) AS event_count"),
+            F.expr("count(DISTINCT nullif(properties.distinct_id, '')) AS user_count"),
+        )
     )
     return _frame(spark, chunks).join(counts, ["load_name", "chunk_start"], "left").fillna(0)
 

@@ -6,6 +6,7 @@ from ingestlib.jobs.codehost.sync import (
     commits_append_once,
     commits_append_sync,
     issues_sync,
+    issues_sync_history,
     repository_matrix_fan_out,
     reviews_child_sync,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "commits_append_sync",
     "conform_quarantine",
     "issues_sync",
+    "issues_sync_history",
     "missing_pages",
     "repository_matrix_fan_out",
     "reviews_child_sync",

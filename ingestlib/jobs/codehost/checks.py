@@ -24,8 +24,9 @@ def conform_quarantine(spark: SparkSession, landing: str, warehouse: Warehouse |
     """
     warehouse = warehouse_for(spark, warehouse)
     table = warehouse.table("conforming_issues")
-    delivered = records_of(read_table(spark, landing, "api_pages"), "issues", ISSUE, "body")
-    conforming = load(_with_values_as_sent(delivered).drop(PARSED, "body"), table, Table.overwrite)
+    pages = read_table(spark, landing, "api_pages").withColumn("page_body", F.col("body"))
+    delivered = records_of(pages, "issues", ISSUE, "page_body")
+    conforming = load(_with_values_as_sent(delivered).drop(PARSED, "page_body"), table, Table.overwrite)
     failing = table.quarantine.read().where(F.col(REJECT_REASON) == "schema_violation")
     outcomes = conforming.selectExpr("1D AS conforms").union(failing.selectExpr("0D"))
     warehouse.replace("issue_conformance", outcomes.selectExpr("count(*) AS record_count", "avg(conforms) AS share"))
@@ -40,8 +41,8 @@ def missing_pages(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _with_values_as_sent(records: DataFrame) -> DataFrame:
-    """Quote each violation's raw value from the page's ``body``, where its keys still have their order."""
-    sent = with_wide_characters("get_json_object(body, concat('$[', position, '].', found.field_name))")
+    """Quote each violation's raw value from the ``page_body``, where its keys still have their order."""
+    sent = with_wide_characters("get_json_object(page_body, concat('$[', position, '].', found.field_name))")
     raw_value = f"""if(found.raw_value NOT LIKE '"%', {sent}, found.raw_value) AS raw_value"""
     violation = f"struct(found.field_name, found.target_type, found.reason, {raw_value})"
     return records.withColumn(VIOLATIONS, F.expr(f"transform({VIOLATIONS}, found -> {violation})"))

@@ -38,7 +38,7 @@ ISSUE_VIOLATIONS = f"""
                WHEN target_type = 'array' THEN len([1 FOR label IN labels IF NOT {fits_struct("label")}]) > 0
                ELSE kind <> 'OBJECT' END"""
 
-ISSUES = f"""
+_ISSUE_VERSIONS = f"""
     SELECT * EXCLUDE (page_id, position) FROM (
         SELECT {cut_number("r -> 'id'")} AS id, {_REPOSITORY}, {cut_number("r -> 'number'")} AS number,
                r ->> 'title' AS title, r ->> 'state' AS state, {cut_number("r -> 'comments'")} AS comments,
@@ -47,7 +47,9 @@ ISSUES = f"""
                r ->> '/reactions/+1' AS plus_ones, page_id, position
         FROM ({_ISSUE_RECORDS}) ANTI JOIN ({ISSUE_VIOLATIONS}) USING (page_id, position)
     ) WHERE updated_at IS NOT NULL
-    {first_per("id", "updated_at DESC, page_id DESC, position DESC")}"""
+    {first_per("id, updated_at", "page_id DESC, position DESC")}"""
+
+ISSUES = f"SELECT * FROM ({_ISSUE_VERSIONS}) {first_per('id', 'updated_at DESC')}"
 
 _COMMIT_RECORDS = f"""
     SELECT *, {json_string("r -> 'sha'")} AS sha, r ->> '$.commit.author.date' AS commit_author_date
@@ -110,6 +112,11 @@ COLLABORATORS = f"""
     SEMI JOIN (SELECT account, max(sync_id) AS sync_id FROM complete GROUP BY account) USING (account, sync_id)
     WHERE id IS NOT NULL {first_per("account, id", "page_id DESC, position DESC")}"""
 
+ISSUE_HISTORY = f"""
+    SELECT id, updated_at AS valid_from, lead(updated_at) OVER versions AS valid_to,
+           lead(updated_at) OVER versions IS NULL AS is_current, title, state, comments, label_names
+    FROM ({_ISSUE_VERSIONS}) WINDOW versions AS (PARTITION BY id ORDER BY updated_at)"""
+
 BY_JOB = {
     "conform_quarantine": ISSUE_VIOLATIONS,
     "issues_sync": ISSUES,
@@ -119,4 +126,5 @@ BY_JOB = {
     "repository_matrix_fan_out": OPEN_PULLS_BY_REPOSITORY,
     "missing_pages": MISSING_PAGES,
     "collaborators_snapshot_sync": COLLABORATORS,
+    "issues_sync_history": ISSUE_HISTORY,
 }

@@ -67,6 +67,11 @@ def as_changes(records: DataFrame, rule: ChangeRule) -> DataFrame:
     return flag_unusable(records.withColumn("updated_at", utc_instant("updated_at")), rule, RECORD_JSON).drop(PARSED)
 
 
+def issue_changes(pages: DataFrame) -> DataFrame:
+    """The delivered issues as a change feed."""
+    return as_changes(records_of(pages, "issues", ISSUE), ISSUE_CHANGES)
+
+
 def commit_records(pages: DataFrame) -> DataFrame:
     """The delivered commits with the message and both signatures lifted to the top level."""
     lifted = {"commit_message": F.col("commit.message")}

@@ -30,9 +30,8 @@ def issues_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None =
 
     A record that breaks the schema is quarantined with the field, its raw value and its type.
     """
-    delivered = records.records_of(stream_table(spark, landing, "api_pages"), "issues", records.ISSUE)
     table = warehouse_for(spark, warehouse).table("issues")
-    changes = records.as_changes(delivered, records.ISSUE_CHANGES)
+    changes = records.issue_changes(stream_table(spark, landing, "api_pages"))
     issues = sync(changes, table, writers.upsert_latest(records.ISSUE_CHANGES))
     nested = {
         "user_login": "user.login",
@@ -43,6 +42,15 @@ def issues_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None =
     return flatten(issues, "id", *REPOSITORY, "number", "title", "state", "comments", "updated_at", nested)
 
 
+def issues_sync_history(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep every version of each issue in ``issues_history`` (type 2); what a lookback reads again adds none."""
+    table = warehouse_for(spark, warehouse).table("issues_history")
+    changes = records.issue_changes(stream_table(spark, landing, "api_pages"))
+    history = sync(changes, table, writers.upsert_history(records.ISSUE_CHANGES))
+    interval = ("valid_from", "valid_to", "is_current")
+    return flatten(history, "id", *interval, "title", "state", "comments", {"label_names": "labels.name"})
+
+
 def commits_append_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append every delivered commit to ``commit_deliveries``. Each page is taken once, also after a restart."""
     table = warehouse_for(spark, warehouse).table("commit_deliveries")
@@ -74,8 +82,18 @@ def reviews_child_sync(
     pulls = records.records_of(pages, "pulls", records.PULL)
     reviews = children_of(accepted(delivered), pulls, {"account": "account", "parent_number": "number"})
     named = reviews.withColumnsRenamed({"id": "review_id", "parent_number": "pull_number"})
-    stored = load(named, warehouse_for(spark, warehouse).table("reviews"), writers.append_new(["review_id"], PAGE_ORDER))
-    shown = ("review_id", *REPOSITORY, "pull_number", "state", {"user_login": "user.login"}, "commit_id", "submitted_at")
+    stored = load(
+        named, warehouse_for(spark, warehouse).table("reviews"), writers.append_new(["review_id"], PAGE_ORDER)
+    )
+    shown = (
+        "review_id",
+        *REPOSITORY,
+        "pull_number",
+        "state",
+        {"user_login": "user.login"},
+        "commit_id",
+        "submitted_at",
+    )
     return flatten(stored, *shown)
 
 
@@ -88,10 +106,14 @@ def collaborators_snapshot_sync(spark: SparkSession, landing: str, warehouse: Wa
     pages = read_table(spark, landing, "api_pages").where("resource = 'collaborators'")
     table = warehouse.table("collaborators")
     with cached(envelopes.listing_status(pages)) as listings:
-        warehouse.replace("incomplete_collaborator_syncs", listings.where("NOT is_complete").select("account", "sync_id"))
+        warehouse.replace(
+            "incomplete_collaborator_syncs", listings.where("NOT is_complete").select("account", "sync_id")
+        )
         chosen = envelopes.newest_complete(listings)
         chosen_pages = lookup(pages, chosen, envelopes.LISTING, "semi")
-        listed = records.requiring(records.records_of(chosen_pages, "collaborators", records.COLLABORATOR, "sync_id"), "id")
+        listed = records.requiring(
+            records.records_of(chosen_pages, "collaborators", records.COLLABORATOR, "sync_id"), "id"
+        )
         distinct = one_per_key(accepted(listed), ["account", "id"], PAGE_ORDER)
         load(distinct, table, writers.replace_groups(chosen.select("account")))
     permissions = {f"can_{name}": f"permissions.{name}" for name in ("admin", "push", "pull")}

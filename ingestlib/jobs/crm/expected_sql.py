@@ -70,7 +70,8 @@ CONFORMED_NUMBERS = f"""
            {_DECIMAL} AS decimal_value
     FROM ({_DECLARED}) WHERE declared = 'number'"""
 
-CONFORMED_BOOLEANS = f"SELECT row_id, property_name, {_BOOLEAN} AS bool_value FROM ({_DECLARED}) WHERE declared = 'bool'"
+CONFORMED_BOOLEANS = f"""
+    SELECT row_id, property_name, {_BOOLEAN} AS bool_value FROM ({_DECLARED}) WHERE declared = 'bool'"""
 
 CONFORMED_DATES = rf"""
     SELECT row_id, property_name,

@@ -52,7 +52,9 @@ def crm_delete_feed(
     if not checkpoints.exists():
         _advance(checkpoints, deletes.where(F.col("fetched_at") < instant(first_run_at)))
     compared = lookup(deletes.drop("fetched_at"), checkpoints.read(), ["object_type"])
-    newer = warehouse.replace("crm_deletes", past_cursor(compared, "updated_at", F.col("checkpoint_at"), inclusive=False))
+    newer = warehouse.replace(
+        "crm_deletes", past_cursor(compared, "updated_at", F.col("checkpoint_at"), inclusive=False)
+    )
     _advance(checkpoints, newer)
     return newer
 

@@ -67,7 +67,9 @@ def increment_after_write(spark: SparkSession, landing: str) -> DataFrame:
         name="first_fetched_at",
         running=Running("min", "fetched_at", "from"),
     )
-    cursors = with_high_watermark(writes.select("write_id", "written_at"), "written_at", contacts, "updated_at", "cursor_at")
+    cursors = with_high_watermark(
+        writes.select("write_id", "written_at"), "written_at", contacts, "updated_at", "cursor_at"
+    )
     return cursors.join(answered, "write_id").selectExpr(
         "write_id", "cursor_at", "first_fetched_at IS NOT NULL AS is_returned", "first_fetched_at"
     )

@@ -18,6 +18,7 @@ from ingestlib.jobs.helpdesk.sync import (
     ticket_backlog_stream,
     ticket_comments_sync,
     tickets_full_refresh,
+    tickets_start_date_fan_out,
     tickets_sync_history,
     tickets_sync_latest,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "tickets_increment_read",
     "tickets_lookback_misses",
     "tickets_merge_outcomes",
+    "tickets_start_date_fan_out",
     "tickets_sync_history",
     "tickets_sync_latest",
 ]

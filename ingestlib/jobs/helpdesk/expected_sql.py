@@ -114,7 +114,8 @@ TICKETS_MERGE_OUTCOMES = f"""
         SELECT ticket_id, fetched_at::DATE AS batch_day, max(updated_at) AS offered, count(*) AS rows_offered
         FROM ({USABLE_TICKET_ROWS}) GROUP BY ALL
     ), compared AS (
-        SELECT *, (SELECT max(offered) FROM offers e WHERE e.ticket_id = o.ticket_id AND e.batch_day < o.batch_day) AS held
+        SELECT *, (SELECT max(offered) FROM offers e
+                   WHERE e.ticket_id = o.ticket_id AND e.batch_day < o.batch_day) AS held
         FROM offers o
     )
     SELECT batch_day, sum(rows_offered)::BIGINT AS row_count, count(*) FILTER (held IS NULL) AS inserted,
@@ -123,6 +124,11 @@ TICKETS_MERGE_OUTCOMES = f"""
            (SELECT count(DISTINCT ticket_id) FROM offers e WHERE e.batch_day <= c.batch_day) AS target_rows
     FROM compared c GROUP BY batch_day"""
 
+TICKETS_BY_START_DATE = f"""
+    SELECT 'tickets_since_' || strftime(start, '%Y_%m_%d') AS destination, tickets.*
+    FROM ({TICKETS_SYNC_LATEST}) tickets
+    JOIN range(TIMESTAMP '2025-01-01', TIMESTAMP '2025-04-01', INTERVAL 1 MONTH) months(start) ON updated_at >= start"""
+
 BY_JOB = {
     "tickets_sync_latest": TICKETS_SYNC_LATEST,
     "tickets_full_refresh": TICKETS_FULL_REFRESH,
@@ -138,4 +144,5 @@ BY_JOB = {
     "tickets_capped_batches": TICKETS_CAPPED_BATCHES,
     "tickets_lookback_misses": TICKETS_LOOKBACK_MISSES,
     "tickets_merge_outcomes": TICKETS_MERGE_OUTCOMES,
+    "tickets_start_date_fan_out": TICKETS_BY_START_DATE,
 }

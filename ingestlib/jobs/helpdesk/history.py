@@ -46,7 +46,9 @@ def ticket_events_point_in_time(spark: SparkSession, landing: str) -> DataFrame:
         name="version",
         running=Running("max", F.struct(F.col("updated_at").alias("valid_from"), "row_id", *TRACKED), "until"),
     )
-    return joined.select("event_id", "ticket_id", "created_at", *(f"version.{name}" for name in ("valid_from", *TRACKED)))
+    return joined.select(
+        "event_id", "ticket_id", "created_at", *(f"version.{name}" for name in ("valid_from", *TRACKED))
+    )
 
 
 def ticket_time_in_status(spark: SparkSession, landing: str, *, until: str = "2025-04-01") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from ingestlib.functions.instants import instant
 from ingestlib.jobs.helpdesk import feeds
 from ingestlib.operators.changes import latest
 from ingestlib.operators.rejects import accepted
+from ingestlib.plans import matrix
 from ingestlib.sinks import writers
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sources.landing import stream_table
 from ingestlib.streaming.flows import drain, no_rows, sync, sync_by_value, write_once
+from ingestlib.workspace import small_frame
 
 TICKET_FIELDS = ("organization_id", "requester_id", "assignee_id", "status", "priority", "subject", "tags")
 BACKLOG_GROUP = ("organization_id", "status")
@@ -56,6 +60,27 @@ def tickets_sync_history(spark: SparkSession, landing: str, warehouse: Warehouse
     return history.select("ticket_id", "valid_from", "valid_to", "is_current", *TICKET_FIELDS)
 
 
+def tickets_start_date_fan_out(
+    spark: SparkSession,
+    landing: str,
+    warehouse: Warehouse | None = None,
+    *,
+    start_dates: Sequence[str] = ("2025-01-01", "2025-02-01", "2025-03-01"),
+) -> DataFrame:
+    """Fill one destination in ``tickets_since`` per start date, with the tickets that changed from then on.
+
+    The feed is reduced once, however many dates there are.
+    """
+    name = matrix.destination_name(F.lit("tickets_since_{start_date_slug}"), ["start_date"])
+    dates = matrix.with_common_options(small_frame(spark, zip(start_dates), "start_date string"), {})
+    starts = F.array(*(F.struct(F.lit(day).alias("start_date"), instant(day).alias("start")) for day in start_dates))
+    tickets = latest(feeds.usable_changes(spark, landing, *TICKET_FIELDS), feeds.TICKET_CHANGES)
+    reached = tickets.select("*", F.inline(F.array_distinct(starts))).where("updated_at >= start")
+    destinations = matrix.Destinations(warehouse_for(spark, warehouse), "tickets_since")
+    destinations.replace(dates.select(name), reached.select(name, "ticket_id", *TICKET_FIELDS, "updated_at"))
+    return destinations.read_all()
+
+
 def ticket_comments_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each comment's latest version in ``ticket_comments``, so that a redaction replaces the text."""
     changes = feeds.comment_changes(stream_table(spark, landing, "ticket_events"))

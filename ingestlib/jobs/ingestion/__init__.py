@@ -1,13 +1,14 @@
 """Jobs that span the services: specs, the table catalogue, landed pages, plug-in sources and quality checks."""
 
 from ingestlib.jobs.ingestion.catalogue_sync import api_field_profile, full_catalogue_sync
-from ingestlib.jobs.ingestion.pages import next_cursors, unpack_envelopes
+from ingestlib.jobs.ingestion.pages import api_call_health, next_cursors, unpack_envelopes
 from ingestlib.jobs.ingestion.people import people_across_sources
 from ingestlib.jobs.ingestion.plugin_reads import source_plugin_batch_read, source_plugin_stream_read
 from ingestlib.jobs.ingestion.quality import connector_quality_report
 from ingestlib.jobs.ingestion.spec_run import ingest_spec_run
 
 __all__ = [
+    "api_call_health",
     "api_field_profile",
     "connector_quality_report",
     "full_catalogue_sync",

@@ -12,11 +12,9 @@ from ingestlib.jobs.maps.expected_sql import PLACE_HISTORY
 from ingestlib.jobs.payments.expected_sql import LAST_PAYMENT_DELIVERIES
 from ingestlib.jobs.sql_snippets import OPTIONAL_MILLISECONDS, instant, json_id, json_integer, page_records
 
-_RECORDS = page_records(
-    "source_name IN ('code', 'payments', 'desk', 'people')",
-    """CASE source_name WHEN 'code' THEN '$' WHEN 'payments' THEN '/data' WHEN 'desk' THEN '/' || resource
-       ELSE '/results' END""",
-)
+_LIST_PATH = """CASE source_name WHEN 'code' THEN '$' WHEN 'payments' THEN '/data' WHEN 'desk' THEN '/' || resource
+    WHEN 'people' THEN '/results' END"""
+_RECORDS = page_records("source_name IN ('code', 'payments', 'desk', 'people')", _LIST_PATH)
 
 UNPACKED_RECORDS = f"""
     SELECT page_id, position, source_name, resource, account, {json_id("r -> key_path")} AS record_key,
@@ -102,6 +100,20 @@ QUALITY_REPORT = f"""
         UNION ALL {_checks("cohort_members", "sync_no, cohort_id, distinct_id")}
     )"""
 
+CALL_OUTCOMES = f"""
+    SELECT source_name, resource, count(*) AS call_count, count(*) FILTER (NOT good) AS failed_calls,
+           count(*) FILTER (http_status = 429) AS rate_limited_calls,
+           count(DISTINCT page) FILTER (NOT good AND landed) AS recovered_pages,
+           count(DISTINCT page) FILTER (NOT landed) AS lost_pages
+    FROM (
+        SELECT *, bool_or(good) OVER (PARTITION BY source_name, resource, page) AS landed
+        FROM (
+            SELECT *, row(account, sync_id, request_url) AS page,
+                   (http_status = 200 AND json_type(try_cast(body AS JSON), {_LIST_PATH}) = 'ARRAY') IS TRUE AS good
+            FROM api_pages
+        )
+    ) GROUP BY source_name, resource"""
+
 BY_JOB = {
     "unpack_envelopes": UNPACKED_RECORDS,
     "next_cursors": NEXT_CURSORS,
@@ -110,4 +122,5 @@ BY_JOB = {
     "source_plugin_stream_read": SERVED_DEALS,
     "ingest_spec_run": SPEC_DESTINATIONS,
     "connector_quality_report": QUALITY_REPORT,
+    "api_call_health": CALL_OUTCOMES,
 }

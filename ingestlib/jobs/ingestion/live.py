@@ -1,103 +1,55 @@
-"""Pull the catalogue's paged tables from the live services into the landing zone."""
+"""Pull listings from the live services into the landing zone."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlib.functions.text import render
-from ingestlib.jobs.ingestion.catalogue import PAGED_TABLES, PagedTable
-from ingestlib.operators.cursors import PAGE_SIZE
 from ingestlib.operators.joins import lookup
-from ingestlib.operators.reshape import split_account
 from ingestlib.sources import web_service
-from ingestlib.sources.pull import LISTING_KEY, fetch_wave, pull
+from ingestlib.sources.pull import fetch_wave, pull
 from ingestlib.sources.web_service import Service
-from ingestlib.workspace import small_frame
 
-# How each service pages, and its published rate limit.
+# How each service pages, and the rate at which one account may call it.
 SERVICES = {
     "code": Service(web_service.by_link_header, requests_per_second=5000 / 3600),
     "payments": Service(web_service.by_last_id, requests_per_second=10),
     "desk": Service(web_service.by_next_page, requests_per_second=200 / 60),
     "people": Service(web_service.by_page_number, requests_per_second=3),
+    "export": Service(web_service.in_one_answer, requests_per_second=3),
     "crm": Service(web_service.by_token("paging.next.after", "after"), requests_per_second=10),
     "maps": Service(web_service.by_token("nextPageToken", "pageToken"), requests_per_second=50),
 }
 
-_PAGE_SIZE_PARAMETERS = {"payments": "limit", "people": "page_size"}
+_ACCOUNT = ["source_name", "account"]
 
 
-def bearer(token: Column) -> Column:
+def bearer(token: Column | str) -> Column:
     """The ``headers`` of an account that signs in with a token."""
     return F.create_map(F.lit("Authorization"), F.concat(F.lit("Bearer "), token)).alias("headers")
 
 
-def basic(user: Column, password: Column) -> Column:
+def basic(user: Column | str, password: Column | str) -> Column:
     """The ``headers`` of an account that signs in with a name and a password, which may be empty."""
     encoded = F.translate(F.base64(F.concat(user, F.lit(":"), password).cast("binary")), "\r\n", "")
     return F.create_map(F.lit("Authorization"), F.concat(F.lit("Basic "), encoded)).alias("headers")
 
 
-def first_requests(
-    accounts: DataFrame, sync_id: int, cursors: DataFrame | None = None, tables: Sequence[PagedTable] = PAGED_TABLES
+def pull_listings(
+    listings: DataFrame, credentials: DataFrame, landing: str, sync_id: int, services: Mapping[str, Service] = SERVICES
 ) -> DataFrame:
-    """One listing per account and table of its service, starting at the stored cursor if there is one.
+    """Land every page of the ``listings`` in ``api_pages``, and report on each listing.
 
-    ``accounts`` has ``source_name``, ``account`` and ``base_url``. A row that also has a
-    ``parent_number`` stands for that parent's child tables instead. ``cursors`` is the table of
-    ``next_cursors``.
+    ``credentials`` has, per ``source_name`` and ``account``, a map of ``headers`` or of URL
+    ``parameters``; those are sent but never landed. Use a greater ``sync_id`` for each pull, or the
+    same one to finish a pull that stopped.
     """
-    described = [(paged.source_name, paged.resource, *_url_template(paged)) for paged in tables]
-    columns = "source_name string, resource string, template string, resume_with string, start string"
-    if "parent_number" not in accounts.columns:
-        accounts = accounts.withColumn("parent_number", F.expr("bigint(NULL)"))
-    listings = (
-        accounts.join(small_frame(accounts.sparkSession, described, columns), "source_name")
-        .where("contains(template, '{parent_number}') = (parent_number IS NOT NULL)")
-        .withColumns({**split_account(), "sync_id": F.lit(sync_id).cast("bigint")})
-    )
-    if cursors is not None:
-        stored = lookup(listings, cursors.select("resource", "account", "next_cursor"), ["resource", "account"])
-        listings = stored.withColumn("start", F.coalesce("next_cursor", "start"))
-    url = render("template", ["base_url", "account", "repository_owner", "parent_number"])
-    return listings.select(
-        *LISTING_KEY,
-        F.concat_ws("&", url, F.expr("concat(url_encode(resume_with), '=', url_encode(start))")).alias("next_url"),
-        F.expr("if(source_name = 'people', '', NULL) AS next_body"),
-        F.expr("if(resume_with <=> 'page', bigint(start), 1L) AS next_page_no"),
-    )
-
-
-def pull_accounts(
-    accounts: DataFrame,
-    landing: str,
-    sync_id: int,
-    *,
-    cursors: DataFrame | None = None,
-    tables: Sequence[PagedTable] = PAGED_TABLES,
-    services: Mapping[str, Service] = SERVICES,
-) -> DataFrame:
-    """Land what is new in every table of every account, and report on each listing.
-
-    ``accounts`` is as for ``first_requests``, with each account's secret ``headers``; those are
-    sent but never landed. Use a greater ``sync_id`` for each pull, or the same one to finish a pull
-    that stopped.
-    """
-    credentials = accounts.select("source_name", "account", "headers").dropDuplicates(["source_name", "account"])
+    secrets = [name for name in ("headers", "parameters") if name in credentials.columns]
+    by_account = credentials.select(*_ACCOUNT, *secrets).dropDuplicates(_ACCOUNT)
 
     def fetch(requests: DataFrame) -> DataFrame:
-        return fetch_wave(lookup(requests, credentials, ["source_name", "account"]), services)
-
-    return pull(first_requests(accounts, sync_id, cursors, tables), landing, fetch)
-
+        return fetch_wave(lookup(requests, by_account, _ACCOUNT), services)
 
-def _url_template(paged: PagedTable) -> tuple[str, str | None, str | None]:
-    """The URL of a table's first page, the parameter that takes a cursor, and its value before there is one."""
-    page_size = f"{_PAGE_SIZE_PARAMETERS.get(paged.source_name, 'per_page')}={PAGE_SIZE}"
-    template = f"{{base_url}}/{paged.path}{'&' if '?' in paged.path else '?'}{page_size}"
-    if paged.source_name == "desk":
-        return (template, "start_time", "0") if paged.path.startswith("incremental/") else (template, "page", "1")
-    return template, {"code": "since", "payments": "created[gte]"}.get(paged.source_name), None
+    return pull(listings.withColumn("sync_id", F.lit(sync_id).cast("bigint")), landing, fetch)

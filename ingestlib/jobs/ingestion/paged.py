@@ -26,6 +26,11 @@ from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON, accepted
 
 _TABLE_NAME = "concat(source_name, '.', resource)"
+_OWN_ENVELOPES = {
+    "code.users": envelopes.lone_record(),
+    **dict.fromkeys(("people.cohorts", "example.my_table", "example.your_table"), envelopes.bare_list()),
+}
+_ENVELOPE = envelopes.envelope_by(_TABLE_NAME, _OWN_ENVELOPES, otherwise=ANY_ENVELOPE)
 _LOSSLESS_RULES = {"<bigint>": exact_integer, "<boolean>": only_boolean}
 _OWN_COLUMNS = ("account", *PAGE_ORDER, PARSED, REJECT_REASON, RAW_RECORD, VIOLATIONS, MISFITS, CHANGED_AT)
 
@@ -39,12 +44,12 @@ def pages_of(pages: DataFrame, tables: Sequence[PagedTable]) -> DataFrame:
 def records_of(pages: DataFrame) -> DataFrame:
     """The pages' parsed records, each with its ``table_name`` and ``account``."""
     named = pages.withColumn("table_name", F.expr(_TABLE_NAME))
-    return envelopes.unpack_pages(named, ANY_ENVELOPE, ["table_name", "account"])
+    return envelopes.unpack_pages(named, _ENVELOPE, ["table_name", "account"])
 
 
 def newest_listings(pages: DataFrame) -> DataFrame:
     """The last complete listing of each ``table_name`` and account."""
-    listings = envelopes.listing_status(pages, f"{ANY_ENVELOPE} IS NOT NULL")
+    listings = envelopes.listing_status(pages, f"{_ENVELOPE} IS NOT NULL")
     return envelopes.newest_complete(listings).withColumn("table_name", F.expr(_TABLE_NAME))
 
 

@@ -22,11 +22,10 @@ from ingestlib.workspace import cached
 
 # Where each service puts the records of a page.
 ENVELOPES = {
-    "code": envelopes.envelope_by("resource", {"users": envelopes.lone_record()}, envelopes.bare_list()),
+    "code": envelopes.bare_list(),
     "payments": envelopes.list_under("data"),
     "desk": envelopes.list_named_by("resource"),
-    "people": envelopes.envelope_by("resource", {"cohorts": envelopes.bare_list()}, envelopes.list_under("results")),
-    "example": envelopes.bare_list(),
+    "people": envelopes.list_under("results"),
 }
 ANY_ENVELOPE = envelopes.envelope_by("source_name", ENVELOPES)
 RECORD_KEY = f"""CASE resource
@@ -58,6 +57,30 @@ def unpack_envelopes(spark: SparkSession, landing: str, warehouse: Warehouse | N
     return stored.select(*PAGE_ORDER, *stamps, "record_key", "field_count")
 
 
+def api_call_health(spark: SparkSession, landing: str) -> DataFrame:
+    """Per service and resource, how its calls went, and how many pages a retry recovered or none did.
+
+    Lost pages mean that a sync ended early; many rate-limited calls, that it should be paced slower.
+    """
+    pages = envelopes.parse_pages(read_table(spark, landing, "api_pages"))
+    attempts = (
+        pages.withColumn("is_readable", F.expr(f"{ANY_ENVELOPE} IS NOT NULL"))
+        .groupBy(*envelopes.LISTING, "request_url")
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(is_readable) AS readable"),
+            F.expr("count_if(http_status = 429) AS limited"),
+        )
+    )
+    return attempts.groupBy("source_name", "resource").agg(
+        F.sum("calls").alias("call_count"),
+        F.expr("sum(calls - readable) AS failed_calls"),
+        F.sum("limited").alias("rate_limited_calls"),
+        F.expr("count_if(readable > 0 AND readable < calls) AS recovered_pages"),
+        F.expr("count_if(readable = 0) AS lost_pages"),
+    )
+
+
 def next_cursors(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Work out where each account's resource resumes, in the form its service takes, and keep it in ``cursors``.
 
@@ -73,7 +96,9 @@ def next_cursors(spark: SparkSession, landing: str, warehouse: Warehouse | None
         ("users",): F.max(updated),
         ("articles",): F.max("page_no"),
     }
-    choices = (F.when(F.col("resource").isin(*names), value.cast("string")) for names, value in cursor_by_resources.items())
+    choices = (
+        F.when(F.col("resource").isin(*names), value.cast("string")) for names, value in cursor_by_resources.items()
+    )
     reached = (
         records.unionByName(pages.select(CURSOR_KEY), allowMissingColumns=True)
         .groupBy(CURSOR_KEY)

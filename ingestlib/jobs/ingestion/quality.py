@@ -45,7 +45,9 @@ def quality_report(
             return [(expected.name, "rows", "readable", None, None, "ERROR", [str(error)], None)]
 
     report = small_frame(spark, chain(*concurrently(spark, check, expectations)), _REPORT)
-    return report.withColumn("success_rate", F.avg(F.expr("if(status = 'PASSED', 100D, 0D)")).over(Window.partitionBy("scope")))
+    return report.withColumn(
+        "success_rate", F.avg(F.expr("if(status = 'PASSED', 100D, 0D)")).over(Window.partitionBy("scope"))
+    )
 
 
 def connector_quality_report(
@@ -65,11 +67,16 @@ def _findings(rows: DataFrame, expected: TableExpectation) -> list[tuple]:
     samples = [row[0] for row in rows.select(F.to_json(F.struct("*"))).take(SAMPLE_ROWS)]
     findings = [(expected.name, "schema", "readable", None, None, "PASSED", None, samples)]
     problems = dict(check_schema(rows.schema, expected))
-    findings += [(expected.name, "schema", name, None, None, _status(found), found, None) for name, found in problems.items()]
+    findings += [
+        (expected.name, "schema", name, None, None, _status(found), found, None) for name, found in problems.items()
+    ]
     if not problems["key_declared"] and not problems["cursor_declared"]:
         failures = check_rows(rows, expected).first().asDict()
         checked = failures.pop("checked_rows")
-        findings += [(expected.name, "rows", name, checked, failed, _status(failed), None, None) for name, failed in failures.items()]
+        findings += [
+            (expected.name, "rows", name, checked, failed, _status(failed), None, None)
+            for name, failed in failures.items()
+        ]
     return findings
 
 

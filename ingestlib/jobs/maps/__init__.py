@@ -19,7 +19,7 @@ from ingestlib.jobs.maps.proximity import (
     reverse_geocode_places,
     site_selection,
 )
-from ingestlib.jobs.maps.routing import fastest_route_chains, straight_line_matrix
+from ingestlib.jobs.maps.routing import fastest_route_chains, quickest_destinations, straight_line_matrix
 from ingestlib.jobs.maps.search import (
     free_text_geocode,
     places_matrix_fan_out,
@@ -73,6 +73,7 @@ __all__ = [
     "places_snapshot_sync",
     "places_text_search",
     "places_types",
+    "quickest_destinations",
     "reverse_geocode_places",
     "route_duration_model",
     "route_matrix_append",

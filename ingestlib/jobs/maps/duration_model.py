@@ -63,8 +63,10 @@ def fit(trips: DataFrame) -> DataFrame:
             F.expr("map_from_entries(collect_set(struct(hour, hour_effect))) AS by_hour"),
         )
     )
-    nearest = "array_min(transform(seen, other -> struct(abs(other.band - wanted), other.band_effect AS effect))).effect"
-    return fitted.selectExpr("travel_mode", f"transform(sequence(0, {LAST_BAND}), wanted -> {nearest}) AS by_band", "by_hour")
+    nearest = "array_min(transform(seen, other -> struct(abs(other.band - wanted), other.band_effect))).band_effect"
+    return fitted.selectExpr(
+        "travel_mode", f"transform(sequence(0, {LAST_BAND}), wanted -> {nearest}) AS by_band", "by_hour"
+    )
 
 
 def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
@@ -72,7 +74,9 @@ def predict(model: DataFrame, trips: DataFrame) -> DataFrame:
     pooled = model.where("travel_mode IS NULL").agg(F.first("by_band")).scalar()
     band_effect = F.coalesce(F.get(F.coalesce("by_band", pooled), "band"), F.lit(DEFAULT_LOG_PACE))
     seconds = F.col("distance_meters") * F.exp(band_effect + F.expr("coalesce(by_hour[hour], 0)"))
-    return lookup(_with_features(trips), model, ["travel_mode"]).select(*trips.columns, seconds.alias("predicted_seconds"))
+    return lookup(_with_features(trips), model, ["travel_mode"]).select(
+        *trips.columns, seconds.alias("predicted_seconds")
+    )
 
 
 def route_duration_model(

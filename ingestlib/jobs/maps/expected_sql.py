@@ -43,7 +43,8 @@ def _row_counts(tables: dict[str, tuple[str, str]]) -> str:
 _HEADQUARTERS = "[52.5095::DOUBLE, 13.4282::DOUBLE]"
 
 _SNAPSHOTS = """
-    SELECT sync_no, lag(sync_no) OVER (ORDER BY sync_no) AS preceding, lead(sync_no) OVER (ORDER BY sync_no) AS following
+    SELECT sync_no, lag(sync_no) OVER (ORDER BY sync_no) AS preceding,
+           lead(sync_no) OVER (ORDER BY sync_no) AS following
     FROM (SELECT DISTINCT sync_no FROM place_snapshots)"""
 _LISTED_PLACES = f"""
     SELECT *, display_name.text AS name,
@@ -403,6 +404,17 @@ BEST_SITES = f"""
     SELECT *, row_number() OVER (ORDER BY site_score DESC, geocode_id) AS site_rank
     FROM scored QUALIFY site_rank <= 100"""
 
+QUICKEST_DESTINATIONS = f"""
+    SELECT mode AS travel_mode, origin_address,
+           row_number() OVER (PARTITION BY mode, origin_address ORDER BY seconds, destination_address) AS time_rank,
+           destination_address, seconds AS duration_seconds
+    FROM (
+        SELECT *, coalesce(travel_mode, 'driving') AS mode, duration.value AS seconds FROM ({_ROUTES})
+        WHERE status = 'OK' AND seconds >= 0 AND destination_address <> ''
+          AND origin_address NOT IN ('', destination_address)
+        {first_per("mode, origin_address, destination_address", f"row({_ROUTE_KEY}) DESC")}
+    ) QUALIFY time_rank <= 3"""
+
 BY_JOB = {
     "places_snapshot_diff": PLACE_CHANGES,
     "places_snapshot_history": PLACE_HISTORY,
@@ -436,4 +448,5 @@ BY_JOB = {
     "place_competition": PLACE_COMPETITION,
     "straight_line_matrix": STRAIGHT_LINE_MATRIX,
     "site_selection": BEST_SITES,
+    "quickest_destinations": QUICKEST_DESTINATIONS,
 }

@@ -36,7 +36,9 @@ def build_gold(spark: SparkSession, silver: Warehouse, gold: Warehouse, landmark
         return build_tables(gold, if_ready(source.read), stamped)
 
     def place_tables() -> list[TableOutcome]:
-        intelligence = {"places_intelligence": lambda flat: reports.ranked_places(reports.scored_places(flat, landmark))}
+        intelligence = {
+            "places_intelligence": lambda flat: reports.ranked_places(reports.scored_places(flat, landmark))
+        }
         summaries = {
             "location_summary": lambda scored: reports.summary(scored, landmark),
             "places_by_type": reports.summary_by_type,
@@ -76,7 +78,9 @@ def places_intelligence(
     stored = _replace(warehouse, "places_intelligence", reports.ranked_places(_scored(spark, landing, landmark)))
     place = ("place_id", "name", "place_type", "is_open_now", "distance_km", "distance_rank")
     rating = ("rating", "review_count", "weighted_rating", "rating_confidence", "rating_rank")
-    return stored.select(*place, *rating, "service_score", "accessibility_score", "overall_score", "takeout", "delivery")
+    return stored.select(
+        *place, *rating, "service_score", "accessibility_score", "overall_score", "takeout", "delivery"
+    )
 
 
 def location_summary(
@@ -115,7 +119,13 @@ def nearest_places(
 def travel_analysis(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the table that rates every route; it also holds addresses, texts and fares."""
     stored = _replace(warehouse, "travel_analysis", reports.rated_routes(refine.flat_routes(routes(spark, landing))))
-    measures = ("distance_km", "duration_minutes", "traffic_delay_minutes", "average_speed_kmh", "traffic_delay_percent")
+    measures = (
+        "distance_km",
+        "duration_minutes",
+        "traffic_delay_minutes",
+        "average_speed_kmh",
+        "traffic_delay_percent",
+    )
     ratings = ("route_category", "duration_category", "estimated_fuel_cost_eur")
     return stored.select(*ROUTE_KEY, "route_status", *measures, *ratings)
 
@@ -136,7 +146,9 @@ def top_rated_within_5km(
     scored = _scored(spark, landing, landmark)
     best = reports.best_rated(scored.where(F.col("distance_km") < below_km), count)
     ranked = lookup(reports.rating_ranks(scored), best, ["weighted_rating"], "inner")
-    return ranked.select("place_id", "list_position", "name", "distance_km", "weighted_rating", "rating_rank", "overall_score")
+    return ranked.select(
+        "place_id", "list_position", "name", "distance_km", "weighted_rating", "rating_rank", "overall_score"
+    )
 
 
 def congested_routes(spark: SparkSession, landing: str, *, above_percent: float = 20) -> DataFrame:

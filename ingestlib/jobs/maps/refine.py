@@ -41,7 +41,10 @@ def flat_places(places: DataFrame) -> DataFrame:
     hours = {
         "currently_open": "current_opening_hours.open_now",
         "regular_open_now": "regular_opening_hours.open_now",
-        **{f"{kind}_weekday_descriptions": f"{kind}_opening_hours.weekday_descriptions" for kind in ("current", "regular")},
+        **{
+            f"{kind}_weekday_descriptions": f"{kind}_opening_hours.weekday_descriptions"
+            for kind in ("current", "regular")
+        },
     }
     delivery = ("row_id", "fetched_at", "sync_no")
     plain = [name for name, kind in places.dtypes if "struct<" not in kind and name not in (*delivery, *PLACE_FLAGS)]

@@ -42,7 +42,9 @@ def scored_places(flat_places: DataFrame, landmark: Landmark) -> DataFrame:
     scores = {
         "distance_km": F.round(distance_to_km(landmark), 2),
         "reference_location": F.lit(landmark.name),
-        "weighted_rating": rounded_ratio(F.col("rating") * reviews + PRIOR_RATING * PRIOR_REVIEWS, reviews + PRIOR_REVIEWS, 2),
+        "weighted_rating": rounded_ratio(
+            F.col("rating") * reviews + PRIOR_RATING * PRIOR_REVIEWS, reviews + PRIOR_REVIEWS, 2
+        ),
         "rating_confidence": category(F.expr("coalesce(review_count, 0)"), RATING_CONFIDENCE, "high"),
         "service_score": count_true(SERVICES),
         "accessibility_score": count_true(accessibility),
@@ -137,7 +139,9 @@ def enriched_geocodes(flat_geocodes: DataFrame, parsed_addresses: DataFrame | No
     else:
         rows = rows.join(parsed_addresses.drop("formatted_address", "latitude", "longitude"), "place_id", "left")
     location = ("latitude", "longitude", "location_type", "plus_code_global", "plus_code_compound")
-    return flatten(rows, "place_id", "formatted_address", address, *location, "distance_km", "reference_location", "partial_match")
+    return flatten(
+        rows, "place_id", "formatted_address", address, *location, "distance_km", "reference_location", "partial_match"
+    )
 
 
 def _means(*names: str) -> list[Column]:

@@ -10,6 +10,7 @@ from ingestlib.jobs.maps.raw import GEOCODE_LOCATION, ROUTE_KEY, geocodes, route
 from ingestlib.operators.changes import one_per_key
 from ingestlib.operators.graph import shortest_paths
 from ingestlib.operators.joins import lookup
+from ingestlib.operators.ordered import top_per_key
 from ingestlib.sources.landing import read_table
 from ingestlib.workspace import materialize
 
@@ -17,9 +18,8 @@ from ingestlib.workspace import materialize
 def driving_legs(spark: SparkSession, landing: str) -> DataFrame:
     """Each known drive from a ``source`` address to another, the ``target``, with its least seconds as ``cost``."""
     return (
-        routes(spark, landing)
-        .where("coalesce(travel_mode, 'driving') = 'driving' AND status = 'OK' AND duration.value >= 0")
-        .where("origin_address <> '' AND destination_address <> '' AND origin_address <> destination_address")
+        _found_routes(spark, landing)
+        .where("travel_mode = 'driving'")
         .groupBy(F.col("origin_address").alias("source"), F.col("destination_address").alias("target"))
         .agg(F.min("duration.value").alias("cost"))
     )
@@ -32,6 +32,18 @@ def fastest_route_chains(spark: SparkSession, landing: str) -> DataFrame:
     return shortest_paths(legs, depot).selectExpr("node AS address", "cost AS total_seconds", "hops AS leg_count")
 
 
+def quickest_destinations(spark: SparkSession, landing: str, *, count: int = 3) -> DataFrame:
+    """For every origin and travel mode, the other addresses that take the least time to reach.
+
+    A pair that was asked for several times counts with its latest answer that found a route.
+    """
+    start = ["travel_mode", "origin_address"]
+    found = _found_routes(spark, landing).withColumn("duration_seconds", F.col("duration.value"))
+    pairs = one_per_key(found, [*start, "destination_address"], ROUTE_KEY)
+    quickest = top_per_key(pairs, start, ["duration_seconds", "destination_address"], count, "time_rank")
+    return quickest.select(*start, "time_rank", "destination_address", "duration_seconds")
+
+
 def straight_line_matrix(spark: SparkSession, landing: str) -> DataFrame:
     """For each origin and destination of each request, the straight and the road distance and their ratio.
 
@@ -55,3 +67,12 @@ def straight_line_matrix(spark: SparkSession, landing: str) -> DataFrame:
         .withColumns({"straight_km": straight, "road_km": F.expr("get(road_meters, int(destination_index)) / 1000")})
         .selectExpr(*ROUTE_KEY, "straight_km", "road_km", "try_divide(road_km, straight_km) AS detour_ratio")
     )
+
+
+def _found_routes(spark: SparkSession, landing: str) -> DataFrame:
+    return (
+        routes(spark, landing)
+        .where("status = 'OK' AND duration.value >= 0")
+        .where("origin_address <> '' AND destination_address <> '' AND origin_address <> destination_address")
+        .fillna("driving", "travel_mode")
+    )

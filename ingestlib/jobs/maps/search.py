@@ -62,7 +62,9 @@ def nearby_places(spark: SparkSession, landing: str, searches: DataFrame) -> Dat
         priority=F.expr("struct(user_rating_count IS NULL, ~user_rating_count)"),
         by_distance=F.col("by_distance"),
         kind="types",
-        accepts=F.expr("(size(included) = 0 OR arrays_overlap(types, included)) AND NOT arrays_overlap(types, excluded)"),
+        accepts=F.expr(
+            "(size(included) = 0 OR arrays_overlap(types, included)) AND NOT arrays_overlap(types, excluded)"
+        ),
     )
     return found.selectExpr("search_id", "place_id", "rank AS result_rank", "distance_m")
 
@@ -113,7 +115,9 @@ def places_text_search(spark: SparkSession, landing: str, warehouse: Warehouse |
         {"terms": F.sort_array(F.array_distinct(words("text_query"))), "open_only": F.expr("open_now <=> true")}
     )
     filtered = ("types", "rating", "current_opening_hours.open_now AS is_open", "user_rating_count")
-    described = current_places(spark, landing, "concat_ws(' ', display_name.text, formatted_address, types) AS text", *filtered)
+    described = current_places(
+        spark, landing, "concat_ws(' ', display_name.text, formatted_address, types) AS text", *filtered
+    )
     places = described.withColumn("words", words("text")).drop("text")
     matches = search.match_all_words(searches.select(question).distinct(), places).where(TEXT_FILTERS)
     order = [F.desc("score"), F.desc("user_rating_count"), "place_id"]
@@ -161,7 +165,9 @@ def places_matrix_fan_out(
             .groupBy("destination", "place_id")
             .agg(F.expr("count(*) AS search_count"), F.min("result_rank").alias("best_rank"))
         )
-        details = current_places(spark, landing, "display_name.text AS name", "formatted_address", *PLACE_LOCATION, "rating")
+        details = current_places(
+            spark, landing, "display_name.text AS name", "formatted_address", *PLACE_LOCATION, "rating"
+        )
         destinations.replace(centred, lookup(kept, details, ["place_id"], "inner"))
     return destinations.read_all().select("destination", "place_id", "search_count", "best_rank")
 
@@ -179,7 +185,9 @@ def free_text_geocode(spark: SparkSession, landing: str) -> DataFrame:
     searches = (
         read_table(spark, landing, "place_searches")
         .where("location_address IS NOT NULL")
-        .select("search_id", "location_address", F.sort_array(F.array_distinct(words("location_address"))).alias("asked"))
+        .select(
+            "search_id", "location_address", F.sort_array(F.array_distinct(words("location_address"))).alias("asked")
+        )
     )
     asked_words = searches.select("asked").distinct().withColumn("word", F.explode("asked"))
     corrected = (

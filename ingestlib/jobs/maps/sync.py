@@ -40,14 +40,18 @@ def places_snapshot_history(spark: SparkSession, landing: str, warehouse: Wareho
 def places_snapshot_diff(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List what each snapshot does to each place, and count that per snapshot in ``place_change_counts``."""
     warehouse = warehouse_for(spark, warehouse)
-    diff = warehouse.replace("place_changes", snapshot_diff(read_table(spark, landing, "place_snapshots"), PLACE_SNAPSHOTS))
+    diff = warehouse.replace(
+        "place_changes", snapshot_diff(read_table(spark, landing, "place_snapshots"), PLACE_SNAPSHOTS)
+    )
     warehouse.replace("place_change_counts", diff.groupBy("sync_no", "change_type").agg(F.expr("count(*) AS places")))
     return diff
 
 
 def geocode_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each geocoded place's latest nested result in ``geocodes``, with the number of results that named it."""
-    changes = raw.geocode_changes(stream_table(spark, landing, "geocode_responses")).selectExpr("*", "1L AS result_count")
+    changes = raw.geocode_changes(
+        stream_table(spark, landing, "geocode_responses")
+    ).selectExpr("*", "1L AS result_count")
     writer = writers.upsert_latest(raw.GEOCODE_CHANGES, totals=["result_count"])
     geocodes = sync(changes, warehouse_for(spark, warehouse).table("geocodes"), writer)
     answer = ("place_id", "request_id", "asked_address", "formatted_address")

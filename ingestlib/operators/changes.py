@@ -103,7 +103,9 @@ def history(changes: DataFrame, rule: ChangeRule) -> DataFrame:
     """
     with_deletes = DELETED in changes.columns
     change = F.struct(F.col(rule.sequence_by).alias("at"), *([DELETED] if with_deletes else []))
-    linked = with_running(versions(changes, rule), rule.keys, rule.sequence_by, {"_next": Running("min", change, "after")})
+    linked = with_running(
+        versions(changes, rule), rule.keys, rule.sequence_by, {"_next": Running("min", change, "after")}
+    )
     interval = {"valid_from": F.col(rule.sequence_by), "valid_to": F.col("_next.at"), "is_current": F.isnull("_next")}
     if with_deletes:
         interval["ended_by_delete"] = F.coalesce(f"_next.{DELETED}", F.lit(False))

@@ -98,8 +98,12 @@ def field_kinds(records: DataFrame, record: Json, table: str, free_form: Collect
             "coalesce(member, value) AS value",
             f"is_map OR {is_free_form} AS is_map",
         )
-        values = values.selectExpr("*", f"posexplode_outer({_VALUE.elements}) AS (index, element)").selectExpr(
-            table, "if(index IS NULL, path, concat(path, array(NULL))) AS path", "coalesce(element, value) AS value", "is_map"
+        values = values.selectExpr("*", f"posexplode_outer({_VALUE.elements}) AS (index, element)")
+        values = values.selectExpr(
+            table,
+            "if(index IS NULL, path, concat(path, array(NULL))) AS path",
+            "coalesce(element, value) AS value",
+            "is_map",
         )
     counted = values.groupBy(table, "path", F.expr(_KIND).alias("kind")).agg(F.expr("count(*) AS value_count"))
     return _with_wide_objects_closed(counted, table)

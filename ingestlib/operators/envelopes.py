@@ -51,7 +51,7 @@ def unpack_pages(pages: DataFrame, envelope: str, carried: Sequence[str] = ()) -
     Nothing vanishes. A failed call, a body without the list and an element that is no object each
     give a row that is marked for quarantine and keeps the raw text.
     """
-    listed = _parsed(pages).selectExpr("page_id", *carried, "http_status", "body", f"{envelope} AS _records")
+    listed = parse_pages(pages).selectExpr("page_id", *carried, "http_status", "body", f"{envelope} AS _records")
     elements = listed.selectExpr(
         "page_id",
         *carried,
@@ -83,7 +83,7 @@ def followed_links(pages: DataFrame, is_readable: str = DOCUMENT.is_list) -> Dat
     ``is_announced`` if a readable page names it as the next, ``is_landed`` if it was fetched
     readable, ``is_first`` if that was as page 1, and the number of ``failed_attempts``.
     """
-    checked = _parsed(pages).withColumn("_readable", F.expr(is_readable))
+    checked = parse_pages(pages).withColumn("_readable", F.expr(is_readable))
     mentions = checked.withColumn("_next_url", F.when(F.col("_readable"), next_link("link_header"))).selectExpr(
         *LISTING, "_readable", "page_no", "stack(2, request_url, true, _next_url, false) AS (url, _requested)"
     )
@@ -110,5 +110,6 @@ def newest_complete(listings: DataFrame) -> DataFrame:
     return listings.where("is_complete").groupBy(*LISTING[:-1]).agg(F.max("sync_id").alias("sync_id"))
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Parse the bodies of successful calls, for an envelope to read."""
     return parse_json(pages, "if(http_status = 200, body, NULL)")

@@ -14,8 +14,8 @@ from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import top_per_key
 from ingestlib.workspace import materialize
 
-_HOPS_PER_PASS = 4
-_PASSES_BEFORE_SHORTCUTS = 6
+_HOPS_PER_PASS = 2
+_PASSES_BEFORE_SHORTCUTS = 10
 _SHORTCUTS_PER_NODE = 4
 
 
@@ -63,7 +63,7 @@ def shortest_paths(legs: DataFrame, starts: DataFrame) -> DataFrame:
     """
     edges = legs.selectExpr("source", "target", "cost", "1L AS hops")
     shortcuts = edges
-    reached = starts.selectExpr("node", "0L AS cost", "0L AS hops", "true AS improved")
+    reached, _ = materialize(starts.selectExpr("node", "0L AS cost", "0L AS hops", "true AS improved"))
     for finished_passes in count(1):
         for _ in range(_HOPS_PER_PASS):
             reached = _relaxed(reached, edges)
@@ -76,13 +76,13 @@ def shortest_paths(legs: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _relaxed(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """One hop. Each row offers its own label next to its neighbours', so ``reached`` is read only once."""
-    outgoing = edges.selectExpr("source AS node", "true AS improved", "target", "cost AS leg_cost", "hops AS leg_hops")
-    offers = lookup(reached, outgoing, ["node", "improved"]).selectExpr(
-        "inline(array(struct(node, cost, hops, false AS improved), "
-        "struct(target AS node, cost + leg_cost AS cost, hops + leg_hops AS hops, true AS improved)))"
+    """One hop. The join is an inner one, so that Spark can split the legs of a hub over many tasks."""
+    improved = reached.where("improved").selectExpr("node", "cost AS cost_so_far", "hops AS hops_so_far")
+    offers = lookup(edges, improved, {"source": "node"}, "inner").selectExpr(
+        "target", "cost_so_far + cost", "hops_so_far + hops", "true"
     )
-    best = offers.where("node IS NOT NULL").groupBy("node").agg(F.expr("min(struct(cost, hops, improved)) AS best"))
+    labels = reached.selectExpr("node", "cost", "hops", "false AS improved").union(offers)
+    best = labels.groupBy("node").agg(F.expr("min(struct(cost, hops, improved)) AS best"))
     return best.select("node", "best.*")
 
 

@@ -1,7 +1,7 @@
 """Order-dependent results without sorting a whole table, or a whole key, in one task.
 
-A plain window sends all rows of a key to one task. Here the order is cut into *segments*, by
-default one hour of a time. Windows run per key and segment, and each segment learns what lies
+A plain window sends all rows of a key to one task. Here the order is cut into *segments*, such
+as the minutes of a time. Windows run per key and segment, and each segment learns what lies
 before or after it from one pre-aggregated row per other segment.
 """
 
@@ -21,7 +21,7 @@ from ingestlib.workspace import materialize
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINATIONS = {"sum": lambda one, other: F.coalesce(one + other, one, other), "min": F.least, "max": F.greatest}
-_ISO_HOUR_LENGTH = len("2025-01-31T09")
+_ISO_MINUTE_LENGTH = len("2025-01-31T09:30")
 _ROW_BITS = 33
 
 
@@ -41,20 +41,20 @@ class Running(NamedTuple):
 def segment_of(rows: DataFrame, path: str) -> Column:
     """A coarse label that never decreases as the column grows.
 
-    Times, ISO text and epoch numbers of any unit give about an hour per label, and small numbers
-    a range of 4096.
+    Times, ISO text and epoch numbers of any unit give about a minute per label, and small numbers
+    a range of 64. So neither the values in one segment nor the segments of one key get many.
     """
     value = F.col(path)
     match rows.select(value).schema[0].dataType:
         case T.TimestampType():
-            return F.floor(F.unix_seconds(value) / 3600)
+            return F.floor(F.unix_seconds(value) / 60)
         case T.TimestampNTZType():
-            return F.struct(value.cast("date"), F.hour(value))
+            return F.struct(value.cast("date"), F.hour(value), F.minute(value))
         case T.NumericType():
             number = value.cast("double")
-            return F.floor(F.signum(number) * F.log1p(F.abs(number) / 2**32) * 2**20)
+            return F.floor(F.signum(number) * F.log1p(F.abs(number) / 2**32) * 2**26)
         case T.StringType():
-            return F.substring(value, 1, _ISO_HOUR_LENGTH)
+            return F.substring(value, 1, _ISO_MINUTE_LENGTH)
     return value
 
 
@@ -105,27 +105,23 @@ def as_of_join(
     time_line = (
         facts.withColumn("_value", F.col(running.value) if isinstance(running.value, str) else running.value)
         .select(*keys, F.col(fact_time).alias("_time"), "_value")
-        .unionByName(probes.select(*keys, F.col(probe_time).alias("_time"), F.lit(True).alias("_probed")), True)
+        .unionByName(probes.select(*keys, F.col(probe_time).alias("_time")), allowMissingColumns=True)
         .where("_time IS NOT NULL")
         .groupBy(*keys, "_time")
-        .agg(_AGGREGATES[running.aggregate]("_value").alias("_value"), F.max("_probed").alias("_probed"))
+        .agg(_AGGREGATES[running.aggregate]("_value").alias("_value"))
     )
     answers = with_running(time_line, keys, "_time", {name: running._replace(value="_value")})
     on = {**{key: key for key in keys}, probe_time: "_time"}
-    return lookup(probes, answers.where("_probed").select(*keys, "_time", name), on)
+    return lookup(probes, answers.select(*keys, "_time", name), on)
 
 
 def dense_ranks(rows: DataFrame, column: str, name: str, descending: bool = False) -> DataFrame:
-    """The dense rank, from 1, of each distinct value of a column; NULL ranks last either way.
+    """The dense rank, from 1, of each distinct value of a numeric column; NULL ranks last either way.
 
     Join it back with ``lookup``. Only distinct values are ordered, so ties cost nothing.
     """
-    values = rows.select(column).distinct()
-    known = values.where(F.isnotnull(column))
-    one = F.lit(1).cast("bigint")
-    ranks = with_running(known, [], column, {name: Running("sum", one, "from" if descending else "until")})
-    last = known.agg((F.count(F.lit(1)) + 1).alias(name))
-    return ranks.unionByName(last, allowMissingColumns=True)
+    values = rows.select(column).distinct().withColumn("_merit", F.col(column) if descending else -F.col(column))
+    return with_running(values, [], "_merit", {name: Running("sum", F.lit(1), "from")}).drop("_merit")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -142,6 +138,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return placed.withColumn(name, start + F.pmod("_place", 2**_ROW_BITS)).drop("_place")
 
 
+def with_position_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1. A key with very many rows spans as many range partitions as it needs."""
+    numbered = with_position(rows, [*keys, *order], name)
+    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    return lookup(numbered, firsts, keys, "inner").withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task passes on at most ``count`` rows."""
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")

@@ -45,7 +45,9 @@ def extract_children(
     return flatten(children, *carried, "position", {**own, **filled})
 
 
-def pivot_by_tag(path: str, tags_field: str, prefixes: Mapping[str, str], suffixes: Mapping[str, str]) -> dict[str, str]:
+def pivot_by_tag(
+    path: str, tags_field: str, prefixes: Mapping[str, str], suffixes: Mapping[str, str]
+) -> dict[str, str]:
     """Columns for ``flatten`` that hold fields of the first list element with each tag.
 
     ``prefixes`` maps tags, and ``suffixes`` maps element fields, to the two halves of a column name.

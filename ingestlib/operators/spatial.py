@@ -184,7 +184,9 @@ class _Grid:
 def _in_space(rows: DataFrame, prefix: str = "_") -> DataFrame:
     north, east = "radians(latitude)", "radians(longitude)"
     unit = {"x": f"cos({north}) * cos({east})", "y": f"cos({north}) * sin({east})", "z": f"sin({north})"}
-    return rows.where(is_located()).selectExpr("*", *(f"{_RADIUS_M} * {unit[axis]} AS {prefix}{axis}" for axis in _AXES))
+    return rows.where(is_located()).selectExpr(
+        "*", *(f"{_RADIUS_M} * {unit[axis]} AS {prefix}{axis}" for axis in _AXES)
+    )
 
 
 def _probes(probes: DataFrame, probe_id: str, radius_m: Column | float) -> DataFrame:

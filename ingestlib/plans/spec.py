@@ -31,7 +31,13 @@ from ingestlib.workspace import small_frame
 
 SCD_TYPES = {"SCD_TYPE_1": 1, "SCD_TYPE_2": 2, "APPEND_ONLY": None}
 
-_TABLE_FIELDS = {"source_table", "destination_catalog", "destination_schema", "destination_table", "table_configuration"}
+_TABLE_FIELDS = {
+    "source_table",
+    "destination_catalog",
+    "destination_schema",
+    "destination_table",
+    "table_configuration",
+}
 
 
 @dataclass(frozen=True)

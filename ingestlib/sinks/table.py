@@ -74,10 +74,6 @@ class Table:
         """Whether the table has been written, if only with no rows."""
         return self._head().schema is not None
 
-    def has_rows(self) -> bool:
-        """Whether the table exists and shows at least one row."""
-        return self.exists() and not self.read().isEmpty()
-
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of the table, or of some of its parts."""
         listed = self._head().parts.items()

@@ -108,7 +108,9 @@ def apply_options(rows: DataFrame, info: TableInfo, options: Options) -> DataFra
     if "fields" in options:
         needed = [*info.keys, info.cursor, info.snapshot_by, *info.tie_breakers, REJECT_REASON, RAW_RECORD, VIOLATIONS]
         roots = {path.split(".")[0] for path in needed if path}
-        rows = rows.select(*dict.fromkeys([*(name for name in rows.columns if name in roots), *_entries(options["fields"])]))
+        rows = rows.select(
+            *dict.fromkeys([*(name for name in rows.columns if name in roots), *_entries(options["fields"])])
+        )
     return rows
 
 

@@ -129,7 +129,9 @@ class _TableRead:
         if not isinstance(page, pa.RecordBatch):
             return pa.RecordBatch.from_pylist(page, schema)
         sent = set(page.schema.names)
-        columns = [page[each.name].cast(each.type) if each.name in sent else pa.nulls(len(page), each.type) for each in schema]
+        columns = [
+            page[each.name].cast(each.type) if each.name in sent else pa.nulls(len(page), each.type) for each in schema
+        ]
         return pa.record_batch(columns, schema)
 
 

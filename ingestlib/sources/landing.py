@@ -8,10 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestlib.files import Folder
-from ingestlib.sources.schemas import LANDING_SCHEMAS
+from ingestlib.sources.schemas import LANDING_NUMBERS, LANDING_SCHEMAS
+from ingestlib.workspace import spread
 
 BATCH_BYTES_SETTING = "spark.ingestlib.maxBytesPerBatch"
 
+# The tables that cost far more to parse than to read.
+_JSON_TABLES = ("usage_lines", "api_pages")
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTH_SPREADING_BYTES = 2**20
+
 
 def table_path(landing: str, name: str) -> str:
     """Where a landed table lies."""
@@ -26,7 +32,7 @@ def is_landed(spark: SparkSession, landing: str, name: str) -> bool:
 def read_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """All rows of a landed table, in its declared schema, or in that of its files if it has none."""
     reader = spark.read.schema(LANDING_SCHEMAS[name]) if name in LANDING_SCHEMAS else spark.read
-    return reader.parquet(table_path(landing, name))
+    return _parallel(reader.parquet(table_path(landing, name)), landing, name)
 
 
 def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
@@ -39,4 +45,13 @@ def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(landing, f"{{{name}}}"))
+    return _parallel(reader.parquet(table_path(landing, f"{{{name}}}")), landing, name)
+
+
+def _parallel(rows: DataFrame, landing: str, name: str) -> DataFrame:
+    """Spread a table of JSON whose files are too small to give every core a split; a large one is never shuffled."""
+    if name not in _JSON_TABLES:
+        return rows
+    enough = _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism // 2
+    size = Folder(rows.sparkSession, landing).size(f"{name}.parquet", enough)
+    return spread(rows, LANDING_NUMBERS[name]) if _WORTH_SPREADING_BYTES < size < enough else rows

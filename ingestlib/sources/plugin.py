@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -13,6 +14,9 @@ from ingestlib.sources.base import Options, TableInfo
 from ingestlib.sources.connector import METADATA_TABLE, RAW_COLUMN, Connector, ConnectorDataSource
 from ingestlib.workspace import send_with_queries
 
+# Spark lets a source be registered again, but not by two threads at once.
+_registering = Lock()
+
 
 def register_connector(spark: SparkSession, connector_class: type[Connector]) -> None:
     """Make ``spark.read.format(name)`` and ``spark.readStream.format(name)`` read from the connector.
@@ -21,7 +25,8 @@ def register_connector(spark: SparkSession, connector_class: type[Connector]) ->
     """
     send_with_queries(*(ancestor for ancestor in connector_class.__mro__ if issubclass(ancestor, Connector)))
     source = type(f"{connector_class.__name__}Source", (ConnectorDataSource,), {"connector_class": connector_class})
-    spark.dataSource.register(source)
+    with _registering:
+        spark.dataSource.register(source)
 
 
 class ConnectorSource:

@@ -29,6 +29,15 @@ def _booleans(names: list[str]) -> str:
 
 _FLAG_GROUPS = ", ".join(f"{group} struct<{_booleans(flags)}>" for group, flags in PLACE_FLAG_GROUPS.items())
 
+# The column that numbers a table's rows in the order in which they landed.
+LANDING_NUMBERS = {
+    "usage_lines": "line_id",
+    "api_pages": "page_id",
+    "contact_writes": "write_id",
+    **dict.fromkeys(("ticket_feed", "ticket_events", "crm_records", "place_snapshots"), "row_id"),
+    **dict.fromkeys(("geocode_responses", "route_responses"), "request_id"),
+}
+
 LANDING_SCHEMAS = {
     "usage_lines": """
         line_id bigint, fetched_at timestamp, project_id bigint, from_date date, to_date date, http_status bigint,

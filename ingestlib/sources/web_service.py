@@ -55,9 +55,11 @@ Paging = Callable[[Request, Response], Request | None]
 
 
 def send_over_http(listing: Listing, request: Request) -> Response:
-    """Send a request with the listing's secret ``headers``, which are not passed on if it is redirected."""
+    """Send a request with the listing's secret ``headers`` and URL ``parameters``; a redirect gets neither."""
+    secrets = dict(listing.get("parameters") or ())
+    url = Request(request.url).setting(**secrets).url if secrets else request.url
     content = None if request.body is None else request.body.encode()
-    call = urllib.request.Request(request.url, content, dict.fromkeys(("Accept", "Content-Type"), "application/json"))
+    call = urllib.request.Request(url, content, dict.fromkeys(("Accept", "Content-Type"), "application/json"))
     for name, value in dict(listing.get("headers") or ()).items():
         call.add_unredirected_header(name, value)
     try:
@@ -69,7 +71,7 @@ def send_over_http(listing: Listing, request: Request) -> Response:
             body = answer.read().decode(errors="replace")
             return Response(answer.status, body, answer.headers["Link"], answer.headers["Retry-After"])
     except (OSError, HTTPException) as error:
-        return Response(NO_ANSWER, repr(error))
+        return Response(NO_ANSWER, type(error).__name__)
 
 
 class Service(NamedTuple):
@@ -115,6 +117,10 @@ def walk(service: Service, listing: Listing, pages: int, next_slots: dict[str, f
         request = call.following
 
 
+def in_one_answer(request: Request, response: Response) -> None:
+    """There is no next page."""
+
+
 def by_link_header(request: Request, response: Response) -> Request | None:
     """The next page is the ``rel="next"`` part of the Link header."""
     json.loads(response.body)

@@ -65,7 +65,14 @@ def page(page_id: int, resource: str, body: Any, **columns: Any) -> dict[str, An
     """A row of ``api_pages``, by default the successful first page of a repository."""
     defaults = {"source_name": "code", "account": "octo/cat", "sync_id": 1, "page_no": 1, "http_status": 200}
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {**defaults, "request_url": f"url-{page_id}", "page_id": page_id, "resource": resource, "body": text, **columns}
+    return {
+        **defaults,
+        "request_url": f"url-{page_id}",
+        "page_id": page_id,
+        "resource": resource,
+        "body": text,
+        **columns,
+    }
 
 
 def damaged(table: str, rows: Iterable[dict[str, Any]], seed: int, share: float = 0.05) -> list[dict[str, Any]]:

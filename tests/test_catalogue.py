@@ -13,7 +13,15 @@ from tests.compare import duck, rows
 from tests.landings import damaged, page, rows_of
 from tests.test_jobs_match_sql import SQL
 
-KINDS = {type(None): "null", bool: "boolean", int: "integer", float: "number", str: "string", list: "list", dict: "object"}
+KINDS = {
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    float: "number",
+    str: "string",
+    list: "list",
+    dict: "object",
+}
 
 
 def charges(page_id: int, *records: dict) -> dict:
@@ -68,8 +76,12 @@ def test_schemas_grow_and_misfits_are_kept(spark, landing, warehouse):
 
 
 def test_a_spec_may_name_any_catalogue_table(spark, landing, warehouse):
-    landing.add("api_pages", [charges(1, {"id": "c", "created": 1}, {"id": "c", "created": 2}), page(2, "teams", [{"id": 1}])])
-    landing.add("crm_records", [{"row_id": 1, "object_type": "notes", "record_id": "1", "updated_at": "2025-01-01T00:00:00Z"}])
+    landing.add(
+        "api_pages", [charges(1, {"id": "c", "created": 1}, {"id": "c", "created": 2}), page(2, "teams", [{"id": 1}])]
+    )
+    landing.add(
+        "crm_records", [{"row_id": 1, "object_type": "notes", "record_id": "1", "updated_at": "2025-01-01T00:00:00Z"}]
+    )
     history = {"scd_type": "SCD_TYPE_2"}
     names = ("code.teams", "crm.notes", "payments.charges")
     spec = {"objects": [{"table": {"source_table": name, "table_configuration": history}} for name in names]}

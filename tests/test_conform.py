@@ -64,7 +64,9 @@ def test_lenient_conversions(spark, type_name):
 
 def test_timestamps_are_utc_unless_they_name_a_zone(spark):
     micros = {
-        **dict.fromkeys(('"1970-01-02"', '"1970/01/02 00:00:00"', '"1970-01-02T05:30:00+05:30"', "86400"), 86400 * 10**6),
+        **dict.fromkeys(
+            ('"1970-01-02"', '"1970/01/02 00:00:00"', '"1970-01-02T05:30:00+05:30"', "86400"), 86400 * 10**6
+        ),
         **{'"1970-01-01 00:00:01.25Z"': 1_250_000, "-0.5": -500_000},
         **dict.fromkeys(('"86400"', '"1970-01-01T24:00:00"', '"0000-01-01"', "1e12", "true")),
     }

@@ -20,12 +20,15 @@ from tests.landings import FETCHED_AT, rows_of
 
 def test_distinct_keys_are_estimated_within_five_percent(spark, medium_tables):
     exact = duck(medium_tables).sql(
-        """SELECT project_id, count(*), count(DISTINCT p ->> '/$insert_id'), count(DISTINCT nullif(p ->> 'distinct_id', ''))
+        """SELECT project_id, count(*), count(DISTINCT p ->> '/$insert_id'),
+               count(DISTINCT nullif(p ->> 'distinct_id', ''))
         FROM (SELECT project_id, try_cast(line AS JSON) -> 'properties' AS p FROM usage_lines)
         WHERE json_type(p, '/$insert_id') = 'VARCHAR' AND (p ->> '/$insert_id') <> ''
         GROUP BY ROLLUP (project_id) ORDER BY project_id NULLS FIRST"""
     )
-    for found, true in zip(rows(analytics.usage_key_counts_approx(spark, medium_tables)), exact.fetchall(), strict=True):
+    for found, true in zip(
+        rows(analytics.usage_key_counts_approx(spark, medium_tables)), exact.fetchall(), strict=True
+    ):
         assert found[:2] == true[:2]
         assert all(abs(estimate - count) <= max(0.05 * count, 2) for estimate, count in zip(found[2:], true[2:]))
 
@@ -51,7 +54,9 @@ def test_duration_model_beats_the_median_on_later_routes(spark, medium_tables, w
     assert error <= min(0.15, median(abs(usual[trip.travel_mode] / trip.actual_seconds - 1) for trip in later) / 2)
 
     model, cut = warehouse.table("route_duration_model").read(), datetime(2025, 3, 10, tzinfo=timezone.utc)
-    landing.add("route_responses", [row for row in rows_of(medium_tables, "route_responses") if row["fetched_at"] < cut])
+    landing.add(
+        "route_responses", [row for row in rows_of(medium_tables, "route_responses") if row["fetched_at"] < cut]
+    )
     maps.route_duration_model(spark, landing.path, warehouse)
     learned = ("travel_mode", "transform(by_band, effect -> round(effect, 9))")
     assert rows(warehouse.table("route_duration_model").read(), *learned) == rows(model, *learned)
@@ -75,7 +80,9 @@ def test_misspelled_and_incomplete_addresses_are_resolved(spark, medium_tables,
 
     asked = [*map(garbled, known), "", "???", "xxxxxxxx"]
     landing.add("place_searches", [{"search_id": index, "location_address": text} for index, text in enumerate(asked)])
-    found = [address for _, address in rows(maps.free_text_geocode(spark, landing.path), "search_id", "formatted_address")]
+    found = [
+        address for _, address in rows(maps.free_text_geocode(spark, landing.path), "search_id", "formatted_address")
+    ]
     assert found[len(known) :] == [None] * 3
     assert sum(one == other for one, other in zip(found, known)) >= 0.95 * len(known) > 50
 

@@ -95,7 +95,9 @@ def test_offsets_advance_end_and_replay_exactly(spark, small_tables, warehouse):
         offsets.append(following)
 
     def served(start: dict, end: dict) -> list[int]:
-        pages = (page for piece in connector.pieces("deals", start, end) for page in connector.records("deals", piece, False))
+        pages = (
+            page for piece in connector.pieces("deals", start, end) for page in connector.records("deals", piece, False)
+        )
         return sorted(row_id for page in pages for row_id in page["row_id"].to_pylist())
 
     assert len(connector.pieces("deals", {}, offsets[-1])) > 1 and served(offsets[-1], offsets[-1]) == []

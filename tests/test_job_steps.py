@@ -42,7 +42,9 @@ def test_batches_can_be_bounded(spark, landing, warehouse):
 
 def test_cursors_and_offsets_are_stored_between_runs(spark, landing, warehouse):
     landing.add("ticket_feed", [ticket(1, 1, "01-01"), ticket(2, 2, "01-05"), ticket(3, 3, "01-05")])
-    assert rows(helpdesk.tickets_capped_batches(spark, landing.path, warehouse, page_size=2), "last_row_id") == [(2,), (3,)]
+    assert rows(
+        helpdesk.tickets_capped_batches(spark, landing.path, warehouse, page_size=2), "last_row_id"
+    ) == [(2,), (3,)]
     assert helpdesk.tickets_capped_batches(spark, landing.path, warehouse).isEmpty()
     helpdesk.tickets_increment_read(spark, landing.path, warehouse)
     landing.add("ticket_feed", [ticket(4, 4, "01-05")])
@@ -60,7 +62,9 @@ def test_delete_checkpoints_stay_when_nothing_is_newer(spark, small_tables, ware
 
 def test_null_result_keeps_the_stored_cursor(spark, landing, warehouse):
     stored = [("issues", "octo/cat", 9, "2025-01-01T00:00:00Z")]
-    warehouse.replace("cursors", small_frame(spark, stored, "resource string, account string, record_count long, next_cursor string"))
+    warehouse.replace(
+        "cursors", small_frame(spark, stored, "resource string, account string, record_count long, next_cursor string")
+    )
     landing.add("api_pages", [page(1, "issues", [{"id": 1, "updated_at": "never"}])])
     assert rows(ingestion.next_cursors(spark, landing.path, warehouse), "next_cursor") == [(stored[0][3],)]
 
@@ -72,7 +76,9 @@ def test_unusable_pages_and_elements_are_quarantined_and_counted(spark, landing,
     assert ingestion.unpack_envelopes(spark, landing.path, warehouse).count() == 1
     counts = [("failed_call", 1), ("not_an_object", 2), ("unreadable_page", 2)]
     assert rows(warehouse.table("api_record_rejects").read()) == counts
-    raw = [text for *_, text in rows(warehouse.table("api_records").quarantine.read(), "page_id", "position", "raw_record")]
+    raw = [
+        text for *_, text in rows(warehouse.table("api_records").quarantine.read(), "page_id", "position", "raw_record")
+    ]
     assert raw == ["7", "null", "[{", '{"message": "no list"}', "slow down"]
 
 
@@ -95,7 +101,9 @@ def test_reviews_of_one_pull_request(spark, landing):
 
 def test_each_destination_is_read_alone_and_replaced(spark, landing, warehouse):
     pull = {"id": 1, "state": "open", "updated_at": "2025-01-01T00:00:00Z"}
-    landing.add("api_pages", [page(1, "pulls", [pull]), page(2, "pulls", [{**pull, "state": "closed"}], account="A/B.c")])
+    landing.add(
+        "api_pages", [page(1, "pulls", [pull]), page(2, "pulls", [{**pull, "state": "closed"}], account="A/B.c")]
+    )
     for state, counts in {"all": [1, 1], "closed": [0, 1]}.items():
         codehost.repository_matrix_fan_out(spark, landing.path, warehouse, state=state)
         destinations = Destinations(warehouse, "repository_pulls")
@@ -137,14 +145,23 @@ def test_geocodes_without_parsed_addresses_get_typed_nulls(spark, small_tables,
 def test_flat_places_hold_every_current_place_with_its_nested_values(spark, small_tables):
     landed = sorted(rows_of(small_tables, "place_snapshots"), key=lambda row: (row["sync_no"], row["row_id"]))
     current = {row["place_id"]: row for row in landed if row["sync_no"] == landed[-1]["sync_no"]}
-    paths = {"name": ("display_name", "text"), "latitude": ("location", "latitude"), "accepts_nfc": ("payment_options", "accepts_nfc")}
-    expected = [(key, *((row[outer] or {}).get(inner) for outer, inner in paths.values())) for key, row in current.items()]
+    paths = {
+        "name": ("display_name", "text"),
+        "latitude": ("location", "latitude"),
+        "accepts_nfc": ("payment_options", "accepts_nfc"),
+    }
+    expected = [
+        (key, *((row[outer] or {}).get(inner) for outer, inner in paths.values())) for key, row in current.items()
+    ]
     flat = maps.places_flattened(spark, small_tables)
     assert rows(flat, "place_id", *paths) == sorted(expected) and "struct<" not in str(flat.dtypes)
 
 
 def test_failed_table_does_not_stop_its_layer(spark, warehouse):
-    derivations = {"bad": lambda source: source.selectExpr("int(raise_error('boom')) AS id"), "good": lambda source: source}
+    derivations = {
+        "bad": lambda source: source.selectExpr("int(raise_error('boom')) AS id"),
+        "good": lambda source: source,
+    }
     assert build_tables(warehouse, spark.range(2), derivations) == [("bad", "failed", 0), ("good", "ok", 2)]
 
 

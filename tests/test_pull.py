@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import io
 import json
 import urllib.error
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingestlib.jobs.codehost import issues_sync
-from ingestlib.jobs.ingestion import live, next_cursors
+from ingestlib.jobs.ingestion import listings, live, next_cursors
 from ingestlib.jobs.ingestion.catalogue import PAGED_TABLES
 from ingestlib.sources import web_service
 from ingestlib.sources.web_service import Request, Response, Service
@@ -26,20 +27,34 @@ LISTING = {"account": "a", "next_url": URL, "next_body": None, "next_page_no": 1
 @pytest.mark.parametrize(
     ("source_name", "more", "following", "last"),
     [
-        ("payments", {"data": [{"id": "a"}, {"id": "b"}], "has_more": True}, "page=0&starting_after=b", {"has_more": False}),
+        (
+            "payments",
+            {"data": [{"id": "a"}, {"id": "b"}], "has_more": True},
+            "page=0&starting_after=b",
+            {"has_more": False},
+        ),
         ("desk", {"next_page": "https://other.example/items?t=5"}, "t=5", {"next_page": "/x", "end_of_stream": True}),
         ("crm", {"paging": {"next": {"after": "9"}}}, "page=0&after=9", {"results": []}),
-        ("people", {"results": [1], "page_size": 1, "session_id": "s"}, "page=1&session_id=s", {"results": [], "page_size": 1}),
+        (
+            "people",
+            {"results": [1], "page_size": 1, "session_id": "s"},
+            "page=1&session_id=s",
+            {"results": [], "page_size": 1},
+        ),
     ],
 )
 def test_paging_finds_the_next_request_on_the_same_host(source_name, more, following, last):
     paging = live.SERVICES[source_name].paging
-    assert paging(Request(URL), Response(200, json.dumps(more))) == Request(f"https://service.example/items?{following}")
+    assert paging(
+        Request(URL), Response(200, json.dumps(more))
+    ) == Request(f"https://service.example/items?{following}")
     assert paging(Request(URL), Response(200, json.dumps(last))) is None
 
 
 def test_token_goes_into_the_body_of_a_post():
-    following = live.SERVICES["maps"].paging(Request(URL, '{"textQuery": "tea"}'), Response(200, '{"nextPageToken": "t"}'))
+    following = live.SERVICES["maps"].paging(
+        Request(URL, '{"textQuery": "tea"}'), Response(200, '{"nextPageToken": "t"}')
+    )
     assert following == Request(URL, '{"textQuery": "tea", "pageToken": "t"}')
 
 
@@ -48,7 +63,9 @@ def test_calls_are_paced_and_passing_failures_retried(monkeypatch):
     monkeypatch.setattr(web_service.time, "sleep", waits.append)
     monkeypatch.setattr(web_service.time, "monotonic", lambda: sum(waits))
     more = Response(200, "[]", '</items?page=2>; rel="next", </items?page=9>; rel="last"')
-    answers = iter([Response(429, None, retry_after="30"), Response(502, None), Response(200, "[{"), more, Response(404, None)])
+    answers = iter(
+        [Response(429, None, retry_after="30"), Response(502, None), Response(200, "[{"), more, Response(404, None)]
+    )
     service = Service(web_service.by_link_header, requests_per_second=8, connections=4, send=lambda *_: next(answers))
     calls = [(call.page_no, call.is_readable) for call in web_service.walk(service, LISTING, 10, {})]
     assert calls == [(1, False), (1, False), (1, False), (1, True), (2, False)]
@@ -64,35 +81,49 @@ def test_refusals_and_lost_connections_become_responses(monkeypatch):
         sent.append(call)
         raise next(failures)
 
+    with_key = {**LISTING, "parameters": [("key", "made-up")]}
     monkeypatch.setattr(web_service.urllib.request, "urlopen", refuse)
     assert web_service.send_over_http(LISTING, Request(URL)) == Response(429, "slow", None, "3")
-    assert web_service.send_over_http(LISTING, Request(URL, "")).status == web_service.NO_ANSWER
+    assert web_service.send_over_http(with_key, Request(URL, "")).status == web_service.NO_ANSWER
+    assert sent[1].full_url == f"{URL}&key=made-up"
     assert [(call.get_method(), call.unredirected_hdrs) for call in sent] == [
         (method, {"X-key": "made-up"}) for method in ("GET", "POST")
     ]
 
 
+def test_basic_sign_in_is_one_line(spark):
+    [(headers,)] = spark.range(1).select(live.basic(F.lit("made-up" * 20), F.lit(""))).collect()
+    assert headers == {"Authorization": "Basic " + base64.b64encode(b"made-up" * 20 + b":").decode()}
+
+
 def test_pull_resumes_after_an_outage_and_feeds_the_sync(spark, landing):
     tokens = [("octo/long", fake_services.TOKEN), ("octo/short", fake_services.TOKEN), ("octo/locked", "wrong")]
     accounts = small_frame(spark, tokens, "account string, token string").select(
-        "account", F.lit("code").alias("source_name"), F.lit("https://code.example").alias("base_url"), live.bearer("token")
+        "account", F.lit("code").alias("source_name"), F.lit(
+            "https://code.example"
+        ).alias("base_url"), live.bearer("token")
     )
     issues = [each for each in PAGED_TABLES if each.name == "code.issues"]
+    wanted = listings.table_listings(accounts, tables=issues)
 
     def pulled(send) -> list[tuple]:
         service = live.SERVICES["code"]._replace(send=send, requests_per_second=1e6, first_wait_seconds=0)
-        report = live.pull_accounts(accounts, landing.path, 1, tables=issues, services={"code": service})
+        report = live.pull_listings(wanted, accounts, landing.path, 1, {"code": service})
         return rows(report, "account", "page_count", "failed_calls", "is_complete")
 
     short = ("octo/short", 2, 1, True)
-    assert pulled(fake_services.code_host_with_outage) == [("octo/locked", 0, 1, False), ("octo/long", 69, 6, False), short]
+    assert pulled(fake_services.code_host_with_outage) == [
+        ("octo/locked", 0, 1, False),
+        ("octo/long", 69, 6, False),
+        short,
+    ]
     assert pulled(fake_services.code_host) == [("octo/locked", 0, 2, False), ("octo/long", 120, 6, True), short]
 
     landed = spark.read.parquet(f"{landing.path}/api_pages.parquet").orderBy("page_id").collect()
     assert len({row.page_id for row in landed}) == len(landed) and fake_services.TOKEN not in str(landed)
     assert [row.page_no for row in landed if row.account == "octo/long" and row.is_readable] == list(range(1, 121))
     assert issues_sync(spark, landing.path).count() == 122
-    following = live.first_requests(accounts, 2, next_cursors(spark, landing.path), issues)
+    following = listings.table_listings(accounts, next_cursors(spark, landing.path), issues)
     assert rows(following, "account", "url_decode(parse_url(next_url, 'QUERY', 'since'))") == [
         ("octo/locked", None),
         ("octo/long", "2025-01-01T11:55:00Z"),

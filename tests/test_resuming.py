@@ -24,6 +24,7 @@ IN_ANY_ORDER = {
     "usage_events_sync": "usage_lines",
     "geocode_sync": "geocode_responses",
     "route_matrix_append": "route_responses",
+    "issues_sync_history": "api_pages",
     **dict.fromkeys(("issues_sync", "profiles_sync", "charges_sync", "invoice_lines_sync"), "api_pages"),
     **dict.fromkeys(("commits_append_sync", "desk_paged_sync", "payments_all_objects_sync"), "api_pages"),
     **dict.fromkeys(("collaborators_snapshot_sync", "repository_matrix_fan_out", "next_cursors"), "api_pages"),

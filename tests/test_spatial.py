@@ -48,7 +48,9 @@ def test_best_points_within_a_radius(spark, world, points_per_cell):
     expected = []
     for probe, *spot, radius, by_distance in probes:
         near = [(metres(spot, place), stars, point) for point, *place, stars in points if stars != probe % 4]
-        ranked = sorted((distance if by_distance else -stars, point) for distance, stars, point in near if distance <= radius)
+        ranked = sorted(
+            (distance if by_distance else -stars, point) for distance, stars, point in near if distance <= radius
+        )
         expected += [(probe, rank, point) for rank, (_, point) in enumerate(ranked[:5], 1)]
     found = best_within(
         small_frame(spark, probes, PROBES),

@@ -46,7 +46,9 @@ def test_keys_of_a_narrower_type_find_their_stored_rows(spark, tmp_path):
 def test_failed_write_changes_neither_rows_nor_progress(spark, warehouse):
     warehouse.table("t").append(spark.range(3), {"cursor": 3})
     with pytest.raises(Exception, match="boom"):
-        warehouse.table("t").overwrite(spark.range(9).selectExpr("if(id < 8, id, raise_error('boom')) AS id"), {"cursor": 9})
+        warehouse.table("t").overwrite(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('boom')) AS id"), {"cursor": 9}
+        )
     assert (warehouse.table("t").read().count(), warehouse.table("t").progress) == (3, {"cursor": 3})
 
 
@@ -67,6 +69,14 @@ def test_append_new_never_rewrites_stored_rows(spark, warehouse):
     assert rows(table.read()) == [(0, 2), (1, 2), (2, 1)] and set(before) < set(table.folders())
 
 
+def test_compacting_keeps_rows_and_progress(spark, warehouse):
+    table = warehouse.table("t")
+    for start in range(3):
+        table.append(spark.range(start, start + 1), {"cursor": start})
+    table.compact()
+    assert (rows(table.read()), len(table.folders()), table.progress) == ([(0,), (1,), (2,)], 1, {"cursor": 2})
+
+
 def test_reset_forgets_rows_progress_and_checkpoint(spark, warehouse):
     table = warehouse.table("t")
     table.append(spark.range(3), {"cursor": 3})
