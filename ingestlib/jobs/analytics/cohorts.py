@@ -32,7 +32,7 @@ def current_members(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def cohort_members_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep one row per stay of a user in a cohort in ``cohort_memberships``; skipped rows are quarantined."""
+    """Keep each stay of a user in a cohort in ``cohort_memberships``; skipped rows are quarantined and counted."""
     table = warehouse_for(spark, warehouse).table("cohort_memberships")
     series = membership_snapshots(read_table(spark, landing, "cohort_members"))
     apply_snapshots(table, series, MEMBERSHIP, keep_history=True)

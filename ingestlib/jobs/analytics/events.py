@@ -67,7 +67,10 @@ def typed_events(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def usage_events_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Upsert the export into ``usage_events``, stamped with the ingestion time; other lines are quarantined."""
+    """Upsert the export into ``usage_events``, stamped with the ingestion time.
+
+    Blank lines are skipped. Other lines that are no event are quarantined and counted.
+    """
     changes = event_changes(
         stream_table(spark, landing, "usage_lines")
     ).withColumn("ingested_at", F.current_timestamp())

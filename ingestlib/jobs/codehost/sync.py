@@ -52,7 +52,10 @@ def issues_sync_history(spark: SparkSession, landing: str, warehouse: Warehouse
 
 
 def commits_append_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append every delivered commit to ``commit_deliveries``. Each page is taken once, also after a restart."""
+    """Append every delivered commit to ``commit_deliveries``. Each page is taken once, also after a restart.
+
+    Malformed entries are quarantined and counted.
+    """
     table = warehouse_for(spark, warehouse).table("commit_deliveries")
     commits = sync(records.commit_records(stream_table(spark, landing, "api_pages")), table, writers.append)
     lifted = (f"commit_{name}" for name in ("message", "author_name", "author_email", "author_date", "committer_date"))

@@ -28,6 +28,15 @@ LISTED_TABLES = (
     PagedTable("people", "cohort_members", "query/engage?where=properties%5B%22$cohort%22%5D==%22{parent_number}%22"),
 )
 
+# For ``next_cursors``: every listed resource that can resume, by its kind of cursor.
+CURSOR_KINDS = {
+    "updated_with_lookback": ("issues", "pulls", "comments"),
+    "authored": ("commits",),
+    "created": tuple(table.resource for table in PAGED_TABLES if table.cursor == "created"),
+    "updated_seconds": ("users", "organizations", "tickets", "ticket_events"),
+    "last_page": ("articles", "topics", "brands", "groups"),
+}
+
 _PAGE_SIZE_PARAMETERS = {"payments": "limit", "people": "page_size"}
 
 

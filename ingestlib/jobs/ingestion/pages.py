@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ RECORD_KEY = f"""CASE resource
     ELSE {only_identifier(RECORD["id"])} END"""
 
 CURSOR_KEY = ["resource", "account"]
+# The resources that resume by each kind of cursor.
+CURSOR_KINDS = {
+    "updated_with_lookback": ("issues", "pulls"),
+    "authored": ("commits",),
+    "created": ("customers", "charges", "refunds", "invoices"),
+    "updated_seconds": ("users",),
+    "last_page": ("articles",),
+}
 CURSOR_FIELDS = RecordSchema(
     "updated_at string, created bigint, commit struct<author: struct<date: string>>",
     rules={"created": only_integer},
@@ -81,7 +91,13 @@ def api_call_health(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def next_cursors(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+def next_cursors(
+    spark: SparkSession,
+    landing: str,
+    warehouse: Warehouse | None = None,
+    *,
+    kinds: Mapping[str, Sequence[str]] = CURSOR_KINDS,
+) -> DataFrame:
     """Work out where each account's resource resumes, in the form its service takes, and keep it in ``cursors``.
 
     Where the landed pages give no cursor, the stored one stays.
@@ -89,16 +105,14 @@ def next_cursors(spark: SparkSession, landing: str, warehouse: Warehouse | None
     pages = read_table(spark, landing, "api_pages")
     records = accepted(envelopes.typed_records(pages, ANY_ENVELOPE, CURSOR_FIELDS, [*CURSOR_KEY, "page_no"]))
     updated, authored = (F.unix_seconds(utc_instant(path)) for path in ("updated_at", "commit.author.date"))
-    cursor_by_resources = {
-        ("issues", "pulls"): iso_text(next_cursor(updated)),
-        ("commits",): iso_text(F.max(authored)),
-        ("customers", "charges", "refunds", "invoices"): F.max("created"),
-        ("users",): F.max(updated),
-        ("articles",): F.max("page_no"),
+    cursors = {
+        "updated_with_lookback": iso_text(next_cursor(updated)),
+        "authored": iso_text(F.max(authored)),
+        "created": F.max("created"),
+        "updated_seconds": F.max(updated),
+        "last_page": F.max("page_no"),
     }
-    choices = (
-        F.when(F.col("resource").isin(*names), value.cast("string")) for names, value in cursor_by_resources.items()
-    )
+    choices = (F.when(F.col("resource").isin(*names), cursors[kind].cast("string")) for kind, names in kinds.items())
     reached = (
         records.unionByName(pages.select(CURSOR_KEY), allowMissingColumns=True)
         .groupBy(CURSOR_KEY)

@@ -7,7 +7,7 @@ the day, for rush hours. It is fitted from one aggregation of the routes and sto
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestlib.functions.instants import instant, utc_hour
@@ -23,6 +23,10 @@ HOUR_PRIOR_ROUTES = 5
 # About 50 km/h, for when there was nothing at all to learn from.
 DEFAULT_LOG_PACE = -2.6
 
+# The mean of the quartiles: nearly as steady as the mean, but one absurd duration cannot move it.
+_QUARTILES = "percentile_approx(ln(actual_seconds / distance_meters), array(0.25, 0.5, 0.75))"
+_TYPICAL_LOG_PACE = f"({_QUARTILES}[0] + {_QUARTILES}[1] + {_QUARTILES}[2]) / 3"
+
 
 def observed_trips(spark: SparkSession, landing: str) -> DataFrame:
     """The found routes with a positive distance and ``actual_seconds``, in traffic where that is known."""
@@ -44,11 +48,11 @@ def fit(trips: DataFrame) -> DataFrame:
     cells = (
         _with_features(trips)
         .groupBy("travel_mode", "band", "hour")
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(ln(actual_seconds / distance_meters)) AS total"))
+        .agg(F.expr("count(*) AS trips"), F.expr(f"count(*) * {_TYPICAL_LOG_PACE} AS total"))
         .withColumn("travel_mode", F.expr("explode(array(travel_mode, NULL))"))
     )
 
-    def effect(group: str, explained: str, prior: int = 0):
+    def effect(group: str, explained: str, prior: int = 0) -> Column:
         members = Window.partitionBy("travel_mode", group)
         return F.sum(F.expr(f"total - trips * {explained}")).over(members) / (F.sum("trips").over(members) + prior)
 

@@ -17,7 +17,7 @@ from ingestlib.jobs.maps.reports import HEADQUARTERS
 from ingestlib.jobs.maps.silver import SILVER, silver_layer_build
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import with_position
-from ingestlib.plans.layers import Derivations, TableOutcome, build_tables, if_ready, outcome_report
+from ingestlib.plans.layers import Derivations, TableOutcome, build_tables, if_ready, outcome_report, publish_built
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.workspace import concurrently
@@ -63,12 +63,23 @@ def build_gold(spark: SparkSession, silver: Warehouse, gold: Warehouse, landmark
 
 
 def gold_layer_build(
-    spark: SparkSession, landing: str, warehouse: Warehouse | None = None, *, landmark: Landmark = HEADQUARTERS
+    spark: SparkSession,
+    landing: str,
+    warehouse: Warehouse | None = None,
+    *,
+    landmark: Landmark = HEADQUARTERS,
+    publish: bool = False,
 ) -> DataFrame:
-    """Bring the schema ``silver`` up to date, then build the schema ``gold`` from it."""
+    """Bring the schema ``silver`` up to date, then build the schema ``gold`` from it.
+
+    ``publish`` also makes the tables of both views in the session's catalog.
+    """
     warehouse = warehouse_for(spark, warehouse)
-    silver_layer_build(spark, landing, warehouse)
-    return build_gold(spark, warehouse.schema(SILVER), warehouse.schema(GOLD), landmark)
+    silver_layer_build(spark, landing, warehouse, publish=publish)
+    report = build_gold(spark, warehouse.schema(SILVER), warehouse.schema(GOLD), landmark)
+    if publish:
+        publish_built(warehouse, GOLD, report)
+    return report
 
 
 def places_intelligence(

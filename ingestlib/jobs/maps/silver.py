@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingestlib.jobs.maps import refine
 from ingestlib.jobs.maps.raw import current_places, geocodes, routes
-from ingestlib.plans.layers import TableOutcome, build_tables, if_ready, outcome_report
+from ingestlib.plans.layers import TableOutcome, build_tables, if_ready, outcome_report, publish_built
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.workspace import cached, concurrently
 
@@ -34,20 +34,26 @@ SILVER_TABLES = {
 }
 
 
-def silver_layer_build(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_layer_build(
+    spark: SparkSession, landing: str, warehouse: Warehouse | None = None, *, publish: bool = False
+) -> DataFrame:
     """Replace all tables of the schema ``silver``, which is created if missing, and report status and row counts.
 
     Each input is read once. A table whose input is missing or empty is 'skipped', one that cannot
-    be written is 'failed', and the others are built all the same.
+    be written is 'failed', and the others are built all the same. ``publish`` also makes them views
+    in the session's catalog.
     """
-    silver = warehouse_for(spark, warehouse).schema(SILVER)
+    warehouse = warehouse_for(spark, warehouse)
 
     def build_from(read: Callable[[SparkSession, str], DataFrame]) -> list[TableOutcome]:
         rows, tables = if_ready(lambda: read(spark, landing)), SILVER_TABLES[read]
         with cached(rows) if rows is not None and len(tables) > 1 else nullcontext():
-            return build_tables(silver, rows, tables)
+            return build_tables(warehouse.schema(SILVER), rows, tables)
 
-    return outcome_report(spark, list(chain(*concurrently(spark, build_from, SILVER_TABLES))))
+    report = outcome_report(spark, list(chain(*concurrently(spark, build_from, SILVER_TABLES))))
+    if publish:
+        publish_built(warehouse, SILVER, report)
+    return report
 
 
 def places_flattened(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -23,17 +23,14 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` the ``group_id`` (smallest node) and ``group_size`` of its connected group.
 
     ``links`` has ``source`` and ``target``, both among the nodes; direction does not matter. In each
-    pass every node merges into the neighbour with the smallest hash. That removes a constant share
-    of the nodes whatever the graph's shape, so even long chains take a logarithmic number of passes
-    (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    pass every node merges into its best-connected neighbour, or among similar ones the one with the
+    greatest hash. A hub takes in its leaves at once, and a chain halves with every pass (randomised
+    contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges, remaining = materialize(_both_ways(links))
     merges = []
     while remaining:
-        seed = len(merges)
-        chosen = f"min(least(struct(xxhash64({seed}, source) AS hash, source AS node), "
-        chosen += f"struct(xxhash64({seed}, target) AS hash, target AS node))).node AS root"
-        merge, _ = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.expr(chosen)))
+        merge, _ = materialize(_chosen_roots(edges, seed=len(merges)))
         merges.append(merge)
         edges = edges.where("source < target")
         for end in ("source", "target"):
@@ -49,6 +46,14 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(labelled, groups, ["root"], "inner").drop("root")
 
 
+def _chosen_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``root`` that it merges into: itself or one of its neighbours."""
+    appeal = f"struct(int(log2(count(*))) AS degree, xxhash64({seed}, source) AS hash, source AS node) AS appeal"
+    candidates = edges.groupBy("source").agg(F.expr(appeal))
+    offers = lookup(edges, candidates, ["source"], "inner").select("target", "appeal").union(candidates)
+    return offers.groupBy(F.col("target").alias("node")).agg(F.expr("max(appeal).node AS root"))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
     return links.where("source <> target").selectExpr(ends).distinct()

@@ -27,6 +27,7 @@ _RADIUS_M = f"{EARTH_RADIUS_KM * 1000}D"
 _AXES = ("x", "y", "z")
 # Cell sides are 4**level metres. Bounds are widened by a millimetre to absorb rounding.
 _SLACK_M = 0.001
+_LEVELS_PER_PLAN = 3
 _SQUARED_CHORD = " + ".join(f"(_{axis} - _probe_{axis}) * (_{axis} - _probe_{axis})" for axis in _AXES)
 
 
@@ -62,7 +63,8 @@ def best_within(
     )
     grid = _Grid.measure(probes, points, groups, points_per_cell)
     if grid.has_piles:
-        points = _without_hidden(points, groups, point_id, most)
+        points, _ = materialize(_without_hidden(points, groups, point_id, most))
+        grid = _Grid.measure(probes, points, groups, points_per_cell)
 
     def promising(frontier: DataFrame) -> DataFrame:
         """Drop the cells whose best possible point is worse than ``count`` points that are certain."""
@@ -160,7 +162,7 @@ class _Grid:
             return spread(frontier, "_probe")
         box = [F.expr(f"{end}(_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
         node = F.struct(F.expr("count(*) AS points"), *box, *summaries)
-        nodes = self.by_level(points).groupBy(*self.groups, "_cell").agg(node.alias("_node"))
+        nodes, _ = materialize(self.by_level(points).groupBy(*self.groups, "_cell").agg(node.alias("_node")))
         parent = ", ".join(f"shiftright(_cell.{axis}, 2) AS {axis}" for axis in _AXES)
         children = nodes.selectExpr(
             *self.groups,
@@ -172,7 +174,9 @@ class _Grid:
         frontier = lookup(frontier, nodes, [*on, "_cell"], "inner")
         frontier = prune(spread(_in_reach(frontier if accepts is None else frontier.where(accepts)), "_probe"))
         crowded = F.expr(f"_node.points > {self.points_per_cell} AND _cell.level > {self.bottom}")
-        for _ in range(self.depth):
+        for step in range(self.depth):
+            if step and step % _LEVELS_PER_PLAN == 0:
+                frontier = spread(materialize(frontier)[0], "_probe")
             marked = frontier.withColumn("_opened", crowded & worth_opening)
             opened = lookup(marked, children, [*self.groups, "_cell", "_opened"]).withColumns(
                 {"_cell": F.coalesce("_child.cell", "_cell"), "_node": F.coalesce("_child.node", "_node")}

@@ -54,6 +54,12 @@ def build_tables(warehouse: Warehouse, source: DataFrame | None, derivations: De
     return concurrently(warehouse.spark, build, derivations)
 
 
+def publish_built(warehouse: Warehouse, schema: str, report: DataFrame) -> None:
+    """Offer the tables that an ``outcome_report`` lists as built to Spark SQL, creating the schema if missing."""
+    for built in report.where("status = 'ok'").collect():
+        warehouse.publish(schema, built.table_name)
+
+
 def outcome_report(spark: SparkSession, outcomes: Sequence[TableOutcome]) -> DataFrame:
     """The outcomes as a DataFrame."""
     return small_frame(spark, outcomes, "table_name string, status string, row_count bigint")

@@ -141,8 +141,9 @@ class Table:
         """
         head = self._head()
         key_bytes = F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys)))
+        bucket_now = self._stored_bucket(keys) if head.bucket_keys == list(keys) else _bucket(keys, 1)
         touched = (
-            changes.groupBy(self._stored_bucket(keys).alias("bucket"))
+            changes.groupBy(bucket_now.alias("bucket"))
             .agg(F.expr("count(*) AS rows"), F.sum(key_bytes + _KEY_OVERHEAD_BYTES).alias("key_bytes"))
             .collect()
         )
@@ -209,7 +210,7 @@ class Table:
         head = self._head()
         if head.buckets > 1:
             stored = self.stored(()).select(*head.bucket_keys).schema
-            key = [F.coalesce(value).cast(declared.dataType) for value, declared in zip(key, stored)] or key
+            key = [F.coalesce(value).cast(declared.dataType) for value, declared in zip(key, stored, strict=True)]
         return _bucket(key, head.buckets)
 
     def _with_stored_columns(self, rows: DataFrame) -> DataFrame:

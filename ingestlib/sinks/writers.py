@@ -6,6 +6,8 @@ one-off loads and the micro-batches of a stream.
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,15 +16,18 @@ from pyspark.sql import functions as F
 from ingestlib.operators import changes, snapshots
 from ingestlib.operators.changes import ChangeRule
 from ingestlib.operators.joins import lookup
-from ingestlib.operators.rejects import REJECT_REASON, accepted, rejected
+from ingestlib.operators.rejects import REJECT_REASON, accepted, reject_counts, rejected
 from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.sinks.table import Progress, Table
 
+logger = logging.getLogger(__name__)
+
 Writer = Callable[[Table, DataFrame, Progress], None]
 
 CURSOR = "cursor"
 LAST_SNAPSHOT = "last_snapshot"
 OPEN_VERSIONS = "open"
+REJECT_COUNTS = "reject_counts"
 
 
 def append(table: Table, rows: DataFrame, progress: Progress) -> None:
@@ -30,6 +35,17 @@ def append(table: Table, rows: DataFrame, progress: Progress) -> None:
     table.append(rows, progress)
 
 
+def append_counted(table: Table, rows: DataFrame, progress: Progress) -> None:
+    """Add marked rows to a quarantine, and their numbers per reason to its ``reject_counts``."""
+    found = dict(reject_counts(rows).collect())
+    if found:
+        logger.info("Quarantined %s in %s.", found, table.path)
+    if found or not table.exists():
+        table.append(
+            rows, {**progress, REJECT_COUNTS: dict(Counter(table.progress.get(REJECT_COUNTS)) + Counter(found))}
+        )
+
+
 def append_new(keys: Sequence[str], order: Sequence[str]) -> Writer:
     """Add the first row, by ``order``, of each key that the table lacks. Stored rows are never rewritten."""
 
@@ -143,8 +159,9 @@ def apply_numbered(
     """Apply the snapshots ``numbers`` in one commit. A number without rows is a snapshot of an empty table."""
     progress = {LAST_SNAPSHOT: numbers[-1] if numbers else None}
     if REJECT_REASON in series.columns and numbers:
-        number = F.col(rule.snapshot_by)
-        table.quarantine.replace_parts(rejected(series).where(number.isin(numbers)), number, set(map(str, numbers)))
+        taken = table.quarantine.progress.get(LAST_SNAPSHOT, numbers[0] - 1)
+        unseen = F.col(rule.snapshot_by).between(max(taken + 1, numbers[0]), numbers[-1])
+        append_counted(table.quarantine, rejected(series).where(unseen), progress)
     open_versions = table.read({OPEN_VERSIONS} if keep_history else None) if table.exists() else None
     versions = snapshots.snapshot_history(accepted(series), rule, numbers, open_versions)
     if keep_history:

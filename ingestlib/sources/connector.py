@@ -18,9 +18,11 @@ Options of the source, besides the connector's own:
 from __future__ import annotations
 
 import json
+import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -74,6 +76,11 @@ class Connector(ABC):
         """A piece's records, page by page: lists of JSON objects, or Arrow batches unless it ``sends_json``."""
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or a plain path, and the path in it."""
+    return fs.FileSystem.from_uri(path if urlsplit(path).scheme else os.path.abspath(path))
+
+
 class ConnectorDataSource(DataSource):
     """The Spark source of ``connector_class``; ``ConnectorSource`` makes and registers a subclass for each."""
 
@@ -160,7 +167,7 @@ class _StreamReader(DataSourceStreamReader):
         connector, table = self._read.connector, self._read.table
         if not self._progress_file:
             return connector.end_offset(table)
-        files, path = fs.FileSystem.from_uri(self._progress_file)
+        files, path = locate(self._progress_file)
         offered = {}
         if files.get_file_info(path).is_file:
             with files.open_input_stream(path) as stored:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 
-from ingestlib.sources.connector import Connector, Offset
+from ingestlib.sources.connector import Connector, Offset, locate
 
 MIN_PIECES = 4
 MIN_BATCHES = 3
@@ -113,7 +113,7 @@ class LandedFeeds(Connector):
         return deals.drop_columns("updated_at").append_column("updated_at", deleted_at)
 
     def _location(self, table: str) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(f"{self.options['landing'].rstrip('/')}/{_LANDED[table]}.parquet")
+        return locate(f"{self.options['landing'].rstrip('/')}/{_LANDED[table]}.parquet")
 
     def _row_groups(self, table: str) -> list[_Piece]:
         """Each row group's range of landing numbers, from the files' footers."""

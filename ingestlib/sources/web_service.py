@@ -98,14 +98,19 @@ class Call(NamedTuple):
 def walk(service: Service, listing: Listing, pages: int, next_slots: dict[str, float]) -> Iterator[Call]:
     """Fetch up to ``pages`` pages from the listing's next request on, and stop at one that keeps failing.
 
-    ``next_slots`` holds, per account, the time before which this connection must not call again.
+    A link back to a visited page ends the listing. ``next_slots`` holds, per account, the time
+    before which this connection must not call again.
     """
     request, account = Request(listing["next_url"], listing["next_body"]), listing["account"]
+    visited = set()
     for page_no in range(listing["next_page_no"], listing["next_page_no"] + pages):
+        visited.add(request)
         for attempt in range(service.attempts):
             time.sleep(max(next_slots.get(account, 0) - time.monotonic(), 0))
             next_slots[account] = time.monotonic() + service.connections / service.requests_per_second
             call = _call(service, listing, page_no, request)
+            if call.is_readable and call.following in visited:
+                call = call._replace(following=None)
             yield call
             if call.is_readable or not _may_pass(call.response):
                 break
@@ -174,7 +179,7 @@ def _call(service: Service, listing: Listing, page_no: int, request: Request) ->
         following = service.paging(request, response)
     except (ValueError, LookupError, TypeError, AttributeError):
         return Call(page_no, request, response, False, request)
-    return Call(page_no, request, response, True, None if following == request else following)
+    return Call(page_no, request, response, True, following)
 
 
 def _may_pass(response: Response) -> bool:

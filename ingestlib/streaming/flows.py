@@ -55,10 +55,10 @@ def write_once(table: Table, rows: DataFrame, writer: Writer, batch_id: int) ->
 
 
 def apply_batch(table: Table, writer: Writer, batch: DataFrame, batch_id: int) -> None:
-    """Send a micro-batch's marked rows to the table's quarantine and the others to the table."""
+    """Send a micro-batch's marked rows, counted, to the table's quarantine and the others to the table."""
     writes = [(table, accepted(batch), writer)]
     if REJECT_REASON in batch.columns:
-        writes.append((table.quarantine, rejected(batch), writers.append))
+        writes.append((table.quarantine, rejected(batch), writers.append_counted))
     concurrently(table.spark, lambda write: write_once(*write, batch_id), writes)
 
 
@@ -80,9 +80,10 @@ def sync(
 def load(rows: DataFrame, table: Table, writer: Writer) -> DataFrame:
     """Apply a batch read of a whole source to ``table``, and read it. Its marked rows replace the quarantine."""
     with cached(rows):
+        writes = [partial(writer, table, accepted(rows), {})]
         if REJECT_REASON in rows.columns:
-            table.quarantine.overwrite(rejected(rows))
-        writer(table, accepted(rows), {})
+            writes.append(partial(table.quarantine.overwrite, rejected(rows)))
+        concurrently(table.spark, lambda write: write(), writes)
     return table.read()
 
 

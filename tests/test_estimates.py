@@ -15,11 +15,12 @@ from ingestlib.jobs.maps.duration_model import observed_trips, predict
 from ingestlib.operators.search import match_rarest_word
 from ingestlib.workspace import small_frame
 from tests.compare import duck, rows
-from tests.landings import FETCHED_AT, rows_of
+from tests.landings import FETCHED_AT, damaged, rows_of
 
 
-def test_distinct_keys_are_estimated_within_five_percent(spark, medium_tables):
-    exact = duck(medium_tables).sql(
+def test_distinct_keys_are_estimated_within_five_percent(spark, medium_tables, landing):
+    landing.add("usage_lines", damaged("usage_lines", rows_of(medium_tables, "usage_lines"), seed=1))
+    exact = duck(landing.path).sql(
         """SELECT project_id, count(*), count(DISTINCT p ->> '/$insert_id'),
                count(DISTINCT nullif(p ->> 'distinct_id', ''))
         FROM (SELECT project_id, try_cast(line AS JSON) -> 'properties' AS p FROM usage_lines)
@@ -27,7 +28,7 @@ def test_distinct_keys_are_estimated_within_five_percent(spark, medium_tables):
         GROUP BY ROLLUP (project_id) ORDER BY project_id NULLS FIRST"""
     )
     for found, true in zip(
-        rows(analytics.usage_key_counts_approx(spark, medium_tables)), exact.fetchall(), strict=True
+        rows(analytics.usage_key_counts_approx(spark, landing.path)), exact.fetchall(), strict=True
     ):
         assert found[:2] == true[:2]
         assert all(abs(estimate - count) <= max(0.05 * count, 2) for estimate, count in zip(found[2:], true[2:]))
@@ -66,6 +67,24 @@ def test_duration_model_beats_the_median_on_later_routes(spark, medium_tables, w
     assert all(0 < trip.predicted_seconds < math.inf for trip in predict(model, trips).collect())
 
 
+def test_duration_model_learns_a_rush_hour_among_odd_routes(spark, landing):
+    def seconds(metres: int, hour: int) -> int:
+        return metres // (5 if hour == 8 else 10)
+
+    def response(request_id: int, metres: int | None, duration: int | None) -> dict:
+        cell = {"status": "OK", "distance": {"value": metres}, "duration": {"value": duration}}
+        fetched_at = datetime(2025, 3, 20 if request_id % 5 == 0 else 1, 7 + request_id % 3, tzinfo=timezone.utc)
+        matrix = [{"elements": [cell, None]}, None]
+        return {"request_id": request_id, "fetched_at": fetched_at, "status": "OK", "matrix_rows": matrix}
+
+    distances = random.Random(1).choices(range(1000, 50_000), k=900)
+    usual = [response(index, metres, seconds(metres, 7 + index % 3)) for index, metres in enumerate(distances)]
+    odd = [(0, 5), (5, 0), (None, 5), (5, None), (-5, 5), (20_000, 2**62), (20_000, 1)]
+    landing.add("route_responses", [*usual, *(response(1001 + 5 * index, *trip) for index, trip in enumerate(odd))])
+    later = maps.route_duration_model(spark, landing.path).collect()
+    assert len(later) == 180 and median(abs(trip.predicted_seconds / trip.actual_seconds - 1) for trip in later) < 0.05
+
+
 def test_misspelled_and_incomplete_addresses_are_resolved(spark, medium_tables, landing):
     landing.add("geocode_responses", rows_of(medium_tables, "geocode_responses"))
     streets = maps.geocoder_flattened(spark, landing.path).where("array_contains(types, 'street_address')")

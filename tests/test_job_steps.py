@@ -17,7 +17,7 @@ from ingestlib.plans.matrix import Destinations, destination_name, with_common_o
 from ingestlib.sources.landing import BATCH_BYTES_SETTING
 from ingestlib.workspace import small_frame
 from tests.compare import rows
-from tests.landings import page, rows_of
+from tests.landings import damaged, page, rows_of
 
 
 def ticket(row_id: int, ticket_id: int, day: str) -> dict:
@@ -82,6 +82,18 @@ def test_unusable_pages_and_elements_are_quarantined_and_counted(spark, landing,
     assert raw == ["7", "null", "[{", '{"message": "no list"}', "slow down"]
 
 
+def test_skipped_rows_are_counted_once_over_all_runs(spark, landing, warehouse):
+    for run, member in enumerate([None, "u", ""], 1):
+        landing.add("api_pages", [page(run, "commits", [{"sha": member}, *([] if member else [7])])])
+        landing.add("cohort_members", [{"cohort_id": 1, "sync_no": run, "distinct_id": member}])
+        codehost.commits_append_sync(spark, landing.path, warehouse)
+        analytics.cohort_members_sync(spark, landing.path, warehouse)
+    expected = {"commit_deliveries": {"missing_key": 1, "not_an_object": 2}, "cohort_memberships": {"no_member": 2}}
+    for name, counts in expected.items():
+        quarantine = warehouse.table(name).quarantine
+        assert quarantine.progress["reject_counts"] == counts and quarantine.read().count() == sum(counts.values())
+
+
 def test_empty_listing_deletes_and_incomplete_one_changes_nothing(spark, landing, warehouse):
     landing.add("api_pages", [page(n, "collaborators", [{"id": 1}], account=name) for n, name in enumerate("ab")])
     codehost.collaborators_snapshot_sync(spark, landing.path, warehouse)
@@ -129,9 +141,10 @@ def test_loading_a_chunk_again_replaces_only_that_chunk(spark, small_tables, war
 def test_layers_skip_missing_and_empty_inputs(spark, small_tables, landing, warehouse):
     landing.add("route_responses", rows_of(small_tables, "route_responses"))
     landing.add("place_snapshots")
-    report = maps.gold_layer_build(spark, landing.path, warehouse)
+    report = maps.gold_layer_build(spark, landing.path, warehouse, publish=True)
     assert rows(report.where("status <> 'skipped'"), "table_name", "status") == [("travel_analysis", "ok")]
     assert report.count() == 7 and "processed_at" in warehouse.table("gold", "travel_analysis").read().columns
+    assert spark.table("gold.travel_analysis").count() == spark.table("silver.distance_matrix_flattened").count() > 0
 
 
 def test_geocodes_without_parsed_addresses_get_typed_nulls(spark, small_tables, warehouse):
@@ -142,8 +155,10 @@ def test_geocodes_without_parsed_addresses_get_typed_nulls(spark, small_tables,
     assert rows(enriched, "typeof(max(city))", "max(city)", "min(distance_km)") == [("string", None, 0.0)]
 
 
-def test_flat_places_hold_every_current_place_with_its_nested_values(spark, small_tables):
-    landed = sorted(rows_of(small_tables, "place_snapshots"), key=lambda row: (row["sync_no"], row["row_id"]))
+def test_flat_places_hold_every_current_place_with_its_nested_values(spark, small_tables, landing):
+    landed = damaged("place_snapshots", rows_of(small_tables, "place_snapshots"), seed=4)
+    landing.add("place_snapshots", landed)
+    landed.sort(key=lambda row: (row["sync_no"], row["row_id"]))
     current = {row["place_id"]: row for row in landed if row["sync_no"] == landed[-1]["sync_no"]}
     paths = {
         "name": ("display_name", "text"),
@@ -153,8 +168,8 @@ def test_flat_places_hold_every_current_place_with_its_nested_values(spark, smal
     expected = [
         (key, *((row[outer] or {}).get(inner) for outer, inner in paths.values())) for key, row in current.items()
     ]
-    flat = maps.places_flattened(spark, small_tables)
-    assert rows(flat, "place_id", *paths) == sorted(expected) and "struct<" not in str(flat.dtypes)
+    flat = maps.places_flattened(spark, landing.path)
+    assert repr(rows(flat, "place_id", *paths)) == repr(sorted(expected)) and "struct<" not in str(flat.dtypes)
 
 
 def test_failed_table_does_not_stop_its_layer(spark, warehouse):

@@ -19,6 +19,7 @@ from ingestlib.sources.web_service import Request, Response, Service
 from ingestlib.workspace import small_frame
 from tests import fake_services
 from tests.compare import rows
+from tests.landings import page
 
 URL = "https://service.example/items?page=0"
 LISTING = {"account": "a", "next_url": URL, "next_body": None, "next_page_no": 1, "headers": [("X-Key", "made-up")]}
@@ -72,6 +73,27 @@ def test_calls_are_paced_and_passing_failures_retried(monkeypatch):
     assert waits == [0, 30, 2, 4, 0.5]
 
 
+def test_links_that_run_in_a_circle_end_the_listing():
+    def send(listing, request):
+        return Response(200, "[]", f'</items?page={1 - web_service.page_number(request)}>; rel="next"')
+
+    calls = web_service.walk(Service(web_service.by_link_header, 1e6, send=send), LISTING, 10, {})
+    assert [call.following is None for call in calls] == [False, True]
+
+
+def test_every_incremental_listing_resumes_from_its_cursor(spark, landing):
+    ticket_page = page(1, "tickets", {"tickets": [{"updated_at": "1970-01-01T00:01:00Z"}]}, source_name="desk")
+    landing.add("api_pages", [ticket_page, page(2, "brands", {"brands": [{}]}, source_name="desk", page_no=4)])
+    cursors = next_cursors(spark, landing.path, kinds=listings.CURSOR_KINDS)
+    account = spark.sql("SELECT 'desk' AS source_name, 'octo/cat' AS account, '' AS base_url")
+    found = listings.table_listings(account, cursors).where("resource IN ('tickets', 'brands', 'groups')")
+    assert rows(found, "next_url", "next_page_no") == [
+        ("/brands.json?per_page=100&page=4", 4),
+        ("/groups.json?per_page=100&page=1", 1),
+        ("/incremental/tickets.json?per_page=100&start_time=60", 1),
+    ]
+
+
 def test_refusals_and_lost_connections_become_responses(monkeypatch):
     headers, sent = Message(), []
     headers["Retry-After"] = "3"
