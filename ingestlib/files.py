@@ -25,14 +25,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path(name))]
 
-    def size(self, name: str, enough: int) -> int:
-        """The bytes in a file or folder. Counting stops once there are ``enough``."""
-        if not self.exists(name):
-            return 0
-        total, files = 0, self._files.listFiles(self._path(name), True)
-        while total < enough and files.hasNext():
-            total += files.next().getLen()
-        return total
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder; none if it is missing."""
+        return self._files.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
 
     def read(self, name: str) -> str:
         """The text of a file."""

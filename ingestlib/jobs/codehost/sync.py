@@ -85,19 +85,10 @@ def reviews_child_sync(
     pulls = records.records_of(pages, "pulls", records.PULL)
     reviews = children_of(accepted(delivered), pulls, {"account": "account", "parent_number": "number"})
     named = reviews.withColumnsRenamed({"id": "review_id", "parent_number": "pull_number"})
-    stored = load(
-        named, warehouse_for(spark, warehouse).table("reviews"), writers.append_new(["review_id"], PAGE_ORDER)
-    )
-    shown = (
-        "review_id",
-        *REPOSITORY,
-        "pull_number",
-        "state",
-        {"user_login": "user.login"},
-        "commit_id",
-        "submitted_at",
-    )
-    return flatten(stored, *shown)
+    table = warehouse_for(spark, warehouse).table("reviews")
+    stored = load(named, table, writers.append_new(["review_id"], PAGE_ORDER))
+    review = ("state", {"user_login": "user.login"}, "commit_id", "submitted_at")
+    return flatten(stored, "review_id", *REPOSITORY, "pull_number", *review)
 
 
 def collaborators_snapshot_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -109,15 +100,12 @@ def collaborators_snapshot_sync(spark: SparkSession, landing: str, warehouse: Wa
     pages = read_table(spark, landing, "api_pages").where("resource = 'collaborators'")
     table = warehouse.table("collaborators")
     with cached(envelopes.listing_status(pages)) as listings:
-        warehouse.replace(
-            "incomplete_collaborator_syncs", listings.where("NOT is_complete").select("account", "sync_id")
-        )
+        incomplete = listings.where("NOT is_complete").select("account", "sync_id")
+        warehouse.replace("incomplete_collaborator_syncs", incomplete)
         chosen = envelopes.newest_complete(listings)
         chosen_pages = lookup(pages, chosen, envelopes.LISTING, "semi")
-        listed = records.requiring(
-            records.records_of(chosen_pages, "collaborators", records.COLLABORATOR, "sync_id"), "id"
-        )
-        distinct = one_per_key(accepted(listed), ["account", "id"], PAGE_ORDER)
+        listed = records.records_of(chosen_pages, "collaborators", records.COLLABORATOR, "sync_id")
+        distinct = one_per_key(accepted(records.requiring(listed, "id")), ["account", "id"], PAGE_ORDER)
         load(distinct, table, writers.replace_groups(chosen.select("account")))
     permissions = {f"can_{name}": f"permissions.{name}" for name in ("admin", "push", "pull")}
     return flatten(table.read(), "account", "id", "login", permissions, "sync_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,10 +26,23 @@ LANDED_EXPECTATIONS = (
     TableExpectation("cohort_members", ["sync_no", "cohort_id", "distinct_id"], mode="snapshot"),
 )
 
-_REPORT = """table_name string, scope string, check_name string, checked_rows bigint, failed_rows bigint, status string,
+_REPORT = """table_name string, scope string, check_name string, status string, checked_rows bigint, failed_rows bigint,
     problems array<string>, sample_rows array<string>"""
 
 
+class Finding(NamedTuple):
+    """One row of the report."""
+
+    table_name: str
+    scope: str
+    check_name: str
+    status: str
+    checked_rows: int | None = None
+    failed_rows: int | None = None
+    problems: list[str] | None = None
+    sample_rows: list[str] | None = None
+
+
 def quality_report(
     spark: SparkSession, read: Callable[[str], DataFrame], expectations: Sequence[TableExpectation]
 ) -> DataFrame:
@@ -38,11 +52,11 @@ def quality_report(
     one gives a few ``sample_rows``. ``success_rate`` is the percentage of the scope's checks that passed.
     """
 
-    def check(expected: TableExpectation) -> list[tuple]:
+    def check(expected: TableExpectation) -> list[Finding]:
         try:
             return _findings(read(expected.name), expected)
         except (PySparkException, Py4JJavaError, OSError) as error:
-            return [(expected.name, "rows", "readable", None, None, "ERROR", [str(error)], None)]
+            return [Finding(expected.name, "rows", "readable", "ERROR", problems=[str(error)])]
 
     report = small_frame(spark, chain(*concurrently(spark, check, expectations)), _REPORT)
     return report.withColumn(
@@ -60,23 +74,21 @@ def connector_quality_report(
     """Write the ``quality_report`` of the landed tables, as their files have them, and return its checks of rows."""
     report = quality_report(spark, lambda name: spark.read.parquet(table_path(landing, name)), expectations)
     stored = warehouse_for(spark, warehouse).replace("quality_report", report)
-    return stored.where("scope = 'rows'").drop("scope", "problems", "sample_rows")
+    shown = ("table_name", "check_name", "checked_rows", "failed_rows", "status", "success_rate")
+    return stored.where("scope = 'rows'").select(*shown)
 
 
-def _findings(rows: DataFrame, expected: TableExpectation) -> list[tuple]:
+def _findings(rows: DataFrame, expected: TableExpectation) -> list[Finding]:
     samples = [row[0] for row in rows.select(F.to_json(F.struct("*"))).take(SAMPLE_ROWS)]
-    findings = [(expected.name, "schema", "readable", None, None, "PASSED", None, samples)]
+    findings = [Finding(expected.name, "schema", "readable", "PASSED", sample_rows=samples)]
     problems = dict(check_schema(rows.schema, expected))
-    findings += [
-        (expected.name, "schema", name, None, None, _status(found), found, None) for name, found in problems.items()
-    ]
+    for name, found in problems.items():
+        findings.append(Finding(expected.name, "schema", name, _status(found), problems=found))
     if not problems["key_declared"] and not problems["cursor_declared"]:
         failures = check_rows(rows, expected).first().asDict()
         checked = failures.pop("checked_rows")
-        findings += [
-            (expected.name, "rows", name, checked, failed, _status(failed), None, None)
-            for name, failed in failures.items()
-        ]
+        for name, failed in failures.items():
+            findings.append(Finding(expected.name, "rows", name, _status(failed), checked, failed))
     return findings
 
 

@@ -53,5 +53,5 @@ def _parallel(rows: DataFrame, landing: str, name: str) -> DataFrame:
     if name not in _JSON_TABLES:
         return rows
     enough = _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism // 2
-    size = Folder(rows.sparkSession, landing).size(f"{name}.parquet", enough)
+    size = Folder(rows.sparkSession, landing).size(f"{name}.parquet")
     return spread(rows, LANDING_NUMBERS[name]) if _WORTH_SPREADING_BYTES < size < enough else rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ingestlib.functions.geo import Landmark
 from ingestlib.jobs import analytics, codehost, crm, helpdesk, ingestion, maps
+from ingestlib.jobs.analytics.expected_sql import COHORT_OVERLAP
 from ingestlib.jobs.ingestion.quality import quality_report
 from ingestlib.jobs.maps.gold import build_gold
 from ingestlib.operators.quality import TableExpectation
@@ -16,7 +17,7 @@ from ingestlib.plans.layers import build_tables
 from ingestlib.plans.matrix import Destinations, destination_name, with_common_options
 from ingestlib.sources.landing import BATCH_BYTES_SETTING
 from ingestlib.workspace import small_frame
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.landings import damaged, page, rows_of
 
 
@@ -138,6 +139,16 @@ def test_loading_a_chunk_again_replaces_only_that_chunk(spark, small_tables, war
     assert rows(table.read({"march-2025-03-25"}).select("chunk_start").distinct()) == [(date(2025, 3, 25),)]
 
 
+def test_overlaps_do_not_depend_on_how_a_users_cohorts_are_cut(spark, landing):
+    pairs = [(cohort, f"u{user}") for cohort in range(20) for user in range(1, 9) if cohort % user == 0]
+    members = [*pairs, *pairs[:9], (1, None), (2, None), (1, ""), (2, "")]
+    landing.add(
+        "cohort_members", [{"cohort_id": cohort, "sync_no": 1, "distinct_id": user} for cohort, user in members]
+    )
+    overlaps = analytics.cohort_overlap(spark, landing.path, cohorts_per_block=3)
+    assert_matches_sql(overlaps, landing.path, COHORT_OVERLAP)
+
+
 def test_layers_skip_missing_and_empty_inputs(spark, small_tables, landing, warehouse):
     landing.add("route_responses", rows_of(small_tables, "route_responses"))
     landing.add("place_snapshots")
