@@ -99,13 +99,18 @@ def history(changes: DataFrame, rule: ChangeRule) -> DataFrame:
     """Every version with ``valid_from``, ``valid_to`` (the next change) and ``is_current``.
 
     In a feed with deletes, ``ended_by_delete`` tells what the next change is. The deletes stay as
-    rows, so that a late version can still be closed by them; ``live`` hides them.
+    rows, so that a late version can still be closed by them; ``live`` hides them. Every change
+    needs its keys and a sequence value; ``flag_unusable`` finds those that lack one.
     """
     with_deletes = DELETED in changes.columns
+    distinct = versions(changes, rule)
+    # Successors are found on keys and times alone, so that whole rows are shuffled only once.
+    names = {f"_key{index}": path for index, path in enumerate(rule.keys)} | {"_at": rule.sequence_by}
     change = F.struct(F.col(rule.sequence_by).alias("at"), *([DELETED] if with_deletes else []))
-    linked = with_running(
-        versions(changes, rule), rule.keys, rule.sequence_by, {"_next": Running("min", change, "after")}
-    )
+    time_line = distinct.select(*(F.col(path).alias(name) for name, path in names.items()), change.alias("_next"))
+    successors = with_running(time_line, list(names)[:-1], "_at", {"_next": Running("min", "_next", "after")})
+    is_same_version = [F.col(path) == F.col(name) for name, path in names.items()]
+    linked = distinct.join(successors, is_same_version, "left").drop(*names)
     interval = {"valid_from": F.col(rule.sequence_by), "valid_to": F.col("_next.at"), "is_current": F.isnull("_next")}
     if with_deletes:
         interval["ended_by_delete"] = F.coalesce(f"_next.{DELETED}", F.lit(False))
