@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from ingestlib.workspace import at_most, cached, concurrently
 LAST_BATCH = "last_batch"
 MAX_DESTINATIONS = 1_000
 
+# Spark waits only seconds for a connector's Python process to start, which a busy machine can miss.
+START_ATTEMPTS = 3
+_SLOW_WORKER = "Python worker failed to connect back"
+
 
 def drain(
     feed: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], *, self_paced: bool = False
@@ -38,14 +43,19 @@ def drain(
             apply(batch, batch_id)
 
     writer = feed.writeStream.foreachBatch(apply_cached).option("checkpointLocation", checkpoint)
-    query = (writer if self_paced else writer.trigger(availableNow=True)).start()
-    try:
-        if self_paced:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination()
-    finally:
-        query.stop()
+    for attempt in range(1, START_ATTEMPTS + 1):
+        query = (writer if self_paced else writer.trigger(availableNow=True)).start()
+        try:
+            if self_paced:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+            return
+        except StreamingQueryException as error:
+            if attempt == START_ATTEMPTS or _SLOW_WORKER not in str(error):
+                raise
+        finally:
+            query.stop()
 
 
 def write_once(table: Table, rows: DataFrame, writer: Writer, batch_id: int) -> None:

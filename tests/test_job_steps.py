@@ -15,7 +15,8 @@ from ingestlib.jobs.maps.gold import build_gold
 from ingestlib.operators.quality import TableExpectation
 from ingestlib.plans.layers import build_tables
 from ingestlib.plans.matrix import Destinations, destination_name, with_common_options
-from ingestlib.sources.landing import BATCH_BYTES_SETTING
+from ingestlib.sources.landing import BATCH_BYTES_SETTING, stream_table
+from ingestlib.streaming.flows import drain
 from ingestlib.workspace import small_frame
 from tests.compare import assert_matches_sql, rows
 from tests.landings import damaged, page, rows_of
@@ -41,6 +42,19 @@ def test_batches_can_be_bounded(spark, landing, warehouse):
     assert warehouse.table("tickets").progress == {"last_batch": 2}
 
 
+def test_stream_restarts_when_a_worker_is_slow_to_start(spark, landing, warehouse):
+    landing.add("ticket_feed", [ticket(1, 1, "01-01")])
+    offered = []
+
+    def apply(batch, batch_id):
+        offered.append((batch_id, batch.count()))
+        if len(offered) == 1:
+            raise TimeoutError("Python worker failed to connect back.")
+
+    drain(stream_table(spark, landing.path, "ticket_feed"), warehouse.table("t").checkpoint, apply)
+    assert offered == [(0, 1), (0, 1)]
+
+
 def test_cursors_and_offsets_are_stored_between_runs(spark, landing, warehouse):
     landing.add("ticket_feed", [ticket(1, 1, "01-01"), ticket(2, 2, "01-05"), ticket(3, 3, "01-05")])
     assert rows(
