@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Small files below one folder. Nothing here removes or replaces a file."""
+    """Small files below one folder. Nothing here replaces a file, and only ``scratch`` removes what it made."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -48,5 +50,15 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"{self._path(name)} was written by someone else.")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a sub-folder with a new name, and remove it when the block ends."""
+        made = self._path(f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
     def _path(self, name: str):
         return self._path_class(self._root, name)

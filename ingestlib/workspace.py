@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ingestlib.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -44,16 +46,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-    """Cut the lineage of ``rows`` by writing them to the shared folder.
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared one for large intermediate results; it is removed when the block ends."""
+    return Folder(spark, shared_folder(spark)).scratch()
+
+
+def materialize(rows: DataFrame, measure: Column | None = None, folder: str | None = None) -> tuple[DataFrame, Any]:
+    """Cut the lineage of ``rows`` by writing them to a new ``folder``, by default in the shared one.
 
     Returns the written rows and the aggregate ``measure`` over them, by default their number. The
     result survives the loss of executors, and Spark plans later joins with its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = folder or new_folder(spark, "step")
     seen = Observation()
-    rows.observe(seen, (F.expr("count(*)") if measure is None else measure).alias("measure")).write.parquet(folder)
+    observed = rows.observe(seen, (F.expr("count(*)") if measure is None else measure).alias("measure"))
+    observed.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder), seen.get["measure"]
 
 
