@@ -17,6 +17,11 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this relative name."""
         return self._files.exists(self._path(name))
