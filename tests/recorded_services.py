@@ -32,14 +32,14 @@ def numbered_while_more(request: Request, response: Response) -> Request | None:
     return request.setting(page=page_number(request) + 1) if json.loads(response.body)["has_more"] else None
 
 
-def live_api_ingest(spark: SparkSession, sf_dir: str, landing: str | None = None) -> DataFrame:
+def pull_recording(spark: SparkSession, recording: str, landing: str | None = None) -> DataFrame:
     """Pull every recorded listing again, from its first request on, into a new landing zone."""
     services = {
         name: service._replace(send=replay, requests_per_second=100_000, connections=64, first_wait_seconds=0)
         for name, service in SERVICES.items()
     }
     services["payments"] = services["payments"]._replace(paging=numbered_while_more)
-    pages = read_table(spark, sf_dir, "api_pages").where(F.col("source_name").isin(*services))
+    pages = read_table(spark, recording, "api_pages").where(F.col("source_name").isin(*services))
     listings = one_per_key(pages, LISTING_KEY, ["page_no", "page_id"], first=True).selectExpr(
         *LISTING_KEY, "request_url AS next_url", "string(NULL) AS next_body", "page_no AS next_page_no"
     )

@@ -7,9 +7,10 @@ from operator import itemgetter
 
 import pytest
 
-from _checks.ingestion.recorded_services import live_api_ingest
+
 from ingestlib.sources.pull import LISTING_KEY
 from tests.landings import damaged, rows_of
+from tests.recorded_services import pull_recording
 
 listing_of = itemgetter(*LISTING_KEY)
 answer_of = itemgetter(*LISTING_KEY, "page_no", "request_url", "http_status", "link_header", "body")
@@ -20,7 +21,7 @@ def test_round_trip(spark, small_tables, landing, tmp_path, share, least_found):
     recorded = rows_of(small_tables, "api_pages")
     recorded = damaged("api_pages", recorded, seed=1, share=share) if share else recorded
     landing.add("api_pages", recorded)
-    report = live_api_ingest(spark, landing.path, str(tmp_path / "pulled")).collect()
+    report = pull_recording(spark, landing.path, str(tmp_path / "pulled")).collect()
     pulled = rows_of(str(tmp_path / "pulled"), "api_pages")
 
     assert {listing_of(row) for row in report} == set(map(listing_of, recorded))
