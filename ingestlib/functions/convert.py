@@ -40,8 +40,11 @@ TIMESTAMP_LAYOUTS = (
     (rf"({YEAR})/(\d\d)/(\d\d) ({TIME_OF_DAY})", "$1-$2-$3T$4Z"),
 )
 
-# An exponent has at most four digits, since rescaling a decimal like 1e-999999999 would not end.
-_NUMERIC = r" *+([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?) *+"
+_NUMERIC = r" *+([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+"
+# Zero, or too small for any decimal. These are settled as text, since rescaling 1e-999999999 would not end.
+_VANISHING = r"^[+-]?(?:[0.]++[eE].*|0*+\d{0,9000}+(?:\.\d*+)?[eE]-0*+\d{5,})"
+# Each digit after the 19th significant one. With zeros there, a decimal of scale 19 rounds no whole number up.
+_SURPLUS_DIGIT = r"(^[+-]?[0.]*+(?:\.?\d){19}\.?|(?!^)\G\.?)\d"
 _BASE64 = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
 _HEX = r"(?:\p{XDigit}{2})*+"
 _BYTE_LIST = r"\[(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:,|(?=\])))*+\]"
@@ -81,7 +84,8 @@ def whole_number(value: Json) -> str:
 
 def whole_number_in(text: str) -> str:
     """``whole_number`` for a value that is already SQL for its text."""
-    return f"try_cast(try_cast({_numeric(text)} AS decimal(38,19)) AS bigint)"
+    cut = f"regexp_replace({_decimal_text(text)}, {literal(_SURPLUS_DIGIT)}, r'$1\\0')"
+    return f"try_cast(try_cast({cut} AS decimal(38,19)) AS bigint)"
 
 
 def to_text(value: Json) -> str:
@@ -108,7 +112,7 @@ def to_floating(value: Json, sql_type: str = "double") -> str:
 
 def to_decimal(value: Json, precision: int, scale: int) -> str:
     """The exact value of a number or numeric string, rounded half away from zero."""
-    return f"try_cast({_numeric(value.text)} AS decimal({precision},{scale}))"
+    return f"try_cast({_decimal_text(value.text)} AS decimal({precision},{scale}))"
 
 
 def to_boolean(value: Json) -> str:
@@ -187,6 +191,10 @@ def _numeric(text: str) -> str:
     return f"regexp_extract({text}, {_whole_text(_NUMERIC)})"
 
 
+def _decimal_text(text: str) -> str:
+    return f"regexp_replace({_numeric(text)}, {literal(_VANISHING)}, '0')"
+
+
 def _rewritten(value: Json, layouts: tuple[tuple[str, str], ...]) -> str:
     branches = " ".join(
         f"WHEN {_matches(value, layout)} THEN regexp_replace({value.text}, {_whole_text(layout)}, '{rewriting}')"

@@ -10,6 +10,7 @@ Where the spelling is itself the data, use ``operators.json_lines``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from ingestlib.functions.sql import literal
 
@@ -35,6 +36,10 @@ class Json:
                 return Json(self.variant, f"{self.path}[{quote}{key}{quote}]")
         return self.named_by(literal(key))
 
+    def at(self, path: str) -> Json:
+        """The value at a path of keys with dots between them."""
+        return reduce(Json.__getitem__, path.split("."), self)
+
     def named_by(self, key: str) -> Json:
         """The value under the key that a SQL expression gives."""
         return Json(f"{self.members}[{key}]")
@@ -128,6 +133,17 @@ def framed_document(frame: str) -> Json:
     return Json(frame, "$[0]")
 
 
+def with_exact_numbers(json_text: str) -> str:
+    """JSON text in which the numbers that Spark would parse as doubles are numeric strings with a point.
+
+    Those are the numbers with an exponent or very many digits. The numeric rules treat both alike.
+    """
+    inexact = r"(?=[-\d.]*+[eE]|[-\d.]{39})"
+    skipped = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{inexact})[-\d.]++)*+'
+    number = rf"\G({skipped})(-?(?:0|[1-9]\d*+))(?:\.(\d++))?((?:[eE][+-]?\d++)?)(?=\s*+[,\]}}])"
+    return f"""regexp_replace({json_text}, {literal(number)}, '$1"$2.$3$4"')"""
+
+
 def with_wide_characters(json_text: str) -> str:
     """JSON text from ``from_json`` or ``get_json_object``, which escape emoji and the like, with those restored."""
     is_escaped = rf"contains({json_text}, r'\uD') AND left({json_text}, 1) IN ('[', '{{')"

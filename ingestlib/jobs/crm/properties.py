@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlib.functions import convert
-from ingestlib.functions.json_values import Json
+from ingestlib.functions.json_values import Json, with_exact_numbers
 from ingestlib.operators.conform import DOCUMENT, evaluate_once, parse_json
 from ingestlib.operators.reshape import flatten
 from ingestlib.sources.landing import read_table
@@ -15,17 +15,17 @@ PROPERTY_KEY = ["object_type", "property_name"]
 VALUE = Json("value")
 
 
-def delivered_properties(records: DataFrame) -> DataFrame:
+def delivered_properties(records: DataFrame, text: str = "properties") -> DataFrame:
     """One row per record and key of its properties, with the parsed ``VALUE``. Broken JSON has no keys."""
     entries = f"explode({DOCUMENT.members}) AS (property_name, value)"
-    return parse_json(records, "properties").selectExpr("row_id", "fetched_at", "object_type", entries)
+    return parse_json(records, text).selectExpr("row_id", "fetched_at", "object_type", entries)
 
 
-def declared_values(spark: SparkSession, landing: str, *property_types: str) -> DataFrame:
+def declared_values(spark: SparkSession, landing: str, *property_types: str, text: str = "properties") -> DataFrame:
     """The non-null values, in all versions of all records, of the properties with one of these catalogue types."""
     catalogue = read_table(spark, landing, "crm_properties")
     declared = catalogue.where(F.lower("property_type").isin(*property_types)).select(*PROPERTY_KEY)
-    values = delivered_properties(read_table(spark, landing, "crm_records")).where("NOT is_variant_null(value)")
+    values = delivered_properties(read_table(spark, landing, "crm_records"), text).where("NOT is_variant_null(value)")
     return values.join(declared, PROPERTY_KEY, "semi")
 
 
@@ -36,7 +36,8 @@ def conform_numbers(spark: SparkSession, landing: str) -> DataFrame:
         "double_value": convert.to_floating(VALUE),
         "decimal_value": convert.to_decimal(VALUE, 20, 2),
     }
-    return flatten(declared_values(spark, landing, "number"), "row_id", "property_name", typed)
+    values = declared_values(spark, landing, "number", text=with_exact_numbers("properties"))
+    return flatten(values, "row_id", "property_name", typed)
 
 
 def conform_booleans(spark: SparkSession, landing: str) -> DataFrame:

@@ -17,13 +17,18 @@ CONVERSIONS = {
     "string": {'"a"': "a", "7": "7", "true": "true", '{"a": [1, null]}': '{"a":[1,null]}', "null": None},
     "bigint": {
         **{"42": 42, '" 42 "': 42, "3.9": 3, '"-3.9"': -3, '"1.5e3"': 1500, "1e5": 100000, "true": 1, "false": 0},
-        '"9223372036854775807"': 2**63 - 1,
+        **dict.fromkeys(('"9223372036854775807"', '"9223372036854775807.99999999999999999999"'), 2**63 - 1),
+        **dict.fromkeys(('"2.99999999999999999999"', "2.99999999999999999999", f'"2{"9" * 40}.e-40"'), 2),
+        **dict.fromkeys(('"1.0e-10000"', '"0.0e99999999999"', '"-0.99999999999999999999999"', '"1.e-9999999999"'), 0),
         **dict.fromkeys(('"1e5"', '""', '"12d"', '"true"', "[1]", '"9223372036854775808"', '"٣"', "1e999")),
     },
     "int": {"7": 7, "2147483648": None},
-    "double": {'"1e-3"': 0.001, '".5"': 0.5, "true": 1.0, **dict.fromkeys(('"NaN"', '"1e999"', '"1d"', '"0x1p3"'))},
+    "double": {
+        **{'"1e-3"': 0.001, '".5"': 0.5, "true": 1.0, '"1e-10000"': 0.0},
+        **dict.fromkeys(('"NaN"', '"1e999"', '"1d"', '"0x1p3"')),
+    },
     "decimal(6,2)": {
-        **{'"2.675"': Decimal("2.68"), "-2.675": Decimal("-2.68"), '"1e-400"': Decimal(0)},
+        **{'"2.675"': Decimal("2.68"), "-2.675": Decimal("-2.68"), '"1e-400"': Decimal(0), '"1e-10000"': Decimal(0)},
         **dict.fromkeys(("true", "10000", '"1e999999999"')),
     },
     "boolean": {
