@@ -5,6 +5,7 @@ Stored rows are stamped with ``processed_at``. Distances are measured from the `
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,31 @@ from ingestlib.jobs.maps.silver import SILVER, silver_layer_build
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import with_position
 from ingestlib.plans.layers import Derivations, TableOutcome, build_tables, if_ready, outcome_report, publish_built
-from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.workspace import concurrently
 
 GOLD = "gold"
 
 
-def build_gold(spark: SparkSession, silver: Warehouse, gold: Warehouse, landmark: Landmark = HEADQUARTERS) -> DataFrame:
+def build_gold(
+    spark: SparkSession,
+    silver: Warehouse,
+    gold: Warehouse,
+    landmark: Landmark = HEADQUARTERS,
+    stale: Collection[str] = (),
+) -> DataFrame:
     """Replace all tables of ``gold`` from those stored in ``silver``, and report status and row counts.
 
-    A table whose input is missing or empty is 'skipped', and the others are built all the same.
+    A table whose input is missing, empty or named in ``stale`` is 'skipped', and the others are built
+    all the same.
     """
 
-    def build(source: Table, derivations: Derivations) -> list[TableOutcome]:
+    def refined(name: str) -> DataFrame | None:
+        return None if name in stale else if_ready(silver.table(name).read)
+
+    def build(source: DataFrame | None, derivations: Derivations) -> list[TableOutcome]:
         stamped = {name: lambda rows, derive=derive: _stamped(derive(rows)) for name, derive in derivations.items()}
-        return build_tables(gold, if_ready(source.read), stamped)
+        return build_tables(gold, source, stamped)
 
     def place_tables() -> list[TableOutcome]:
         intelligence = {
@@ -45,18 +55,16 @@ def build_gold(spark: SparkSession, silver: Warehouse, gold: Warehouse, landmark
             "top_rated_places": reports.best_reviewed,
             "nearest_places": reports.nearest,
         }
-        [base] = build(silver.table("places_flattened"), intelligence)
-        if base.status != "ok":
-            return [base, *build_tables(gold, None, summaries)]
-        return [base, *build(gold.table(base.table_name), summaries)]
+        [base] = build(refined("places_flattened"), intelligence)
+        return [base, *build(gold.table(base.table_name).read() if base.status == "ok" else None, summaries)]
 
     def route_tables() -> list[TableOutcome]:
-        return build(silver.table("distance_matrix_flattened"), {"travel_analysis": reports.rated_routes})
+        return build(refined("distance_matrix_flattened"), {"travel_analysis": reports.rated_routes})
 
     def geocode_tables() -> list[TableOutcome]:
-        parsed = if_ready(silver.table("geocoder_address_parsed").read)
+        parsed = refined("geocoder_address_parsed")
         enriched = {"geocoder_enriched": lambda flat: reports.enriched_geocodes(flat, parsed, landmark)}
-        return build(silver.table("geocoder_flattened"), enriched)
+        return build(refined("geocoder_flattened"), enriched)
 
     outcomes = concurrently(spark, lambda tables: tables(), [place_tables, route_tables, geocode_tables])
     return outcome_report(spark, list(chain(*outcomes)))
@@ -72,11 +80,13 @@ def gold_layer_build(
 ) -> DataFrame:
     """Bring the schema ``silver`` up to date, then build the schema ``gold`` from it.
 
+    Nothing is built from what an earlier run left in a silver table that this run skipped or failed to write.
     ``publish`` also makes the tables of both views in the session's catalog.
     """
     warehouse = warehouse_for(spark, warehouse)
-    silver_layer_build(spark, landing, warehouse, publish=publish)
-    report = build_gold(spark, warehouse.schema(SILVER), warehouse.schema(GOLD), landmark)
+    refined = silver_layer_build(spark, landing, warehouse, publish=publish)
+    stale = [outcome.table_name for outcome in refined.where("status <> 'ok'").collect()]
+    report = build_gold(spark, warehouse.schema(SILVER), warehouse.schema(GOLD), landmark, stale)
     if publish:
         publish_built(warehouse, GOLD, report)
     return report
