@@ -12,7 +12,7 @@ from ingestlib.jobs.maps.reports import PRIOR_RATING
 from ingestlib.jobs.maps.routing import driving_legs
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import top
-from ingestlib.operators.spatial import best_within, counts_within
+from ingestlib.operators.spatial import best_within, sums_within
 
 CATCHMENT_SECONDS = 900
 
@@ -53,18 +53,22 @@ def reverse_geocode_places(spark: SparkSession, landing: str, *, within_m: float
 def place_competition(spark: SparkSession, landing: str, *, within_m: float = 500) -> DataFrame:
     """For every located place, its rivals of the same primary type close by: how many, how rated, how many better."""
     places = _rated_places(spark, landing).where("primary_type IS NOT NULL")
-    rivals = places.withColumnRenamed("rating", "rival_rating")
-    near = counts_within(
-        places, rivals, probe_id="place_id", radius_m=within_m, values=["rival_rating"], on=["primary_type"]
-    )
-    # Each place finds itself too, among the places with its own rating.
-    by_rating = near.groupBy("place_id", "primary_type", "rating", "rival_rating").agg(
-        F.expr("sum(weight) - if(rating <=> rival_rating, 1, 0) AS rivals")
+    near = sums_within(
+        places,
+        places.withColumnRenamed("rating", "rival_rating"),
+        probe_id="place_id",
+        radius_m=within_m,
+        sums={"places": "1L", "rated": "bigint(rival_rating IS NOT NULL)", "ratings": "rival_rating"},
+        above=("rival_rating", "rating"),
+        on=["primary_type"],
     )
-    return by_rating.groupBy("place_id", "primary_type").agg(
-        F.sum("rivals").alias("rival_count"),
-        F.expr("try_divide(sum(rivals * rival_rating), sum(if(rival_rating IS NULL, 0, rivals))) AS avg_rival_rating"),
-        F.expr("sum(if(rival_rating > rating, rivals, 0)) AS better_rival_count"),
+    # Each place finds itself too.
+    return near.selectExpr(
+        "place_id",
+        "primary_type",
+        "places - 1 AS rival_count",
+        "try_divide(ratings - coalesce(rating, 0), rated - int(rating IS NOT NULL)) AS avg_rival_rating",
+        "count_above AS better_rival_count",
     )
 
 
@@ -85,16 +89,14 @@ def site_selection(
             "strength": F.expr(f"bigint(round(100 * least(greatest(coalesce(rating, {PRIOR_RATING}), 1), 5)))"),
         }
     )
-    surroundings = (
-        counts_within(sites, places, probe_id="geocode_id", radius_m=within_m, values=["is_rival", "strength"])
-        .groupBy("geocode_id", "formatted_address")
-        .agg(
-            F.expr("sum(if(is_rival, 0, weight)) AS nearby_places"),
-            F.expr("sum(if(is_rival, weight, 0)) AS rival_count"),
-            F.expr(f"sum(if(is_rival, 0, weight * strength)) / {100 * PRIOR_RATING}D AS attraction"),
-            F.expr(f"sum(if(is_rival, weight * strength, 0)) / {100 * PRIOR_RATING}D AS rivalry"),
-        )
-    )
+    sums = {
+        "nearby_places": "bigint(NOT is_rival)",
+        "rival_count": "bigint(is_rival)",
+        "attraction": "if(is_rival, 0, strength)",
+        "rivalry": "if(is_rival, strength, 0)",
+    }
+    relative = {name: F.col(name) / (100 * PRIOR_RATING) for name in ("attraction", "rivalry")}
+    surroundings = sums_within(sites, places, probe_id="geocode_id", radius_m=within_m, sums=sums).withColumns(relative)
     short_drives = driving_legs(spark, landing).where(f"cost <= {CATCHMENT_SECONDS}")
     catchments = short_drives.groupBy("target").agg(F.expr("count(*) AS catchment"))
     scored = (

@@ -10,7 +10,7 @@ Probes and points both have ``latitude`` and ``longitude``; rows without a valid
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from ingestlib.functions.geo import EARTH_RADIUS_KM, distance_km, is_located
 from ingestlib.operators.joins import lookup
-from ingestlib.operators.ordered import top_per_key
+from ingestlib.operators.ordered import Running, as_of_join, top_per_key
 from ingestlib.workspace import materialize, spread
 
-POINTS_PER_CELL = 128
+POINTS_PER_CELL = 256
+POINTS_PER_RIM_CELL = 16
 
 _RADIUS_M = f"{EARTH_RADIUS_KM * 1000}D"
 _AXES = ("x", "y", "z")
@@ -61,10 +62,10 @@ def best_within(
             "_by_distance": F.lit(True) if by_distance is None else by_distance,
         }
     )
-    grid = _Grid.measure(probes, points, groups, points_per_cell)
+    grid = _Grid.measure(probes, points, [], groups, points_per_cell)
     if grid.has_piles:
         points, _ = materialize(_without_hidden(points, groups, point_id, most))
-        grid = _Grid.measure(probes, points, groups, points_per_cell)
+        grid = _Grid.measure(probes, points, [], groups, points_per_cell)
 
     def promising(frontier: DataFrame) -> DataFrame:
         """Drop the cells whose best possible point is worse than ``count`` points that are certain."""
@@ -83,7 +84,7 @@ def best_within(
         )
 
     best = F.min("_ranking").alias("best")
-    cells = grid.descend(probes, points, [], accepts, F.lit(True), promising, best)
+    cells = grid.descend(probes, points, accepts, F.lit(True), promising, best)
     pairs = _pairs(cells, grid.by_level(points), groups).where(_is_in_reach()).withColumn("distance_m", _distance_m())
     if accepts is not None:
         pairs = pairs.where(accepts)
@@ -92,40 +93,55 @@ def best_within(
     return _public(ranked.where("rank <= _count"))
 
 
-def counts_within(
+def sums_within(
     probes: DataFrame,
     points: DataFrame,
     *,
     probe_id: str,
     radius_m: Column | float,
-    values: Sequence[str],
+    sums: Mapping[str, str],
+    above: tuple[str, str] | None = None,
     on: Sequence[str] = (),
-    points_per_cell: int = POINTS_PER_CELL,
+    points_per_cell: int = POINTS_PER_RIM_CELL,
 ) -> DataFrame:
-    """Each probe's points within its radius, as rows of its columns, ``values`` and ``weight``.
+    """Each probe that has points within its radius, with its columns and the named ``sums`` of SQL over those points.
 
-    ``weight`` is the number of points that a row stands for, so aggregate with it. A crowded cell
-    that lies wholly inside a circle gives one row per distinct ``values``, not one per point.
-    Only points that equal the probe in the ``on`` columns count.
+    ``above`` names a column of the points and one of the probes, and adds ``count_above``, the number of
+    points whose value is the greater. Only points that equal the probe in the ``on`` columns count. A cell
+    that lies wholly inside a circle answers with one row, so only the points near its rim are paired.
     """
-    spots = points.groupBy(*on, "latitude", "longitude", *values).agg(F.expr("count(*) AS weight"))
-    (spots, _), probes = materialize(_in_space(spots)), _probes(probes, probe_id, radius_m)
-    grid = _Grid.measure(probes, spots, on, points_per_cell)
+    compared, totals = list(above[:1] if above else ()), [F.sum(name).alias(name) for name in (*sums, "_weight")]
+    valued = points.withColumns({name: F.expr(value) for name, value in {**sums, "_weight": "1L"}.items()})
+    spots, _ = materialize(_in_space(valued.groupBy(*on, "latitude", "longitude", *compared).agg(*totals)))
+    own_columns, probes = _public(probes).columns, _probes(probes, probe_id, radius_m)
+    grid = _Grid.measure(probes, spots, on, on, points_per_cell)
     on_the_rim = F.expr("_farthest > _reach")
-    cells = grid.descend(probes, spots, on, None, on_the_rim, lambda frontier: frontier)
-    contents = grid.by_level(spots).withColumn("_whole", F.lit(False))
-    if grid.depth == 0:
-        return _public(_pairs(cells, contents, on).where(_is_in_reach()))
-    summed = contents.groupBy(*on, "_cell", *values).agg(F.sum("weight").alias("weight"), F.lit(True).alias("_whole"))
-    cells = cells.withColumn("_whole", F.expr("_farthest <= _reach"))
-    pairs = _pairs(cells, contents.unionByName(summed, allowMissingColumns=True), [*on, "_whole"])
-    return _public(pairs.where(F.col("_whole") | _is_in_reach()))
+    cells, contents = grid.descend(probes, spots, None, on_the_rim, lambda frontier: frontier), grid.by_level(spots)
+    if grid.depth:
+        cells, _ = materialize(cells)
+
+    parts = _pairs(cells.where(on_the_rim) if grid.depth else cells, contents, on).where(_is_in_reach())
+    if above:
+        parts = parts.withColumn("count_above", F.when(F.col(above[0]) > F.col(above[1]), F.col("_weight")))
+    if grid.depth:
+        inside, cell = cells.where(~on_the_rim), [*on, "_cell"]
+        if above:
+            greater = {"name": "count_above", "running": Running("sum", "_weight", "after"), "keys": cell}
+            inside = as_of_join(inside, contents, probe_time=above[1], fact_time=above[0], **greater)
+        parts = parts.unionByName(_pairs(inside, contents.groupBy(cell).agg(*totals), on), allowMissingColumns=True)
+    counted = [F.expr("coalesce(sum(count_above), 0) AS count_above")] if above else []
+    return parts.groupBy(own_columns).agg(*totals, *counted).drop("_weight")
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """The levels that a join needs, from the cells of the widest probe down to where none is crowded."""
+    """The levels that a join needs, from the cells of the widest probe down to where none is crowded.
+
+    A cell is summarised once per value of the ``groups``. It is crowded by all the points that one probe may
+    meet in it, which are those that are equal in ``on``.
+    """
 
+    on: Sequence[str]
     groups: Sequence[str]
     points_per_cell: int
     top: int
@@ -134,13 +150,15 @@ class _Grid:
     has_piles: bool
 
     @classmethod
-    def measure(cls, probes: DataFrame, points: DataFrame, groups: Sequence[str], points_per_cell: int) -> _Grid:
+    def measure(
+        cls, probes: DataFrame, points: DataFrame, on: Sequence[str], groups: Sequence[str], points_per_cell: int
+    ) -> _Grid:
         """Look at the radii and at the density of the points. Three numbers leave the executors."""
         finest, top = probes.selectExpr("coalesce(min(_level), 0)", "coalesce(max(_level), 0)").first()
-        counts = points.withColumn("_cell", F.explode(_cells(0, top))).groupBy(*groups, "_cell").count()
+        counts = points.withColumn("_cell", F.explode(_cells(0, top))).groupBy(*on, "_cell").count()
         crowded = counts.where(F.col("count") > points_per_cell).agg(F.min("_cell.level")).first()[0]
         uncrowded = top if crowded is None else max(crowded - 1, 0)
-        return cls(groups, points_per_cell, top, min(finest, uncrowded), top - uncrowded, crowded == 0)
+        return cls(on, groups, points_per_cell, top, min(finest, uncrowded), top - uncrowded, crowded == 0)
 
     def by_level(self, points: DataFrame) -> DataFrame:
         """Each point once per level, with its ``_cell`` there."""
@@ -150,7 +168,6 @@ class _Grid:
         self,
         probes: DataFrame,
         points: DataFrame,
-        on: Sequence[str],
         accepts: Column | None,
         worth_opening: Column,
         prune: Callable[[DataFrame], DataFrame],
@@ -162,7 +179,10 @@ class _Grid:
             return spread(frontier, "_probe")
         box = [F.expr(f"{end}(_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
         node = F.struct(F.expr("count(*) AS points"), *box, *summaries)
-        nodes, _ = materialize(self.by_level(points).groupBy(*self.groups, "_cell").agg(node.alias("_node")))
+        nodes = self.by_level(points).groupBy(*self.groups, "_cell").agg(node.alias("_node"))
+        crowds = nodes.groupBy(*self.on, "_cell").agg(F.sum("_node.points").alias("_crowd"))
+        with_crowd = F.col("_node").withField("crowd", F.col("_crowd")).alias("_node")
+        nodes, _ = materialize(lookup(nodes, crowds, [*self.on, "_cell"]).select(*self.groups, "_cell", with_crowd))
         parent = ", ".join(f"shiftright(_cell.{axis}, 2) AS {axis}" for axis in _AXES)
         children = nodes.selectExpr(
             *self.groups,
@@ -171,9 +191,9 @@ class _Grid:
             "struct(_cell AS cell, _node AS node) AS _child",
         )
 
-        frontier = lookup(frontier, nodes, [*on, "_cell"], "inner")
+        frontier = lookup(frontier, nodes, [*self.on, "_cell"], "inner")
         frontier = prune(spread(_in_reach(frontier if accepts is None else frontier.where(accepts)), "_probe"))
-        crowded = F.expr(f"_node.points > {self.points_per_cell} AND _cell.level > {self.bottom}")
+        crowded = F.expr(f"_node.crowd > {self.points_per_cell} AND _cell.level > {self.bottom}")
         for step in range(self.depth):
             if step and step % _LEVELS_PER_PLAN == 0:
                 frontier = spread(materialize(frontier)[0], "_probe")

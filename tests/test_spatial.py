@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ingestlib.operators.spatial import best_within, counts_within
+from ingestlib.operators import spatial
+from ingestlib.operators.spatial import best_within, sums_within
 from ingestlib.workspace import small_frame
 from tests.compare import rows
 
@@ -74,20 +74,53 @@ def test_best_points_within_a_radius(spark, world, points_per_cell):
 
 
 @pytest.mark.parametrize("points_per_cell", [8, 10_000])
-def test_counts_within_a_radius(spark, world, points_per_cell):
+def test_sums_within_a_radius(spark, world, points_per_cell):
     probes, points = world
-    expected = Counter(
-        (probe, stars)
-        for probe, *spot, radius, _ in probes
-        for _, *place, stars in points
-        if metres(spot, place) <= radius
-    )
-    found = counts_within(
-        small_frame(spark, probes, PROBES),
+    expected = []
+    for probe, *spot, radius, _ in probes:
+        if near := [stars for _, *place, stars in points if metres(spot, place) <= radius]:
+            expected.append((probe, len(near), sum(near), sum(stars > probe % 4 for stars in near)))
+    found = sums_within(
+        small_frame(spark, probes, PROBES).withColumn("own_stars", F.expr("probe % 4")),
         small_frame(spark, points, POINTS),
         probe_id="probe",
         radius_m=F.col("radius"),
-        values=["stars"],
+        sums={"points": "1L", "all_stars": "stars"},
+        above=("stars", "own_stars"),
         points_per_cell=points_per_cell,
     )
-    assert rows(found.groupBy("probe", "stars").sum("weight")) == sorted((*key, n) for key, n in expected.items())
+    assert rows(found, "probe", "points", "all_stars", "count_above") == expected
+
+
+def town(spark, size: int, seed: int):
+    """Points with eighty kinds, spread evenly over about four kilometres."""
+    spots = (f"52.5 + 0.036 * rand({seed}) AS latitude", f"13.4 + 0.06 * rand({seed + 99}) AS longitude")
+    return spark.range(size).selectExpr("id AS point", *spots, "id % 80 AS kind", "xxhash64(id) AS stars")
+
+
+@pytest.fixture
+def pairs_formed(monkeypatch) -> list[int]:
+    """The number of rows of every join of probes with the contents of cells."""
+    counts, pairs = [], spatial._pairs
+
+    def counting(*arguments):
+        counts.append(pairs(*arguments).count())
+        return pairs(*arguments)
+
+    monkeypatch.setattr(spatial, "_pairs", counting)
+    return counts
+
+
+def test_pairs_per_search_stay_flat_as_a_town_grows(spark, pairs_formed):
+    searches = town(spark, 20, 7).selectExpr("point AS probe", "latitude", "longitude")
+    ranking = {"most": 60, "priority": F.col("stars"), "by_distance": F.expr("probe % 2 = 0")}
+    for size in (2000, 8000):
+        wanted = {"kind": "kind", "accepts": F.expr("kind <> probe"), "radius_m": 5000}
+        best_within(searches, town(spark, size, 1), probe_id="probe", point_id="point", **ranking, **wanted)
+    assert max(pairs_formed) < 20 * 400
+
+
+def test_sums_pair_only_the_points_near_the_rim(spark, pairs_formed):
+    probes = town(spark, 20, 7).selectExpr("point AS probe", "latitude", "longitude")
+    found = sums_within(probes, town(spark, 100_000, 1), probe_id="probe", radius_m=1500, sums={"points": "1L"})
+    assert sum(pairs_formed) < rows(found, "sum(points)")[0][0] / 20
