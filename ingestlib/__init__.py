@@ -6,7 +6,7 @@ from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.plans.ingest import ingest
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
-from ingestlib.sources.base import LandedSource, LandedTable, TableInfo
+from ingestlib.sources.base import LandedSource, LandedTable, Request, TableInfo
 from ingestlib.sources.connector import Connector
 from ingestlib.sources.plugin import ConnectorSource, register_connector
 
@@ -17,6 +17,7 @@ __all__ = [
     "LandedSource",
     "LandedTable",
     "RecordSchema",
+    "Request",
     "SnapshotRule",
     "Table",
     "TableInfo",

@@ -36,6 +36,10 @@ class Folder:
         """The bytes in a file or folder; none if it is missing."""
         return self._files.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
 
+    def modified_at(self, name: str) -> int | None:
+        """When a file was last written, in epoch milliseconds; None if it is missing."""
+        return self._files.getFileStatus(self._path(name)).getModificationTime() if self.exists(name) else None
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._path(name))

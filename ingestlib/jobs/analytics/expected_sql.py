@@ -117,7 +117,24 @@ COHORT_OVERLAP = f"""
     FROM members a JOIN members b ON a.distinct_id = b.distinct_id AND a.cohort_id < b.cohort_id
     GROUP BY a.cohort_id, b.cohort_id, a.size, b.size"""
 
+PURCHASE_FUNNEL = f"""
+    WITH RECURSIVE events AS MATERIALIZED (SELECT * FROM ({USAGE_EVENTS}) WHERE distinct_id <> ''),
+    steps(step_no, step_name) AS (VALUES (1, 'Page View'), (2, 'Add To Cart'), (3, 'Checkout'), (4, 'Purchase')),
+    chains(project_id, distinct_id, step_no, started, reached) AS (
+        SELECT project_id, distinct_id, 1, event_time, event_time FROM events WHERE event_name = 'Page View'
+        UNION ALL
+        SELECT project_id, distinct_id, steps.step_no, started, min(event_time)
+        FROM chains JOIN events USING (project_id, distinct_id) JOIN steps ON step_name = event_name
+        WHERE steps.step_no = chains.step_no + 1 AND event_time > reached AND event_time - started <= 2592000
+        GROUP BY ALL
+    )
+    SELECT project_id, step_no::BIGINT AS step_no, step_name, count(DISTINCT distinct_id) AS user_count,
+           user_count / nullif(max(user_count) OVER (PARTITION BY project_id), 0) AS conversion
+    FROM (SELECT DISTINCT project_id FROM events) CROSS JOIN steps LEFT JOIN chains USING (project_id, step_no)
+    GROUP BY project_id, step_no, step_name"""
+
 BY_JOB = {
+    "usage_funnel": PURCHASE_FUNNEL,
     "usage_events_sync": USAGE_EVENTS,
     "usage_property_split": USAGE_CUSTOM_PROPERTIES,
     "usage_line_rejects": USAGE_LINE_REJECTS,

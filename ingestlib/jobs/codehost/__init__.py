@@ -1,6 +1,7 @@
 """Code host: issues, pull requests, reviews, commits and collaborators of many repositories."""
 
 from ingestlib.jobs.codehost.checks import conform_quarantine, missing_pages
+from ingestlib.jobs.codehost.review_times import pull_request_review_times
 from ingestlib.jobs.codehost.sync import (
     collaborators_snapshot_sync,
     commits_append_once,
@@ -19,6 +20,7 @@ __all__ = [
     "issues_sync",
     "issues_sync_history",
     "missing_pages",
+    "pull_request_review_times",
     "repository_matrix_fan_out",
     "reviews_child_sync",
 ]

@@ -12,6 +12,7 @@ from ingestlib.jobs.sql_snippets import (
     json_string,
     kind,
     page_records,
+    slug,
 )
 
 _REPOSITORY = """split_part(account, '/', 1) AS repository_owner,
@@ -75,14 +76,35 @@ REVIEWS = f"""
     ) USING (account, parent_number)
     WHERE review_id IS NOT NULL {first_per("review_id", "page_id, position")}"""
 
+_LATEST_PULLS = f"""
+    SELECT *, {json_integer("r -> 'id'")} AS id, {json_integer("r -> 'number'")} AS number,
+           {instant("(r ->> 'updated_at')")} AS updated_at
+    FROM ({page_records("resource = 'pulls'")}) WHERE id IS NOT NULL AND updated_at IS NOT NULL
+    {first_per("account, id", "updated_at DESC, page_id DESC, position DESC")}"""
+
 OPEN_PULLS_BY_REPOSITORY = f"""
-    SELECT account, id, 'pulls_' || trim(regexp_replace(lower(account), '[^a-z0-9]+', '_', 'g'), '_') AS destination,
-           {json_integer("r -> 'number'")} AS number, r ->> 'title' AS title, updated_at
-    FROM (
-        SELECT *, {json_integer("r -> 'id'")} AS id, {instant("(r ->> 'updated_at')")} AS updated_at
-        FROM ({page_records("resource = 'pulls'")}) WHERE id IS NOT NULL AND updated_at IS NOT NULL
-        {first_per("account, id", "updated_at DESC, page_id DESC, position DESC")}
-    ) WHERE (r ->> 'state') = 'open'"""
+    SELECT account, id, 'pulls_' || {slug("account")} AS destination, number, r ->> 'title' AS title, updated_at
+    FROM ({_LATEST_PULLS}) WHERE (r ->> 'state') = 'open'"""
+
+MONTHLY_REVIEW_WAITS = f"""
+    WITH pulls AS (
+        SELECT account, id, number AS pull_number, {_REPOSITORY}, r ->> '$.user.login' AS author,
+               {instant("(r ->> 'created_at')")} AS opened, {instant("(r ->> 'merged_at')")} AS merged
+        FROM ({_LATEST_PULLS}) WHERE opened IS NOT NULL
+    ), waits AS (
+        SELECT account, id, opened, epoch(min(submitted) - opened) AS review_wait,
+               if(merged >= opened, epoch(merged - opened), NULL) AS merge_wait,
+               bool_or(state = 'APPROVED' AND submitted <= merged) AS is_approved
+        FROM pulls p LEFT JOIN (SELECT *, {instant("submitted_at")} AS submitted FROM ({REVIEWS})) v
+          ON p.repository_owner = v.repository_owner AND p.repository_name IS NOT DISTINCT FROM v.repository_name
+         AND p.pull_number = v.pull_number AND submitted >= opened AND (user_login = author) IS NOT TRUE
+        GROUP BY account, id, opened, merged
+    )
+    SELECT account, date_trunc('month', opened)::DATE AS opened_month, count(*) AS pull_count,
+           count(review_wait) AS reviewed_count, count(merge_wait) AS merged_count,
+           count(merge_wait) FILTER (is_approved IS NOT TRUE) AS unapproved_count,
+           median(review_wait) AS median_review_seconds, median(merge_wait) AS median_merge_seconds
+    FROM waits GROUP BY ALL"""
 
 _LINKED_PAGES = """
     SELECT *, http_status = 200 AND json_type(try_cast(body AS JSON)) IS NOT DISTINCT FROM 'ARRAY' AS is_readable,
@@ -118,6 +140,7 @@ ISSUE_HISTORY = f"""
     FROM ({_ISSUE_VERSIONS}) WINDOW versions AS (PARTITION BY id ORDER BY updated_at)"""
 
 BY_JOB = {
+    "pull_request_review_times": MONTHLY_REVIEW_WAITS,
     "conform_quarantine": ISSUE_VIOLATIONS,
     "issues_sync": ISSUES,
     "commits_append_sync": COMMIT_DELIVERIES,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlib.functions.convert import only_boolean, only_integer, only_string, whole_number
 from ingestlib.functions.instants import utc_instant
-from ingestlib.operators.changes import ChangeRule, flag_keyless, flag_unusable
+from ingestlib.operators.changes import ChangeRule, flag_keyless, flag_unusable, latest
 from ingestlib.operators.conform import PARSED, RecordSchema
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD_JSON, bare_list, typed_records
+from ingestlib.operators.joins import children_of
+from ingestlib.operators.rejects import accepted
 from ingestlib.operators.reshape import split_account
 
 ISSUE_CHANGES = ChangeRule(["id"], "updated_at", PAGE_ORDER)
@@ -28,8 +30,8 @@ ISSUE = RecordSchema(
     checked={"id", "number", "comments", "user", "labels", "milestone", "reactions"},
 )
 PULL = RecordSchema(
-    """id bigint, number bigint, state string, title string, draft boolean, created_at string, updated_at string,
-    merged_at string""",
+    f"""id bigint, number bigint, state string, title string, draft boolean, user {_USER}, created_at string,
+    updated_at string, merged_at string""",
     rules={"<bigint>": only_integer},
     checked=(),
 )
@@ -72,9 +74,27 @@ def issue_changes(pages: DataFrame) -> DataFrame:
     return as_changes(records_of(pages, "issues", ISSUE), ISSUE_CHANGES)
 
 
-def commit_records(pages: DataFrame) -> DataFrame:
-    """The delivered commits with the message and both signatures lifted to the top level."""
+def latest_pulls(pages: DataFrame) -> DataFrame:
+    """The latest version of every pull request."""
+    return latest(accepted(as_changes(records_of(pages, "pulls", PULL), PULL_CHANGES)), PULL_CHANGES)
+
+
+def reviews_of_known_pulls(pages: DataFrame) -> DataFrame:
+    """Every delivery of a review whose pull request has landed, with its ``review_id`` and ``pull_number``."""
+    delivered = accepted(requiring(records_of(pages, "reviews", REVIEW, "parent_number"), "id"))
+    pulls = records_of(pages, "pulls", PULL)
+    reviews = children_of(delivered, pulls, {"account": "account", "parent_number": "number"})
+    return reviews.withColumnsRenamed({"id": "review_id", "parent_number": "pull_number"})
+
+
+def lifted_commit_fields() -> dict[str, Column]:
+    """A commit's message and both its signatures, as top-level columns."""
     lifted = {"commit_message": F.col("commit.message")}
     for role in ("author", "committer"):
         lifted |= {f"commit_{role}_{name}": F.col(f"commit.{role}.{name}") for name in ("name", "email", "date")}
-    return requiring(records_of(pages, "commits", COMMIT), "sha").withColumns(lifted).drop("commit")
+    return lifted
+
+
+def commit_records(pages: DataFrame) -> DataFrame:
+    """The delivered commits with their ``lifted_commit_fields``."""
+    return requiring(records_of(pages, "commits", COMMIT), "sha").withColumns(lifted_commit_fields()).drop("commit")

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from ingestlib.jobs.codehost import records
 from ingestlib.operators import envelopes
-from ingestlib.operators.changes import latest, one_per_key
+from ingestlib.operators.changes import one_per_key
 from ingestlib.operators.envelopes import PAGE_ORDER
-from ingestlib.operators.joins import children_of, lookup
+from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import accepted
 from ingestlib.operators.reshape import flatten
 from ingestlib.plans import matrix
 from ingestlib.sinks import writers
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sources.landing import read_table, stream_table
-from ingestlib.streaming.flows import load, sync
+from ingestlib.streaming.flows import load, sync, sync_gathered
 from ingestlib.workspace import cached
 
 REPOSITORY = ("repository_owner", "repository_name")
@@ -57,7 +57,8 @@ def commits_append_sync(spark: SparkSession, landing: str, warehouse: Warehouse
     Malformed entries are quarantined and counted.
     """
     table = warehouse_for(spark, warehouse).table("commit_deliveries")
-    commits = sync(records.commit_records(stream_table(spark, landing, "api_pages")), table, writers.append)
+    delivered = records.commit_records(stream_table(spark, landing, "api_pages"))
+    commits = sync(delivered, table, writers.append, numbered_by="page_id")
     lifted = (f"commit_{name}" for name in ("message", "author_name", "author_email", "author_date", "committer_date"))
     return flatten(commits, *PAGE_ORDER, "sha", *REPOSITORY, *lifted, {"author_login": "author.login"})
 
@@ -66,7 +67,7 @@ def commits_append_once(spark: SparkSession, landing: str, warehouse: Warehouse
     """Append each commit's first delivery to ``commits``; forks and inclusive cursors deliver it again."""
     table = warehouse_for(spark, warehouse).table("commits")
     delivered = records.commit_records(stream_table(spark, landing, "api_pages"))
-    commits = sync(delivered, table, writers.append_new(["sha"], PAGE_ORDER))
+    commits = sync_gathered(delivered, table, writers.append_new(["sha"], PAGE_ORDER))
     return commits.select("sha", "account", "page_id", "commit_author_date")
 
 
@@ -79,14 +80,10 @@ def reviews_child_sync(
     """
     if pull_number is not None and not re.fullmatch(r"[+-]?[0-9]+", str(pull_number).strip()):
         raise ValueError(f"pull_number must be an integer, not {pull_number!r}.")
-    pages = read_table(spark, landing, "api_pages")
-    wanted = pages if pull_number is None else pages.where(F.col("parent_number") == int(pull_number))
-    delivered = records.requiring(records.records_of(wanted, "reviews", records.REVIEW, "parent_number"), "id")
-    pulls = records.records_of(pages, "pulls", records.PULL)
-    reviews = children_of(accepted(delivered), pulls, {"account": "account", "parent_number": "number"})
-    named = reviews.withColumnsRenamed({"id": "review_id", "parent_number": "pull_number"})
+    reviews = records.reviews_of_known_pulls(read_table(spark, landing, "api_pages"))
+    wanted = reviews if pull_number is None else reviews.where(F.col("pull_number") == int(pull_number))
     table = warehouse_for(spark, warehouse).table("reviews")
-    stored = load(named, table, writers.append_new(["review_id"], PAGE_ORDER))
+    stored = load(wanted, table, writers.append_new(["review_id"], PAGE_ORDER))
     review = ("state", {"user_login": "user.login"}, "commit_id", "submitted_at")
     return flatten(stored, "review_id", *REPOSITORY, "pull_number", *review)
 
@@ -122,8 +119,7 @@ def repository_matrix_fan_out(
         raise ValueError(f"state must be one of {PULL_STATES}, not {state!r}.")
     pages = read_table(spark, landing, "api_pages").where("resource = 'pulls'")
     destination = matrix.destination_name(F.lit("pulls_{account_slug}"), ["account"])
-    changes = records.as_changes(records.records_of(pages, "pulls", records.PULL), records.PULL_CHANGES)
-    pulls = latest(accepted(changes), records.PULL_CHANGES)
+    pulls = records.latest_pulls(pages)
     wanted = pulls if state == "all" else pulls.where(F.col("state") == state)
     destinations = matrix.Destinations(warehouse_for(spark, warehouse), "repository_pulls")
     destinations.replace(pages.select("account").distinct().select(destination), wanted.select("*", destination))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ingestlib.functions.instants import instant
 from ingestlib.jobs.helpdesk import feeds
 from ingestlib.operators.changes import latest
+from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import accepted
 from ingestlib.plans import matrix
 from ingestlib.sinks import writers
@@ -114,7 +115,8 @@ def ticket_backlog_stream(spark: SparkSession, landing: str, warehouse: Warehous
     add_counts = writers.add_counts(BACKLOG_GROUP, ["ticket_count", "unassigned_count"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = states.rows_of(batch) if states.exists() else batch.limit(0)
+        stored = states.read() if states.exists() else batch.limit(0)
+        before = lookup(stored, batch.select("ticket_id").distinct(), ["ticket_id"], "semi")
         after = latest(before.unionByName(batch), feeds.TICKET_CHANGES)
         write_once(backlog, _counted(after, 1).unionByName(_counted(before, -1)), add_counts, batch_id)
         write_once(states, batch, writers.upsert_latest(feeds.TICKET_CHANGES), batch_id)

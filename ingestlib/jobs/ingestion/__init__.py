@@ -5,7 +5,9 @@ from ingestlib.jobs.ingestion.pages import api_call_health, next_cursors, unpack
 from ingestlib.jobs.ingestion.people import people_across_sources
 from ingestlib.jobs.ingestion.plugin_reads import source_plugin_batch_read, source_plugin_stream_read
 from ingestlib.jobs.ingestion.quality import connector_quality_report
-from ingestlib.jobs.ingestion.spec_run import ingest_spec_run
+from ingestlib.jobs.ingestion.scheduled_runs import scheduled_runs_change_feed
+from ingestlib.jobs.ingestion.source_checks import source_contract_report
+from ingestlib.jobs.ingestion.spec_run import ingest_spec_run, matrix_spec_run
 
 __all__ = [
     "api_call_health",
@@ -13,8 +15,11 @@ __all__ = [
     "connector_quality_report",
     "full_catalogue_sync",
     "ingest_spec_run",
+    "matrix_spec_run",
     "next_cursors",
     "people_across_sources",
+    "scheduled_runs_change_feed",
+    "source_contract_report",
     "source_plugin_batch_read",
     "source_plugin_stream_read",
     "unpack_envelopes",

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from ingestlib.jobs.analytics import cohorts, events
 from ingestlib.jobs.helpdesk import feeds as helpdesk
+from ingestlib.jobs.ingestion.record_schemas import PAYMENTS, RECORD_FIELDS
 from ingestlib.jobs.maps import raw as maps
 from ingestlib.operators.envelopes import PAGE_ORDER
 from ingestlib.sources.base import LandedTable, TableInfo
@@ -15,7 +16,7 @@ MISFITS = "misfits"
 
 
 class PagedTable(NamedTuple):
-    """A table whose records land in ``api_pages``. Its ``keys`` identify a record within an account."""
+    """A table whose records land in pages. Its ``keys`` identify a record within an account."""
 
     source_name: str
     resource: str
@@ -23,20 +24,24 @@ class PagedTable(NamedTuple):
     keys: tuple[str, ...] = ("id",)
     cursor: str | None = None
     mode: str = "cdc"
+    more_fields: str | None = None
 
     @property
     def name(self) -> str:
         """The table's schema and name in a warehouse."""
         return f"{self.source_name}.{self.resource}"
 
+    @property
+    def fields(self) -> str:
+        """The declared fields of its records, as DDL."""
+        return ", ".join(filter(None, [RECORD_FIELDS[self.source_name][self.resource], self.more_fields]))
+
     @property
     def info(self) -> TableInfo:
         """How the table's typed rows are ingested."""
         return TableInfo(("account", *self.keys), self.cursor and CHANGED_AT, self.mode, PAGE_ORDER)
 
 
-_PAYMENT_OBJECTS = """customers charges payment_intents subscriptions invoices products prices refunds disputes
-    payment_methods balance_transactions payouts invoice_items plans events coupons""".split()
 _PAYMENT_PATHS = {"invoice_items": "invoiceitems"}
 
 PAGED_TABLES = (
@@ -52,7 +57,7 @@ PAGED_TABLES = (
     PagedTable("code", "users", "user", mode="snapshot"),
     PagedTable("code", "organizations", "user/orgs", mode="snapshot"),
     PagedTable("code", "teams", "user/teams", mode="snapshot"),
-    *(PagedTable("payments", name, _PAYMENT_PATHS.get(name, name), cursor="created") for name in _PAYMENT_OBJECTS),
+    *(PagedTable("payments", name, _PAYMENT_PATHS.get(name, name), cursor="created") for name in PAYMENTS),
     PagedTable("desk", "users", "incremental/users.json", cursor="updated_at"),
     PagedTable("desk", "organizations", "incremental/organizations.json", cursor="updated_at"),
     PagedTable("desk", "articles", "help_center/articles.json", cursor="updated_at"),
@@ -88,5 +93,5 @@ LANDED_TABLES = {
     ),
 }
 
-# Objects whose keys the services' customers choose. They are stored as text maps.
+# Objects whose keys the services' customers choose. A profile of fields does not open them.
 FREE_FORM_KEYS = ("metadata", "reactions", "user_fields", "organization_fields", "$properties")

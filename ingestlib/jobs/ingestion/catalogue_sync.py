@@ -1,80 +1,44 @@
-"""Ingest the whole catalogue. One stream over a landed table serves all the tables that it feeds.
-
-Paged tables get the schema that their records have, and CRM tables that of the property catalogue.
-A field that appears later is added to its table; a stored field keeps its type.
-"""
+"""Ingest the whole catalogue, and show which fields its pages really have."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ingestlib.jobs.crm.feeds import CRM_CHANGES, change_stream
-from ingestlib.jobs.crm.typed_tables import schemas_from_catalogue, typed_objects
 from ingestlib.jobs.ingestion import paged
-from ingestlib.jobs.ingestion.catalogue import (
-    CHANGED_AT,
-    CRM_TABLES,
-    FREE_FORM_KEYS,
-    LANDED_TABLES,
-    MISFITS,
-    PAGED_TABLES,
-    PagedTable,
-)
-from ingestlib.operators.changes import ChangeRule
-from ingestlib.operators.conform import VIOLATIONS
+from ingestlib.jobs.ingestion.catalogue import FREE_FORM_KEYS
+from ingestlib.jobs.ingestion.catalogue_source import PAGE_TABLES, catalogue_tables
 from ingestlib.operators.discovery import field_kinds
-from ingestlib.operators.envelopes import PAGE_ORDER, RECORD
+from ingestlib.operators.envelopes import RECORD
 from ingestlib.operators.rejects import accepted
-from ingestlib.plans.ingest import ingest_table
-from ingestlib.sinks import writers
-from ingestlib.sinks.table import Progress, Table
+from ingestlib.plans.ingest import ingest_together
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
-from ingestlib.sources.base import LandedSource
-from ingestlib.sources.landing import is_landed, read_table, stream_table
-from ingestlib.streaming.flows import apply_batch, destinations, drain, load
-from ingestlib.workspace import cached, concurrently, small_frame
-
-RECORD_SCHEMA = "record_schema"
+from ingestlib.sources.landing import read_if_landed
+from ingestlib.workspace import concurrently, small_frame
 
 _REPORT = """table_name string, ingestion_type string, primary_keys array<string>, cursor_field string, status string,
     column_count bigint, row_count bigint"""
 
 
-def full_catalogue_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+def full_catalogue_sync(
+    spark: SparkSession, landing: str, warehouse: Warehouse | None = None, *, fields: Mapping[str, str] | None = None
+) -> DataFrame:
     """Bring every table of every service up to date, custom CRM objects too, in one schema per service.
 
-    Reports each table's mode, keys, cursor, and numbers of columns and rows. A table of which
-    nothing has landed yet is 'empty'.
+    Each table holds what a spec that names it would store. Reports each table's mode, keys, cursor, and
+    numbers of columns and rows. A table of which nothing has landed has all its columns, and is 'empty'.
+    ``fields`` declares further fields of paged tables, as DDL by table name.
     """
-    warehouse = warehouse_for(spark, warehouse)
-    source, crm = LandedSource(spark, landing, LANDED_TABLES), crm_schemas(spark, landing)
-    flows = [
-        ("api_pages", partial(sync_paged_feeds, spark, landing, warehouse)),
-        ("api_pages", partial(sync_paged_listings, spark, landing, warehouse)),
-        ("crm_records", partial(sync_crm_objects, spark, landing, warehouse, crm)),
-    ]
-    for name, served in LANDED_TABLES.items():
-        flows.append((served.landed, partial(ingest_table, source, name, _table(warehouse, name))))
-    concurrently(spark, lambda flow: flow(), [flow for landed, flow in flows if is_landed(spark, landing, landed)])
+    warehouse, tables = warehouse_for(spark, warehouse), catalogue_tables(spark, landing, fields)
+    ingest_together(spark, landing, tables, warehouse)
 
-    def measured(description: tuple) -> tuple:
-        table = _table(warehouse, description[0])
-        if not table.exists():
-            return *description, "empty", 0, 0
-        rows = table.read()
-        return *description, "ok", len(rows.columns), rows.count()
+    def described(name: str) -> tuple:
+        info, rows = tables[name].info, warehouse.table(*name.split(".", 1)).read()
+        count = rows.count()
+        return name, info.mode, info.keys, info.cursor, "ok" if count else "empty", len(rows.columns), count
 
-    descriptions = [
-        *((each.name, each.mode, each.info.keys, each.cursor) for each in PAGED_TABLES),
-        *((f"crm.{name}", CRM_TABLES.get(name, "cdc"), ["record_id"], "updated_at") for name in crm),
-        *((name, each.info.mode, each.info.keys, each.info.cursor) for name, each in LANDED_TABLES.items()),
-    ]
-    return small_frame(spark, concurrently(spark, measured, descriptions), _REPORT)
+    return small_frame(spark, concurrently(spark, described, sorted(tables)), _REPORT)
 
 
 def api_field_profile(spark: SparkSession, landing: str) -> DataFrame:
@@ -82,90 +46,7 @@ def api_field_profile(spark: SparkSession, landing: str) -> DataFrame:
 
     A field with two kinds, like a count that is sometimes a string, needs a lenient rule.
     """
-    records = accepted(paged.records_of(read_table(spark, landing, "api_pages")))
-    return field_kinds(records, RECORD, "table_name", FREE_FORM_KEYS).selectExpr(
+    pages = DataFrame.union(*(read_if_landed(spark, landing, name) for name in PAGE_TABLES))
+    return field_kinds(accepted(paged.records_of(pages)), RECORD, "table_name", FREE_FORM_KEYS).selectExpr(
         "table_name", "array_join(path, '.', '[]') AS field_path", "kind", "value_count"
     )
-
-
-def crm_schemas(spark: SparkSession, landing: str) -> dict[str, T.StructType]:
-    """The properties of every standard or catalogued object type."""
-    schemas = dict.fromkeys(CRM_TABLES, T.StructType())
-    if is_landed(spark, landing, "crm_properties"):
-        schemas |= schemas_from_catalogue(read_table(spark, landing, "crm_properties"))
-    return schemas
-
-
-def sync_paged_feeds(spark: SparkSession, landing: str, warehouse: Warehouse) -> None:
-    """Apply new pages to all change-feed and append tables."""
-    feeds = [each for each in PAGED_TABLES if each.mode != "snapshot"]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def write(feed: PagedTable, table: Table, rows: DataFrame, schema: Progress) -> None:
-            if feed.mode == "append":
-                writer = writers.append_new(feed.info.keys, PAGE_ORDER)
-            else:
-                writer = writers.upsert_latest(ChangeRule(feed.info.keys, CHANGED_AT, PAGE_ORDER))
-            apply_batch(table, writers.with_progress(writer, schema), rows, batch_id)
-
-        _for_each_table(warehouse, _named_in(batch, feeds), batch, write)
-
-    pages = paged.pages_of(stream_table(spark, landing, "api_pages"), feeds)
-    drain(paged.records_of(pages), warehouse.table("paged_feeds").checkpoint, apply)
-
-
-def sync_paged_listings(spark: SparkSession, landing: str, warehouse: Warehouse) -> None:
-    """Replace each account's rows in all snapshot tables by its latest complete listing."""
-    snapshots = [each for each in PAGED_TABLES if each.mode == "snapshot"]
-    pages = paged.pages_of(read_table(spark, landing, "api_pages"), snapshots)
-    with cached(paged.newest_listings(pages)) as listings, cached(paged.listed_records(pages, listings)) as records:
-
-        def write(snapshot: PagedTable, table: Table, rows: DataFrame, schema: Progress) -> None:
-            accounts = listings.where(F.col("table_name") == snapshot.name).select("account")
-            writer = writers.last_of_each(snapshot.info.keys, PAGE_ORDER, writers.replace_groups(accounts))
-            load(rows, table, writers.with_progress(writer, schema))
-
-        _for_each_table(warehouse, _named_in(listings, snapshots), records, write)
-
-
-def sync_crm_objects(
-    spark: SparkSession, landing: str, warehouse: Warehouse, schemas: Mapping[str, T.StructType]
-) -> None:
-    """Apply new upserts and deletes to one typed table per object type."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def write(object_type: str) -> None:
-            typed = typed_objects(batch, object_type, schemas.get(object_type, T.StructType()))
-            rows = typed.withColumnRenamed(VIOLATIONS, MISFITS)
-            apply_batch(warehouse.table("crm", object_type), writers.upsert_latest(CRM_CHANGES), rows, batch_id)
-
-        concurrently(spark, write, destinations(batch, "object_type"))
-
-    drain(change_stream(spark, landing), warehouse.table("crm_feeds").checkpoint, apply)
-
-
-def _named_in(rows: DataFrame, tables: Sequence[PagedTable]) -> list[PagedTable]:
-    present = destinations(rows, "table_name")
-    return [each for each in tables if each.name in present]
-
-
-def _for_each_table(
-    warehouse: Warehouse,
-    tables: Sequence[PagedTable],
-    records: DataFrame,
-    write: Callable[[PagedTable, Table, DataFrame, Progress], None],
-) -> None:
-    """Give ``write`` each table's typed records, and the schema to commit with them."""
-    shapes = paged.shapes_of(records)
-
-    def type_and_write(described: PagedTable) -> None:
-        table = _table(warehouse, described.name)
-        stored = table.progress.get(RECORD_SCHEMA)
-        fields = paged.record_fields(described, shapes[described.name], stored and T.StructType.fromJson(stored))
-        write(described, table, paged.typed_rows(records, described, fields), {RECORD_SCHEMA: fields.jsonValue()})
-
-    concurrently(warehouse.spark, type_and_write, tables)
-
-
-def _table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(*name.split(".", 1))

@@ -8,9 +8,19 @@ from ingestlib.jobs.helpdesk.expected_sql import (
     TICKETS_SYNC_LATEST,
     USABLE_TICKET_ROWS,
 )
-from ingestlib.jobs.maps.expected_sql import PLACE_HISTORY
+from ingestlib.jobs.maps.expected_sql import APPENDED_ROUTES, PLACE_HISTORY, PLACES_BY_DESTINATION
 from ingestlib.jobs.payments.expected_sql import LAST_PAYMENT_DELIVERIES
-from ingestlib.jobs.sql_snippets import OPTIONAL_MILLISECONDS, instant, json_id, json_integer, page_records
+from ingestlib.jobs.sql_snippets import (
+    OPTIONAL_MILLISECONDS,
+    cut_number,
+    instant,
+    json_boolean,
+    json_id,
+    json_integer,
+    page_records,
+    slug,
+    utc,
+)
 
 _LIST_PATH = """CASE source_name WHEN 'code' THEN '$' WHEN 'payments' THEN '/data' WHEN 'desk' THEN '/' || resource
     WHEN 'people' THEN '/results' END"""
@@ -114,7 +124,98 @@ CALL_OUTCOMES = f"""
         )
     ) GROUP BY source_name, resource"""
 
+_LENIENT_ID = f"""if(json_type(r, '$.id') = 'VARCHAR' AND regexp_matches(r ->> 'id', '^[^.]*[eE]'), NULL,
+    coalesce({cut_number("r -> 'id'")}, ({json_boolean("r -> 'id'")})::BIGINT))"""
+
+MATRIX_RECORD_COUNTS = f"""
+    WITH records AS (
+        SELECT *, {_LENIENT_ID}::VARCHAR AS id, {instant("(r ->> 'updated_at')")} AS updated_at,
+               {slug("split_part(account, '/', 1)")} || '_' || {slug("account[strpos(account, '/') + 1:]")} AS repo
+        FROM ({page_records("source_name = 'code' AND contains(account, '/')")}) WHERE id IS NOT NULL
+    )
+    SELECT 'code.issues' AS source_table, repo || '_issues' AS destination, id AS record_key, 'cdc' AS ingestion_type,
+           count(DISTINCT updated_at) AS row_count
+    FROM records WHERE resource = 'issues' AND updated_at IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'code.reviews', repo || '_reviews_' || parent_number, id, 'append', count(*)
+    FROM records WHERE resource = 'reviews' AND parent_number IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT 'maps.places', destination, place_id, 'snapshot', 1 FROM ({PLACES_BY_DESTINATION})
+    UNION ALL
+    SELECT 'crm.devices', 'devices', record_id, 'cdc', 1 FROM crm_records
+    WHERE object_type = 'devices' AND archived IS NOT TRUE AND record_id IS NOT NULL
+      AND {instant("updated_at", OPTIONAL_MILLISECONDS)} IS NOT NULL GROUP BY record_id"""
+
+
+def _changes(destination: str, result: str, landed: str, key: str, columns: str) -> str:
+    ends = ["2025-03-28", "2025-03-29", "2025-03-30", "2025-03-31", "infinity"]
+    states = " UNION ALL ".join(
+        f"""(WITH {landed} AS (FROM main.{landed} WHERE {utc("fetched_at")} < TIMESTAMP '{end}')
+            SELECT {run}::BIGINT AS run_no, concat_ws(':', {key}) AS record_key, true AS is_there, * FROM ({result}))"""
+        for run, end in enumerate(ends, 1)
+    )
+    differing = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(columns.split()))
+    return f"""(
+        WITH states AS ({states})
+        SELECT run_no, '{destination}' AS destination, record_key,
+               if(a.is_there, if(b.is_there, 'update', 'delete'), 'insert') AS change_type,
+               [name FOR name IN [{differing}] IF name IS NOT NULL AND a.is_there AND b.is_there] AS changed_columns
+        FROM (SELECT * REPLACE (run_no + 1 AS run_no) FROM states WHERE run_no < {len(ends)}) a
+        FULL JOIN states b USING (run_no, record_key)
+        WHERE change_type <> 'update' OR len(changed_columns) > 0)"""
+
+
+_TICKET = "organization_id requester_id assignee_id status priority subject tags"
+_VERSION = f"{_TICKET} valid_to is_current"
+_VERSION_KEY = "ticket_id, epoch(valid_from)::BIGINT"
+_CRM_OBJECT = "created_at updated_at properties associations"
+
+CHANGES_BY_RUN = " UNION ALL ".join(
+    [
+        _changes("tickets", TICKETS_SYNC_LATEST, "ticket_feed", "ticket_id", f"{_TICKET} updated_at"),
+        _changes("tickets_history", TICKETS_SYNC_HISTORY, "ticket_feed", _VERSION_KEY, _VERSION),
+        _changes("crm", CRM_LIVE_OBJECTS, "crm_records", "object_type, record_id", _CRM_OBJECT),
+    ]
+)
+
+_ALL_PAGES = """(
+    SELECT *, 'api_pages' AS landed FROM api_pages UNION ALL SELECT *, 'catalogue_pages' FROM catalogue_pages)"""
+
+DECLARED_FEED_CHECKS = f"""
+    WITH records(landed, source, kind, is_crm, r) AS (
+        SELECT landed, source_name, resource, source_name = 'crm', r
+        FROM ({page_records("true", f"if(source_name = 'crm', '/results', {_LIST_PATH})", _ALL_PAGES)})
+        UNION ALL SELECT 'crm_records', NULL, object_type, true, to_json(c) FROM crm_records c
+        UNION ALL SELECT landed, NULL, NULL, false, r FROM (
+            SELECT 'usage_lines' AS landed, try_cast(line AS JSON) AS r FROM usage_lines WHERE json_type(r) = 'OBJECT'
+            UNION ALL
+            SELECT 'ticket_events', json_object('comment_id', coalesce(child.id, event_id), 'updated_at', updated_at)
+            FROM (SELECT *, unnest(child_events) AS child FROM ticket_events) WHERE child.event_type = 'Comment'
+            UNION ALL SELECT 'geocode_responses', to_json(unnest(results)) FROM geocode_responses WHERE status = 'OK'
+            UNION ALL SELECT 'route_responses', to_json(t) FROM ({APPENDED_ROUTES}) t
+            UNION ALL SELECT 'ticket_feed', to_json(t) FROM ticket_feed t
+            UNION ALL SELECT 'cohort_members', to_json(t) FROM cohort_members t
+            UNION ALL SELECT 'place_snapshots', to_json(t) FROM place_snapshots t
+        )
+    ), checked AS (
+        SELECT table_name, if(is_crm AND {json_boolean("r -> 'archived'")}, 'deletes', 'records') AS feed,
+               [coalesce(r ->> ('/' || replace(path, '.', '/')), '') = '' FOR path IN primary_keys] AS no_key,
+               if(feed = 'deletes', concat(r ->> 'archived_at', r ->> 'updated_at'),
+                  coalesce(r ->> ('/' || replace(cursor_field, '.', '/')), '')) = '' AS no_cursor
+        FROM source_tables JOIN records ON landed = landed_in
+        WHERE coalesce(source = source_name, true) AND coalesce(kind = resource, true)
+    )
+    SELECT table_name, feed, count(no_cursor) AS record_count,
+           count(*) FILTER (list_bool_or(no_key) AND ingestion_type <> 'append') AS missing_keys,
+           count(*) FILTER (no_cursor AND ingestion_type NOT IN ('append', 'snapshot')) AS missing_cursors,
+           if(missing_keys + missing_cursors = 0, 'PASSED', 'FAILED') AS status
+    FROM (SELECT *, unnest(['records', 'deletes']) AS feed FROM source_tables)
+    LEFT JOIN checked USING (table_name, feed)
+    WHERE feed = 'records' OR ingestion_type = 'cdc_with_deletes' GROUP BY table_name, feed"""
+
 BY_JOB = {
+    "matrix_spec_run": MATRIX_RECORD_COUNTS,
+    "scheduled_runs_change_feed": CHANGES_BY_RUN,
+    "source_contract_report": DECLARED_FEED_CHECKS,
     "unpack_envelopes": UNPACKED_RECORDS,
     "next_cursors": NEXT_CURSORS,
     "people_across_sources": PEOPLE_ACROSS_SOURCES,

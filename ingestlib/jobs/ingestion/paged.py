@@ -1,83 +1,101 @@
-"""The catalogue's paged tables as typed rows, in the nested schema that their records have.
+"""The catalogue's paged tables as typed rows, in their declared schemas.
 
-A value that does not fit its field is kept in the row's ``misfits``, so only records without a key
-go to the quarantine.
+Nothing that was sent is lost: a value that does not fit its field is kept in the row's ``misfits``, and a
+field that is not declared in its ``other_fields``. A row's columns never depend on what else has landed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestlib.functions.convert import exact_integer, only_boolean, to_timestamp
-from ingestlib.functions.json_values import Json
-from ingestlib.jobs.ingestion.catalogue import CHANGED_AT, FREE_FORM_KEYS, MISFITS, PagedTable
-from ingestlib.jobs.ingestion.pages import ANY_ENVELOPE
+from ingestlib.functions.convert import only_boolean, to_timestamp
+from ingestlib.functions.instants import ISO_LOOSE, ISO_SECONDS, utc_instant
+from ingestlib.functions.sql import literal
+from ingestlib.jobs.codehost.records import lifted_commit_fields
+from ingestlib.jobs.ingestion.catalogue import CHANGED_AT, MISFITS, PagedTable
+from ingestlib.jobs.ingestion.pages import ENVELOPES
 from ingestlib.operators import envelopes
 from ingestlib.operators.changes import flag_keyless
-from ingestlib.operators.conform import PARSED, VIOLATIONS, RecordSchema, conform, with_field
-from ingestlib.operators.discovery import Shape, discover
+from ingestlib.operators.conform import DOCUMENT, PARSED, VIOLATIONS, RecordSchema, conform, json_key, with_field
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON
 from ingestlib.operators.joins import lookup
-from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON, accepted
+from ingestlib.operators.rejects import accepted
+from ingestlib.operators.reshape import split_account
 
-_TABLE_NAME = "concat(source_name, '.', resource)"
+OTHER_FIELDS = "other_fields"
+TABLE_NAME = "concat(source_name, '.', resource)"
+SERVICE_ENVELOPE = envelopes.envelope_by("source_name", {**ENVELOPES, "crm": ENVELOPES["people"]})
+
+# What some tables are answered with when it is not their service's envelope.
 _OWN_ENVELOPES = {
-    "code.users": envelopes.lone_record(),
+    "code.users": f"if({DOCUMENT['id'].is_present}, {envelopes.lone_record()}, NULL)",
     **dict.fromkeys(("people.cohorts", "example.my_table", "example.your_table"), envelopes.bare_list()),
 }
-_ENVELOPE = envelopes.envelope_by(_TABLE_NAME, _OWN_ENVELOPES, otherwise=ANY_ENVELOPE)
-_LOSSLESS_RULES = {"<bigint>": exact_integer, "<boolean>": only_boolean}
-_OWN_COLUMNS = ("account", *PAGE_ORDER, PARSED, REJECT_REASON, RAW_RECORD, VIOLATIONS, MISFITS, CHANGED_AT)
-
-
-def pages_of(pages: DataFrame, tables: Sequence[PagedTable]) -> DataFrame:
-    """The pages of some tables."""
-    resources = pages.where(F.col("resource").isin(*{table.resource for table in tables}))
-    return resources.where(F.expr(_TABLE_NAME).isin(*(table.name for table in tables)))
-
-
-def records_of(pages: DataFrame) -> DataFrame:
-    """The pages' parsed records, each with its ``table_name`` and ``account``."""
-    named = pages.withColumn("table_name", F.expr(_TABLE_NAME))
-    return envelopes.unpack_pages(named, _ENVELOPE, ["table_name", "account"])
-
-
-def newest_listings(pages: DataFrame) -> DataFrame:
-    """The last complete listing of each ``table_name`` and account."""
-    listings = envelopes.listing_status(pages, f"{_ENVELOPE} IS NOT NULL")
-    return envelopes.newest_complete(listings).withColumn("table_name", F.expr(_TABLE_NAME))
-
-
-def listed_records(pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """``records_of`` the pages of some listings."""
-    return records_of(lookup(pages, listings, envelopes.LISTING, "semi"))
-
-
-def shapes_of(records: DataFrame) -> dict[str, Shape]:
-    """The shape of each table's records."""
-    return discover(accepted(records), RECORD, "table_name", FREE_FORM_KEYS)
-
-
-def record_fields(table: PagedTable, shape: Shape, known: T.StructType | None = None) -> T.StructType:
-    """The ``known`` fields, or at first the table's keys, and then whatever else the records have."""
-    if known is None:
-        known = T.StructType()
-        for key in table.keys:
-            is_integer = shape.members.get(key, Shape()).usual_kind() == "number"
-            known = with_field(known, key, T.LongType() if is_integer else T.StringType())
-    return shape.struct(known, _OWN_COLUMNS)
-
-
-def typed_rows(records: DataFrame, table: PagedTable, fields: T.StructType) -> DataFrame:
-    """One table's records with these fields and, if it has a cursor, that as the time ``changed_at``."""
-    own = records.where(F.col("table_name") == table.name).drop("table_name")
-    rows = conform(own, RECORD, RecordSchema(fields, _LOSSLESS_RULES)).withColumnRenamed(VIOLATIONS, MISFITS)
+_ENVELOPE = f"coalesce({SERVICE_ENVELOPE}, {envelopes.envelope_by(TABLE_NAME, _OWN_ENVELOPES)})"
+CRM_RECORD = RecordSchema(
+    """record_id string, created_at string, updated_at string, archived boolean, archived_at string,
+    properties string, associations string""",
+    rules={"archived": only_boolean},
+    checked=(),
+)
+
+
+def pages_of(pages: DataFrame, source_name: str, resource: str) -> DataFrame:
+    """The pages of one table."""
+    return pages.where((F.col("source_name") == source_name) & (F.col("resource") == resource))
+
+
+def records_of(pages: DataFrame, carried: Sequence[str] = (), envelope: str = _ENVELOPE) -> DataFrame:
+    """The pages' parsed records, each with its ``table_name`` and the ``carried`` columns of its page."""
+    named = pages.withColumn("table_name", F.expr(TABLE_NAME))
+    return envelopes.unpack_pages(named, envelope, ["table_name", *carried])
+
+
+def record_schema(table: PagedTable) -> RecordSchema:
+    """The declared fields. One that is named like a column of the delivery gets an underscore appended."""
+    struct = T.StructType()
+    for declared in T.StructType.fromDDL(table.fields):
+        struct = with_field(struct, declared.name, declared.dataType, ("account", *PAGE_ORDER))
+    return RecordSchema(struct)
+
+
+def typed_rows(pages: DataFrame, table: PagedTable) -> DataFrame:
+    """A table's records with their parent's keys; of a snapshot table, each account's last complete listing.
+
+    If the table has a cursor, its time is ``changed_at``. Records without a key are marked.
+    """
+    own = pages_of(pages, table.source_name, table.resource)
+    if table.mode == "snapshot":
+        complete = envelopes.newest_complete(envelopes.listing_status(own, f"{_ENVELOPE} IS NOT NULL"))
+        own = lookup(own, complete, envelopes.LISTING, "semi")
+    schema = record_schema(table)
+    declared = ", ".join(literal(json_key(each)) for each in schema.struct)
+    others = f"map_filter({RECORD.read_as('map<string, string>')}, (name, _) -> name NOT IN ({declared}))"
+    rows = conform(records_of(own, ["account", "parent_number"]), RECORD, schema).withColumnRenamed(VIOLATIONS, MISFITS)
+    rows = rows.withColumns({OTHER_FIELDS: F.expr(others), **_derived_columns(table)})
+    return flag_keyless(rows, table.keys, RECORD_JSON).drop(PARSED, "table_name", "parent_number")
+
+
+def crm_records(pages: DataFrame) -> DataFrame:
+    """The objects in the CRM's pages as ``crm_records`` would hold them, but placed by page and position."""
+    records = accepted(records_of(pages.where("source_name = 'crm'"), ["resource"]))
+    return conform(records, RECORD, CRM_RECORD).withColumnRenamed("resource", "object_type").drop(PARSED, "table_name")
+
+
+def _derived_columns(table: PagedTable) -> dict[str, Column]:
+    columns = {}
+    if table.source_name == "code":
+        columns |= split_account()
+    if table.name == "code.reviews":
+        columns["pull_number"] = F.col("parent_number")
+    if table.name == "code.commits":
+        columns |= lifted_commit_fields()
     if table.cursor:
-        cursor = reduce(Json.__getitem__, table.cursor.split("."), RECORD)
-        rows = rows.withColumn(CHANGED_AT, F.expr(to_timestamp(cursor)))
-    return flag_keyless(rows, table.keys, RECORD_JSON).drop(PARSED)
+        cursor, layout = RECORD.at(table.cursor), ISO_LOOSE if table.source_name == "people" else ISO_SECONDS
+        in_seconds = table.source_name == "payments"
+        columns[CHANGED_AT] = F.expr(to_timestamp(cursor)) if in_seconds else utc_instant(F.expr(cursor.text), layout)
+    return columns

@@ -118,14 +118,10 @@ def next_cursors(
         .groupBy(CURSOR_KEY)
         .agg(F.count("page_id").alias("record_count"), F.coalesce(*choices).alias("next_cursor"))
     )
-
-    def keeping_stored(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return reached
-        both = lookup(reached, stored.selectExpr(*CURSOR_KEY, "next_cursor AS stored_cursor"), CURSOR_KEY)
-        return both.withColumn("next_cursor", F.coalesce("next_cursor", "stored_cursor")).drop("stored_cursor")
-
     table = warehouse_for(spark, warehouse).table("cursors")
+    if table.exists():
+        both = lookup(reached, table.read().selectExpr(*CURSOR_KEY, "next_cursor AS stored_cursor"), CURSOR_KEY)
+        reached = both.withColumn("next_cursor", F.coalesce("next_cursor", "stored_cursor")).drop("stored_cursor")
     with cached(reached):
-        table.merge(reached, CURSOR_KEY, keeping_stored)
+        table.replace_groups(reached, reached.select(CURSOR_KEY))
     return table.read()

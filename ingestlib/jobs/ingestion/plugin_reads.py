@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ingestlib.functions.instants import utc_instant
 from ingestlib.sinks import writers
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
-from ingestlib.sources.landed_connector import LandedFeeds
+from ingestlib.sources.base import Request
+from ingestlib.sources.landed_connector import BATCH_ROWS, LandedFeeds
 from ingestlib.sources.plugin import ConnectorSource
 from ingestlib.streaming.flows import sync
 
@@ -18,19 +19,22 @@ def source_plugin_batch_read(
 ) -> DataFrame:
     """Read the usable ticket rows that a connector serves for these options, each stored row once."""
     source = ConnectorSource(spark, LandedFeeds, {"landing": landing})
-    tickets = source.read("tickets", {"start_date": start_date, "status": status})
+    tickets = source.read(Request("tickets", {"start_date": start_date, "status": status}))
     shown = ("row_id", "ticket_id", "status", "priority", "via.channel", "tags")
     timed = tickets.select(*shown, utc_instant("updated_at").alias("updated_at"))
     return timed.where("ticket_id IS NOT NULL AND updated_at IS NOT NULL").distinct()
 
 
-def source_plugin_stream_read(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+def source_plugin_stream_read(
+    spark: SparkSession, landing: str, warehouse: Warehouse | None = None, *, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Stream a connector's upserts and deletes of deals, in bounded batches, into the log ``deal_changes``."""
     source = ConnectorSource(spark, LandedFeeds, {"landing": landing})
     table = warehouse_for(spark, warehouse).table("deal_changes")
 
     def flow(name: str) -> DataFrame:
-        deals = source.stream("deals", {"progress_file": f"{table.checkpoint}-{name}.json"}, deletes=name == "delete")
+        options = {"progress_file": f"{table.checkpoint}-{name}.json", "batch_rows": str(batch_rows)}
+        deals = source.stream(Request("deals", options), deletes=name == "delete")
         return deals.select("row_id", F.lit(name).alias("flow"), "record_id", F.col("updated_at").alias("cursor_text"))
 
     return sync(flow("upsert").union(flow("delete")), table, writers.append, self_paced=True)

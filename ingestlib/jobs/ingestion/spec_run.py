@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ingestlib.jobs.crm import feeds as crm
-from ingestlib.jobs.crm.typed_tables import typed_objects
-from ingestlib.jobs.ingestion import paged
-from ingestlib.jobs.ingestion.catalogue import CRM_TABLES, LANDED_TABLES, MISFITS, PAGED_TABLES, PagedTable
-from ingestlib.jobs.ingestion.catalogue_sync import crm_schemas
-from ingestlib.operators.conform import VIOLATIONS
+from ingestlib.jobs.ingestion.catalogue_source import catalogue_source
+from ingestlib.jobs.ingestion.paged import pages_of
+from ingestlib.jobs.maps.search import SEARCH_OPTIONS, town_searches
+from ingestlib.operators.reshape import split_account
 from ingestlib.plans.ingest import ingest
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
-from ingestlib.sources.base import LandedSource, LandedTable, TableInfo
+from ingestlib.sources.base import DESTINATION
 from ingestlib.sources.landing import read_table
 
-_CRM_RECORDS = LandedTable("crm_records", TableInfo.of(crm.CRM_CHANGES, with_deletes=True), crm.upserts, crm.deletes)
+_RECORD_KEYS = {"code.issues": "id", "code.reviews": "id", "maps.places": "place_id", "crm.devices": "record_id"}
 
 
 def _table(source_table: str, destination_table: str, **configuration: Any) -> dict:
@@ -52,37 +51,42 @@ def ingest_spec_run(
     return ingest(spark, spec, source, warehouse_for(spark, warehouse), full_refresh=full_refresh)
 
 
-def catalogue_source(spark: SparkSession, landing: str) -> LandedSource:
-    """Serves every table of the catalogue, like ``code.issues``, and three landed tables under their own names."""
-    tables = {
-        "ticket_feed": LANDED_TABLES["desk.tickets"],
-        "crm_records": _CRM_RECORDS,
-        "place_snapshots": LANDED_TABLES["maps.places"],
-        **LANDED_TABLES,
-        **{each.name: _paged_table(spark, landing, each) for each in PAGED_TABLES},
-        **{f"crm.{name}": _crm_table(spark, landing, name) for name in CRM_TABLES},
-    }
-    return LandedSource(spark, landing, tables)
-
-
-def _paged_table(spark: SparkSession, landing: str, table: PagedTable) -> LandedTable:
-    def records(pages: DataFrame) -> DataFrame:
-        own = paged.pages_of(pages, [table])
-        if table.mode == "snapshot":
-            return paged.listed_records(own, paged.newest_listings(own))
-        return paged.records_of(own)
-
-    def rows(pages: DataFrame) -> DataFrame:
-        shape = paged.shapes_of(records(read_table(spark, landing, "api_pages")))[table.name]
-        return paged.typed_rows(records(pages), table, paged.record_fields(table, shape))
+def matrix_spec(spark: SparkSession, landing: str) -> dict[str, Any]:
+    """A spec with a destination per repository, per reviewed pull request and per town search, and the devices."""
+    pages = read_table(spark, landing, "api_pages").where("contains(account, '/')")
+    owner, repo = split_account().values()
+    repository = [owner.alias("owner"), repo.alias("repo")]
+    reviewed = pages_of(pages, "code", "reviews").select(*repository, F.col("parent_number").alias("pull_number"))
+    towns = town_searches(read_table(spark, landing, "place_searches"))
+    matrices = [
+        {
+            "source_table": "code.issues",
+            "parameters": pages_of(pages, "code", "issues").select(repository).distinct(),
+            "common_config": {"state": "all", "scd_type": "SCD_TYPE_2", "primary_keys": ["id"]},
+            "destination": {"table_template": "{owner_slug}_{repo_slug}_issues"},
+        },
+        {
+            "source_table": "code.reviews",
+            "parameters": reviewed.dropna().distinct(),
+            "destination": {"table_template": "{owner_slug}_{repo_slug}_reviews_{pull_number}"},
+        },
+        {"source_table": "maps.places", "parameters": towns.select(DESTINATION, *SEARCH_OPTIONS)},
+    ]
+    return {"objects": [*({"matrix": matrix} for matrix in matrices), _table("crm.devices", "devices")]}
 
-    return LandedTable("api_pages", table.info, rows)
 
+def matrix_spec_run(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ingest the ``matrix_spec``, and count the stored rows of each destination and record."""
+    warehouse = warehouse_for(spark, warehouse)
 
-def _crm_table(spark: SparkSession, landing: str, object_type: str) -> LandedTable:
-    def typed(changes: DataFrame) -> DataFrame:
-        properties = crm_schemas(spark, landing)[object_type]
-        return typed_objects(changes, object_type, properties).withColumnRenamed(VIOLATIONS, MISFITS)
+    def counted(table: str, source_table: str, ingestion_type: str) -> DataFrame:
+        rows = warehouse.table(table).read()
+        return rows.groupBy(
+            F.lit(source_table).alias("source_table"),
+            (F.col(DESTINATION) if DESTINATION in rows.columns else F.lit(table)).alias(DESTINATION),
+            F.col(_RECORD_KEYS[source_table]).cast("string").alias("record_key"),
+            F.lit(ingestion_type).alias("ingestion_type"),
+        ).agg(F.expr("count(*) AS row_count"))
 
-    info = replace(_CRM_RECORDS.info, mode=CRM_TABLES[object_type])
-    return LandedTable("crm_records", info, lambda raw: typed(crm.upserts(raw)), lambda raw: typed(crm.deletes(raw)))
+    report = ingest_spec_run(spark, landing, warehouse, spec=matrix_spec(spark, landing))
+    return reduce(DataFrame.union, (counted(*row[:3]) for row in report.collect()))

@@ -26,6 +26,7 @@ from ingestlib.jobs.maps.search import (
     places_nearby_search,
     places_text_search,
     search_center_lookup,
+    typed_addresses_geocode,
 )
 from ingestlib.jobs.maps.silver import (
     distance_matrix_flattened,
@@ -84,4 +85,5 @@ __all__ = [
     "top_rated_places",
     "top_rated_within_5km",
     "travel_analysis",
+    "typed_addresses_geocode",
 ]

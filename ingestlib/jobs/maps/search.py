@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ingestlib.functions.geo import is_located
 from ingestlib.functions.text import folded, option_list, words
@@ -15,17 +16,21 @@ from ingestlib.operators import search
 from ingestlib.operators.changes import one_per_key
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import top_per_key
-from ingestlib.operators.rejects import accepted, flag, rejected
+from ingestlib.operators.rejects import REJECT_REASON, accepted, flag, rejected
 from ingestlib.operators.spatial import best_within
 from ingestlib.plans import matrix
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.sources.landing import read_table
-from ingestlib.workspace import cached
+from ingestlib.sources.schemas import LANDING_SCHEMAS
+from ingestlib.workspace import cached, materialize
 
 # A search keeps three pages of at most twenty places.
 PAGES, MAX_PAGE_SIZE = 3, 20
 RESULT_LIMIT = f"{PAGES} * if(max_result_count BETWEEN 1 AND {MAX_PAGE_SIZE}, max_result_count, {MAX_PAGE_SIZE})"
 
+SEARCH_OPTIONS = """location_address latitude longitude radius included_types excluded_types rank_preference text_query
+    included_type min_rating open_now max_result_count""".split()
+
 NEARBY_FAULTS = {
     "address_and_coordinates": "location_address IS NOT NULL AND coalesce(latitude, longitude) IS NOT NULL",
     "no_location": "location_address IS NULL AND (latitude IS NULL OR longitude IS NULL)",
@@ -102,16 +107,21 @@ def places_nearby_search(spark: SparkSession, landing: str, warehouse: Warehouse
 
 
 def places_text_search(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Answer the text searches in ``text_results``: the places that hold every word and pass the filters.
-
-    Searches with equal words and filters are answered once. Faulty ones go to the quarantine.
-    """
+    """Answer the text searches in ``text_results``; faulty searches go to its quarantine."""
     table = warehouse_for(spark, warehouse).table("text_results")
     configured = flag(read_table(spark, landing, "place_searches").where("text_query IS NOT NULL"), TEXT_FAULTS)
     table.quarantine.overwrite(rejected(configured))
+    table.overwrite(matching_places(spark, landing, accepted(configured)))
+    return table.read()
 
+
+def matching_places(spark: SparkSession, landing: str, searches: DataFrame) -> DataFrame:
+    """The places that each text search keeps, which hold every word and pass the filters: ``score``, ``result_rank``.
+
+    Searches with equal words and filters are answered once.
+    """
     question = ["terms", "included_type", "min_rating", "open_only"]
-    searches = accepted(configured).withColumns(
+    searches = searches.withColumns(
         {"terms": F.sort_array(F.array_distinct(words("text_query"))), "open_only": F.expr("open_now <=> true")}
     )
     filtered = ("types", "rating", "current_opening_hours.open_now AS is_open", "user_rating_count")
@@ -123,8 +133,40 @@ def places_text_search(spark: SparkSession, landing: str, warehouse: Warehouse |
     order = [F.desc("score"), F.desc("user_rating_count"), "place_id"]
     best = top_per_key(matches, question, order, PAGES * MAX_PAGE_SIZE, "result_rank")
     kept = lookup(searches, best, question, "inner").where(f"result_rank <= {RESULT_LIMIT}")
-    table.overwrite(kept.select("search_id", "place_id", "score", "result_rank"))
-    return table.read()
+    return kept.select("search_id", "place_id", "score", "result_rank")
+
+
+def searched_places(spark: SparkSession, landing: str, sets: DataFrame) -> DataFrame:
+    """Each ``destination`` of some sets of ``SEARCH_OPTIONS`` with the whole places that any of its searches keeps.
+
+    Raises ValueError for a set whose options are of the wrong type, incomplete or contradictory.
+    """
+    declared = StructType.fromDDL(LANDING_SCHEMAS["place_searches"])
+    given = sets.withColumns({name: F.lit(None) for name in SEARCH_OPTIONS if name not in sets.columns})
+    typed = {name: F.col(name).try_cast(declared[name].dataType) for name in SEARCH_OPTIONS}
+    misfits = {f"invalid_{name}": value.isNull() & F.isnotnull(name) for name, value in typed.items()}
+    faults = TEXT_FAULTS | {name: f"text_query IS NULL AND {fault}" for name, fault in NEARBY_FAULTS.items()}
+    checked = flag(flag(given, misfits).withColumns(typed), faults)
+    numbered = checked.withColumn("search_id", F.monotonically_increasing_id())
+    searches, fault = materialize(numbered, F.min(REJECT_REASON))
+    if fault:
+        raise ValueError(f"A search for places is faulty: {fault}.")
+
+    circles = searches.where("text_query IS NULL")
+    centred = with_centres(spark, landing, circles.where("location_address IS NOT NULL")).select(searches.columns)
+    nearby = nearby_places(spark, landing, centred.union(circles.where("location_address IS NULL")))
+    matching = matching_places(spark, landing, searches.where("text_query IS NOT NULL"))
+    found = nearby.unionByName(matching, allowMissingColumns=True).join(searches, "search_id")
+    kept = found.select("destination", "place_id").distinct()
+    return lookup(kept, current_places(spark, landing), ["place_id"], "inner")
+
+
+def town_searches(searches: DataFrame) -> DataFrame:
+    """The searches around an address, each with the ``destination`` that its template names."""
+    fallback = F.expr("concat('places_', search_id)")
+    name = matrix.destination_name(F.col("table_template"), ["location_address", "included_types"], fallback)
+    around_address = searches.where("location_address IS NOT NULL AND radius IS NOT NULL")
+    return around_address.where("latitude IS NULL AND longitude IS NULL AND text_query IS NULL").select("*", name)
 
 
 def search_center_lookup(spark: SparkSession, landing: str) -> DataFrame:
@@ -149,13 +191,7 @@ def places_matrix_fan_out(
     """
     warehouse = warehouse_for(spark, warehouse)
     configured = read_table(spark, landing, "place_searches") if searches is None else searches
-    fallback = F.expr("concat('places_', search_id)")
-    towns = (
-        matrix.with_common_options(configured, common or {})
-        .where("location_address IS NOT NULL AND radius IS NOT NULL")
-        .where("latitude IS NULL AND longitude IS NULL AND text_query IS NULL")
-        .select("*", matrix.destination_name(F.col("table_template"), ["location_address", "included_types"], fallback))
-    )
+    towns = town_searches(matrix.with_common_options(configured, common or {}))
     destinations = matrix.Destinations(warehouse, "nearby_places")
     with cached(with_centres(spark, landing, towns)) as centred:
         warehouse.replace("unlocated_searches", centred.where("outcome <> 'found'"))
@@ -173,38 +209,39 @@ def places_matrix_fan_out(
 
 
 def free_text_geocode(spark: SparkSession, landing: str) -> DataFrame:
-    """Resolve each search's address, even if incomplete or misspelled, to the best matching known location.
+    """Resolve each search's address, even if incomplete or misspelled, to the best matching known location."""
+    searches = read_table(spark, landing, "place_searches").where("location_address IS NOT NULL")
+    return with_best_location(spark, landing, searches.select("search_id", "location_address"), "location_address")
+
+
+def typed_addresses_geocode(spark: SparkSession, landing: str) -> DataFrame:
+    """Resolve addresses as people type them, with slips and stray words, to the best matching known location."""
+    return with_best_location(spark, landing, read_table(spark, landing, "address_queries"), "address")
+
 
-    Words are first corrected against the vocabulary of known addresses. Of the locations with the
-    rarest corrected word, the one wins that has most of the words, and then the fewest others.
-    ``similarity`` is the share of both sides' words that they have in common. An address without
-    any recognisable word stays, with NULLs.
+def with_best_location(spark: SparkSession, landing: str, rows: DataFrame, address: str) -> DataFrame:
+    """Add the geocoded location that matches the column ``address`` best, and their ``similarity``.
+
+    Words are first corrected against the vocabulary of known addresses. Of all locations the one wins
+    that has most of the words, then the longest of them, then the fewest others. ``similarity`` is the share
+    of both sides' words that they have in common. An address without any recognisable word stays, with NULLs.
     """
     located = geocodes(spark, landing, "formatted_address", *GEOCODE_LOCATION).where(is_located())
-    locations = located.withColumn("words", F.array_distinct(words("formatted_address")))
-    searches = (
-        read_table(spark, landing, "place_searches")
-        .where("location_address IS NOT NULL")
-        .select(
-            "search_id", "location_address", F.sort_array(F.array_distinct(words("location_address"))).alias("asked")
-        )
-    )
-    asked_words = searches.select("asked").distinct().withColumn("word", F.explode("asked"))
-    corrected = (
+    locations, _ = materialize(located.withColumn("words", _address_words("formatted_address")))
+    asking = rows.withColumn("_asked", _address_words(address))
+    asked_words = asking.select("_asked").distinct().withColumn("word", F.explode("_asked"))
+    corrected, _ = materialize(
         lookup(asked_words, search.corrections(asked_words, search.word_frequencies(locations)), ["word"], "inner")
-        .groupBy("asked")
+        .groupBy("_asked")
         .agg(F.expr("sort_array(collect_set(known)) AS terms"))
     )
-    candidates = search.match_rarest_word(corrected.select("terms").distinct(), locations).withColumns(
-        {"shared": F.expr("size(array_intersect(terms, words))"), "words": F.size("words")}
-    )
-    best = one_per_key(candidates, ["terms"], [F.expr("-shared"), "words", "place_id"], first=True)
-    return lookup(lookup(searches, corrected, ["asked"]), best, ["terms"]).selectExpr(
-        "search_id",
-        "location_address",
-        "place_id",
-        "formatted_address",
-        "latitude",
-        "longitude",
-        "shared / (size(asked) + words - shared) AS similarity",
-    )
+    ties = [-F.length(F.array_join("shared", "")), F.size("words"), "place_id"]
+    best = search.best_overlap(corrected.select("terms").distinct(), locations, ties)
+    location = ("place_id", "formatted_address", "latitude", "longitude")
+    similarity = F.expr("array_size(shared) / (size(_asked) + size(words) - size(shared)) AS similarity")
+    return lookup(lookup(asking, corrected, ["_asked"]), best, ["terms"]).select(*rows.columns, *location, similarity)
+
+
+def _address_words(column: str) -> Column:
+    """Going through capitals spells a sharp s as people without one type it."""
+    return F.sort_array(F.array_distinct(words(F.upper(column))))

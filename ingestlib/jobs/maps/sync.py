@@ -49,11 +49,10 @@ def places_snapshot_diff(spark: SparkSession, landing: str, warehouse: Warehouse
 
 def geocode_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each geocoded place's latest nested result in ``geocodes``, with the number of results that named it."""
-    changes = raw.geocode_changes(
-        stream_table(spark, landing, "geocode_responses")
-    ).selectExpr("*", "1L AS result_count")
+    results = raw.geocode_changes(stream_table(spark, landing, "geocode_responses"))
+    changes = results.selectExpr("*", "1L AS result_count")
     writer = writers.upsert_latest(raw.GEOCODE_CHANGES, totals=["result_count"])
-    geocodes = sync(changes, warehouse_for(spark, warehouse).table("geocodes"), writer)
+    geocodes = sync(changes, warehouse_for(spark, warehouse).table("geocodes"), writer, numbered_by="request_id")
     answer = ("place_id", "request_id", "asked_address", "formatted_address")
     return geocodes.selectExpr(*answer, *raw.GEOCODE_LOCATION, "result_count")
 
@@ -61,7 +60,7 @@ def geocode_sync(spark: SparkSession, landing: str, warehouse: Warehouse | None
 def route_matrix_append(spark: SparkSession, landing: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unroll distance matrices into ``routes``, one row per origin and destination; failed answers are quarantined."""
     elements = raw.route_elements(stream_table(spark, landing, "route_responses"))
-    stored = sync(elements, warehouse_for(spark, warehouse).table("routes"), writers.append)
+    stored = sync(elements, warehouse_for(spark, warehouse).table("routes"), writers.append, numbered_by="request_id")
     measures = {
         "distance_meters": "distance.value",
         "duration_seconds": "duration.value",

@@ -10,6 +10,7 @@ from ingestlib.jobs.sql_snippets import (
     json_list,
     json_string,
     page_records,
+    utc,
 )
 
 _LAST_DELIVERY = "created DESC, page_id DESC, position DESC"
@@ -30,13 +31,13 @@ CHARGES = f"""
     {first_per("id", _LAST_DELIVERY)}"""
 
 
-def _last_deliveries(condition: str) -> str:
+def _last_deliveries(condition: str, pages: str = "api_pages") -> str:
     return f"""
         SELECT *, count(*) OVER (PARTITION BY resource, id) AS delivery_count
         FROM (
             SELECT *, {json_string("r -> 'id'")} AS id, {json_integer("r -> 'created'")} AS created,
                    r ->> 'status' AS status, {json_boolean("r -> 'deleted'")} IS TRUE AS is_deleted
-            FROM ({page_records(condition, "'/data'")})
+            FROM ({page_records(condition, "'/data'", pages)})
         ) WHERE id IS NOT NULL AND created IS NOT NULL {first_per("resource, id", _LAST_DELIVERY)}"""
 
 
@@ -69,7 +70,26 @@ NET_REVENUE = f"""
     ) USING (id)
     WHERE status = 'succeeded' GROUP BY 1, 2, 3, 4"""
 
+CAUGHT_UP_STATES = f"""
+    WITH winners AS ({_last_deliveries("source_name = 'payments'", "catalogue_pages")}),
+    listed AS (
+        SELECT resource, id, {utc("fetched_at")} AS state_at, NULL::VARCHAR AS event_id, status, is_deleted
+        FROM winners WHERE resource <> 'events'
+    ), states AS (
+        FROM listed UNION ALL
+        SELECT (o ->> 'object') || 's', o ->> 'id', make_timestamp(created * 1000000), id, o ->> 'status',
+               {json_boolean("o -> 'deleted'")} IS TRUE
+        FROM (SELECT *, r -> '$.data.object' AS o FROM winners WHERE resource = 'events')
+        WHERE json_type(o, '$.id') = 'VARCHAR' AND json_type(o, '$.object') = 'VARCHAR'
+    )
+    SELECT s.*, CASE WHEN l.state_at IS NULL THEN 'unlisted'
+                     WHEN s.status IS DISTINCT FROM l.status OR s.is_deleted <> l.is_deleted THEN 'changed'
+                     ELSE 'same' END AS outcome
+    FROM (FROM states {first_per("resource, id", "state_at DESC, event_id DESC NULLS LAST")}) s
+    LEFT JOIN listed l USING (resource, id)"""
+
 BY_JOB = {
+    "payments_event_catch_up": CAUGHT_UP_STATES,
     "charges_sync": CHARGES,
     "payments_all_objects_sync": PAYMENT_OBJECTS,
     "invoice_lines_sync": INVOICE_LINES,

@@ -45,17 +45,17 @@ INVOICE = RecordSchema(
 )
 
 
-def changes_of(pages: DataFrame, schema: RecordSchema) -> DataFrame:
+def changes_of(pages: DataFrame, schema: RecordSchema, *carried: str) -> DataFrame:
     """The pages' records, still with their parsed ``RECORD``; those without id or creation time are marked."""
-    records = typed_records(pages, list_under("data"), schema, ["resource", "account"])
+    records = typed_records(pages, list_under("data"), schema, ["resource", "account", *carried])
     return flag_unusable(records, PAYMENT_CHANGES, RECORD_JSON)
 
 
-def object_changes(pages: DataFrame, fields: str) -> DataFrame:
+def object_changes(pages: DataFrame, fields: str, *carried: str) -> DataFrame:
     """Objects of any kind with their id, creation time and further ``fields``, of which nothing is checked."""
     rules = {"<bigint>": only_integer, "<boolean>": only_boolean, "id": only_string}
     schema = RecordSchema(f"id string, created bigint, {fields}", rules, checked=())
-    return changes_of(pages.where("source_name = 'payments'"), schema)
+    return changes_of(pages.where("source_name = 'payments'"), schema, *carried)
 
 
 def charge_changes(pages: DataFrame) -> DataFrame:

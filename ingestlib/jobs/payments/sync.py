@@ -42,7 +42,8 @@ def payments_all_objects_sync(spark: SparkSession, landing: str, warehouse: Ware
     derived = {"is_deleted": "deleted <=> true", "delivery_count": "1L", "record_json": RECORD_JSON}
     changes = flatten(delivered, "*", derived).drop(PARSED, "deleted")
     writer = writers.upsert_latest(PAYMENT_CHANGES, totals=["delivery_count"])
-    objects = sync_by_value(changes, "resource", "created", warehouse_for(spark, warehouse).schema("payments"), writer)
+    payments = warehouse_for(spark, warehouse).schema("payments")
+    objects = sync_by_value(changes, "resource", "created", payments, writer, numbered_by="page_id")
     return objects.select("resource", "id", "account", "created", "status", "is_deleted", "page_id", "delivery_count")
 
 

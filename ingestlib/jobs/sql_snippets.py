@@ -64,16 +64,21 @@ def fits_struct(value: str) -> str:
     return f"({kind(value)} = 'NULL' OR ({kind(value)} = 'OBJECT' AND len(json_keys({value})) > 0))"
 
 
-def page_records(condition: str, list_path: str = "'$'") -> str:
+def page_records(condition: str, list_path: str = "'$'", pages: str = "api_pages") -> str:
     """The objects, as ``r`` with their ``position``, in the list of each successful page."""
     listed = json_list(f"json_extract(try_cast(body AS JSON), {list_path})")
     return f"""
         SELECT * FROM (
             SELECT * EXCLUDE (listed), generate_subscripts(listed, 1) - 1 AS position, unnest(listed) AS r
-            FROM (SELECT * EXCLUDE (body), {listed} AS listed FROM api_pages WHERE http_status = 200 AND {condition})
+            FROM (SELECT * EXCLUDE (body), {listed} AS listed FROM {pages} WHERE http_status = 200 AND {condition})
         ) WHERE json_type(r) = 'OBJECT'"""
 
 
+def slug(text: str) -> str:
+    """Text as it stands in the name of a destination."""
+    return f"trim(regexp_replace(lower({text}), '[^a-z0-9]+', '_', 'g'), '_')"
+
+
 def first_per(keys: str, order: str) -> str:
     """The clause that keeps each key's first row."""
     return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1"

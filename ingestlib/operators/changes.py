@@ -10,11 +10,13 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlib.functions.sql import identifier
+from ingestlib.operators.joins import lookup
 from ingestlib.operators.ordered import Running, top_per_key, with_running
 from ingestlib.operators.rejects import flag
 
@@ -41,6 +43,46 @@ class ChangeRule:
         return [self.sequence_by, *([DELETED] if DELETED in columns else []), *(self.tie_breakers or [content])]
 
 
+@dataclass(frozen=True)
+class Reduction:
+    """What a table keeps of its changes: each key's 'latest' one, its 'history', or the 'counts' in ``totals``.
+
+    With 'latest' the ``totals`` add up too. With 'counts' a key vanishes when its first total is zero.
+    """
+
+    kind: Literal["latest", "history", "counts"]
+    rule: ChangeRule
+    totals: Sequence[str] = ()
+
+    def condense(self, changes: DataFrame) -> DataFrame:
+        """Fewer changes that have the same effect, whichever others they meet."""
+        if self.kind == "history":
+            return versions(changes.drop(*HISTORY_COLUMNS), self.rule)
+        if self.kind == "counts":
+            return changes.groupBy(*self.rule.keys).agg(*(F.sum(name).alias(name) for name in self.totals))
+        return latest_with_totals(changes, self.rule, self.totals) if self.totals else latest(changes, self.rule)
+
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """The rows of a table with just these changes. Rows of a table may be among them."""
+        if self.kind == "history":
+            return history(changes.drop(*HISTORY_COLUMNS), self.rule)
+        condensed = self.condense(changes)
+        return condensed.where(F.col(self.totals[0]) != 0) if self.kind == "counts" else condensed
+
+    def split(self, settled: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of a table that the changes can alter, and the others.
+
+        Of a history, those are a key's versions from the one before its earliest change on.
+        """
+        keys = {path: f"_key{index}" for index, path in enumerate(self.rule.keys)}
+        changed = changes.groupBy(*(F.col(path).alias(name) for path, name in keys.items()))
+        marked = lookup(settled, changed.agg(F.struct(F.min(self.rule.sequence_by).alias("at")).alias("_first")), keys)
+        affected = F.isnotnull("_first")
+        if self.kind == "history":
+            affected &= F.expr("coalesce(valid_to >= _first.at, true)")
+        return marked.where(affected).drop("_first"), marked.where(~affected).drop("_first")
+
+
 def flag_unusable(changes: DataFrame, rule: ChangeRule, raw: str | None = None) -> DataFrame:
     """Mark the changes that cannot be applied because they lack a key or a sequence value."""
     return flag(changes, {"missing_key": lacks_any(rule.keys), "invalid_sequence": F.isnull(rule.sequence_by)}, raw)

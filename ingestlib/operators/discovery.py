@@ -1,136 +1,56 @@
-"""Discover nested schemas from the records that were delivered.
-
-Every record is looked at, not a sample, so a field that came once is found. Only the distinct
-fields leave the executors, and an object whose keys are data counts as one field.
-"""
+"""Find out which nested fields delivered records have. Every record is looked at, to any depth."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ingestlib.functions.json_values import Json
 from ingestlib.functions.sql import literal
-from ingestlib.operators.conform import json_key, with_field
-from ingestlib.operators.joins import lookup
-from ingestlib.workspace import at_most
+from ingestlib.workspace import materialize
 
-# Objects below this many levels stay JSON text, and those with more distinct keys become maps.
-MAX_DEPTH = 5
-MAX_KEYS = 200
-MAX_FIELDS = 100_000
+_LEVELS_PER_PASS = 5
 
 _VALUE = Json("value")
+_CAN_BE_OPENED = f"array_size({_VALUE.elements}) > 0 OR NOT is_map AND {_VALUE.is_filled_object}"
 _KIND = f"""CASE regexp_extract({_VALUE.kind}, '^[A-Z]+', 0)
     WHEN 'STRING' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
     WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN if(is_map, 'map', 'object') ELSE 'number' END"""
-_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
-
-
-@dataclass
-class Shape:
-    """What was seen at one path: how often each kind of value, and what objects and lists held."""
-
-    kinds: Counter[str] = field(default_factory=Counter)
-    members: dict[str, Shape] = field(default_factory=dict)
-    element: Shape | None = None
-
-    def add(self, path: list[str | None], kind: str, count: int) -> None:
-        """Note ``count`` values of a kind at a path below this one."""
-        if not path:
-            self.kinds[kind] += count
-        elif path[0] is None:
-            self.kinds["list"] += count
-            self.element = self.element or Shape()
-            self.element.add(path[1:], kind, count)
-        else:
-            self.kinds["object"] = max(self.kinds["object"], count)
-            self.members.setdefault(path[0], Shape()).add(path[1:], kind, count)
-
-    def usual_kind(self) -> str | None:
-        """The most frequent kind other than null; integers count as numbers."""
-        votes = {**self.kinds, "integer": 0, "null": 0, "number": self.kinds["integer"] + self.kinds["number"]}
-        return max(sorted(votes), key=votes.get) if any(votes.values()) else None
-
-    def struct(self, known: T.StructType | None = None, taken: Collection[str] = ()) -> T.StructType:
-        """The ``known`` fields, which keep their types, and then the new ones, under names that are not ``taken``."""
-        struct = T.StructType()
-        for each in known or ():
-            data_type = self.members.get(json_key(each), Shape()).data_type(each.dataType)
-            struct.add(each.name, data_type, True, each.metadata)
-        for key in sorted(self.members.keys() - set(map(json_key, struct))):
-            if data_type := self.members[key].data_type():
-                struct = with_field(struct, key, data_type, taken)
-        return struct
-
-    def data_type(self, known: T.DataType | None = None) -> T.DataType | None:
-        """The ``known`` type with any new inner fields, else that of the most frequent kind; None while unclear."""
-        usual = self.usual_kind()
-        if known is None and self.kinds["map"]:
-            return _TEXT_MAP
-        if isinstance(known, T.StructType) or (known is None and usual == "object"):
-            return self.struct(known) or (None if self.members else T.StringType())
-        if isinstance(known, T.ArrayType) or (known is None and usual == "list"):
-            element = (self.element or Shape()).data_type(known and known.elementType)
-            return element and T.ArrayType(element)
-        number = T.DoubleType() if self.kinds["number"] else T.LongType()
-        return known or {"number": number, "boolean": T.BooleanType(), "string": T.StringType()}.get(usual)
 
 
 def field_kinds(records: DataFrame, record: Json, table: str, free_form: Collection[str] = ()) -> DataFrame:
     """Per value of the column ``table``, the ``value_count`` of each ``kind`` of value at each innermost ``path``.
 
-    A path is a list of keys, with NULL for a step into a list. An object under one of the
-    ``free_form`` keys, or with over ``MAX_KEYS`` distinct keys, is not opened and is a 'map'.
+    A path is a list of keys, with NULL for a step into a list. An object under one of the ``free_form``
+    keys is not opened and is a 'map'. A pass opens a few levels, and only what lies deeper goes on to the next.
     """
-    is_free_form = f"coalesce(key IN ({', '.join(['NULL', *map(literal, free_form)])}), false)"
     values = records.selectExpr(table, "array_repeat('', 0) AS path", f"{record.whole} AS value", "false AS is_map")
-    for _ in range(MAX_DEPTH):
-        values = values.selectExpr("*", f"explode_outer(if(is_map, NULL, {_VALUE.members})) AS (key, member)")
-        values = values.selectExpr(
-            table,
-            "if(key IS NULL, path, concat(path, array(key))) AS path",
-            "coalesce(member, value) AS value",
-            f"is_map OR {is_free_form} AS is_map",
-        )
-        values = values.selectExpr("*", f"posexplode_outer({_VALUE.elements}) AS (index, element)")
-        values = values.selectExpr(
-            table,
-            "if(index IS NULL, path, concat(path, array(NULL))) AS path",
-            "coalesce(element, value) AS value",
-            "is_map",
-        )
-    counted = values.groupBy(table, "path", F.expr(_KIND).alias("kind")).agg(F.expr("count(*) AS value_count"))
-    return _with_wide_objects_closed(counted, table)
-
-
-def discover(records: DataFrame, record: Json, table: str, free_form: Collection[str] = ()) -> dict[str, Shape]:
-    """The shape of the records of each value of the column ``table``; an empty one for any other value."""
-    shapes: dict[str, Shape] = defaultdict(Shape)
-    found = at_most(field_kinds(records, record, table, free_form), MAX_FIELDS, "distinct fields")
-    for name, path, kind, count in sorted(found, key=lambda row: -len(row.path)):
-        shapes[name].add(path, kind, count)
-    return shapes
-
-
-def _with_wide_objects_closed(counted: DataFrame, table: str) -> DataFrame:
-    steps = counted.selectExpr("*", "posexplode_outer(path) AS (depth, key)")
-    steps = steps.withColumn("parent", F.expr("slice(path, 1, depth)"))
-    wide = (
-        steps.where("depth > 0")
-        .groupBy(table, "parent")
-        .agg(F.expr(f"count(DISTINCT key) > {MAX_KEYS} AS is_wide"))
-        .where("is_wide")
+    found = None
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            values = _opened(values, table, free_form)
+        kinds = values.groupBy(table, "path", F.expr(f"if({_CAN_BE_OPENED}, NULL, {_KIND}) AS kind"))
+        counted, deeper = materialize(kinds.agg(F.expr("count(*) AS value_count")), F.count_if(F.isnull("kind")))
+        found = counted if found is None else found.union(counted)
+        if not deeper:
+            return found.where("kind IS NOT NULL")
+        values, _ = materialize(values.where(_CAN_BE_OPENED))
+
+
+def _opened(values: DataFrame, table: str, free_form: Collection[str]) -> DataFrame:
+    """Replace objects by their members, and then lists by their elements."""
+    is_free_form = f"coalesce(key IN ({', '.join(['NULL', *map(literal, free_form)])}), false)"
+    members = values.selectExpr("*", f"explode_outer(if(is_map, NULL, {_VALUE.members})) AS (key, member)").selectExpr(
+        table,
+        "if(key IS NULL, path, concat(path, array(key))) AS path",
+        "coalesce(member, value) AS value",
+        f"is_map OR {is_free_form} AS is_map",
     )
-    return (
-        lookup(steps, wide, [table, "parent"])
-        .groupBy(counted.columns)
-        .agg(F.expr("min(if(is_wide, depth, NULL)) AS cut"))
-        .groupBy(table, F.expr("coalesce(slice(path, 1, cut), path) AS path"), F.expr("nvl2(cut, 'map', kind) AS kind"))
-        .agg(F.sum("value_count").alias("value_count"))
+    return members.selectExpr("*", f"posexplode_outer({_VALUE.elements}) AS (index, element)").selectExpr(
+        table,
+        "if(index IS NULL, path, concat(path, array(NULL))) AS path",
+        "coalesce(element, value) AS value",
+        "is_map",
     )

@@ -145,6 +145,15 @@ def with_position_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[
     return lookup(numbered, firsts, keys, "inner").withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact median of each key's values other than NULL, under the name ``value``. No task gathers a key."""
+    values = rows.select(*keys, value).where(F.isnotnull(value))
+    numbered = with_position(values, [*keys, value], "_position")
+    centres = numbered.groupBy(*keys).agg(F.expr("min(_position) + max(_position) AS _twice_centre"))
+    middle = lookup(numbered, centres, keys, "inner").where("abs(2 * _position - _twice_centre) <= 1")
+    return middle.groupBy(*keys).agg(F.avg(value).alias(value))
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task passes on at most ``count`` rows."""
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")

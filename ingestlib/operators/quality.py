@@ -35,14 +35,13 @@ class SchemaFinding(NamedTuple):
 
 def check_schema(schema: T.StructType, expected: TableExpectation) -> list[SchemaFinding]:
     """Check that keys and cursor are declared where the mode needs them and exist, and that no integer has 32 bits."""
-    paths = {path for path, _ in _fields(schema, into_collections=False)}
-    key_problems = [f"no column {key}" for key in expected.keys if key not in paths]
+    key_problems = [f"no column {key}" for key in expected.keys if not has_path(schema, key)]
     if not expected.keys and expected.mode != "append":
         key_problems.append("no key is declared")
-    cursor_problems = [f"no column {expected.cursor}"] if expected.cursor and expected.cursor not in paths else []
+    cursor_problems = [f"no column {cursor}" for cursor in [expected.cursor] if cursor and not has_path(schema, cursor)]
     if not expected.cursor and expected.mode not in ("append", "snapshot"):
         cursor_problems.append("no cursor is declared")
-    narrow = [path for path, data_type in _fields(schema, into_collections=True) if data_type == T.IntegerType()]
+    narrow = [path for path, data_type in _fields(schema) if data_type == T.IntegerType()]
     return [
         SchemaFinding("key_declared", key_problems),
         SchemaFinding("cursor_declared", cursor_problems),
@@ -50,15 +49,27 @@ def check_schema(schema: T.StructType, expected: TableExpectation) -> list[Schem
     ]
 
 
-def _fields(data_type: T.DataType, into_collections: bool, path: str = "") -> Iterator[tuple[str, T.DataType]]:
+def has_path(data_type: T.DataType, path: str) -> bool:
+    """Whether a dotted path leads through the fields of structs, and the keys of maps, to a value."""
+    for step in path.split("."):
+        if isinstance(data_type, T.MapType):
+            data_type = data_type.valueType
+        elif isinstance(data_type, T.StructType) and step in data_type.names:
+            data_type = data_type[step].dataType
+        else:
+            return False
+    return True
+
+
+def _fields(data_type: T.DataType, path: str = "") -> Iterator[tuple[str, T.DataType]]:
     yield path, data_type
     if isinstance(data_type, T.StructType):
         for inner in data_type:
-            yield from _fields(inner.dataType, into_collections, f"{path}.{inner.name}" if path else inner.name)
-    elif into_collections and isinstance(data_type, T.ArrayType):
-        yield from _fields(data_type.elementType, into_collections, path)
-    elif into_collections and isinstance(data_type, T.MapType):
-        yield from _fields(data_type.valueType, into_collections, path)
+            yield from _fields(inner.dataType, f"{path}.{inner.name}" if path else inner.name)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _fields(data_type.elementType, path)
+    elif isinstance(data_type, T.MapType):
+        yield from _fields(data_type.valueType, path)
 
 
 def check_rows(rows: DataFrame, expected: TableExpectation) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlib.operators.changes import one_per_key
 from ingestlib.operators.joins import lookup
-from ingestlib.workspace import spread
+from ingestlib.workspace import materialize, spread
 
-# Shorter words have too many near neighbours to be corrected, and longer ones are not words.
-CORRECTABLE_WORD = r"^\p{L}{4,40}\z"
 DOCUMENTS_PER_SHARD = 2_000
 
+# One edit leaves the first or the last few letters of a long word as they are, so those stand for it.
+_LONG_WORD = 40
+_END_LETTERS = 16
+
 
 def word_frequencies(documents: DataFrame) -> DataFrame:
     """Each ``word`` of the documents' ``words`` lists with the number of documents that hold it, ``frequency``."""
@@ -28,19 +32,32 @@ def match_rarest_word(queries: DataFrame, documents: DataFrame, per_shard: int =
     unless a query has no other. Then that word's documents are salted into shards of about
     ``per_shard``, and the query visits each shard.
     """
-    terms = queries.select(F.struct("*").alias("_query"), F.explode("terms").alias("word"))
-    counted = lookup(terms, word_frequencies(documents), ["word"])
-    rarest = (
-        one_per_key(counted, ["_query"], ["frequency", "word"], first=True)
-        .where("frequency IS NOT NULL")
-        .selectExpr("_query.*", "word", f"ceil(frequency / {per_shard}) AS _shards")
-    )
-    visits = rarest.selectExpr("* EXCEPT (_shards)", "explode(sequence(0, _shards - 1)) AS _shard")
-    postings = documents.selectExpr("*", "xxhash64(*) AS _hash", "explode(array_distinct(words)) AS word")
-    wanted = lookup(postings, rarest.select("word", "_shards").distinct(), ["word"], "inner")
-    sharded = wanted.selectExpr("* EXCEPT (_hash, _shards)", "pmod(_hash, _shards) AS _shard")
-    shard = ["word", "_shard"]
-    return spread(sharded, *shard).join(spread(visits, *shard), shard).drop(*shard)
+    rarest = _by_rarity(queries, word_frequencies(documents)).where("_rank = 1")
+    return _holders(rarest, documents, per_shard).select("_query.*", *documents.columns)
+
+
+def best_overlap(
+    queries: DataFrame, documents: DataFrame, ties: Sequence[Column | str], per_shard: int = DOCUMENTS_PER_SHARD
+) -> DataFrame:
+    """Pair each query with the document that holds most of its ``terms``; those are listed as ``shared``.
+
+    The least ``ties`` win among equals; a query without any match is left out. Terms are tried from the
+    rarest on. A document that has none of those tried cannot share more than the others, so a query
+    stops once its best match does, as a rule before it comes to its common words.
+    """
+    waiting, _ = materialize(_by_rarity(queries, word_frequencies(documents)))
+    best, tried = None, 0
+    while True:
+        tried += 1 + tried // 4
+        found = _holders(waiting.where(F.col("_rank") <= tried), documents, per_shard)
+        found = found.withColumn("shared", F.expr("array_intersect(_query.terms, words)"))
+        rivals = found if best is None else found.unionByName(best)
+        best, _ = materialize(one_per_key(rivals, ["_query"], [-F.size("shared"), *ties], first=True))
+        untried = lookup(waiting.where(F.col("_rank") > tried), best.select("_query", "shared"), ["_query"])
+        promising = untried.where("shared IS NULL OR size(_query.terms) - _rank + 1 >= size(shared)").drop("shared")
+        waiting, remaining = materialize(promising)
+        if not remaining:
+            return best.select("_query.*", *documents.columns, "shared")
 
 
 def match_all_words(queries: DataFrame, documents: DataFrame) -> DataFrame:
@@ -52,17 +69,38 @@ def match_all_words(queries: DataFrame, documents: DataFrame) -> DataFrame:
 def corrections(asked: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Map each asked ``word`` to the ``known`` word that it most likely means, with its ``frequency``.
 
-    A known word means itself. Another one is matched to the words that it equals once at most one
-    letter is deleted from each, which covers a wrong, missing, extra or swapped letter without
+    A known word, and one with digits, means itself. Any other is matched to the words that it equals once
+    at most one letter is deleted from each, which covers a wrong, missing, extra or swapped letter without
     comparing all pairs of words. The fewest edits win, then the more frequent word.
     """
     known = frequencies.select(F.col("word").alias("known"), "frequency", F.explode(_variants()).alias("variant"))
     wanted = asked.select("word").distinct().withColumn("variant", F.explode(_variants()))
-    order = [F.levenshtein("word", "known"), -F.col("frequency"), "known"]
-    return one_per_key(wanted.join(known, "variant").drop("variant"), ["word"], order, first=True)
+    edits = F.levenshtein("word", "known", 2)
+    close = wanted.join(known, "variant").drop("variant").where(edits >= 0)
+    return one_per_key(close, ["word"], [edits, -F.col("frequency"), "known"], first=True)
 
 
 def _variants() -> Column:
     shortened = "transform(sequence(1, length(word)), index -> overlay(word PLACING '' FROM index FOR 1))"
-    variants = F.array_union(F.array("word"), F.expr(shortened))
-    return F.when(F.rlike("word", F.lit(CORRECTABLE_WORD)), variants).otherwise(F.array("word"))
+    ends = f"array(left(word, {_END_LETTERS}) || '-', '-' || right(word, {_END_LETTERS}))"
+    near = f"""array_union(if(length(word) <= {_LONG_WORD}, {shortened}, array()),
+        if(length(word) >= {_LONG_WORD}, {ends}, array()))"""
+    return F.expr(rf"array_union(array(word), if(word RLIKE r'^\p{{L}}++\z', {near}, array()))")
+
+
+def _by_rarity(queries: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each ``_query`` with each ``word`` of its terms that some document has, and its ``_rank`` among all terms."""
+    terms = queries.select(F.struct("*").alias("_query"), F.explode("terms").alias("word"))
+    rank = F.row_number().over(Window.partitionBy("_query").orderBy("frequency", "word"))
+    return lookup(terms, frequencies, ["word"]).withColumn("_rank", rank).where("frequency IS NOT NULL")
+
+
+def _holders(terms: DataFrame, documents: DataFrame, per_shard: int) -> DataFrame:
+    """Each ``_query`` with the documents that hold its ``word``."""
+    sized = terms.selectExpr("_query", "word", f"ceil(frequency / {per_shard}) AS _shards")
+    visits = sized.selectExpr("_query", "word", "explode(sequence(0, _shards - 1)) AS _shard")
+    postings = documents.selectExpr("*", "xxhash64(*) AS _hash", "explode(array_distinct(words)) AS word")
+    wanted = lookup(postings, sized.select("word", "_shards").distinct(), ["word"], "inner")
+    sharded = wanted.selectExpr("* EXCEPT (_hash, _shards)", "pmod(_hash, _shards) AS _shard")
+    shard = ["word", "_shard"]
+    return spread(sharded, *shard).join(spread(visits, *shard), shard).drop(*shard)

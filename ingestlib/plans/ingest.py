@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlib.operators.changes import ChangeRule, flag_unusable, union_feeds
+from ingestlib.operators.changes import ChangeRule, Reduction, flag_unusable, union_feeds
 from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.plans.spec import Destination, destinations_of
 from ingestlib.sinks import writers
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
-from ingestlib.sources.base import MODES, Source, TableInfo
-from ingestlib.streaming.flows import sync
+from ingestlib.sources.base import DESTINATION, MODES, LandedTable, Source, TableInfo
+from ingestlib.sources.landing import is_landed, read_if_landed, stream_table
+from ingestlib.sources.schemas import UNIQUE_LANDING_NUMBERS
+from ingestlib.streaming.flows import apply_batch, drain, load, no_rows, sync
 from ingestlib.workspace import cached, concurrently, small_frame
 
 SNAPSHOT_NUMBER = "snapshot_no"
@@ -25,12 +28,76 @@ _REPORT = "destination string, source_table string, ingestion_type string, scd_t
 
 
 @dataclass(frozen=True)
-class _Flow:
-    """A destination with the spec's overrides applied to what the source says, and its rows."""
+class Flow:
+    """How rows reach a destination: what the source says of its table, with the spec's overrides applied."""
 
     destination: Destination
     info: TableInfo
-    rows: DataFrame
+
+    @classmethod
+    def of(cls, destination: Destination, declared: TableInfo) -> Flow:
+        """Raises ValueError if the table cannot be ingested that way."""
+        name = destination.source_table
+        if (declared.mode or "cdc") not in MODES:
+            raise ValueError(f"The mode of {name} must be one of {MODES}, not {declared.mode!r}.")
+        mode = "append" if destination.scd_type is None else declared.mode or "cdc"
+        keys, cursor = destination.keys or declared.keys, destination.sequence_by or declared.cursor
+        if mode != "append" and not (keys and (cursor or mode == "snapshot")):
+            raise ValueError(f"{name} cannot be ingested as {mode} without primary_keys and a sequence.")
+        keys = keys if destination.sets is None else [DESTINATION, *keys]
+        return cls(destination, replace(declared, mode=mode, keys=keys, cursor=cursor))
+
+    @property
+    def reduction(self) -> Reduction:
+        """What the destination of a change feed keeps."""
+        rule = ChangeRule(self.info.keys, self.info.cursor, self.info.tie_breakers)
+        return Reduction("history" if self.destination.scd_type == 2 else "latest", rule)
+
+    @property
+    def writer(self) -> writers.Writer:
+        """How a batch changes the destination, unless that follows snapshots."""
+        return writers.append if self.info.mode == "append" else writers.upsert(self.reduction)
+
+    def table(self, warehouse: Warehouse) -> Table:
+        """The stored table. That of a matrix keeps the rows of each of its destinations together."""
+        clustered_by = None if self.destination.sets is None else DESTINATION
+        return warehouse.table(*self.destination.name, clustered_by=clustered_by)
+
+    def rows(self, read: Callable[[bool], DataFrame]) -> DataFrame:
+        """The rows to apply, unusable ones marked. ``read`` gives the table's rows, or if told so its deleted ones."""
+        rows = read(False)
+        if self.info.mode == "append":
+            return rows
+        if self.info.mode == "snapshot":
+            rows = rows if self.info.snapshot_by else rows.withColumn(SNAPSHOT_NUMBER, F.lit(0))
+            return flag_unusable(rows, self._snapshot_rule.as_changes)
+        rows = union_feeds(rows, read(True)) if self.info.mode == "cdc_with_deletes" else rows
+        return flag_unusable(rows, self.reduction.rule)
+
+    def run(self, rows: DataFrame, table: Table) -> None:
+        """Bring the table up to date with the ``rows``: a batch read of snapshots, or else a stream."""
+        keep_history = self.destination.scd_type == 2
+        if self.info.mode != "snapshot":
+            sync(rows, table, self.writer, numbered_by=self.info.numbered_by if self.info.mode == "append" else None)
+        elif self.info.snapshot_by:
+            writers.apply_snapshots(table, rows, self._snapshot_rule, keep_history=keep_history)
+        else:
+            # The source only shows its present content, so every run takes the next snapshot.
+            number = (table.progress.get(writers.LAST_SNAPSHOT) or 0) + 1
+            with cached(rows.withColumn(SNAPSHOT_NUMBER, F.lit(number).cast("bigint"))) as numbered:
+                writers.apply_numbered(table, numbered, self._snapshot_rule, [number], {}, keep_history=keep_history)
+
+    @property
+    def _snapshot_rule(self) -> SnapshotRule:
+        info = self.info
+        return SnapshotRule(info.keys, info.snapshot_by or SNAPSHOT_NUMBER, info.tie_breakers, info.ignored)
+
+
+def plan(spark: SparkSession, spec: Mapping[str, Any], source: Source) -> list[Flow]:
+    """The flows of a spec. The source is asked about each table once for each distinct set of its options."""
+    destinations = destinations_of(spark, spec)
+    described = source.describe([each.request for each in destinations])
+    return [Flow.of(destination, info) for destination, info in zip(destinations, described, strict=True)]
 
 
 def ingest(
@@ -47,72 +114,56 @@ def ingest(
     each resumes on its own after a stop. ``full_refresh`` starts all, or the named ones, over. A
     destination that names a catalog and schema is also published there as a view.
     """
-    destinations = destinations_of(spark, spec)
-    described = source.describe({each.source_table: each.options for each in reversed(destinations)})
-    flows = [_plan(source, each, described[each.source_table]) for each in destinations]
 
-    def run(flow: _Flow) -> tuple:
+    def rows_of(flow: Flow) -> DataFrame:
+        request = flow.destination.request
+        is_snapshot = flow.info.mode == "snapshot"
+        return flow.rows(lambda deletes: source.read(request) if is_snapshot else source.stream(request, deletes))
+
+    def run(flow: Flow, rows: DataFrame) -> tuple:
         destination, mode = flow.destination, flow.info.mode
-        table, name = warehouse.table(*destination.name), ".".join(destination.name)
+        table, name = flow.table(warehouse), ".".join(destination.name)
         if full_refresh is True or name in (full_refresh or ()):
             table.reset()
-        _run(flow, table)
+        flow.run(rows, table)
         if len(destination.name) > 1:
             warehouse.publish(*destination.name)
         scd_type = None if mode == "append" else destination.scd_type
         return name, destination.source_table, mode, scd_type, table.read().count()
 
-    return small_frame(spark, concurrently(spark, run, flows), _REPORT)
-
-
-def ingest_table(source: Source, name: str, table: Table) -> None:
-    """Bring ``table`` up to date with one table of a source, just as the source describes it."""
-    _run(_plan(source, Destination(name, (name,)), source.describe({name: {}})[name]), table)
-
-
-def _plan(source: Source, destination: Destination, declared: TableInfo) -> _Flow:
-    name, options = destination.source_table, destination.options
-    if (declared.mode or "cdc") not in MODES:
-        raise ValueError(f"The mode of {name} must be one of {MODES}, not {declared.mode!r}.")
-    info = replace(
-        declared,
-        mode="append" if destination.scd_type is None else declared.mode or "cdc",
-        keys=destination.keys or declared.keys,
-        cursor=destination.sequence_by or declared.cursor,
-    )
-    if info.mode == "append":
-        return _Flow(destination, info, source.stream(name, options))
-    if not info.keys or not (info.cursor or info.mode == "snapshot"):
-        raise ValueError(f"{name} cannot be ingested as {info.mode} without primary_keys and a sequence.")
-    if info.mode == "snapshot":
-        rows = source.read(name, options)
-        rows = rows if info.snapshot_by else rows.withColumn(SNAPSHOT_NUMBER, F.lit(0))
-        return _Flow(destination, info, flag_unusable(rows, _snapshot_rule(info).as_changes))
-    rows = source.stream(name, options)
-    if info.mode == "cdc_with_deletes":
-        rows = union_feeds(rows, source.stream(name, options, deletes=True))
-    return _Flow(destination, info, flag_unusable(rows, _change_rule(info)))
-
-
-def _run(flow: _Flow, table: Table) -> None:
-    info, keep_history = flow.info, flow.destination.scd_type == 2
-    if info.mode == "append":
-        sync(flow.rows, table, writers.append)
-    elif info.mode != "snapshot":
-        upsert = writers.upsert_history if keep_history else writers.upsert_latest
-        sync(flow.rows, table, upsert(_change_rule(info)))
-    elif info.snapshot_by:
-        writers.apply_snapshots(table, flow.rows, _snapshot_rule(info), keep_history=keep_history)
-    else:
-        # The source only shows its present content, so every run takes the next snapshot.
-        number = (table.progress.get(writers.LAST_SNAPSHOT) or 0) + 1
-        with cached(flow.rows.withColumn(SNAPSHOT_NUMBER, F.lit(number).cast("bigint"))) as rows:
-            writers.apply_numbered(table, rows, _snapshot_rule(info), [number], keep_history=keep_history)
-
-
-def _change_rule(info: TableInfo) -> ChangeRule:
-    return ChangeRule(info.keys, info.cursor, info.tie_breakers)
-
-
-def _snapshot_rule(info: TableInfo) -> SnapshotRule:
-    return SnapshotRule(info.keys, info.snapshot_by or SNAPSHOT_NUMBER, info.tie_breakers, info.ignored)
+    runs = [partial(run, flow, rows_of(flow)) for flow in plan(spark, spec, source)]
+    return small_frame(spark, concurrently(spark, lambda each: each(), runs), _REPORT)
+
+
+def ingest_together(spark: SparkSession, landing: str, tables: Mapping[str, LandedTable], warehouse: Warehouse) -> None:
+    """Keep the tables, named ``schema.table``, as a spec without settings would, but stream each landed table once."""
+    flows = {name: Flow.of(Destination(name, tuple(name.split(".", 1))), each.info) for name, each in tables.items()}
+
+    def rows(name: str, landed: DataFrame) -> DataFrame:
+        return flows[name].rows(partial(tables[name].derive, landed))
+
+    def follow_snapshots(name: str) -> None:
+        flows[name].run(rows(name, read_if_landed(spark, landing, tables[name].landed)), flows[name].table(warehouse))
+
+    def follow_feed(landed: str) -> None:
+        fed = [name for name in tables if tables[name].landed == landed and name not in snapshots]
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            def write(name: str) -> None:
+                apply_batch(flows[name].table(warehouse), flows[name].writer, rows(name, batch), batch_id)
+
+            concurrently(spark, write, fed)
+
+        def create(name: str) -> None:
+            if not (table := flows[name].table(warehouse)).exists():
+                load(rows(name, no_rows(read_if_landed(spark, landing, landed))), table, flows[name].writer)
+
+        if is_landed(spark, landing, landed):
+            feed, checkpoint = stream_table(spark, landing, landed), warehouse.table("feeds", landed).checkpoint
+            drain(feed, checkpoint, apply, numbered_by=UNIQUE_LANDING_NUMBERS.get(landed))
+        concurrently(spark, create, fed)
+
+    snapshots = [name for name in tables if flows[name].info.mode == "snapshot"]
+    feeds = sorted({each.landed for name, each in tables.items() if name not in snapshots})
+    steps = [*(partial(follow_feed, each) for each in feeds), *(partial(follow_snapshots, each) for each in snapshots)]
+    concurrently(spark, lambda step: step(), steps)

@@ -16,9 +16,9 @@ from ingestlib.functions.text import non_empty, render
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
 from ingestlib.sinks.writers import replace_groups
+from ingestlib.sources.base import DESTINATION
 from ingestlib.streaming.flows import load
 
-DESTINATION = "destination"
 ROWS_PER_DESTINATION_BUCKET = 100_000
 
 

@@ -12,6 +12,11 @@ A spec is a plain mapping, for instance loaded from JSON::
                     "destination": {"table_template": "tickets_{status_slug}"}}}]}
 
 ``scd_type``, ``primary_keys`` and ``sequence_by`` steer the flow. All other settings go to the source.
+
+A list of parameter sets gives a table for each. For thousands of sets, make ``parameters`` a DataFrame with a
+column per option, and optionally a ``destination`` in the place of the template. Such a matrix is one pass over the
+source into one table, named by ``destination.table`` or like the source's, whose rows say their ``destination``.
+Sets with the same name share it. A set that is added later gets a feed's earlier rows only by a full refresh.
 """
 
 from __future__ import annotations
@@ -19,15 +24,16 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlib.functions.sql import identifier
-from ingestlib.plans.matrix import destination_name
-from ingestlib.workspace import small_frame
+from ingestlib.plans.matrix import destination_name, with_common_options
+from ingestlib.sources.base import DESTINATION, Request
+from ingestlib.workspace import materialize, small_frame
 
 SCD_TYPES = {"SCD_TYPE_1": 1, "SCD_TYPE_2": 2, "APPEND_ONLY": None}
 
@@ -50,21 +56,28 @@ class Destination:
     keys: Sequence[str] = ()
     sequence_by: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    sets: DataFrame | None = None
+
+    @property
+    def request(self) -> Request:
+        """What the source is asked for."""
+        return Request(self.source_table, self.options, self.sets)
 
 
 def destinations_of(spark: SparkSession, spec: Mapping[str, Any]) -> list[Destination]:
     """The destinations of a spec, with matrices expanded. Raises ValueError if anything in it is wrong."""
     if not spec.get("objects"):
         raise ValueError("A spec needs a non-empty list of objects.")
-    tables = []
+    destinations = []
     for entry in spec["objects"]:
         if set(entry) == {"table"}:
-            tables.append(entry["table"])
+            destinations.append(_destination(entry["table"]))
+        elif set(entry) == {"matrix"} and isinstance(entry["matrix"].get("parameters"), DataFrame):
+            destinations.append(_shared_destination(entry["matrix"]))
         elif set(entry) == {"matrix"}:
-            tables += _matrix_tables(spark, entry["matrix"])
+            destinations += map(_destination, _matrix_tables(spark, entry["matrix"]))
         else:
             raise ValueError(f"An object is either a table or a matrix, not {sorted(entry)}.")
-    destinations = [_destination(table) for table in tables]
     if shared := [name for name, uses in Counter(each.name for each in destinations).items() if uses > 1]:
         raise ValueError(f"Several objects write to {['.'.join(name) for name in shared]}.")
     return destinations
@@ -89,6 +102,23 @@ def _destination(table: Mapping[str, Any]) -> Destination:
     )
 
 
+def _shared_destination(matrix: Mapping[str, Any]) -> Destination:
+    target, given = matrix.get("destination", {}), matrix["parameters"]
+    names = {f"destination_{part}": target.get(part) for part in ("catalog", "schema", "table")}
+    common = _destination({"source_table": matrix.get("source_table"), **names} | _configured(matrix, {}))
+    texts = given.select(*(F.col(identifier(name)).cast("string") for name in given.columns))
+    sets = with_common_options(texts, {name: value for name, value in common.options.items() if name in given.columns})
+    if DESTINATION not in given.columns:
+        template = F.lit(target.get("table_template", ""))
+        sets = sets.select("*", destination_name(template, given.columns, F.lit(common.source_table)))
+    shared = {name: value for name, value in common.options.items() if name not in given.columns}
+    return replace(common, options=shared, sets=materialize(sets)[0])
+
+
+def _configured(matrix: Mapping[str, Any], parameters: Mapping[str, Any]) -> dict[str, Any]:
+    return {"table_configuration": {**matrix.get("common_config", {}), **parameters}}
+
+
 def _matrix_tables(spark: SparkSession, matrix: Mapping[str, Any]) -> list[dict[str, Any]]:
     source_table, sets = matrix.get("source_table"), matrix.get("parameters")
     if not source_table or not sets:
@@ -107,7 +137,7 @@ def _matrix_tables(spark: SparkSession, matrix: Mapping[str, Any]) -> list[dict[
             "destination_catalog": target.get("catalog"),
             "destination_schema": target.get("schema"),
             "destination_table": row.destination,
-            "table_configuration": {**matrix.get("common_config", {}), **parameters},
+            **_configured(matrix, parameters),
         }
         for row, parameters in zip(named.collect(), sets, strict=True)
     ]

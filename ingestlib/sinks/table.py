@@ -3,12 +3,15 @@
 Plain Parquet has no MERGE, and overwriting a folder in place loses it if the job stops halfway.
 So every write goes to a new folder, and a small commit file then lists the folders that make up
 the table. A write that is not committed is never seen. One job writes to a table at a time.
+
+An upsert only adds its changes as a *pending* part, and a read applies them. They are folded into the
+other rows once they have grown to a fixed share of those, so over time an upsert costs as much as its batch.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
@@ -20,16 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestlib.files import Folder
-from ingestlib.operators.changes import live
+from ingestlib.operators.changes import ChangeRule, Reduction, live
 from ingestlib.operators.joins import lookup
 
 Progress = Mapping[str, Any]
 
 ROWS_PER_BUCKET = 2_000_000
 BROADCAST_KEY_BYTES = 32 * 2**20
+PENDING_SHARE = 0.5
+SMALL_PART_BYTES = 2**30
+MOST_SMALL_PARTS = 32
 
 _PART = "_part"
 _APPENDED = "appended-"
+_PENDING = "pending-"
+_SETTLED = "settled-"
 _KEY_OVERHEAD_BYTES = 32
 
 
@@ -43,15 +51,24 @@ class _Commit:
     bucket_keys: list[str] = field(default_factory=list)
     buckets: int = 1
     most_rows: int = 0
+    part_bytes: dict[str, int] = field(default_factory=dict)
+    reduction: dict | None = None
 
 
 class Table:
-    """The table in the folder ``path``, created by its first write."""
+    """The table in the folder ``path``, created by its first write.
+
+    With ``clustered_by``, every write keeps the rows of each value of that column together, so that
+    Parquet's statistics let a read of one value skip the others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET, clustered_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.rows_per_bucket = rows_per_bucket
+        self.clustered_by = clustered_by
         self._folder = Folder(spark, self.path)
         self._known: _Commit | None = None
 
@@ -80,9 +97,13 @@ class Table:
         return [f"{self.path}/{folder}" for part, folder in listed if parts is None or part in parts]
 
     def stored(self, parts: Collection[str] | None = None) -> DataFrame:
-        """All stored rows, remembered deletes included."""
+        """All rows with the pending changes applied, remembered deletes included; or some parts as they lie."""
         if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}.")
+        if parts is None and (pending := self._parts_named(_PENDING)):
+            reduction, changes = self._reduction(), self.stored(pending)
+            affected, unaffected = reduction.split(self.stored(self._parts_except(pending)), changes)
+            return unaffected.unionByName(reduction.apply(affected.unionByName(changes)))
         schema = T.StructType.fromJson(self._head().schema)
         if folders := self.folders(parts):
             return self.spark.read.schema(schema).parquet(*folders)
@@ -93,7 +114,7 @@ class Table:
         return live(self.stored(parts))
 
     def read_key(self, *values: Any) -> DataFrame:
-        """The rows of one key of a merged table, from that key's bucket alone."""
+        """The rows of one group of ``replace_groups``, from its bucket alone."""
         head = self._head()
         key = [F.lit(value) for value in values]
         rows = self.read({self.spark.range(1).select(self._stored_bucket(key)).first()[0]})
@@ -101,22 +122,34 @@ class Table:
             rows = rows.where(F.equal_null(path, value))
         return rows
 
-    def rows_of(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of a merged table that have the keys of ``changes``, from those keys' buckets alone."""
-        head = self._head()
-        buckets = {row[0] for row in changes.select(self._stored_bucket(head.bucket_keys)).distinct().collect()}
-        return lookup(self.stored(buckets), *_distinct_keys(changes, head.bucket_keys), "semi")
-
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        head = self._head()
-        rows = self._with_stored_columns(rows)
-        parts = {**head.parts, f"{_APPENDED}{head.version + 1}": self._write(rows)}
-        self._commit(rows, progress, parts=parts, bucket_keys=[])
+        """Add rows without changing the stored ones. Small appends are joined when there are many."""
+        self._add(_APPENDED, self._with_stored_columns(rows), (), progress)
+        if len(small := self._small_parts(_APPENDED)) > MOST_SMALL_PARTS:
+            self._add(_APPENDED, self.stored(small).hint("rebalance"), small)
+
+    def upsert(self, changes: DataFrame, reduction: Reduction, progress: Progress | None = None) -> None:
+        """Apply changes, as a rule without reading or rewriting a stored row."""
+        if not self.exists():
+            self._add(_SETTLED, reduction.apply(changes), (), progress)
+            return
+        condensed = self._with_stored_columns(reduction.condense(changes))
+        self._add(_PENDING, condensed, (), progress, reduction=asdict(reduction))
+        sizes = self._head().part_bytes
+        pending_bytes = sum(sizes[part] for part in self._parts_named(_PENDING))
+        if pending_bytes > PENDING_SHARE * (sum(sizes.values()) - pending_bytes):
+            self.compact()
+        elif len(small := self._small_parts(_PENDING)) > MOST_SMALL_PARTS:
+            self._add(_PENDING, self._with_stored_columns(reduction.condense(self.stored(small))), small)
+
+    def compact(self) -> None:
+        """Fold the pending changes into the other rows, so that reads are plain scans again."""
+        if self._parts_named(_PENDING):
+            self._add(_SETTLED, self.stored(), self._head().parts)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows and the schema."""
-        self._commit(rows, progress, parts={"all": self._write(rows)}, bucket_keys=[])
+        self._add(_SETTLED, rows, self._head().parts, progress)
 
     def replace_parts(
         self, rows: DataFrame, part: Column, replaced: Collection[str], progress: Progress | None = None
@@ -126,58 +159,42 @@ class Table:
         written = self._write_parts(rows.withColumn(_PART, part).hint("rebalance", _PART))
         self._commit(rows, progress, parts={**self._parts_except(replaced), **written}, bucket_keys=[])
 
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame | None], DataFrame],
-        progress: Progress | None = None,
-    ) -> None:
-        """Replace the stored rows of the keys in ``changes`` by what ``combine`` makes of them.
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, progress: Progress | None = None) -> None:
+        """Drop the stored rows of the ``groups``, whose columns are the group key, and add ``rows`` of those groups.
 
-        ``combine`` gets None for a new table. Rows are kept in hash buckets of the key, and only
-        the buckets of changed keys are read and written. The number of buckets follows the
-        table's size. ``changes`` is evaluated more than once, so cache it if it is costly.
+        Groups are kept in hash buckets, whose number follows the table's size, and only the buckets of
+        these groups are rewritten. Both inputs are evaluated twice, so cache them if they are costly.
         """
-        head = self._head()
-        key_bytes = F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys)))
-        bucket_now = self._stored_bucket(keys) if head.bucket_keys == list(keys) else _bucket(keys, 1)
+        head, keys = self._head(), groups.columns
+        key_bytes = F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys))) + _KEY_OVERHEAD_BYTES
+        bucket_now = self._stored_bucket(keys) if head.bucket_keys == keys else _bucket(keys, 1)
         touched = (
-            changes.groupBy(bucket_now.alias("bucket"))
-            .agg(F.expr("count(*) AS rows"), F.sum(key_bytes + _KEY_OVERHEAD_BYTES).alias("key_bytes"))
+            rows.select(keys)
+            .unionByName(groups.withColumn("_bytes", key_bytes), allowMissingColumns=True)
+            .groupBy(bucket_now.alias("bucket"))
+            .agg(F.expr("count_if(_bytes IS NULL) AS rows"), F.expr("coalesce(sum(_bytes), 0) AS key_bytes"))
             .collect()
         )
         buckets, most_rows = self._size_for(keys, sum(bucket.rows for bucket in touched))
-        same_layout = (head.bucket_keys, head.buckets) == (list(keys), buckets)
+        same_layout = (head.bucket_keys, head.buckets) == (keys, buckets)
         replaced = {bucket.bucket for bucket in touched} if same_layout else set(head.parts)
 
-        def placed(rows: DataFrame, moved: bool) -> DataFrame:
-            labelled = rows.withColumn(_PART, _bucket(keys, buckets))
+        def placed(some: DataFrame, moved: bool) -> DataFrame:
+            labelled = some.withColumn(_PART, _bucket(keys, buckets))
             return labelled.hint("rebalance", _PART) if moved and buckets > 1 else labelled
 
-        if not self.exists():
-            merged = placed(combine(None), moved=True)
-        else:
-            changed_keys, on = _distinct_keys(changes, keys)
+        merged = placed(self._with_stored_columns(rows), moved=True)
+        if self.exists():
+            # With broadcast keys, unchanged rows stream from their old files to their new ones.
             few_keys = sum(bucket.key_bytes for bucket in touched) <= BROADCAST_KEY_BYTES
-            if few_keys:
-                # Unchanged rows then stream from their old files to their new ones, unshuffled.
-                changed_keys = F.broadcast(changed_keys)
-            stored = self.stored(replaced)
-            changed = self._with_stored_columns(combine(lookup(stored, changed_keys, on, "semi")))
-            unchanged = placed(lookup(stored, changed_keys, on, "anti"), moved=not (few_keys and same_layout))
-            merged = placed(changed, moved=True).unionByName(unchanged, allowMissingColumns=True)
-
-        rows = merged.drop(_PART)
-        written = self._write_parts(merged) if buckets > 1 or not touched else {"0": self._write(rows)}
-        parts = {**self._parts_except(replaced), **written}
-        self._commit(rows, progress, parts=parts, bucket_keys=list(keys), buckets=buckets, most_rows=most_rows)
+            stored = self.stored(replaced if same_layout else None)
+            unchanged = lookup(stored, F.broadcast(groups) if few_keys else groups, keys, "anti")
+            merged = merged.unionByName(placed(unchanged, not (few_keys and same_layout)), allowMissingColumns=True)
 
-    def compact(self) -> None:
-        """Rewrite the rows of many appends into one folder of well-sized files."""
-        appended = {part for part in self._head().parts if part.startswith(_APPENDED)}
-        if len(appended) > 1:
-            self.replace_parts(self.stored(appended), F.lit(f"{_APPENDED}{self._head().version + 1}"), appended)
+        plain = merged.drop(_PART)
+        written = self._write_parts(merged) if buckets > 1 or not touched else {"0": self._write(plain)}
+        parts = {**self._parts_except(replaced), **written}
+        self._commit(plain, progress, parts=parts, bucket_keys=keys, buckets=buckets, most_rows=most_rows)
 
     def reset(self) -> None:
         """Forget all rows, quarantined rows and progress, so that the next run starts over."""
@@ -196,8 +213,28 @@ class Table:
             unused += [f"{self.path}/{name}" for name in inner if name not in used]
         return sorted(unused)
 
+    def _add(
+        self, prefix: str, rows: DataFrame, replaced: Collection[str], progress: Progress | None = None, **changed: Any
+    ) -> None:
+        """Commit ``rows`` as one new part in the place of the ``replaced`` ones."""
+        head = self._head()
+        name, folder = f"{prefix}{head.version + 1}", self._write(rows)
+        sizes = {part: size for part, size in head.part_bytes.items() if part in head.parts and part not in replaced}
+        changed.update(part_bytes={**sizes, name: self._folder.size(folder)}, bucket_keys=[])
+        self._commit(rows, progress, parts={**self._parts_except(replaced), name: folder}, **changed)
+
+    def _parts_named(self, prefix: str) -> set[str]:
+        return {part for part in self._head().parts.keys() & self._head().part_bytes if part.startswith(prefix)}
+
+    def _small_parts(self, prefix: str) -> set[str]:
+        return {part for part in self._parts_named(prefix) if self._head().part_bytes[part] < SMALL_PART_BYTES}
+
+    def _reduction(self) -> Reduction:
+        stored = self._head().reduction
+        return Reduction(stored["kind"], ChangeRule(**stored["rule"]), stored["totals"])
+
     def _size_for(self, keys: Sequence[str], incoming: int) -> tuple[int, int]:
-        """The bucket count after a merge, and a bound on the rows, which is recounted when it nears the capacity."""
+        """The bucket count after a write, and a bound on the rows, which is recounted when it nears the capacity."""
         head = self._head()
         most_rows = head.most_rows + incoming
         if head.bucket_keys == list(keys) and most_rows <= 2 * head.buckets * self.rows_per_bucket:
@@ -228,6 +265,9 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> str:
         folder = f"data/{self._head().version + 1:08d}-{uuid4().hex[:12]}"
+        if self.clustered_by:
+            order = [*(partition_by or ()), self.clustered_by]
+            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
@@ -263,11 +303,6 @@ def _bucket(key: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), buckets).cast("string")
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    columns = {key: f"_key{index}" for index, key in enumerate(keys)}
-    return rows.select(*(F.col(key).alias(column) for key, column in columns.items())).distinct(), columns
-
-
 def _leaf_types(data_type: T.DataType, path: str = "") -> set[str]:
     if isinstance(data_type, T.StructType):
         return {leaf for inner in data_type for leaf in _leaf_types(inner.dataType, f"{path}.{inner.name}")}

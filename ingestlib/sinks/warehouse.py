@@ -25,9 +25,9 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder, for a run that nobody will resume."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def table(self, *name: str) -> Table:
+    def table(self, *name: str, clustered_by: str | None = None) -> Table:
         """The table of this name, whether or not it exists yet."""
-        return Table(self.spark, self._path(name), self.rows_per_bucket)
+        return Table(self.spark, self._path(name), self.rows_per_bucket, clustered_by)
 
     def schema(self, *name: str) -> Warehouse:
         """The warehouse of the tables whose names start like this."""
@@ -42,13 +42,15 @@ class Warehouse:
     def publish(self, *name: str) -> None:
         """Point the catalog view ``[catalog.]schema.table`` at the table's present content.
 
-        The schema is created if it is missing. A name of one part gives a temporary view.
+        The schema is created if it is missing. A name of one part gives a temporary view. Any other
+        view reads plain Parquet, so the table is compacted first.
         """
         table = self.table(*name)
         view = ".".join(map(identifier, name))
         if len(name) == 1:
             table.read().createOrReplaceTempView(view)
             return
+        table.compact()
         if not table.folders():
             table.append(table.stored())
         stored = table.stored().columns

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlib.operators import changes, snapshots
-from ingestlib.operators.changes import ChangeRule
+from ingestlib.operators.changes import ChangeRule, Reduction
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import REJECT_REASON, accepted, reject_counts, rejected
 from ingestlib.operators.snapshots import SnapshotRule
@@ -26,6 +26,7 @@ Writer = Callable[[Table, DataFrame, Progress], None]
 
 CURSOR = "cursor"
 LAST_SNAPSHOT = "last_snapshot"
+LAST_SNAPSHOT_ROWS = "last_snapshot_rows"
 OPEN_VERSIONS = "open"
 REJECT_COUNTS = "reject_counts"
 
@@ -60,42 +61,24 @@ def append_new(keys: Sequence[str], order: Sequence[str]) -> Writer:
     return write
 
 
-def upsert_latest(rule: ChangeRule, totals: Sequence[str] = ()) -> Writer:
-    """Keep each key's latest change (type 1); the ``totals`` columns add up over all its changes."""
-
-    def write(table: Table, rows: DataFrame, progress: Progress) -> None:
-        def winners(stored: DataFrame | None) -> DataFrame:
-            both = _together(stored, rows)
-            return changes.latest_with_totals(both, rule, totals) if totals else changes.latest(both, rule)
+def upsert(reduction: Reduction) -> Writer:
+    """Apply the rows as changes."""
+    return lambda table, rows, progress: table.upsert(rows, reduction, progress)
 
-        table.merge(rows, rule.keys, winners, progress)
 
-    return write
+def upsert_latest(rule: ChangeRule, totals: Sequence[str] = ()) -> Writer:
+    """Keep each key's latest change (type 1); the ``totals`` columns add up over all its changes."""
+    return upsert(Reduction("latest", rule, totals))
 
 
 def upsert_history(rule: ChangeRule) -> Writer:
     """Keep each key's versions (type 2), placing late ones between their stored neighbours."""
-
-    def write(table: Table, rows: DataFrame, progress: Progress) -> None:
-        def relinked(stored: DataFrame | None) -> DataFrame:
-            return changes.history(_together(stored, rows).drop(*changes.HISTORY_COLUMNS), rule)
-
-        table.merge(rows, rule.keys, relinked, progress)
-
-    return write
+    return upsert(Reduction("history", rule))
 
 
 def add_counts(keys: Sequence[str], counts: Sequence[str]) -> Writer:
     """Add signed ``counts`` to those stored for each key. A key whose first count reaches zero vanishes."""
-
-    def write(table: Table, rows: DataFrame, progress: Progress) -> None:
-        def summed(stored: DataFrame | None) -> DataFrame:
-            totals = _together(stored, rows).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-            return totals.where(F.col(counts[0]) != 0)
-
-        table.merge(rows, keys, summed, progress)
-
-    return write
+    return upsert(Reduction("counts", ChangeRule(keys, counts[0]), counts))
 
 
 def with_cursor(writer: Writer, position: str) -> Writer:
@@ -108,26 +91,12 @@ def with_cursor(writer: Writer, position: str) -> Writer:
     return write
 
 
-def with_progress(writer: Writer, noted: Progress) -> Writer:
-    """Also commit what is ``noted``."""
-    return lambda table, rows, progress: writer(table, rows, {**progress, **noted})
-
-
-def last_of_each(keys: Sequence[str], order: Sequence[str], writer: Writer) -> Writer:
-    """Give ``writer`` only the last row, by ``order``, of each key."""
-    return lambda table, rows, progress: writer(table, changes.one_per_key(rows, keys, order), progress)
-
-
 def replace_groups(groups: DataFrame) -> Writer:
     """Make the rows the whole content of the ``groups``, whose columns are the group key.
 
     A listed group without rows ends up empty, and groups that are not listed stay as they are.
     """
-
-    def write(table: Table, rows: DataFrame, progress: Progress) -> None:
-        table.merge(rows.select(groups.columns).union(groups), groups.columns, lambda _: rows, progress)
-
-    return write
+    return lambda table, rows, progress: table.replace_groups(rows, groups.distinct(), progress)
 
 
 def apply_snapshots(
@@ -145,19 +114,27 @@ def apply_snapshots(
     versions. Those never change again, so they go to parts of their own that no later snapshot
     reads. Up to ``per_commit`` snapshots are applied by one job, with the same result. Rows that
     are marked as unusable go to the table's quarantine.
+
+    A snapshot must land whole. If the last one applied has grown since, its absent rows were taken
+    for deletes, and this raises until the table is reset.
     """
-    for pending in snapshots.snapshot_numbers(series, rule, after=table.progress.get(LAST_SNAPSHOT)):
+    last, applied_rows = table.progress.get(LAST_SNAPSHOT), table.progress.get(LAST_SNAPSHOT_ROWS)
+    if applied_rows is not None and _row_count(series, rule, last) > applied_rows:
+        raise ValueError(f"Snapshot {last} has grown since it was applied to {table.path}; it needs a full refresh.")
+    for pending in snapshots.snapshot_numbers(series, rule, after=last):
         for start in range(0, len(pending), per_commit):
-            apply_numbered(table, series, rule, pending[start : start + per_commit], keep_history=keep_history)
+            numbers = pending[start : start + per_commit]
+            noted = {LAST_SNAPSHOT_ROWS: _row_count(series, rule, numbers[-1])}
+            apply_numbered(table, series, rule, numbers, noted, keep_history=keep_history)
     if not table.exists():
-        apply_numbered(table, series, rule, [], keep_history=keep_history)
+        apply_numbered(table, series, rule, [], {}, keep_history=keep_history)
 
 
 def apply_numbered(
-    table: Table, series: DataFrame, rule: SnapshotRule, numbers: list[int], *, keep_history: bool
+    table: Table, series: DataFrame, rule: SnapshotRule, numbers: list[int], noted: Progress, *, keep_history: bool
 ) -> None:
     """Apply the snapshots ``numbers`` in one commit. A number without rows is a snapshot of an empty table."""
-    progress = {LAST_SNAPSHOT: numbers[-1] if numbers else None}
+    progress = {**noted, LAST_SNAPSHOT: numbers[-1] if numbers else None}
     if REJECT_REASON in series.columns and numbers:
         taken = table.quarantine.progress.get(LAST_SNAPSHOT, numbers[0] - 1)
         unseen = F.col(rule.snapshot_by).between(max(taken + 1, numbers[0]), numbers[-1])
@@ -171,5 +148,5 @@ def apply_numbered(
         table.overwrite(versions.where("is_current").drop("valid_to", "is_current"), progress)
 
 
-def _together(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    return rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
+def _row_count(series: DataFrame, rule: SnapshotRule, number: int) -> int:
+    return series.where(F.col(rule.snapshot_by) == number).count()

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cache
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestlib.functions.instants import instant, iso_text
+from ingestlib.functions.text import option_list
 from ingestlib.operators.changes import ChangeRule
 from ingestlib.operators.conform import VIOLATIONS
 from ingestlib.operators.rejects import RAW_RECORD, REJECT_REASON
 from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.sources.landing import read_table, stream_table
+from ingestlib.sources.schemas import UNIQUE_LANDING_NUMBERS
 
 MODES = ("cdc", "cdc_with_deletes", "snapshot", "append")
+DESTINATION = "destination"
 
 Options = Mapping[str, str]
 Transformation = Callable[[DataFrame], DataFrame]
@@ -29,6 +33,7 @@ class TableInfo:
 
     ``snapshot_by`` is the column that numbers a series of snapshots; without it a snapshot table
     shows only its present content. ``tie_breakers`` and ``ignored`` columns describe the delivery.
+    ``numbered_by`` is a landing number by which a row that lands again is recognised.
     """
 
     keys: Sequence[str] = ()
@@ -37,6 +42,7 @@ class TableInfo:
     tie_breakers: Sequence[str] = ()
     snapshot_by: str | None = None
     ignored: Sequence[str] = ()
+    numbered_by: str | None = None
 
     @classmethod
     def of(cls, rule: ChangeRule | SnapshotRule, with_deletes: bool = False) -> TableInfo:
@@ -46,72 +52,162 @@ class TableInfo:
         return cls(rule.keys, rule.sequence_by, "cdc_with_deletes" if with_deletes else "cdc", rule.tie_breakers)
 
 
+@dataclass(frozen=True)
+class Request:
+    """One read of a source table, with the ``options`` that a spec gives for it.
+
+    ``sets`` makes it many reads in one. It has a row for each, with its ``destination`` and its own
+    options as columns of text; those that it leaves NULL are not set. The rows read say their ``destination``.
+    """
+
+    table: str
+    options: Options = field(default_factory=dict)
+    sets: DataFrame | None = None
+
+
 class Source(Protocol):
-    """A set of named tables. Each read takes the options that a spec gives for it."""
+    """A set of named tables."""
 
-    def describe(self, tables: Mapping[str, Options]) -> Mapping[str, TableInfo]:
-        """Keys, cursor and mode of each table. Raises for an unknown one."""
+    def describe(self, requests: Sequence[Request]) -> Sequence[TableInfo]:
+        """Keys, cursor and mode for each request. Raises for an unknown table."""
 
-    def read(self, table: str, options: Options) -> DataFrame:
+    def read(self, request: Request) -> DataFrame:
         """The whole table as a batch."""
 
-    def stream(self, table: str, options: Options, deletes: bool = False) -> DataFrame:
+    def stream(self, request: Request, deletes: bool = False) -> DataFrame:
         """The table's new and changed rows, or its deleted ones, as a stream."""
 
 
+class Search(NamedTuple):
+    """With any of its ``options``, a table is what ``find`` gives for sets of them, and ``info`` describes it."""
+
+    options: Collection[str]
+    info: TableInfo
+    find: Transformation
+
+
 @dataclass(frozen=True)
 class LandedTable:
-    """A source table that is derived from the landed table ``landed``."""
+    """A source table that is derived from the landed table ``landed``.
+
+    ``parameters`` are the options that pick a parent, such as a repository, with the column that each must equal.
+    """
 
     landed: str
     info: TableInfo
     rows: Transformation = lambda landed: landed
     deleted_rows: Transformation | None = None
+    parameters: Mapping[str, str] = field(default_factory=dict)
+    search: Search | None = None
 
+    def derive(self, landed: DataFrame, deletes: bool = False) -> DataFrame:
+        """The table's rows, or its deleted ones, among some landed rows."""
+        return self.deleted_rows(landed) if deletes else self.rows(landed)
 
-class LandedSource:
-    """Serves tables from a landing folder. It takes the options of ``apply_options``."""
+    def is_searched(self, request: Request) -> bool:
+        """Whether the request has an option of the table's search."""
+        named = {*request.options, *(() if request.sets is None else request.sets.columns)}
+        return self.search is not None and not named.isdisjoint(self.search.options)
 
-    def __init__(self, spark: SparkSession, landing: str, tables: Mapping[str, LandedTable]) -> None:
-        self._spark, self._landing, self._tables = spark, landing, tables
 
-    def describe(self, tables: Mapping[str, Options]) -> Mapping[str, TableInfo]:
-        """Keys, cursor and mode of each table. Raises for an unknown one."""
-        if unknown := sorted(set(tables) - set(self._tables)):
-            raise ValueError(f"Unknown tables {unknown}; there are {sorted(self._tables)}.")
-        return {name: self._tables[name].info for name in tables}
+class LandedSource:
+    """Serves tables from a landing folder. ``more_tables`` is called once, when a name is not among ``tables``.
 
-    def read(self, table: str, options: Options) -> DataFrame:
-        """The whole table as a batch."""
-        served = self._tables[table]
-        return apply_options(served.rows(read_table(self._spark, self._landing, served.landed)), served.info, options)
+    Options become filters and a projection that reach the scan. ``start_date`` leaves out rows whose cursor
+    is earlier. ``fields`` lists the columns to keep besides those that ingestion needs. Any option that is
+    neither these nor one of the table's own names a column and lists its wanted values, or is 'all'.
+    """
 
-    def stream(self, table: str, options: Options, deletes: bool = False) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        tables: Mapping[str, LandedTable],
+        more_tables: Callable[[], Mapping[str, LandedTable]] = dict,
+    ) -> None:
+        self._spark, self._landing, self._tables, self._more_tables = spark, landing, tables, cache(more_tables)
+
+    def table(self, name: str) -> LandedTable:
+        """The table of this name. Raises ValueError if there is none."""
+        tables = self._tables if name in self._tables else {**self._tables, **self._more_tables()}
+        if name not in tables:
+            raise ValueError(f"Unknown tables {[name]}; there are {sorted(tables)}.")
+        return tables[name]
+
+    def describe(self, requests: Sequence[Request]) -> Sequence[TableInfo]:
+        """Keys, cursor and mode for each request. Raises for an unknown table."""
+        return [self._info(request) for request in requests]
+
+    def read(self, request: Request) -> DataFrame:
+        """The whole table as a batch."""
+        served = self.table(request.table)
+        if not served.is_searched(request):
+            return self.serve(request, read_table(self._spark, self._landing, served.landed))
+        sets = self._spark.range(1).select(F.lit("").alias(DESTINATION)) if request.sets is None else request.sets
+        sets = sets.withColumns({name: F.lit(value) for name, value in request.options.items()})
+        _refuse_unknown(request.table, sets.columns, [DESTINATION, *served.search.options])
+        found = served.search.find(sets)
+        return found.drop(DESTINATION) if request.sets is None else found
+
+    def stream(self, request: Request, deletes: bool = False) -> DataFrame:
         """The table's new and changed rows, or its deleted ones, as a stream."""
-        served = self._tables[table]
-        derive = served.deleted_rows if deletes else served.rows
-        return apply_options(derive(stream_table(self._spark, self._landing, served.landed)), served.info, options)
-
-
-def apply_options(rows: DataFrame, info: TableInfo, options: Options) -> DataFrame:
-    """Restrict a read by its options, with filters and a projection that reach the scan.
-
-    ``start_date`` leaves out rows whose cursor is earlier. ``fields`` lists the columns to keep
-    besides those that ingestion needs. Any other option names a column and lists its wanted
-    values, where 'all' does not restrict.
-    """
-    for name, value in options.items():
-        if name == "start_date":
-            rows = _from_start(rows, info, value)
-        elif name != "fields" and value != "all":
-            rows = rows.where(F.col(name).isin(_entries(value)))
-    if "fields" in options:
-        needed = [*info.keys, info.cursor, info.snapshot_by, *info.tie_breakers, REJECT_REASON, RAW_RECORD, VIOLATIONS]
-        roots = {path.split(".")[0] for path in needed if path}
-        rows = rows.select(
-            *dict.fromkeys([*(name for name in rows.columns if name in roots), *_entries(options["fields"])])
-        )
-    return rows
+        return self.serve(request, stream_table(self._spark, self._landing, self.table(request.table).landed), deletes)
+
+    def serve(self, request: Request, landed: DataFrame, deletes: bool = False) -> DataFrame:
+        """What the request finds among some ``landed`` rows. Raises ValueError for an option that makes no sense."""
+        served, info = self.table(request.table), self._info(request)
+        rows = served.derive(landed, deletes)
+        _refuse_unknown(request.table, request.options, ["start_date", "fields", *served.parameters, *rows.columns])
+        for name, value in request.options.items():
+            if name == "start_date":
+                rows = _from_start(rows, info, value)
+            elif column := served.parameters.get(name):
+                one_set = self._spark.range(1).select(F.lit(value).alias(name))
+                rows = rows.where(F.col(column) == _typed(one_set, name, rows.schema[column]).first()[0])
+            elif name != "fields" and value != "all":
+                rows = rows.where(F.col(name).isin(_entries(value)))
+        if request.sets is not None:
+            _refuse_unknown(request.table, request.sets.columns, [DESTINATION, *served.parameters, *rows.columns])
+            rows = _for_each_set(rows, request.sets, served.parameters)
+        return _with_fields(rows, info, request.options["fields"]) if "fields" in request.options else rows
+
+    def _info(self, request: Request) -> TableInfo:
+        served = self.table(request.table)
+        if served.is_searched(request):
+            return served.search.info
+        return replace(served.info, numbered_by=UNIQUE_LANDING_NUMBERS.get(served.landed))
+
+
+def _refuse_unknown(table: str, options: Collection[str], known: Collection[str]) -> None:
+    if unknown := sorted(name for name in options if name.split(".")[0] not in known):
+        raise ValueError(f"{table} has no options {unknown}; it takes {sorted(set(known))}.")
+
+
+def _typed(sets: DataFrame, option: str, like: T.StructField) -> DataFrame:
+    value = F.col(option).try_cast(like.dataType)
+    if like.dataType != T.StringType() and (bad := sets.where(value.isNull() & F.isnotnull(option)).first()):
+        raise ValueError(f"{option} must be of type {like.dataType.simpleString()}, not {bad[option]!r}.")
+    return sets.withColumn(option, value)
+
+
+def _for_each_set(rows: DataFrame, sets: DataFrame, parameters: Mapping[str, str]) -> DataFrame:
+    """Each row once for every set that wants it, from one join on the sets' parameters."""
+    joined = {option: column for option, column in parameters.items() if option in sets.columns}
+    if not joined:
+        raise ValueError(f"A table of parameter sets needs one of the columns {sorted(parameters)}.")
+    for option, column in joined.items():
+        sets = _typed(sets, option, rows.schema[column])
+    wanted = [F.col(column) == F.col("_set")[option] for option, column in joined.items()]
+    for name in set(sets.columns) - {DESTINATION, *joined}:
+        listed = F.coalesce(F.col("_set")[name], F.lit("all"))
+        wanted.append((listed == "all") | F.array_contains(option_list(listed), F.col(name).cast("string")))
+    return rows.join(sets.distinct().select(DESTINATION, F.struct("*").alias("_set")), wanted).drop("_set")
+
+
+def _with_fields(rows: DataFrame, info: TableInfo, fields: str) -> DataFrame:
+    needed = [*info.keys, info.cursor, info.snapshot_by, info.numbered_by, *info.tie_breakers]
+    roots = {path.split(".")[0] for path in needed if path} | {DESTINATION, REJECT_REASON, RAW_RECORD, VIOLATIONS}
+    return rows.select(*dict.fromkeys([*(name for name in rows.columns if name in roots), *_entries(fields)]))
 
 
 def _from_start(rows: DataFrame, info: TableInfo, start_date: str) -> DataFrame:

@@ -7,6 +7,8 @@ Options of the source, besides the connector's own:
 
 ``table``
     The table to read, or ``_metadata`` for the keys, cursor and mode of the ``tables`` listed.
+``reads``
+    For ``_metadata`` in the place of ``tables``: a JSON list of pairs of a table and its own options.
 ``deletes``
     'true' reads the deleted records instead of the others.
 ``raw``
@@ -71,6 +73,10 @@ class Connector(ABC):
     def pieces(self, table: str, start: Offset, end: Offset) -> Sequence[Any]:
         """Descriptions of the independent pieces that hold the records after ``start`` up to ``end``."""
 
+    def all_pieces(self, table: str) -> Sequence[Any]:
+        """The pieces of a batch read. Override it if they are known without the offsets."""
+        return self.pieces(table, {}, self.end_offset(table))
+
     @abstractmethod
     def records(self, table: str, piece: Any, deletes: bool) -> Iterable[Records]:
         """A piece's records, page by page: lists of JSON objects, or Arrow batches unless it ``sends_json``."""
@@ -114,8 +120,9 @@ class _TableRead:
         self.connector, self.schema, self.table = connector, schema, options.get("table")
         self.is_raw, self.deletes = (options.get(switch, "").lower() == "true" for switch in ("raw", "deletes"))
         listed = [name.strip() for name in options.get("tables", "").split(",") if name.strip()]
-        self.tables = (listed or connector.tables()) if self.table == METADATA_TABLE else [self.table]
-        if unknown := [name for name in self.tables if name not in connector.tables()]:
+        tables = (listed or connector.tables()) if self.table == METADATA_TABLE else [self.table]
+        self.reads = json.loads(options["reads"]) if "reads" in options else [(name, {}) for name in tables]
+        if unknown := [name for name, _ in self.reads if name not in connector.tables()]:
             raise ValueError(f"Unknown tables {unknown}; {connector.name} has {list(connector.tables())}.")
 
     def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
@@ -124,12 +131,15 @@ class _TableRead:
     def batches(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self.schema)
         if self.table == METADATA_TABLE:
-            described = [{"table_name": name, **self.connector.metadata(name)} for name in self.tables]
+            described = [{"table_name": name, **self._with_options(own).metadata(name)} for name, own in self.reads]
             yield pa.RecordBatch.from_pylist(described, schema)
         elif partition is not None:
             for page in self.connector.records(self.table, partition.value, self.deletes):
                 yield self._conformed(page, schema)
 
+    def _with_options(self, own: Mapping[str, str]) -> Connector:
+        return type(self.connector)({**self.connector.options, **{name.lower(): own[name] for name in own}})
+
     def _conformed(self, page: Records, schema: pa.Schema) -> pa.RecordBatch:
         if self.is_raw:
             return pa.record_batch([[json.dumps(record) for record in page]], schema)
@@ -149,7 +159,7 @@ class _BatchReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         if self._read.table == METADATA_TABLE:
             return []
-        return self._read.partitions({}, self._read.connector.end_offset(self._read.table))
+        return [InputPartition(piece) for piece in self._read.connector.all_pieces(self._read.table)]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         return self._read.batches(partition)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import Any, NamedTuple
 
@@ -15,7 +18,12 @@ from pyarrow import fs
 from ingestlib.sources.connector import Connector, Offset, locate
 
 MIN_PIECES = 4
-MIN_BATCHES = 3
+BATCH_ROWS = 50_000_000
+
+# A stream starts with a small batch, so that a fault shows early, and the following ones grow to their bound.
+_FIRST_BATCH_ROWS = 64
+_BATCH_GROWTH = 16
+_FOOTERS_AT_ONCE = 32
 
 _SCHEMAS = {
     "tickets": """row_id bigint, ticket_id bigint, status string, priority string, via struct<channel: string>,
@@ -33,24 +41,35 @@ _COLUMNS = {
 }
 
 
-class _Piece(NamedTuple):
-    """The rows of one Parquet row group whose ``row_id`` lies in an inclusive range."""
+class _Extent(NamedTuple):
+    """The inclusive range of ``row_id`` in one file, and its number of rows."""
 
     path: str
-    row_group: int
     first_id: int
     last_id: int
+    rows: int
+
+    def rows_until(self, row_id: int) -> float:
+        """How many of the rows have a number up to this one, if they are spread evenly."""
+        return self.rows * min(max((row_id - self.first_id + 1) / (self.last_id - self.first_id + 1), 0), 1)
 
 
 class LandedFeeds(Connector):
     """Offsets are landing numbers, which only grow, so a range of them always holds the same rows.
 
-    Options: ``landing``, the folder; for tickets ``start_date`` and ``status``, a comma list or 'all'.
+    Options: ``landing``, the folder; ``batch_rows``, about the most landed rows in one batch of a stream; for
+    tickets ``start_date`` and ``status``, a comma list or 'all'.
+
+    A batch read only lists the files, and its tasks open them. A stream reads each file's footer once.
     """
 
     name = "landed_feeds"
     sends_json = False
 
+    def __init__(self, options: Mapping[str, str]) -> None:
+        super().__init__(options)
+        self._known: dict[str, _Extent] = {}
+
     def tables(self) -> Sequence[str]:
         return list(_SCHEMAS)
 
@@ -61,38 +80,36 @@ class LandedFeeds(Connector):
         return _METADATA[table]
 
     def end_offset(self, table: str) -> Offset:
-        groups = self._row_groups(table)
-        return {"row_id": max(group.last_id for group in groups)} if groups else {}
+        extents = self._extents(table)
+        return {"row_id": max(each.last_id for each in extents)} if extents else {}
 
     def next_offset(self, table: str, offset: Offset) -> Offset:
-        groups = self._row_groups(table)
-        if not groups:
+        ahead = [each for each in self._extents(table) if each.last_id > offset.get("row_id", -math.inf)]
+        if not ahead:
             return offset
-        first, last = min(group.first_id for group in groups), max(group.last_id for group in groups)
-        step = (last - first) // MIN_BATCHES + 1
-        return {"row_id": min(offset.get("row_id", first - 1) + step, last)}
+        done, last = offset.get("row_id", min(each.first_id for each in ahead) - 1), max(each.last_id for each in ahead)
+        most_rows = int(self.options.get("batch_rows", BATCH_ROWS))
+        rows = min(offset.get("rows", 0) * _BATCH_GROWTH or _FIRST_BATCH_ROWS, most_rows)
+
+        def rows_up_to(row_id: int) -> float:
+            return sum(each.rows_until(row_id) - each.rows_until(done) for each in ahead)
+
+        return {"row_id": done + 1 + bisect_left(range(done + 1, last), rows, key=rows_up_to), "rows": rows}
 
     def pieces(self, table: str, start: Offset, end: Offset) -> Sequence[tuple]:
         low, high = start.get("row_id", -math.inf) + 1, end.get("row_id", -math.inf)
-        ranges = [
-            group._replace(first_id=max(group.first_id, low), last_id=min(group.last_id, high))
-            for group in self._row_groups(table)
-            if max(group.first_id, low) <= min(group.last_id, high)
-        ]
-        pieces = []
-        for whole in ranges:
-            width = (whole.last_id - whole.first_id) // math.ceil(MIN_PIECES / len(ranges)) + 1
-            for first in range(whole.first_id, whole.last_id + 1, width):
-                pieces.append(tuple(whole._replace(first_id=first, last_id=min(first + width - 1, whole.last_id))))
-        return pieces
+        paths = [each.path for each in self._extents(table) if max(each.first_id, low) <= min(each.last_id, high)]
+        return _shares(paths, low, high)
+
+    def all_pieces(self, table: str) -> Sequence[tuple]:
+        return _shares(self._paths(table), -math.inf, math.inf)
 
     def records(self, table: str, piece: tuple, deletes: bool) -> Iterator[pa.RecordBatch]:
-        path, row_group, first_id, last_id = piece
-        files, _ = self._location(table)
-        with pq.ParquetFile(path, filesystem=files) as landed:
-            for batch in landed.iter_batches(row_groups=[row_group], columns=_COLUMNS[table]):
-                ids = batch["row_id"]
-                own = batch.filter(pc.and_(pc.greater_equal(ids, first_id), pc.less_equal(ids, last_id)))
+        path, low, high, share, shares = piece
+        with pq.ParquetFile(path, filesystem=self._location(table)[0]) as landed:
+            for batch in landed.iter_batches(columns=_COLUMNS[table]):
+                ids = batch["row_id"].to_numpy()
+                own = batch.filter((low <= ids) & (ids <= high) & (ids % shares == share))
                 yield self._deals(own, deletes) if table == "deals" else self._tickets(own)
 
     def _tickets(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,23 +132,34 @@ class LandedFeeds(Connector):
     def _location(self, table: str) -> tuple[fs.FileSystem, str]:
         return locate(f"{self.options['landing'].rstrip('/')}/{_LANDED[table]}.parquet")
 
-    def _row_groups(self, table: str) -> list[_Piece]:
-        """Each row group's range of landing numbers, from the files' footers."""
+    def _paths(self, table: str) -> list[str]:
+        """The table's files at any depth, without those that Spark takes for hidden."""
         files, root = self._location(table)
-        found = [files.get_file_info(root)]
-        if not found[0].is_file:
-            found = files.get_file_info(fs.FileSelector(root))
-        groups = []
-        for path in sorted(info.path for info in found if info.is_file and info.base_name[0] not in "._"):
-            with pq.ParquetFile(path, filesystem=files) as landed:
-                filled = (index for index in range(landed.num_row_groups) if landed.metadata.row_group(index).num_rows)
-                groups += [_Piece(path, index, *_id_range(landed, index)) for index in filled]
-        return groups
-
-
-def _id_range(landed: pq.ParquetFile, row_group: int) -> tuple[int, int]:
-    known = landed.metadata.row_group(row_group).column(landed.schema.names.index("row_id")).statistics
-    if known is not None and known.has_min_max:
-        return known.min, known.max
-    ends = pc.min_max(landed.read_row_group(row_group, ["row_id"])["row_id"]).as_py()
-    return ends["min"], ends["max"]
+        if files.get_file_info(root).is_file:
+            return [root]
+        found = (info.path for info in files.get_file_info(fs.FileSelector(root, recursive=True)) if info.is_file)
+        return sorted(path for path in found if not re.search(r"/(\.|_[^=/]*(/|$))", path.removeprefix(root)))
+
+    def _extents(self, table: str) -> list[_Extent]:
+        files, paths = self._location(table)[0], self._paths(table)
+        new = [path for path in paths if path not in self._known]
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            self._known.update(zip(new, pool.map(lambda path: _extent(files, path), new)))
+        return [self._known[path] for path in paths if self._known[path].rows]
+
+
+def _shares(paths: Sequence[str], low: float, high: float) -> list[tuple]:
+    """A piece for each file, or several if there are few files."""
+    shares = math.ceil(MIN_PIECES / max(len(paths), 1))
+    return [(path, low, high, share, shares) for path in paths for share in range(shares)]
+
+
+def _extent(files: fs.FileSystem, path: str) -> _Extent:
+    with pq.ParquetFile(path, filesystem=files) as landed:
+        groups = map(landed.metadata.row_group, range(landed.num_row_groups))
+        known = [group.column(landed.schema.names.index("row_id")).statistics for group in groups]
+        if all(each is not None and each.has_min_max for each in known):
+            ids = pa.array([end for each in known for end in (each.min, each.max)], pa.int64())
+        else:
+            ids = landed.read(["row_id"])["row_id"]
+        return _Extent(path, *pc.min_max(ids).as_py().values(), landed.metadata.num_rows)

@@ -1,6 +1,7 @@
 """Batch and streaming reads of the landing zone.
 
-A landed table is ``<landing>/<name>.parquet``: one Parquet file, or a folder to which files are added.
+A landed table is ``<landing>/<name>.parquet``: a folder to which Parquet files are added, or one file
+that never changes.
 """
 
 from __future__ import annotations
@@ -8,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestlib.files import Folder
-from ingestlib.sources.schemas import LANDING_NUMBERS, LANDING_SCHEMAS
-from ingestlib.workspace import spread
+from ingestlib.sources.schemas import LANDING_SCHEMAS
+from ingestlib.workspace import small_frame, task_count
 
 BATCH_BYTES_SETTING = "spark.ingestlib.maxBytesPerBatch"
-
-# The tables that cost far more to parse than to read.
-_JSON_TABLES = ("usage_lines", "api_pages")
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
 def table_path(landing: str, name: str) -> str:
@@ -32,26 +29,22 @@ def is_landed(spark: SparkSession, landing: str, name: str) -> bool:
 def read_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """All rows of a landed table, in its declared schema, or in that of its files if it has none."""
     reader = spark.read.schema(LANDING_SCHEMAS[name]) if name in LANDING_SCHEMAS else spark.read
-    return _parallel(reader.parquet(table_path(landing, name)), landing, name)
+    return reader.parquet(table_path(landing, name))
+
+
+def read_if_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """``read_table`` for a declared table, with no rows if nothing of it has landed."""
+    if is_landed(spark, landing, name):
+        return read_table(spark, landing, name)
+    return small_frame(spark, [], LANDING_SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """A landed table as a stream, oldest files first.
 
-    All new files are one batch, so that a first load is merged once, unless the session sets
-    ``spark.ingestlib.maxBytesPerBatch``.
+    A batch has the bytes of ``spark.ingestlib.maxBytesPerBatch``, by default one split for every task.
     """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None) or BATCH_BYTES_PER_TASK * task_count(spark)
     reader = spark.readStream.schema(LANDING_SCHEMAS.get(name) or read_table(spark, landing, name).schema)
-    if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return _parallel(reader.parquet(table_path(landing, f"{{{name}}}")), landing, name)
-
-
-def _parallel(rows: DataFrame, landing: str, name: str) -> DataFrame:
-    """Spread a table of JSON whose files are too small to give every core a split; a large one is never shuffled."""
-    if name not in _JSON_TABLES:
-        return rows
-    enough = _SMALLEST_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism // 2
-    size = Folder(rows.sparkSession, landing).size(f"{name}.parquet")
-    return spread(rows, LANDING_NUMBERS[name]) if _WORTH_SPREADING_BYTES < size < enough else rows
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(table_path(landing, f"{{{name}}}"))

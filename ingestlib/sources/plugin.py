@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ingestlib.operators.conform import VIOLATIONS, RecordSchema, conform_json
 from ingestlib.operators.rejects import flag
-from ingestlib.sources.base import Options, TableInfo
+from ingestlib.sources.base import Options, Request, TableInfo
 from ingestlib.sources.connector import METADATA_TABLE, RAW_COLUMN, Connector, ConnectorDataSource
 from ingestlib.workspace import send_with_queries
 
@@ -40,20 +41,26 @@ class ConnectorSource:
         register_connector(spark, connector_class)
         self._spark, self._connector_class, self._connection = spark, connector_class, connection
 
-    def describe(self, tables: Mapping[str, Options]) -> Mapping[str, TableInfo]:
-        """Keys, cursor and mode of each table, from one read of the connector's metadata table."""
-        rows = self._load(self._spark.read, METADATA_TABLE, {"tables": ",".join(tables)}).collect()
-        return {row.table_name: TableInfo(row.primary_keys or (), row.cursor_field, row.ingestion_type) for row in rows}
+    def describe(self, requests: Sequence[Request]) -> Sequence[TableInfo]:
+        """Keys, cursor and mode for each request, from one read of the connector's metadata table."""
+        asked = [json.dumps([each.table, dict(each.options)], sort_keys=True) for each in requests]
+        distinct = list(dict.fromkeys(asked))
+        rows = self._load(self._spark.read, METADATA_TABLE, {"reads": f"[{','.join(distinct)}]"}).collect()
+        described = map(dict(zip(distinct, rows, strict=True)).get, asked)
+        return [TableInfo(row.primary_keys or (), row.cursor_field, row.ingestion_type) for row in described]
 
-    def read(self, table: str, options: Options) -> DataFrame:
+    def read(self, request: Request) -> DataFrame:
         """The whole table as a batch."""
-        return self._typed(self._spark.read, table, options)
+        return self._typed(self._spark.read, request)
 
-    def stream(self, table: str, options: Options, deletes: bool = False) -> DataFrame:
+    def stream(self, request: Request, deletes: bool = False) -> DataFrame:
         """The table's new and changed rows, or its deleted ones, as a stream."""
-        return self._typed(self._spark.readStream, table, {**options, "deletes": str(deletes)})
+        return self._typed(self._spark.readStream.option("deletes", deletes), request)
 
-    def _typed(self, reader: DataFrameReader | DataStreamReader, table: str, options: Options) -> DataFrame:
+    def _typed(self, reader: DataFrameReader | DataStreamReader, request: Request) -> DataFrame:
+        if request.sets is not None:
+            raise ValueError("A connector is read once per parameter set, so give the sets as a list.")
+        table, options = request.table, request.options
         if not self._connector_class.sends_json:
             return self._load(reader, table, options)
         schema = RecordSchema(self._connector_class({**self._connection, **options}).schema(table))

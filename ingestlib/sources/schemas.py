@@ -32,11 +32,17 @@ _FLAG_GROUPS = ", ".join(f"{group} struct<{_booleans(flags)}>" for group, flags
 # The column that numbers a table's rows in the order in which they landed.
 LANDING_NUMBERS = {
     "usage_lines": "line_id",
-    "api_pages": "page_id",
+    **dict.fromkeys(("api_pages", "catalogue_pages"), "page_id"),
     "contact_writes": "write_id",
     **dict.fromkeys(("ticket_feed", "ticket_events", "crm_records", "place_snapshots"), "row_id"),
     **dict.fromkeys(("geocode_responses", "route_responses"), "request_id"),
 }
+# The help desk's rows may be stored twice under one number; those of the other tables are not.
+UNIQUE_LANDING_NUMBERS = {name: number for name, number in LANDING_NUMBERS.items() if not name.startswith("ticket_")}
+
+_PAGES = """
+    page_id bigint, fetched_at timestamp, source_name string, resource string, account string, parent_number bigint,
+    sync_id bigint, page_no bigint, request_url string, http_status bigint, link_header string, body string"""
 
 LANDING_SCHEMAS = {
     "usage_lines": """
@@ -59,10 +65,13 @@ LANDING_SCHEMAS = {
     "contact_writes": """
         write_id bigint, written_at timestamp, email string, firstname string, lastname string, phone string,
         jobtitle string, company string""",
-    "api_pages": """
-        page_id bigint, fetched_at timestamp, source_name string, resource string, account string,
-        parent_number bigint, sync_id bigint, page_no bigint, request_url string, http_status bigint,
-        link_header string, body string""",
+    "api_pages": _PAGES,
+    "catalogue_pages": _PAGES,
+    "source_tables": """
+        table_name string, source_name string, resource string, landed_in string, ingestion_type string,
+        primary_keys array<string>, cursor_field string,
+        properties array<struct<property_name: string, property_type: string, caption: string>>""",
+    "address_queries": "query_id bigint, address string",
     "place_snapshots": f"""
         row_id bigint, fetched_at timestamp, sync_no bigint, place_id string, display_name {_LOCALIZED},
         formatted_address string, short_formatted_address string, adr_format_address string,

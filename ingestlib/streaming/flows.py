@@ -6,23 +6,26 @@ commits that number together with the rows and skips a batch that it has already
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestlib.files import Folder
 from ingestlib.operators.changes import ChangeRule
+from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import REJECT_REASON, accepted, rejected
 from ingestlib.sinks import writers
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
 from ingestlib.sinks.writers import Writer
-from ingestlib.workspace import at_most, cached, concurrently
+from ingestlib.workspace import cached, concurrently
 
 LAST_BATCH = "last_batch"
-MAX_DESTINATIONS = 1_000
 
 # Spark waits only seconds for a connector's Python process to start, which a busy machine can miss.
 START_ATTEMPTS = 3
@@ -30,17 +33,28 @@ _SLOW_WORKER = "Python worker failed to connect back"
 
 
 def drain(
-    feed: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], *, self_paced: bool = False
+    feed: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
+    *,
+    self_paced: bool = False,
+    numbered_by: str | None = None,
 ) -> None:
     """Give ``apply`` each micro-batch that ``checkpoint`` has not seen, cached, and stop at the feed's end.
 
     The end is what had landed at the start. A ``self_paced`` source reveals its data one bounded
     batch at a time, so it is followed until its offset stops moving.
+
+    Spark knows files by name, so it offers rows again that land in a new file, as after a compaction.
+    Where that would double something, name the landing number in ``numbered_by``: rows with a number
+    that an earlier batch had are then skipped.
     """
+    _refuse_rewritten_file(feed.sparkSession, checkpoint)
+    taken = Table(feed.sparkSession, f"{checkpoint}-taken")
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            apply(batch, batch_id)
+            apply(_not_taken(batch, batch_id, numbered_by, taken) if numbered_by else batch, batch_id)
 
     writer = feed.writeStream.foreachBatch(apply_cached).option("checkpointLocation", checkpoint)
     for attempt in range(1, START_ATTEMPTS + 1):
@@ -73,20 +87,45 @@ def apply_batch(table: Table, writer: Writer, batch: DataFrame, batch_id: int) -
 
 
 def sync(
-    feed: DataFrame, table: Table, writer: Writer, *, full_refresh: bool = False, self_paced: bool = False
+    feed: DataFrame,
+    table: Table,
+    writer: Writer,
+    *,
+    full_refresh: bool = False,
+    self_paced: bool = False,
+    numbered_by: str | None = None,
 ) -> DataFrame:
     """Bring ``table`` up to date with a streaming feed, from where its last run stopped, and read it.
 
-    ``full_refresh`` first drops the table's rows and progress.
+    ``full_refresh`` first drops the table's rows and progress. The other options are those of ``drain``.
     """
     if full_refresh:
         table.reset()
-    drain(feed, table.checkpoint, partial(apply_batch, table, writer), self_paced=self_paced)
+    drain(feed, table.checkpoint, partial(apply_batch, table, writer), self_paced=self_paced, numbered_by=numbered_by)
     if not table.exists():
         load(no_rows(feed), table, writer)
     return table.read()
 
 
+def sync_gathered(feed: DataFrame, table: Table, writer: Writer) -> DataFrame:
+    """``sync`` for a writer that needs its rows in landing order, which the order of files does not promise.
+
+    The batches are committed to an inbox, and the writer gets them together once the feed has ended. After
+    a stop it may get them again, so it must ignore rows that it has seen.
+    """
+    inbox = Table(table.spark, f"{table.checkpoint}-inbox")
+
+    def gather(batch: DataFrame, batch_id: int) -> None:
+        write_once(table.quarantine, rejected(batch), writers.append_counted, batch_id)
+        write_once(inbox, accepted(batch), writers.append, batch_id)
+
+    drain(feed, table.checkpoint, gather)
+    if inbox.exists():
+        writer(table, inbox.read(), {})
+        inbox.reset()
+    return table.read() if table.exists() else load(no_rows(feed), table, writer)
+
+
 def load(rows: DataFrame, table: Table, writer: Writer) -> DataFrame:
     """Apply a batch read of a whole source to ``table``, and read it. Its marked rows replace the quarantine."""
     with cached(rows):
@@ -97,7 +136,9 @@ def load(rows: DataFrame, table: Table, writer: Writer) -> DataFrame:
     return table.read()
 
 
-def sync_by_value(feed: DataFrame, column: str, cursor: str, warehouse: Warehouse, writer: Writer) -> DataFrame:
+def sync_by_value(
+    feed: DataFrame, column: str, cursor: str, warehouse: Warehouse, writer: Writer, *, numbered_by: str | None = None
+) -> DataFrame:
     """Read a feed once and keep one table per value of ``column``; returns all their rows.
 
     The tables are ``warehouse.table("tables", value)``. ``warehouse.table("cursors")`` lists
@@ -114,7 +155,7 @@ def sync_by_value(feed: DataFrame, column: str, cursor: str, warehouse: Warehous
         reached = accepted(batch).groupBy(column).agg(F.max(cursor).alias(cursor))
         write_once(cursors, reached, keep_greatest, batch_id)
 
-    drain(feed, cursors.checkpoint, apply)
+    drain(feed, cursors.checkpoint, apply, numbered_by=numbered_by)
     rows = accepted(no_rows(feed))
     for value in destinations(cursors.read(), column) if cursors.exists() else []:
         rows = rows.unionByName(warehouse.table("tables", value).read(), allowMissingColumns=True)
@@ -129,4 +170,30 @@ def no_rows(feed: DataFrame) -> DataFrame:
 
 def destinations(rows: DataFrame, column: str) -> list[str]:
     """The distinct values of a column that names tables. For more than a few, use ``plans.matrix``."""
-    return sorted(row[0] for row in at_most(rows.select(column).distinct(), MAX_DESTINATIONS, f"values of {column}"))
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def _not_taken(batch: DataFrame, batch_id: int, number: str, taken: Table) -> DataFrame:
+    """Note the batch's numbers in ``taken``, and return its rows without those of earlier batches.
+
+    New rows have greater numbers than old ones, so as a rule Parquet's statistics skip all that is noted.
+    """
+    earlier = taken.read().where(F.col("batch_id") < batch_id) if taken.exists() else None
+    numbers = batch.select(number, F.lit(batch_id).cast("bigint").alias("batch_id")).distinct()
+    write_once(taken, numbers, writers.append, batch_id)
+    if earlier is None:
+        return batch
+    smallest = batch.agg(F.min(number)).first()[0]
+    return lookup(batch, earlier.where(F.col(number) >= smallest), [number], "anti")
+
+
+def _refuse_rewritten_file(spark: SparkSession, checkpoint: str) -> None:
+    """A stream never reads a file twice, so it would miss what is added to a table that is one file."""
+    logs = Folder(spark, f"{checkpoint}/sources")
+    for source in logs.list("."):
+        if logs.list(source) == ["0"] and len(lines := logs.read(f"{source}/0").splitlines()) == 2:
+            entry = json.loads(lines[1])
+            if {"path", "timestamp"} <= entry.keys():
+                folder, _, name = unquote(entry["path"]).rpartition("/")
+                if Folder(spark, folder).modified_at(name) not in (None, entry["timestamp"]):
+                    raise ValueError(f"{entry['path']} changed after it was read. Land new rows in new files.")

@@ -24,7 +24,7 @@ FETCHED_AT = datetime(2025, 2, 1, tzinfo=timezone.utc)
 _STAMPS = set(
     """line_id row_id page_id request_id search_id write_id event_id project_id cohort_id sync_id sync_no page_no
     fetched_at written_at generated_timestamp from_date to_date http_status source_name resource account request_url
-    object_type property_name place_id""".split()
+    object_type property_name place_id query_id table_name landed_in ingestion_type primary_keys cursor_field""".split()
 )
 _JSON_COLUMNS = {"line", "body", "properties", "associations"}
 _ODD_TEXTS = (
@@ -75,6 +75,19 @@ def page(page_id: int, resource: str, body: Any, **columns: Any) -> dict[str, An
     }
 
 
+def place(number: int, latitude: float, longitude: float, **columns: Any) -> dict[str, Any]:
+    """A row of ``place_snapshots``, by default of the first snapshot."""
+    location = {"latitude": latitude, "longitude": longitude}
+    return {"row_id": number, "sync_no": 1, "place_id": f"p{number}", "location": location, **columns}
+
+
+def geocode(number: int, address: str, latitude: float = 0, longitude: float = 0) -> dict[str, Any]:
+    """A row of ``geocode_responses`` that found just the address asked."""
+    geometry = {"location": {"lat": latitude, "lng": longitude}}
+    found = {"place_id": f"g{number}", "formatted_address": address, "geometry": geometry}
+    return {"request_id": number, "address": address, "status": "OK", "results": [found]}
+
+
 def damaged(table: str, rows: Iterable[dict[str, Any]], seed: int, share: float = 0.05) -> list[dict[str, Any]]:
     """The rows with a ``share`` of their values, at any depth, NULL or odd. Copies of a row stay copies."""
     kept = _STAMPS | ({"status"} if table.endswith("_responses") else set())

@@ -21,7 +21,7 @@ class Notes(Connector):
 
     def metadata(self, table):
         mode = "cdc_with_deletes" if table == "notes" else "snapshot"
-        return {"primary_keys": ["id"], "cursor_field": "at", "ingestion_type": mode}
+        return {"primary_keys": [self.options.get("key", "id")], "cursor_field": "at", "ingestion_type": mode}
 
     def end_offset(self, table):
         return {"position": len(self._log())}

@@ -1,14 +1,16 @@
-"""The catalogue of tables and the schemas that are discovered for them, over made-up pages."""
+"""The catalogue of tables with their declared schemas, and the profile of delivered fields, over made-up pages."""
 
 from __future__ import annotations
 
 import json
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import functions as F
 
 from ingestlib.jobs.ingestion import api_field_profile, full_catalogue_sync, ingest_spec_run
 from ingestlib.jobs.ingestion.catalogue import CRM_TABLES, FREE_FORM_KEYS, LANDED_TABLES, PAGED_TABLES
-from ingestlib.operators.discovery import MAX_KEYS
 from tests.compare import duck, rows
 from tests.landings import damaged, page, rows_of
 from tests.test_jobs_match_sql import SQL
@@ -28,51 +30,77 @@ def charges(page_id: int, *records: dict) -> dict:
     return page(page_id, "charges", {"data": records}, source_name="payments")
 
 
+def spec_of(*names: str) -> dict:
+    return {"objects": [{"table": {"source_table": name}} for name in names]}
+
+
 def test_catalogue_has_54_tables_with_keys():
     assert len({*(each.name for each in PAGED_TABLES), *CRM_TABLES, *LANDED_TABLES}) == 54
     for info in (each.info for each in (*PAGED_TABLES, *LANDED_TABLES.values())):
         assert info.keys and (info.cursor or info.mode in ("append", "snapshot"))
 
 
-def test_catalogue_tables_agree_with_the_single_jobs(spark, small_tables, warehouse):
+def test_catalogue_tables_agree_with_the_single_jobs_and_with_a_spec(spark, small_tables, warehouse):
     jobs = {
         "desk.tickets": "tickets_sync_latest",
         "desk.ticket_comments": "ticket_comments_sync",
         "people.events": "usage_events_sync",
-        "people.profiles": "profiles_sync",
         "code.collaborators": "collaborators_snapshot_sync",
+        "code.commits": "commits_append_sync",
         "maps.places": "places_snapshot_sync",
         "maps.geocoder": "geocode_sync",
         "maps.distance_matrix": "route_matrix_append",
-        "crm.": "crm_sync_with_deletes",
     }
-    report = rows(full_catalogue_sync(spark, small_tables, warehouse), "table_name", "row_count")
-    for prefix, job in jobs.items():
-        stored = sum(count for name, count in report if name.startswith(prefix))
-        assert stored == len(duck(small_tables).sql(SQL[job]).fetchall()), prefix
-
-
-def test_schemas_grow_and_misfits_are_kept(spark, landing, warehouse):
-    first = [{"id": f"c{n}", "created": 1, "amount": n, "account": "x", "card": {"brand": "v"}} for n in range(3)]
-    wide = {"id": "w", "created": 1, "seen": {f"day{n}": n for n in range(MAX_KEYS + 1)}, "metadata": {"a": 1}}
-    landing.add("api_pages", [charges(1, *first, wide, {"created": 1}), page(2, "branches", [{"name": "old"}])])
-    full_catalogue_sync(spark, landing.path, warehouse)
-    changed = {"id": "c0", "created": 1, "amount": 2.5, "card": {"last4": "42"}, "fees": [{"cents": 3}]}
-    listings = [page(4, "branches", [{"name": "new"}] * 2, sync_id=2), page(5, "users", {"id": 1, "login": "octo"})]
-    landing.add("api_pages", [charges(3, changed), *listings])
-    report = full_catalogue_sync(spark, landing.path, warehouse)
-
-    filled = [("code.branches", 1), ("code.users", 1), ("payments.charges", 4)]
-    assert rows(report.where("status = 'ok'"), "table_name", "row_count") == filled
-    assert rows(warehouse.table("code", "branches").read(), "name") == [("new",)]
-    table = warehouse.table("payments", "charges")
-    shown = ("id", "amount", "misfits.raw_value", "card", "fees.cents", "account_", "seen['day7']", "metadata")
-    assert rows(table.read().where("id <> 'c2'"), *shown) == [
-        ("c0", None, ["2.5"], (None, "42"), [3], None, None, None),
-        ("c1", 1, [], ("v", None), None, "x", None, None),
-        ("w", None, [], None, None, None, "7", {"a": "1"}),
-    ]
-    assert rows(table.quarantine.read(), "reject_reason", "raw_record") == [("missing_key", '{"created":1}')]
+    expected = {name: SQL[job] for name, job in jobs.items()} | {
+        "people.profiles": f"FROM ({SQL['profiles_sync']}) WHERE last_seen IS NOT NULL",
+        "crm.deals": f"FROM ({SQL['crm_sync_with_deletes']}) WHERE object_type = 'deals'",
+        "crm.devices": f"FROM ({SQL['matrix_spec_run']}) WHERE destination = 'devices'",
+        "payments.plans": f"FROM ({SQL['payments_event_catch_up']}) WHERE resource = 'plans' AND outcome <> 'unlisted'",
+    }
+    report = full_catalogue_sync(spark, small_tables, warehouse)
+    counts = dict(rows(report, "table_name", "row_count"))
+    assert {name: counts[name] for name in expected} == {
+        name: len(duck(small_tables).sql(sql).fetchall()) for name, sql in expected.items()
+    }
+    assert sorted(counts) == sorted(row["table_name"] for row in rows_of(small_tables, "source_tables"))
+    assert rows(report.where("status <> 'ok'"), "table_name") == [("example.my_table",), ("example.your_table",)]
+
+    names = ["code.reviews", "code.teams", "crm.calls", "crm.notes", "payments.coupons"]
+    ingest_spec_run(spark, small_tables, warehouse, spec=spec_of(*names))
+    for name in names:
+        one, other = (warehouse.table(*path).read() for path in ([name], name.split(".")))
+        assert rows(one, "to_json(struct(*))") == rows(other, "to_json(struct(*))")
+
+
+def test_every_table_has_its_columns_before_anything_lands(spark, landing, warehouse):
+    report = full_catalogue_sync(spark, landing.path, warehouse, fields={"payments.coupons": "redeem_by bigint"})
+    assert rows(report.groupBy("status").agg(F.count("*"), F.min("column_count") > 2)) == [("empty", 54, True)]
+    coupons = warehouse.table("payments", "coupons").read()
+    assert {("percent_off", "double"), ("redeem_by", "bigint")} < set(coupons.dtypes)
+
+
+def test_values_do_not_depend_on_batches_and_nothing_is_lost(spark, landing, warehouse):
+    first = [{"id": "a", "created": 1, "exchange_rate": 2, "fee": "n/a"}, {"created": 1}]
+    second = [{"id": "b", "created": 1, "exchange_rate": 2.5, "fee": "3", "account": "x", "new": {"deep": 1}}]
+    name, at_once = "payments.balance_transactions", warehouse.schema("at_once")
+    for number, records in enumerate([first, second]):
+        landing.add("api_pages", [page(number, "balance_transactions", {"data": records}, source_name="payments")])
+        ingest_spec_run(spark, landing.path, warehouse, spec=spec_of(name))
+    ingest_spec_run(spark, landing.path, at_once, spec=spec_of(name))
+
+    for table in (warehouse.table(name), at_once.table(name)):
+        assert rows(table.read(), "id", "exchange_rate", "fee", "misfits.raw_value", "other_fields") == [
+            ("a", 2.0, None, ['"n/a"'], {}),
+            ("b", 2.5, 3, [], {"account": "x", "new": '{"deep":1}'}),
+        ]
+        assert rows(table.quarantine.read(), "reject_reason", "raw_record") == [("missing_key", '{"created":1}')]
+
+
+def test_field_profile_has_no_limit_of_depth_or_width(spark, landing):
+    deep = reduce(lambda inner, key: {key: inner}, reversed("abcdefghijkl"), [[True]])
+    landing.add("api_pages", [charges(1, deep | {"wide": {f"key{number}": number for number in range(500)}})])
+    expected = [("a.b.c.d.e.f.g.h.i.j.k.l.[].[]", "boolean"), *((f"wide.key{n}", "integer") for n in range(500))]
+    assert rows(api_field_profile(spark, landing.path), "field_path", "kind") == sorted(expected)
 
 
 def test_a_spec_may_name_any_catalogue_table(spark, landing, warehouse):

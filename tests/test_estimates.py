@@ -8,14 +8,15 @@ from bisect import bisect_left, bisect_right
 from datetime import datetime, timezone
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from ingestlib.jobs import analytics, helpdesk, maps
 from ingestlib.jobs.maps.duration_model import observed_trips, predict
-from ingestlib.operators.search import match_rarest_word
+from ingestlib.operators.search import best_overlap, match_rarest_word
 from ingestlib.workspace import small_frame
 from tests.compare import duck, rows
-from tests.landings import FETCHED_AT, damaged, rows_of
+from tests.landings import FETCHED_AT, damaged, geocode, rows_of
 
 
 def test_distinct_keys_are_estimated_within_five_percent(spark, medium_tables, landing):
@@ -53,6 +54,8 @@ def test_duration_model_beats_the_median_on_later_routes(spark, medium_tables, w
     usual = dict(training.groupBy("travel_mode").agg(F.median("actual_seconds")).collect())
     error = median(abs(trip.predicted_seconds / trip.actual_seconds - 1) for trip in later)
     assert error <= min(0.15, median(abs(usual[trip.travel_mode] / trip.actual_seconds - 1) for trip in later) / 2)
+    errors = warehouse.table("route_duration_errors").read().where("travel_mode IS NULL")
+    assert rows(errors, "route_count", "median_error") == [(len(later), pytest.approx(error, rel=0.05))]
 
     model, cut = warehouse.table("route_duration_model").read(), datetime(2025, 3, 10, tzinfo=timezone.utc)
     landing.add(
@@ -106,6 +109,32 @@ def test_misspelled_and_incomplete_addresses_are_resolved(spark, medium_tables,
     assert sum(one == other for one, other in zip(found, known)) >= 0.95 * len(known) > 50
 
 
+def test_stray_short_and_very_long_words_do_not_mislead(spark, landing):
+    long = "Taumatawhakatangihangakoauauotamateaturipukaka"
+    known = ["12 Maple Street, Springfield, Utopia", "12 Oak Street, Springfield, Utopia", "7 Harbour Lane, Farport"]
+    known += ["3 Maple Street, Springfield, Utopia", f"{long} Hill", "Lange Straße, Ulm", "Hill"]
+    asked = {"12 Maple Street, Apt 7, Springfield, Utopia": 0, "12 Oka Street": 1, "STRASSE": 5}
+    asked |= {f"{long[:-1]} Hill": 4, f"{long[1:]} Hill": 4}
+    landing.add("geocode_responses", [geocode(number, address) for number, address in enumerate(known)])
+    landing.add("address_queries", [{"query_id": n, "address": text} for n, text in enumerate([*asked, None, " "])])
+    found = dict(rows(maps.typed_addresses_geocode(spark, landing.path), "address", "formatted_address"))
+    assert found == {None: None, " ": None} | {text: known[number] for text, number in asked.items()}
+
+
+def test_best_overlap_equals_comparing_with_every_document(spark):
+    dice = random.Random(1)
+    texts = [sorted({f"w{int(60 ** dice.random())}" for _ in range(dice.randrange(1, 9))}) for _ in range(300)]
+    documents, asked = list(enumerate(texts[:150])), {(*terms, "unknown") for terms in texts[150:]}
+    found = best_overlap(
+        small_frame(spark, zip(asked), "terms array<string>"),
+        small_frame(spark, documents, "id bigint, words array<string>"),
+        ["id"],
+        per_shard=20,
+    )
+    best = ((list(terms), min((-len({*terms} & {*words}), number) for number, words in documents)) for terms in asked)
+    assert rows(found, "terms", "id") == sorted((terms, number) for terms, (shared, number) in best if shared)
+
+
 def test_shards_of_a_common_word_lose_no_document(spark):
     documents = spark.range(100).selectExpr("id", "array('common', 'common', concat('w', id % 10)) AS words")
     asked = [(["common"],), (["common", "w3"],), (["common", "unknown"],), ([],)]

@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from ingestlib import ConnectorSource, ingest
+from ingestlib import ConnectorSource, Request, ingest
 from ingestlib.__main__ import main
 from ingestlib.jobs import JOBS
 from ingestlib.jobs.ingestion import ingest_spec_run, source_plugin_stream_read
 from ingestlib.plans.spec import destinations_of
 from ingestlib.sources.landed_connector import LandedFeeds
+from ingestlib.workspace import small_frame
 from tests.compare import rows
+from tests.landings import geocode, page, place
 from tests.notes_connector import Notes
 
 TICKETS = [
@@ -86,7 +88,84 @@ def test_connector_feeds_deletes_and_snapshots(spark, warehouse, tmp_path):
     assert rows(warehouse.table("notes").quarantine.read(), "violations.raw_value") == [(['"x"'],)]
     assert rows(warehouse.table("pinned").read(), "id", "valid_from") == [(1, 1), (2, 1), (3, 2)]
     with pytest.raises(Exception, match="Unknown tables"):
-        source.describe({"nowhere": {}})
+        source.describe([Request("nowhere")])
+    described = source.describe([Request("notes"), Request("notes", {"key": "text"}), Request("notes")])
+    assert [info.keys for info in described] == [["id"], ["text"], ["id"]]
+
+
+def test_connector_finds_files_in_sub_folders_and_bounds_its_batches(spark, landing):
+    for day in (1, 2):
+        landing.add("crm_records", [{"row_id": day * 10**12 + 7 * n, "object_type": "deals"} for n in range(50)])
+        (file,) = Path(landing.path, "crm_records.parquet").glob("*.parquet")
+        (file.parent / f"day={day}").mkdir()
+        file.rename(file.parent / f"day={day}" / file.name)
+    assert ConnectorSource(spark, LandedFeeds, {"landing": landing.path}).read(Request("deals")).count() == 100
+    connector, offsets = LandedFeeds({"landing": landing.path, "batch_rows": "10"}), [{}]
+    while (following := connector.next_offset("deals", offsets[-1])) != offsets[-1]:
+        offsets.append(following)
+    assert len(offsets) == 1 + 10
+
+
+def matrix_of(source_table: str, template: str, parameters, **common) -> dict:
+    described = {"parameters": parameters, "common_config": common, "destination": {"table_template": template}}
+    return {"matrix": {"source_table": source_table, **described}}
+
+
+def issue(number: int, state: str) -> dict:
+    return {"id": number, "state": state, "updated_at": "2025-01-01T00:00:00Z"}
+
+
+def test_source_options_pick_repositories_pulls_and_towns(spark, landing, warehouse):
+    reviews = [page(number, "reviews", [{"id": number}], parent_number=number) for number in (7, 8)]
+    issues = [page(1, "issues", [issue(1, "open")]), page(2, "issues", [issue(2, "open")], account="octo/dog")]
+    landing.add("api_pages", [*issues, *reviews])
+    landing.add("crm_properties", [{"object_type": "devices", "property_name": "size", "property_type": "number"}])
+    device = {"object_type": "devices", "record_id": "d", "properties": '{"size": "3"}'}
+    landing.add("crm_records", [{"row_id": 1, "updated_at": "2025-01-01T00:00:00Z", **device}])
+    landing.add("place_snapshots", [place(1, 50.001, 8, formatted_address="Mill Lane"), place(2, 51, 8)])
+    landing.add("geocode_responses", [geocode(1, "Old Town", 50, 8)])
+    objects = [
+        matrix_of("code.issues", "{repo}_issues", [{"repo": "cat"}, {"repo": "dog"}], owner="octo", state="all"),
+        table("code.reviews", table_configuration={"owner": "octo", "repo": "cat", "pull_number": 8}),
+        matrix_of("maps.places", "{location_address_slug}", [{"location_address": "old town"}], radius=500),
+        table("maps.places", table_configuration={"text_query": "mill"}),
+        table("crm.devices"),
+    ]
+    ingest_spec_run(spark, landing.path, warehouse, spec={"objects": objects})
+    assert rows(warehouse.table("dog_issues").read(), "id", "repository_name") == [(2, "dog")]
+    assert rows(warehouse.table("code.reviews").read(), "repository_owner", "pull_number") == [("octo", 8)]
+    assert [rows(warehouse.table(name).read(), "place_id") for name in ("old_town", "maps.places")] == [[("p1",)]] * 2
+    assert rows(warehouse.table("crm.devices").read(), "properties.size") == [(3,)]
+
+
+def test_a_table_of_parameter_sets_is_one_flow_that_resumes(spark, landing, warehouse):
+    sets = [("octo", "cat", None), ("octo", "Cat!", "closed"), ("octo", "dog", "all")]
+    parameters = small_frame(spark, sets, "owner string, repo string, state string")
+    matrix = matrix_of("code.issues", "{repo_slug}", parameters, state="open")
+    for number, repo in enumerate(["cat", "Cat!", "dog", "unlisted"]):
+        delivered = [issue(2 * number, "open"), issue(2 * number + 1, "closed")]
+        landing.add("api_pages", [page(number, "issues", delivered, account=f"octo/{repo}")])
+        if number % 2:
+            ingest_spec_run(spark, landing.path, warehouse, spec={"objects": [matrix]})
+    stored = rows(warehouse.table("code.issues").read(), "destination", "id")
+    assert stored == [("cat", 0), ("cat", 3), ("dog", 4), ("dog", 5)]
+
+
+def test_faulty_options_are_named_before_anything_is_written(spark, landing, warehouse):
+    for name in ("api_pages", "ticket_feed"):
+        landing.add(name)
+    numbers = small_frame(spark, [("1",), ("2.5",)], "pull_number string")
+    faults = {
+        "no options ..colour": table("code.issues", table_configuration={"colour": "red"}),
+        "pull_number must be": table("code.reviews", table_configuration={"pull_number": "seven"}),
+        "not '2.5'": matrix_of("code.reviews", "{pull_number}", numbers),
+        "matrix is empty": matrix_of("code.reviews", "{pull_number}", numbers.limit(0)),
+        "no_radius": table("maps.places", table_configuration={"location_address": "Old Town"}),
+    }
+    for message, faulty in faults.items():
+        with pytest.raises(ValueError, match=message):
+            ingest_spec_run(spark, landing.path, warehouse, spec={"objects": [table(), faulty]})
+    assert not Path(warehouse.root).exists()
 
 
 def test_offsets_advance_end_and_replay_exactly(spark, small_tables, warehouse):

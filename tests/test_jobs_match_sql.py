@@ -43,7 +43,7 @@ def outcomes(request, spark, small_tables, tmp_path_factory) -> Iterator[dict[tu
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_job(outcomes, case):
-    if case == ("empty", "places_matrix_fan_out"):
+    if case in [("empty", "places_matrix_fan_out"), ("empty", "matrix_spec_run")]:
         with pytest.raises(ValueError, match="matrix is empty"):
             outcomes[case].result()
     else:

@@ -22,6 +22,7 @@ IN_ANY_ORDER = {
     "crm_sync_with_deletes": "crm_records",
     "crm_sync_history": "crm_records",
     "usage_events_sync": "usage_lines",
+    "payments_event_catch_up": "catalogue_pages",
     "geocode_sync": "geocode_responses",
     "route_matrix_append": "route_responses",
     "issues_sync_history": "api_pages",
@@ -69,6 +70,7 @@ def outcomes(request, spark, small_tables, tmp_path_factory) -> Iterator[dict[st
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         patch.setattr(Table, "_publish", crashing)
+        patch.setattr("ingestlib.sinks.table.PENDING_SHARE", 100)
         yield {name: pool.submit(check, name, tmp_path_factory.mktemp(name)) for name in selected}
 
 

@@ -1,12 +1,17 @@
-"""Destination tables: atomic commits, merges that touch few files, and changing schemas."""
+"""Destination tables: atomic commits, writes in proportion to their batch, and changing schemas."""
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ingestlib import ChangeRule, Table
+from ingestlib.operators.changes import Reduction
 from ingestlib.sinks import writers
+from ingestlib.workspace import small_frame
 from tests.compare import rows
 
 UPSERT = writers.upsert_latest(ChangeRule(["id"], "version"))
@@ -16,11 +21,69 @@ def numbered(spark, start: int, end: int, version: int):
     return spark.range(start, end).withColumn("version", F.lit(version))
 
 
-def test_merge_rewrites_only_the_buckets_of_changed_keys(spark, tmp_path):
-    table = Table(spark, str(tmp_path), rows_per_bucket=20)
+def data_bytes(table: Table) -> int:
+    return sum(file.stat().st_size for file in Path(table.path, "data").rglob("*.parquet"))
+
+
+def replace(table: Table, new) -> None:
+    table.replace_groups(new, new.select("id"))
+
+
+@pytest.mark.parametrize("kind", ["latest", "history"])
+def test_a_small_spread_out_upsert_writes_little(spark, warehouse, kind):
+    table, reduction = warehouse.table("t"), Reduction(kind, ChangeRule(["id"], "version", ["version"]))
+    first = numbered(spark, 0, 100_000, 1).withColumn("payload", F.md5(F.col("id").cast("string")))
+    table.upsert(first, reduction)
+    folders, before = table.folders(), data_bytes(table)
+    table.upsert(first.where("id % 333 = 0").withColumn("version", F.lit(2)), reduction)
+    assert data_bytes(table) < 1.05 * before and set(folders) < set(table.folders())
+
+    expected = [(1, 100_000 if kind == "history" else 99_699), (2, 301)]
+    assert rows(table.read().groupBy("version").count()) == expected
+    table.compact()
+    assert rows(table.read().groupBy("version").count()) == expected and len(table.folders()) == 1
+
+
+def test_a_new_version_relinks_only_its_neighbours(spark):
+    reduction = Reduction("history", ChangeRule(["key"], "id", ["id"]))
+    history = reduction.apply(spark.range(0, 20_000, 2).withColumn("key", F.lit("hot")))
+    affected, unaffected = reduction.split(history, spark.range(19_997, 19_998).withColumn("key", F.lit("hot")))
+    assert rows(affected, "id") == [(19_996,), (19_998,)] and unaffected.count() == 9_998
+
+
+@pytest.mark.parametrize(
+    "reduction",
+    [
+        Reduction("latest", ChangeRule(["key"], "at", ["n"]), ["total"]),
+        Reduction("history", ChangeRule(["key"], "at", ["n"])),
+        Reduction("counts", ChangeRule(["key"], "total"), ["total"]),
+    ],
+    ids=lambda reduction: reduction.kind,
+)
+def test_pending_changes_read_like_one_batch_and_stay_few(spark, warehouse, monkeypatch, reduction):
+    monkeypatch.setattr("ingestlib.sinks.table.PENDING_SHARE", 100)
+    monkeypatch.setattr("ingestlib.sinks.table.MOST_SMALL_PARTS", 2)
+    dice, table = random.Random(1), warehouse.table("t")
+    made = [(n, dice.randrange(12), dice.randrange(6), dice.choice([-1, 1]), dice.random() < 0.2) for n in range(60)]
+    changes = small_frame(spark, made, "n bigint, key bigint, at bigint, total bigint, _deleted boolean")
+    for batch in range(5):
+        table.upsert(changes.where(f"n % 5 = {batch}"), reduction)
+    assert rows(table.stored()) == rows(reduction.apply(changes)) and len(table.folders()) == 3
+
+
+def test_pending_changes_are_folded_in_when_they_grow(spark, warehouse):
+    table = warehouse.table("t")
     UPSERT(table, numbered(spark, 0, 100, 1), {})
+    UPSERT(table, numbered(spark, 50, 200, 2), {"cursor": 2})
+    assert rows(table.read()) == [(key, 1 if key < 50 else 2) for key in range(200)]
+    assert (len(table.folders()), len(table.unused_folders()), table.progress) == (1, 2, {"cursor": 2})
+
+
+def test_replacing_groups_rewrites_only_their_buckets(spark, tmp_path):
+    table = Table(spark, str(tmp_path), rows_per_bucket=20)
+    replace(table, numbered(spark, 0, 100, 1))
     before = set(table.folders())
-    UPSERT(table, numbered(spark, 7, 8, 2), {})
+    replace(table, numbered(spark, 7, 8, 2))
     assert len(before) == 8 and table.unused_folders() == list(before - set(table.folders()))
     assert len(table.unused_folders()) == 1
     assert rows(table.read()) == [(key, 2 if key == 7 else 1) for key in range(100)]
@@ -30,16 +93,17 @@ def test_merge_rewrites_only_the_buckets_of_changed_keys(spark, tmp_path):
 def test_buckets_grow_with_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ingestlib.sinks.table.BROADCAST_KEY_BYTES", 0)
     table = Table(spark, str(tmp_path), rows_per_bucket=20)
-    UPSERT(table, numbered(spark, 0, 10, 1), {})
-    UPSERT(table, numbered(spark, 5, 100, 2), {})
+    replace(table, numbered(spark, 0, 10, 1))
+    replace(table, numbered(spark, 5, 100, 2))
     assert len(table.folders()) == 8
     assert rows(table.read()) == [(key, 1 if key < 5 else 2) for key in range(100)]
 
 
-def test_keys_of_a_narrower_type_find_their_stored_rows(spark, tmp_path):
+@pytest.mark.parametrize("write", [replace, lambda table, new: UPSERT(table, new, {})], ids=["replace", "upsert"])
+def test_keys_of_a_narrower_type_find_their_stored_rows(spark, tmp_path, write):
     table = Table(spark, str(tmp_path), rows_per_bucket=10)
-    UPSERT(table, numbered(spark, 0, 100, 1), {})
-    UPSERT(table, numbered(spark, 0, 2, 2).withColumn("id", F.col("id").cast("int")), {})
+    write(table, numbered(spark, 0, 100, 1))
+    write(table, numbered(spark, 0, 2, 2).withColumn("id", F.col("id").cast("int")))
     assert rows(table.read()) == [(key, 2 if key < 2 else 1) for key in range(100)]
 
 
@@ -69,11 +133,11 @@ def test_append_new_never_rewrites_stored_rows(spark, warehouse):
     assert rows(table.read()) == [(0, 2), (1, 2), (2, 1)] and set(before) < set(table.folders())
 
 
-def test_compacting_keeps_rows_and_progress(spark, warehouse):
+def test_many_small_appends_are_joined_and_keep_rows_and_progress(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ingestlib.sinks.table.MOST_SMALL_PARTS", 2)
     table = warehouse.table("t")
     for start in range(3):
         table.append(spark.range(start, start + 1), {"cursor": start})
-    table.compact()
     assert (rows(table.read()), len(table.folders()), table.progress) == ([(0,), (1,), (2,)], 1, {"cursor": 2})
 
 
