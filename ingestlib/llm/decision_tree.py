@@ -29,7 +29,7 @@ def fit(
     features: Sequence[str],
     label: str,
     max_depth: int = 10,
-    min_leaf_rows: int = 6,
+    min_leaf_rows: int = 10,
     max_rows: int = MAX_LABELLED_ROWS,
 ) -> Tree:
     """Learn a boolean ``label`` from numeric ``features``, on a random sample of at most ``max_rows`` rows.

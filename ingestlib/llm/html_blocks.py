@@ -15,9 +15,11 @@ FEATURES = {
     "next_words": "words in the block after; 0 for the last",
     "next_link_density": "link density of the block after",
     "heading": "2 in a headline, 1 in a lesser heading, else 0",
+    "set_apart": "1 in a list item, table cell, quotation, caption or listing",
     "furniture": "1 if a tag, role or class around it names a menu, advert, comment or the like",
     "in_article": "1 inside what the markup calls the article, -1 outside, 0 if it names none",
     "in_core": "1 inside the element where the prose gathers, -1 outside, 0 if that is the whole page",
+    "nesting": "how many more div elements lie around it than around most of that prose",
 }
 
 # Names from the HTML and ARIA standards, and words that sites commonly use in classes and ids.
@@ -33,6 +35,7 @@ _UNSEEN_TAGS = set(
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS}
 _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
+_SET_APART_TAGS = set("blockquote caption dd dt figcaption li pre td th".split())
 _FURNITURE_WORDS = set(
     """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
@@ -63,6 +66,7 @@ class _Element:
     furniture: bool = False
     in_content: bool = False
     has_headline: bool = False
+    divs: int = 0
     blocks: int = 0
     words: float = 0
     prose: float = 0
@@ -123,7 +127,9 @@ class _Flattener(HTMLParser):
         names = frozenset([tag])
         unseen = parent.unseen or tag in _UNSEEN_TAGS
         if attributes and tag not in ("html", "body"):
-            labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+            # The id of a heading is made from its words, and says nothing about its role.
+            labelling = ["class", "role", "itemprop"] + ["id"] * (tag not in _HEADINGS)
+            labels = " ".join(attributes.get(name, "") for name in labelling)
             names |= {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", labels))}
             unseen = unseen or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         # A header inside the content holds the headline, and an article inside another is a comment on it.
@@ -135,6 +141,7 @@ class _Flattener(HTMLParser):
         linked = parent.linked or (tag == "a" and "href" in attributes) or (furniture and tag not in _BLOCK_TAGS)
         in_content = parent.in_content or not names.isdisjoint(_ARTICLE_WORDS) or not names.isdisjoint(_MAIN_WORDS)
         element = _Element(tag, parent, parent.block, names, unseen, linked, furniture, in_content, tag == "h1")
+        element.divs = parent.divs + (tag == "div")
         if tag in _BLOCK_TAGS and not parent.unseen:
             element.block = element
         return element
@@ -167,20 +174,24 @@ def page_blocks(html: str) -> list[dict]:
     measured = [(text.count(" ") + 1, density) for text, density, _ in page.blocks]
     holders = [element for *_, element in page.blocks]
     _add_up(page.elements, holders, measured)
+    _free_misnamed_frame(page.elements)
 
     furniture = _with_descendants(page.elements, {each for each in page.elements if each.furniture})
     candidates = [each for each in page.elements if each.blocks and each not in furniture]
     article = _with_descendants(page.elements, _named_article(candidates))
     free_holders = [each for each in holders if each not in furniture]
     core = _with_descendants(page.elements, _core(page.elements[0], free_holders))
+    usual_divs = _usual_divs([each for each in free_holders if each in core] or free_holders)
     return [
         dict(
             zip(FEATURES, (*own, *before, *after)),
             text=text,
             heading=_HEADINGS.get(element.tag, 0),
+            set_apart=int(element.tag in _SET_APART_TAGS),
             furniture=int(element in furniture),
             in_article=_side(element, article),
             in_core=_side(element, core),
+            nesting=element.divs - usual_divs,
         )
         for (text, _, element), own, before, after in zip(
             page.blocks, measured, [(0, 0), *measured], [*measured[1:], (0, 0)]
@@ -204,6 +215,24 @@ def _add_up(elements: list[_Element], holders: list[_Element], measured: list[tu
             element.parent.has_headline |= element.has_headline
 
 
+def _free_misnamed_frame(elements: list[_Element]) -> None:
+    """If hardly any prose is left, a box with most of the page was only named after a part, like "sidebar-wrap"."""
+    root = elements[0]
+    boxes = (each for each in elements if each.furniture and each.tag in ("div", "form") and each.blocks > 2)
+    frame = next((each for each in boxes if 2 * each.words > root.words and each.prose > 10 * root.prose), None)
+    if frame:
+        frame.furniture, ancestor = False, frame
+        while ancestor := ancestor.parent:
+            ancestor.prose += frame.prose
+
+
+def _usual_divs(holders: list[_Element]) -> int:
+    prose = Counter()
+    for element in holders:
+        prose[element.divs] += element.prose / element.blocks
+    return max(prose, key=prose.get, default=0)
+
+
 def _named_article(candidates: list[_Element]) -> set[_Element]:
     """The elements named like an article, or else like main content, unless they hold little of the page's prose."""
     for words in (_ARTICLE_WORDS, _MAIN_WORDS):

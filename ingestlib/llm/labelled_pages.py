@@ -19,25 +19,37 @@ _PARTS = {
         "$furniture <article>$headline $extra $insert $extra</article> $beside",
         "$beside <div id=content>$headline <div class=entry-text>$body</div> $furniture</div> $beside",
         "$top <main>$subheading $extra $insert <section>$body</section> $insert <div>$extra</div></main> $beside",
-        "<div>$menu</div> $beside <div><div>$story</div> $beside</div> $beside <div>$fine_print</div>",
-        "<div><h1>{1-2}</h1>$menu</div> $unnamed <div>$story</div> $unnamed $unnamed",
+        "<div>$menu</div> $beside <div><div>$unnamed_story</div> $beside</div> $beside <div>$fine_print</div>",
+        "<div>$site_name $menu</div> $unnamed <div>$unnamed_story</div> $unnamed $unnamed",
         "$beside <div>$body</div> $beside",
         "<table><tr><td>{2-8}<tr><td>$menu<td>$subheading {+20-90}<br><br>{+2-60} $prose<td>{5-20}</table> $fine_print",
         "<div>{1-5}</div> $menu $headline $prose $extra $prose $furniture $prose $teasers $fine_print",
         "$link_bar <div>{1-7}</div> $menu $prose $subheading $prose $extra $prose $fine_print",
         "<div>{1-5}</div> $menu $teasers $teasers $fine_print",
         "$top $headline $prose $extra $furniture",
+        "$prose $extra $prose",
         "$bare",
     ),
-    "top": ("<header><h1>{1-3}</h1><p>{3-12}</p></header>", "$furniture"),
+    "top": ("<header>$site_name<p>{3-12}</p></header>", "<div>$site_name $menu</div>", "$furniture"),
+    "site_name": ("<h1>{1-3}</h1>", "<h1><a href=/>{1-3}</a></h1>"),
     "bare": ("{+1-6}", "$prose", "$headline $extra", "<article>$story</article>", "$furniture"),
-    "story": ("$headline $body", "<div class=post-header>$headline</div> $insert <div>$body</div> $furniture"),
+    "story": (
+        "$headline $insert $body",
+        "$headline $body <div>$extra</div> $prose <div><div>$prose $extra</div></div>",
+        "<div class=post-header>$headline $extra</div> $insert <div>$body</div> $furniture",
+    ),
+    "unnamed_story": (
+        "$headline $insert $body",
+        "$headline $prose <div>{2-25}</div> $body <div>$comments</div>",
+        "<div>$headline</div> <div>$body</div> <div><div>$comments</div></div>",
+        "<div><div>$headline</div></div> $body",
+    ),
     "body": (
         "$prose $extra $prose",
         "$extra $prose $insert $extra $prose $extra",
         "$prose $subheading $extra $extra $insert $prose $subheading $prose $extra $insert",
     ),
-    "headline": ("<h1>{+1-14}</h1>",),
+    "headline": ("<h1>{+1-14}</h1>", "<h1>{+1-14}</h1>", "<h1><a href=/>{+3-12}</a></h1>"),
     "subheading": ("<h2>{+1-7}</h2>",),
     "prose": ("<p>{+25-150}</p>", "<p>{+15-60}</p>", "<p>{+12-50} <a href=/>{+1-4}</a> {+1-30}</p>"),
     "extra": (
@@ -49,11 +61,14 @@ _PARTS = {
         "<ul><li>{+1-4}<li>{+1-12}<li>{+1-8}</ul>",
         "<table><tr><td>{+1-3}<td>{+1-3}<tr><td>{+1-3}<td>{+1-3}</table>",
         "<blockquote>{+10-40}</blockquote>",
+        "<div><pre>{+3-60}</pre></div>",
     ),
-    "insert": ("", "", "$furniture", "$furniture", "$furniture", "$teasers", "$menu"),
+    "insert": ("", "", "$furniture", "$furniture", "$furniture", "$teasers", "$menu", "$link_bar"),
     "beside": ("$furniture", "$unnamed"),
     "furniture": (
         "<nav>$menu</nav>",
+        "<nav><a href=/>{1-2}</a> <a href=/>{1-3}</a></nav>",
+        "<aside><p><a href=/>{3-10}</a></p></aside>",
         "<div class=cookie-notice><p>{15-60}</p></div>",
         "<div class=advert>{1-40}</div>",
         "<div class=share>$link_bar</div>",
@@ -81,7 +96,7 @@ _PARTS = {
 }
 
 
-def example_pages(count: int = 400, seed: int = 0) -> Iterator[str]:
+def example_pages(count: int = 600, seed: int = 0) -> Iterator[str]:
     """Pages put together from the sketches. Exactly the blocks of their articles start with ``ARTICLE_WORD``."""
     chance = random.Random(seed)
 

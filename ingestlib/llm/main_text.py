@@ -32,9 +32,9 @@ def extract_main_text(pages: DataFrame, classifier: decision_tree.Tree | None =
     ``text`` is the blocks that the ``classifier`` accepts, in page order, one per line. By default the
     classifier is trained on ``labelled_examples``.
 
-    A NULL or empty page, and one without an article, has the empty text. Broken markup is read as a browser
-    would roughly show it. Every row is returned, also a repeated one or one without id or url. Other columns
-    are ignored, and an empty table gives no rows.
+    A NULL or empty page, and one without an article, has the empty text. Pages of any length are read whole,
+    and broken markup roughly as a browser would. Every row is returned, also a repeated one or one without id
+    or url. Other columns are ignored, and an empty table gives no rows.
     """
     if classifier is None:
         classifier = train_classifier(labelled_examples(pages.sparkSession))

@@ -34,6 +34,10 @@ LAYOUTS = {
         <div class=a3><div class=a4><h1>{TITLE}</h1>{BODY}</div><div class=a5><h3>More</h3><ul>{LINKS}</ul></div></div>
         <div class=a6>{f'<div><a href=/>reader</a><p>{NOISE}</p></div>' * 5}</div>
         <div class=a7>All rights reserved</div>""",
+    "misnamed frame": f"""<header><h1><a href=/>The Daily</a></h1></header><div class="content-sidebar-wrap">
+        <div><h2 id="social-impact">{TITLE}</h2>{BODY}</div><div class=sidebar><p>{NOISE}</p></div></div>""",
+    "unnamed comments inside": f"""<ul>{LINKS}</ul>
+        <div><h1>{TITLE}</h1>{BODY}<div><div><b>reader</b><p>{NOISE}</p></div></div></div>""",
     "form around the page": f"<form><ul>{LINKS}</ul><div><h1>{TITLE}</h1>{BODY}</div><div>Terms of use</div></form>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h2>{TITLE}</h2>{BODY.replace('</p>', '')}<tr><td>Est. 1999</table>",
     "flat": f"<ul>{LINKS}</ul><h1>{TITLE}</h1>{BODY}<ul>{LINKS}</ul><p>All rights reserved</p>",
