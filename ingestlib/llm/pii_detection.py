@@ -19,8 +19,9 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
-# Titles that announce a family name, and the endings by which family names show gender.
+# Titles that announce a name, particles inside one, and the endings by which family names show gender.
 _TITLES = "Dr Dra Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra".split()
+_PARTICLES = "da de der di van von".split()
 _GENDER_ENDINGS = "[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|η"
 
 # Latin, Greek and Cyrillic letters. Scripts without spaces are left out, since numbers touch their words.
@@ -36,32 +37,38 @@ _NUMBERS = {
     "ip_address": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\(?\d\)?){6,13}[ -]?\d",
 }
+_HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
+_CODES = {
+    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+    "ipv6_address": rf"(?=\p{{XDigit}}{{4}}:)(?:{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}})",
+}
 _DOMAIN = rf"(?:[{_LETTERS}0-9-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
 _EMAIL = rf"[{_LETTERS}0-9][{_LETTERS}0-9._%+-]{{0,63}}+@{_DOMAIN}{_END}"
 _SECRET = (
     rf"(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_KEYWORD})[\w+/-]{{8,}}+"
     rf"|AKIA[0-9A-Z]{{16}}{_END}|(?:gh[pousr]_|sk[_-]|xox[abp]-)(?=[A-Za-z_-]{{0,64}}+\d)[\w-]{{20,}}+"
 )
-# The digit check and the word start come first, so that plain prose fails fast.
-_FORMATTED = rf"{_START}(?:{_SECRET}|{_EMAIL}|(?=[\d(+]){_NUMBER_START}(?:{'|'.join(_NUMBERS.values())}){_NUMBER_END})"
+_ANY_NUMBER = rf"(?=[\d(+]){_NUMBER_START}(?:{'|'.join(_NUMBERS.values())}){_NUMBER_END}"
+_FORMATTED = f"{_START}(?:{_SECRET}|{_EMAIL}|(?:{'|'.join(_CODES.values())}){_END}|{_ANY_NUMBER})"
 
 _GIVEN = "|".join(name.capitalize() for name in ALL_GIVEN_NAMES)
 _TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
-_FAMILY = r"(?:O')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-_ANNOUNCED = rf"(?:(?:{_TITLE}){{1,3}}+|(?=(?:{_GIVEN}) {_FAMILY}{_END}))"
-_PERSON = rf"(?=\p{{Lu}}){_START}{_ANNOUNCED}((?:(?:{_GIVEN}) ){{0,2}}{_FAMILY}){_END}"
+_NAME = r"(?:O')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_NEXT_NAME = rf" (?:\p{{Lu}}\. |(?:{'|'.join(_PARTICLES)}) ){{0,2}}{_NAME}{_END}"
+_ANNOUNCED = rf"(?:(?:{_TITLE}){{1,3}}+|(?=(?:{_GIVEN}){_NEXT_NAME}))"
+_PERSON = rf"(?=\p{{Lu}}){_START}{_ANNOUNCED}({_NAME}{_END}(?:{_NEXT_NAME}){{0,2}})"
 
 
 def with_mentions(rows: DataFrame) -> DataFrame:
     """Add the ``mentions`` in ``text``, and the ``gaps`` before, between and after them; both NULL for a NULL text.
 
     A mention has its ``spelling``, a ``kind``, and a ``value`` that is the same for every way of writing the
-    entity. The kinds are email, phone, card, national_id, ip_address, secret, given_name and family_name.
-    A person is recognised by a title or a known given name before a family name. From then on each of
-    these names is a mention wherever the same document has it, also alone or in capitals.
+    entity. The kinds are email, phone, card, iban, national_id, ip_address, ipv6_address, secret, given_name
+    and family_name. A person is up to three names that follow a title or start with a known given name. Each
+    of these names is then a mention wherever the same document has it, also alone or in capitals.
     """
     people = f"regexp_extract_all(text, {literal(_PERSON)}, 1)"
-    names = f"array_join(array_distinct(flatten(transform({people}, person -> split(person, ' ')))), '|')"
+    names = f"array_join(array_distinct(regexp_extract_all(array_join({people}, ' '), {literal(_NAME)}, 0)), '|')"
     or_names = f"concat({literal(f'|{_START}(?:')}, names, '|', upper(names), {literal(f'){_END}')})"
     found = (
         rows.selectExpr("*", f"{names} AS names")
@@ -83,7 +90,7 @@ def _mention(spelling: str) -> str:
 
 
 def _kind(spelling: str) -> str:
-    patterns = _NUMBERS | {"email": _EMAIL, "secret": r".*\d.*|AKIA.{16}", "given_name": f"(?iu:{_GIVEN})"}
+    patterns = _NUMBERS | _CODES | {"email": _EMAIL, "secret": r".*\d.*|AKIA.{16}", "given_name": f"(?iu:{_GIVEN})"}
     cases = (f"WHEN {spelling} RLIKE {literal(f'^(?:{pattern})$')} THEN '{kind}'" for kind, pattern in patterns.items())
     return f"CASE {' '.join(cases)} ELSE 'family_name' END"
 
@@ -95,5 +102,5 @@ def _value(spelling: str, kind: str) -> str:
         WHEN {kind} IN ('card', 'national_id') OR {kind} = 'phone' AND startswith({spelling}, '+') THEN {digits}
         WHEN {kind} = 'phone' THEN lpad({digits}, 11, '1')
         WHEN {kind} = 'family_name' THEN regexp_replace(lower({spelling}), '(?<=...)(?:{_GENDER_ENDINGS})$', '')
-        WHEN {kind} = 'secret' THEN {spelling}
+        WHEN {kind} IN ('secret', 'iban') THEN replace({spelling}, ' ')
         ELSE lower({spelling}) END"""

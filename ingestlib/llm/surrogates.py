@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hmac
 import string
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -47,8 +47,8 @@ def replace_personal_data(documents: DataFrame, key: str | None = None) -> DataF
     these names are replaced. See ``assign_surrogates`` for the ``key``. Only documents with a mention are
     shuffled. The steps stored in the shared folder hold original values, so protect it like the input.
 
-    A text without a mention, also a NULL or empty one, is returned as it is. Repeated rows and rows without
-    an id are treated like any other, and an empty table gives no rows.
+    Texts of any length are searched whole. One without a mention, also a NULL or empty one, is returned as it
+    is. Repeated rows and rows without an id are treated like any other, and an empty table gives no rows.
     """
     rows = documents.select(carried(documents, "text", "n_replaced", "replacements"), F.col("text").cast("string"))
     found, _ = materialize(with_mentions(rows).drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -74,11 +74,11 @@ def replace_personal_data(documents: DataFrame, key: str | None = None) -> DataF
 def assign_surrogates(entities: DataFrame, key: str | None = None, format_attempts: int = FORMAT_ATTEMPTS) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``value``; no two entities share one.
 
-    Digits become digits, and letters become vowels or consonants of their own script. Cards pass the Luhn
-    check, addresses stay valid, and phone numbers keep their region. A surrogate that equals any original or
-    another entity's is drawn again; if an entity's format is so crowded that ``format_attempts`` draws fail,
-    it gets a tag such as ``[ip_address-1f3a...]``. A given name is a small closed set, and so moves to another
-    name of its script and gender instead.
+    Digits become digits, and letters become vowels or consonants of their own script. Cards and accounts
+    get right check digits, addresses stay valid, and phone numbers keep their region. A surrogate that equals
+    any original or another entity's is drawn again; if an entity's format is so crowded that ``format_attempts``
+    draws fail, it gets a tag such as ``[ip_address-1f3a...]``. Given names are a small closed set, so each
+    moves to another name of its script and gender instead.
 
     The same secret ``key`` gives the same surrogates in other runs, collisions apart. Without one, the key is
     derived from all entities together: repeatable on the same corpus, and unknown to whoever lacks it.
@@ -132,9 +132,12 @@ def _drawn(kind: str, value: str, seed: str) -> str:
             WHEN 'card' THEN {let(f"concat(left({value}, 2), substr({word}, 4))", _with_check_digit)}
             ELSE {word} END"""
 
+    is_hex = rf"{kind} = 'ipv6_address' OR {kind} = 'secret' AND {value} RLIKE '^\\p{{XDigit}}+$'"
+    account = _scrambled(f"substr({value}, 5)", seed, _SECRET_CLASSES)
     return rf"""CASE
         WHEN {kind} = 'ip_address' THEN array_join(transform(split({value}, '\\.'), (octet, place) -> {octet}), '.')
-        WHEN {kind} = 'secret' AND {value} RLIKE '^\\p{{XDigit}}+$' THEN {_scrambled(value, seed, _HEX_CLASSES)}
+        WHEN {kind} = 'iban' THEN {let(account, partial(_iban, f"left({value}, 2)"))}
+        WHEN {is_hex} THEN {_scrambled(value, seed, _HEX_CLASSES)}
         WHEN {kind} = 'secret' THEN {_scrambled(value, seed, _SECRET_CLASSES)}
         ELSE {let(_scrambled(value, seed, _WORD_CLASSES), shaped)} END"""
 
@@ -162,14 +165,20 @@ def _with_check_digit(digits: str) -> str:
     return f"concat({digits}, pmod(-aggregate({terms}, 0, (total, term) -> total + term), 10))"
 
 
+def _iban(country: str, account: str) -> str:
+    digits = _by_letter(f"concat({account}, {country}, '00')", "conv(letter, 36, 10)")
+    remainder = f"aggregate(split({digits}, ''), 0, (rest, digit) -> (10 * rest + int(digit)) % 97)"
+    return f"concat({country}, lpad(98 - {remainder}, 2, '0'), {account})"
+
+
 def _dressed(kind: str, spelling: str, value: str, surrogate: str) -> str:
     """The surrogate written the way the mention was. Digits fill in from the right, where a country code ends."""
-    digits_to_come = rf"length(regexp_replace(substr({spelling}, place + 1), '\\D', ''))"
-    digit = f"if(letter BETWEEN '0' AND '9', substr({surrogate}, -{digits_to_come}, 1), letter)"
+    digits_to_come = f"regexp_count(substr({spelling}, place + 1), '[0-9A-Z]')"
+    digit = f"if(letter RLIKE '[0-9A-Z]', substr({surrogate}, -{digits_to_come}, 1), letter)"
     cased = rf"if(substr({spelling}, place + 1, 1) RLIKE '\\p{{Lu}}', upper(letter), letter)"
     with_ending = f"concat({surrogate}, substr(lower({spelling}), length({value}) + 1))"
     return f"""CASE
         WHEN {kind} IN ('ip_address', 'secret') OR startswith({surrogate}, '[') THEN {surrogate}
-        WHEN {kind} IN ('card', 'national_id', 'phone') THEN {_by_letter(spelling, digit)}
+        WHEN {kind} IN ('card', 'iban', 'national_id', 'phone') THEN {_by_letter(spelling, digit)}
         WHEN {kind} = 'given_name' THEN if({spelling} = upper({spelling}), upper({surrogate}), initcap({surrogate}))
         ELSE {_by_letter(with_ending, cased)} END"""
