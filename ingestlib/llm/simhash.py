@@ -15,9 +15,10 @@ anchor, so the radius is 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import combinations, islice, repeat
+from itertools import combinations, repeat
 from operator import xor
 
 import numpy as np
@@ -41,7 +42,9 @@ _HALF_BITS = 32
 _COVERING_RADIUS = 1
 # Up to here a fingerprint makes under 10,000 visits, and the table of moves has under 300,000 rows.
 _GREATEST_DISTANCE = 8
-_HASHES_AT_ONCE = 2**15
+# A stretch has too few words for its votes to overflow 16 bits.
+_STRETCH_BYTES = 2**16
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def near_duplicate_groups(
@@ -53,9 +56,9 @@ def near_duplicate_groups(
     is the one with the smallest id, ``component_id``, among those that links lead to. Equal fingerprints
     are joined as one, so a group of exact copies costs no more than one document.
 
-    A NULL or blank text has fingerprint 0 and is linked like any other. Every row is reported, also a
-    repeated one. A row without an id represents a group only if none there has one. Other columns are
-    ignored, and an empty table gives no rows.
+    A text of any length counts whole, and a tied bit is 0. A NULL or blank text has fingerprint 0 and is
+    linked like any other. Every row is reported, also a repeated one. A row without an id represents a group
+    only if none there has one. Other columns are ignored, and an empty table gives no rows.
     """
     rows, _ = materialize(fingerprints(documents, shingle_words))
     first = F.expr("min(struct(key.doc_id IS NULL AS unnamed, key)) AS first")
@@ -96,14 +99,24 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
     Words are parted by ASCII white space, and A-Z count as a-z. Fewer words than a shingle has are one shingle.
     """
-    words = text.lower().split()
-    shifted = (islice(words, offset, None) for offset in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > count), "little", signed=True)
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The words of all shingles, one stretch of the text at a time."""
+    start, words = 0, []
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + _STRETCH_BYTES)
+        end = gap.end() if gap else len(text)
+        start, already_yielded, words = end, len(words) >= size, words[-size:] + text[start:end].lower().split()
+        yield zip(*(words[already_yielded + offset :] for offset in range(size)))
+    if 0 < len(words) < size:
+        yield [words]
 
 
 def spanning_links(
