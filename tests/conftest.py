@@ -15,9 +15,10 @@ from tests.landings import Landing
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # A task has two attempts, as on a cluster it has several.
     # The time zone is far from UTC, so that a result which depends on it is wrong.
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[8,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
