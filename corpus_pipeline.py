@@ -7,6 +7,9 @@ accepts NULL in any column, empty and very long texts, repeated rows and an empt
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs, _ = materialize(stage(spark, docs, sf_dir), folder=f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and store the pieces."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, arguments.tables).write.parquet(arguments.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
