@@ -17,9 +17,10 @@ def contamination(
 
     The index is dropped afterwards; to try several benchmarks, build a ``PhraseIndex`` and keep it.
 
-    A NULL or empty text has no words and is clean, as is every document if the benchmark is empty. Every
-    row is reported, also a repeated one or one without an id. Items that share an id count as one, and
-    an item without an id hits words but is not listed. Other columns are ignored.
+    Texts of any length are indexed whole. A NULL or empty one has no words and is clean, as is every document
+    if the benchmark is empty. Every row is reported, also a repeated one or one without an id. Items that
+    share an id count as one, and an item without an id hits words but is not listed. Other columns are
+    ignored, and an empty table of documents gives no rows.
     """
     with scratch_folder(documents.sparkSession) as scratch:
         index = PhraseIndex.build(documents, f"{scratch}/index")

@@ -38,9 +38,9 @@ def remove_boilerplate(
     A document with nothing but such lines is left blank. It is a page that many sites copied, so
     ``spare_whole_copies`` leaves it as it is, for a later step that keeps one of the copies.
 
-    A NULL text stays NULL and has no lines. A NULL site counts as no site, but its documents are cleaned
-    too. Repeated rows add no site, and each is returned, as is a row without an id. An empty table gives
-    no rows.
+    A NULL text stays NULL and has no lines, an empty one stays empty, and a long one has all its lines looked
+    at. A NULL site counts as no site, but its documents are cleaned too. Repeated rows add no site, and each
+    is returned, as is a row without an id. An empty table gives no rows.
     """
     lines, _ = materialize(hashed_lines(documents, site))
     removals = (
@@ -49,7 +49,7 @@ def remove_boilerplate(
         .agg(F.collect_set("line_no").alias("removed"))
     )
     rows = documents.select(document_key(), carried(documents, "text", "n_lines", "n_removed"), "text")
-    marked = rows.join(removals, "key", "left").selectExpr("carried", "text", r"split(text, '\n') AS lines", "removed")
+    marked = lookup(rows, removals, ["key"]).selectExpr("carried", "text", r"split(text, '\n') AS lines", "removed")
     kept = "array_except(sequence(0, array_size(lines) - 1), removed)"
     cleaned = marked.selectExpr("*", rf"array_join(transform({kept}, line_no -> lines[line_no]), '\n') AS rest")
     changes = F.btrim("rest", F.lit(_PADDING + "\n")) != "" if spare_whole_copies else F.isnotnull("rest")

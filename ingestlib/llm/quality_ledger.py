@@ -75,9 +75,10 @@ def write_ledger(
 ) -> DataFrame:
     """Store and return, per row, ``doc_id``, ``key``, the measures of its ``text`` and the bits of its ``failures``.
 
-    ``folder`` must be new; by default it lies in the shared folder. A NULL or empty text measures 0
-    throughout and has too few words. A ratio exactly at its limit passes. Every row gets an entry, also
-    a repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
+    ``folder`` must be new; by default it lies in the shared folder. Texts of any length are measured whole.
+    A NULL or empty one measures 0 throughout and has too few words. A ratio exactly at its limit passes. Every
+    row gets an entry, also a repeated one or one without an id. Other columns are ignored, and an empty table
+    gives no rows.
     """
     failures = " | ".join(f"if({condition}, {BITS[name]}L, 0L)" for name, condition in RULES.items())
     ledger = measure(documents, blocked_words).selectExpr("key.doc_id", "*", f"{failures} AS failures")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,5 +39,5 @@ def open_sequential(folder: str, name: str) -> pa.NativeFile:
 
 
 def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    """``folder`` names its file system, as ``Folder.location`` does."""
-    return FileSystem.from_uri(quote(f"{folder}/{name}", safe="/:@"))
+    """``folder`` names its file system, as ``Folder.location`` does. What Hadoop calls s3a is s3 to Arrow."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", f"{folder}/{name}"), safe="/:@"))

@@ -33,8 +33,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common_bytes: int =
     ``common_bytes``, are joined inside the tasks that read the texts; they are the keys that would
     skew a shuffle. All others take a shuffled join, so the bound changes the cost and not the result.
 
-    A NULL or empty text has 0 bytes and 0 tokens. Every row gets a count, also a repeated one or one
-    without an id. Other columns are ignored, and an empty table gives no rows.
+    A NULL or empty text has 0 bytes and 0 tokens, and a long one is never truncated. Every row gets a count,
+    also a repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     text = text_or_empty()

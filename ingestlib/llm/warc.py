@@ -67,9 +67,10 @@ def write_archive(
     and the others are revisits of it. ``captured_at`` dates the records, by default with the present.
     Rows reach their task in a fixed order, so a repeated task writes the same bundles again.
 
-    A NULL html is an empty payload. A NULL id counts as the smallest, and reads back as NULL like a NULL or
-    empty url; characters that a URL cannot hold are percent-encoded. A repeated row gets a record of its
-    own, and revisits the first. Other columns are ignored, and an empty table gives an empty archive.
+    A NULL html is an empty payload, and a very long one just makes its frame larger. A NULL id counts as the
+    smallest, and reads back as NULL like a NULL or empty url; characters that a URL cannot hold are
+    percent-encoded. A repeated row gets a record of its own, and revisits the first. Other columns are ignored,
+    and an empty table gives an empty archive.
     """
     write = partial(
         _write_bundles,

@@ -63,6 +63,7 @@ def test_packing_takes_odd_rows(spark, tables):
     assert pieces.where("start = 0").count() == len(odd_documents())
 
 
-def test_empty_table(spark, tables):
+def test_empty_table_from_the_command_line(spark, tables):
     table_of(spark, []).write.parquet(f"{tables}/documents.parquet")
-    assert corpus_pipeline.run(spark, tables).collect() == []
+    corpus_pipeline.main([tables, f"{tables}/packed"])
+    assert spark.read.parquet(f"{tables}/packed").select("sequence_id", "ids").collect() == []
