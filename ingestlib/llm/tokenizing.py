@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -22,7 +23,8 @@ from ingestlib.llm.arrays import SPACE, Words, bounds_of, chunks, coded_words, s
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 2**20
+_ID_LISTS = pa.large_list(pa.uint32())
+_SLICE_BYTES = 8 * 2**20
 _CALL_BYTES = 2**12
 _REMEMBERED_BYTES = 32 * 2**20
 
@@ -31,6 +33,9 @@ _WIDE_SPACE_BYTES = np.isin(np.arange(256), (0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2)
 # No pre-token holds a visible character followed by a space, so this can stand between them.
 _SEPARATOR = "| "
 _SPACE_INSIDE = re.compile("[^ ▁][ ▁]")
+_MARKS = "!#$%&)*,.:;?"
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = [letter for letter in map(chr, (*range(0x250), *range(0x386, 0x482))) if letter.isalpha()]
 _PROBE = " It's 12 o'clock,  and all of the\n\n café's \t guests  are in the garden. "
 
 
@@ -42,22 +47,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def pre_tokens(texts: pa.Array) -> Words:
-    """Cut UTF-8 texts into pre-tokens. Put end to end, they are the texts again."""
+def pre_tokens(texts: pa.Array, marks: bytes = b"") -> Words:
+    """Cut UTF-8 texts into pre-tokens, also between an ASCII letter and one of the ``marks``. Nothing is lost."""
     data, bounds = unpack_binary(texts)
-    spaces = np.flatnonzero(data == SPACE)
-    previous = data[spaces - 1]
-    visible = (previous > SPACE) & ((previous < 0x80) | ~_WIDE_SPACE_BYTES[data.take(spaces - 2, mode="clip")])
+    places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_is_one_of(b" " + marks)), bool))
+    previous = data[places - 1]
+    visible = (previous > SPACE) & ((previous < 0x80) | ~_WIDE_SPACE_BYTES[data.take(places - 2, mode="clip")])
+    cuts = np.where(data[places] == SPACE, visible, _is_one_of(string.ascii_letters.encode())[previous])
     first = np.zeros(len(data) + 1, bool)
-    first[spaces[visible]] = first[bounds] = True
+    first[places[cuts]] = first[bounds] = True
     starts = np.flatnonzero(first[:-1])
     return coded_words(data, starts, np.searchsorted(starts, bounds))
 
 
+def _is_one_of(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 class JsonTokenizer:
     """A ``.json`` file of the tokenizers library, without truncation, padding or added special tokens.
 
-    The file is read once, where the job is started, and travels to the tasks with the query.
+    The file is read once, where the job is started, and travels to the tasks with the query. Most of the
+    library's time goes into normalising and splitting. So it is asked here how it spells each common
+    letter, and which ``marks`` it parts from a word; words of only such letters then go straight to its model.
     """
 
     lead = ""
@@ -67,15 +79,34 @@ class JsonTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self.size = max(self._library.get_vocab().values()) + 1
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        parted = (mark for mark in _MARKS if self._split(f" a{mark}") == self._split(" a") + self._split(mark))
+        self.marks = "".join(mark for mark in parted if mark not in "".join(added)).encode()
+        self._spelling = {} if any(token.strip().isalpha() for token in added) else self._letter_spellings()
+
         whole = self._library.encode(_PROBE, add_special_tokens=False).ids
         has_phrases = any(map(_SPACE_INSIDE.search, self._library.get_vocab()))
         self._library.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        words = pre_tokens(pa.array([_PROBE.encode()]))
+        words = pre_tokens(pa.array([_PROBE.encode()]), self.marks)
         if has_phrases or self.ids(words.vocabulary).take(words.codes).flatten().to_pylist() != whole:
             raise ValueError(f"The tokens of {path} reach across spaces.")
 
     def ids(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of each pre-token. Many go into one call, since a call costs more than a short word."""
+        """The ids of each pre-token."""
+        letters = "".join(map(chr, self._spelling)).strip()
+        is_plain = pc.match_substring_regex(words.view(pa.string()), f"^ [{letters}]+$" if letters else "^$")
+        spelled = "\n".join(words.filter(is_plain).view(pa.string()).to_numpy(False)).translate(self._spelling)
+        model = self._library.model
+        plain = pa.array([[token.id for token in model.tokenize(word)] for word in spelled.splitlines()], _ID_LISTS)
+        both = pa.concat_arrays([self._ids_of_any(words.filter(pc.invert(is_plain))), plain])
+        return both.take(pc.inverse_permutation(pc.sort_indices(is_plain).cast(pa.int64())))
+
+    def piece_counts(self, words: pa.Array) -> np.ndarray:
+        """The number of tokens of each pre-token."""
+        return self.ids(words).value_lengths().to_numpy()
+
+    def _ids_of_any(self, words: pa.Array) -> pa.LargeListArray:
+        """Through the library's whole pipeline. Many words go into one call, which costs more than a word."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         separator, found = _SEPARATOR.encode(), [np.empty(0, ID_TYPE)]
         for some in chunks(pc.binary_length(words).to_numpy(), _CALL_BYTES):
@@ -86,9 +117,21 @@ class JsonTokenizer:
         ends = np.flatnonzero(ids == self._library.token_to_id(_SEPARATOR))
         return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
-    def piece_counts(self, words: pa.Array) -> np.ndarray:
-        """The number of tokens of each pre-token."""
-        return self.ids(words).value_lengths().to_numpy()
+    def _split(self, text: str) -> list[str]:
+        """The words that the library's model gets for a text."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the model gets the space before a word, and each letter that never ends a word or starts a new one."""
+        space = self._split(" a")[-1].removesuffix("a")
+        spellings = {ord(" "): space}
+        for letter in _LETTERS:
+            spelled = "".join(self._split(f" {letter}")).removeprefix(space)
+            if self._split(f" a{letter}{letter}a") == [f"{space}a{spelled}{spelled}a"]:
+                spellings[ord(letter)] = spelled
+        return spellings
 
 
 class PieceTokenizer:
@@ -128,7 +171,7 @@ def encode_texts(
     for batch in slices(batches, _SLICE_BYTES):
         if known.nbytes + known_ids.nbytes > _REMEMBERED_BYTES:
             known, known_ids = nothing, tokenizer.ids(nothing)
-        words = pre_tokens(batch["text"])
+        words = pre_tokens(batch["text"], tokenizer.marks)
         places = pc.index_in(words.vocabulary, known).fill_null(-1).to_numpy().copy()
         new = words.vocabulary.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
