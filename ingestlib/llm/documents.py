@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ingestlib.functions.sql import identifier
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+MOST_BROADCAST_KEYS = 250_000
 
 
 def doc_id() -> Column:
@@ -27,7 +28,7 @@ def text_bytes(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """The ``key`` that leads a result back to its row. It is never NULL, and tells apart texts that share an id."""
-    return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).cast(KEY_TYPE).alias("key")
 
 
 def carried(documents: DataFrame, *replaced: str) -> Column:
@@ -36,6 +37,10 @@ def carried(documents: DataFrame, *replaced: str) -> Column:
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, whose ``key`` is not among those of ``rejected``."""
-    keyed = documents.select(document_key(), carried(documents))
-    return keyed.join(rejected.select("key"), "key", "left_anti").select("carried.*")
+    """The rows of ``documents``, with all their columns, whose ``key`` is not in the stored table ``rejected``.
+
+    Texts are shuffled only if there are too many keys to broadcast.
+    """
+    keyed, keys = documents.select(document_key(), carried(documents)), rejected.select("key")
+    keys = F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
+    return keyed.join(keys, "key", "left_anti").select("carried.*")

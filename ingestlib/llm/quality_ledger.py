@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlib.functions.sql import literal
-from ingestlib.llm.documents import without
+from ingestlib.llm.documents import carried, doc_id, document_key
 from ingestlib.llm.text_measures import BLOCKED_WORDS, measure
 from ingestlib.workspace import materialize
 
@@ -71,7 +71,7 @@ POLICIES = (BASE, STANDARD, STRICT)
 
 
 def write_ledger(
-    documents: DataFrame, folder: str | None = None, blocked_words: Sequence[str] = BLOCKED_WORDS
+    documents: DataFrame, folder: str | None = None, blocked_words: Sequence[str] = BLOCKED_WORDS, carry: bool = False
 ) -> DataFrame:
     """Store and return, per row, ``doc_id``, ``key``, the measures of its ``text`` and the bits of its ``failures``.
 
@@ -79,9 +79,12 @@ def write_ledger(
     A NULL or empty one measures 0 throughout and has too few words. A ratio exactly at its limit passes. Every
     row gets an entry, also a repeated one or one without an id. Other columns are ignored, and an empty table
     gives no rows.
+
+    With ``carry`` each entry also holds its whole row as ``carried``, so that a policy picks rows without a join.
     """
+    beside = [doc_id(), document_key(), *([carried(documents)] if carry else [])]
     failures = " | ".join(f"if({condition}, {BITS[name]}L, 0L)" for name, condition in RULES.items())
-    ledger = measure(documents, blocked_words).selectExpr("key.doc_id", "*", f"{failures} AS failures")
+    ledger = measure(documents, beside, blocked_words).selectExpr("*", f"{failures} AS failures")
     return materialize(ledger, folder=folder)[0]
 
 
@@ -95,7 +98,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, policy: Policy = STANDARD, ledger_folder: str | None = None) -> DataFrame:
     """The rows of ``documents``, with all their columns, that the policy keeps; see ``write_ledger``."""
-    return without(documents, apply_policy(write_ledger(documents, ledger_folder), policy).where("NOT kept"))
+    return apply_policy(write_ledger(documents, ledger_folder, carry=True), policy).where("kept").select("carried.*")
 
 
 def ablations(ledger: DataFrame, policies: Iterable[Policy] = POLICIES) -> DataFrame:

@@ -10,10 +10,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 
 from ingestlib.llm.arrays import Words, owners, slices, split_words, sums
-from ingestlib.llm.documents import KEY_TYPE, document_key, text_bytes
+from ingestlib.llm.documents import text_bytes
 
 MEASURES = {
     "n_words": "runs of characters other than ASCII white space",
@@ -51,12 +52,12 @@ _ELLIPSES = tuple(mark.encode() for mark in ("...", "…"))
 _SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?\"”»。")
 
 
-def measure(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
-    """The ``key`` of each row and the ``MEASURES`` of its ``text``. All are 0 for a NULL or empty text."""
+def measure(documents: DataFrame, beside: Sequence[Column], blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+    """Per row, the columns ``beside`` and the ``MEASURES`` of its ``text``. All are 0 for a NULL or empty text."""
     any_word = "|".join(map(re.escape, blocked_words)) or " "
     count = partial(_measure, blocked=f"(?i)^[[:punct:]]*(?:{any_word})[[:punct:]]*$")
-    columns = ", ".join(f"{name} bigint" for name in MEASURES)
-    return documents.select(document_key(), text_bytes()).mapInArrow(count, f"key {KEY_TYPE}, {columns}")
+    fields = [*documents.select(*beside).schema, *(T.StructField(name, T.LongType()) for name in MEASURES)]
+    return documents.select(*beside, text_bytes()).mapInArrow(count, T.StructType(fields))
 
 
 def _measure(batches: Iterator[pa.RecordBatch], blocked: str) -> Iterator[pa.RecordBatch]:
@@ -65,12 +66,12 @@ def _measure(batches: Iterator[pa.RecordBatch], blocked: str) -> Iterator[pa.Rec
         is_blocked = pc.match_substring_regex(words.vocabulary.view(pa.string()), blocked)
         counts = pa.RecordBatch.from_pylist([_count_characters_and_lines(text) for text in batch["text"].to_pylist()])
         columns = dict(zip(counts.schema.names, counts.columns)) | {
-            "key": batch["key"],
             "n_words": np.diff(words.bounds),
             "n_repeat_words": sums(_in_repeated_window(words), words.bounds),
             "n_blocked_words": sums(is_blocked.to_numpy(zero_copy_only=False)[words.codes], words.bounds),
         }
-        yield pa.record_batch(columns).select(["key", *MEASURES])
+        beside = batch.drop_columns("text")
+        yield pa.record_batch([*beside.columns, *map(columns.get, MEASURES)], [*beside.schema.names, *MEASURES])
 
 
 def _count_characters_and_lines(text: bytes) -> dict[str, int]:
