@@ -30,7 +30,9 @@ from ingestlib.llm import stream_vbyte, task_files
 from ingestlib.llm.arrays import pack_binary, row_batches, unpack_binary
 from ingestlib.llm.documents import doc_id, text_bytes
 from ingestlib.llm.tokenizing import ID_TYPE, JsonTokenizer, encode_texts
-from ingestlib.workspace import materialize, scratch_folder, spread
+from ingestlib.workspace import materialize, scratch_folder, spread, task_count
+
+FILE_TOKENS = 2**27
 
 _MAGIC = b"RANKVB01"
 _HEADER = "<?qIII"
@@ -40,15 +42,17 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _DOCUMENT_FIELDS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
+def write_token_files(
+    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = FILE_TOKENS
+) -> DataFrame:
     """Write the ids of every ``text``, closed by ``end_id``, to a new ``folder``, and return its manifest.
 
-    Texts are tokenized once, and only coded ids are shuffled. Each range of ids becomes one file,
-    which a repeated task writes again with the same bytes.
+    Texts are tokenized once, and only coded ids are shuffled. Each range of documents becomes one file,
+    which a repeated task writes again with the same bytes. Files have at most about ``file_tokens``.
 
-    A NULL or empty text is the end id alone. Every row is written, also a repeated one; rows without
-    an id come first, and those that share one go by their coded bytes. Other columns are ignored. An
-    empty table gives a folder that reads back empty.
+    A NULL or empty text is the end id alone, and a long one is never cut. Every row is written, also a
+    repeated one; rows without an id come first, and those that share one go by their coded bytes. Other
+    columns are ignored. An empty table gives a folder that reads back empty.
     """
     spark = documents.sparkSession
     tokenizer = JsonTokenizer(tokenizer_path)
@@ -58,15 +62,17 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
             partial(_tokenize, tokenizer=tokenizer, end_id=end_id, id_count=id_count),
             "doc_id bigint, ids binary, token_id bigint, frequency bigint",
         )
-        tokenized, _ = materialize(tokenized, folder=f"{scratch}/ids")
+        tokenized, n_tokens = materialize(tokenized, F.expr("coalesce(sum(frequency), 0)"), folder=f"{scratch}/ids")
         _ranks(tokenized.where("token_id IS NOT NULL")).write.parquet(f"{folder}/ranks")
 
         by_rank = _ids_by_rank(spark, folder)
         rank_of = np.zeros(id_count, ID_TYPE)
         rank_of[by_rank] = np.arange(len(by_rank))
         plain = tokenized.where("token_id IS NULL").select("doc_id", "ids")
-        records = plain.mapInArrow(partial(_records, rank_of=rank_of), "doc_id bigint, record binary")
-        in_order = records.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "record")
+        last_ids = _range_ends(plain, max(task_count(spark), n_tokens // file_tokens + 1))
+        code = partial(_records, rank_of=rank_of, last_ids=last_ids)
+        records = plain.mapInArrow(code, "part int, doc_id bigint, record binary")
+        in_order = records.repartitionById(len(last_ids) or 1, "part").sortWithinPartitions("doc_id", "record")
         files = in_order.mapInArrow(partial(_write_file, folder=Folder(spark, folder).location), _MANIFEST)
         return materialize(files, folder=f"{folder}/manifest")[0]
 
@@ -89,6 +95,13 @@ def _ranks(frequencies: DataFrame) -> DataFrame:
     return totals.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("frequency"), "token_id")) - 1)
 
 
+def _range_ends(rows: DataFrame, count: int) -> np.ndarray:
+    """The last ``doc_id`` of up to ``count`` even ranges. Sampling the records for them would code those twice."""
+    ranges = rows.select("doc_id").dropna().repartitionByRange(count, "doc_id")
+    ends = ranges.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("last_id"))
+    return np.sort(ends.toArrow()["last_id"].to_numpy())
+
+
 def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
     ranks = spark.read.schema("token_id bigint, rank int").parquet(f"{folder}/ranks").toArrow()
     return ranks.sort_by("rank")["token_id"].to_numpy().astype(ID_TYPE)
@@ -108,7 +121,7 @@ def _tokenize(
     yield pa.record_batch(no_document | {"token_id": seen, "frequency": frequency[seen]})
 
 
-def _records(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray, last_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
     def record(number: int | None, ids: np.ndarray) -> bytes:
         coded = stream_vbyte.encode(rank_of.take(ids))
         return struct.pack(_HEADER, number is not None, number or 0, len(ids), len(coded), zlib.crc32(coded)) + coded
@@ -116,7 +129,8 @@ def _records(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterator
     for batch in batches:
         ids, bounds = unpack_binary(batch["ids"], np.min_scalar_type(len(rank_of)))
         records = map(record, batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "record": pa.array(records, pa.binary())})
+        part = np.searchsorted(last_ids, batch["doc_id"].fill_null(-(2**63)).to_numpy()).astype(np.int32)
+        yield pa.record_batch({"part": part, "doc_id": batch["doc_id"], "record": pa.array(records, pa.binary())})
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
