@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 FEATURES = {
     "words": "words in the block",
@@ -29,9 +29,7 @@ _BLOCK_TAGS = set(
     thead tr ul""".split()
 )
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = set(
-    "audio button canvas dialog iframe noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN_TAGS = set("audio button canvas dialog iframe noscript object select svg template video".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS}
 _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
@@ -46,6 +44,16 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
 
+# What is left open runs to the end of the page. So, unlike ``html.parser``, no input takes more than linear time.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+    | <(?P<raw>script|style|textarea|title)(?=[\s>])[^>]*+(?:\Z|(?<!/)>.*?(?:</(?P=raw)[^>]*+>?|\Z))
+    | <(?P<closing>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    | (?P<text>.[^<]*+)""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -72,18 +80,26 @@ class _Element:
     prose: float = 0
 
 
-class _Flattener(HTMLParser):
-    """Gathers the ``elements`` in page order, and the ``blocks`` as (text, link density, element)."""
+class _Flattener:
+    """Gathers a page's ``elements`` in order, and its ``blocks`` as (text, link density, element)."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         root = _Element("")
         root.block = self._current = root
         self.elements, self.blocks = [root], []
         self._open = Counter()
         self._parts, self._linked_parts, self._after_break = [], [], False
+        for token in _TOKEN.finditer(html):
+            if token["text"]:
+                self._text(token["text"])
+            elif token["closing"]:
+                self._end_tag(token["tag"].lower())
+            elif token["tag"]:
+                self._start_tag(token["tag"].lower(), token["attributes"])
+        self._current = self._current.block
+        self._end_block()
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS or tag == "br" and self._after_break:
             self._end_block()
         while tag in _ENDED_BY.get(self._current.block.tag, ()) and not self._in_unseen_inline():
@@ -91,33 +107,26 @@ class _Flattener(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        if tag not in _VOID_TAGS:
-            self._current = self._element(tag, {name: value or "" for name, value in attributes})
+        if tag not in _VOID_TAGS and not _SELF_CLOSING.search(attributes[-2:]):
+            values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            self._current = self._element(tag, values)
             self.elements.append(self._current)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         inside_own_block = self._current is not self._current.block
         if self._open[tag] and (inside_own_block or tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS):
             self._leave(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, raw: str) -> None:
         if not self._current.unseen:
-            self._parts.append(data)
-            self._after_break &= data.isspace()
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
+            self._parts.append(text)
+            self._after_break &= text.isspace()
             if self._current.linked:
-                self._linked_parts.append(data)
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class would raise."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        super().close()
-        self._current = self._current.block
-        self._end_block()
+                self._linked_parts.append(text)
 
     def _in_unseen_inline(self) -> bool:
         return self._current.unseen and not self._current.block.unseen
@@ -168,9 +177,7 @@ def page_blocks(html: str) -> list[dict]:
     Block tags and double line breaks end a block. References are decoded, white space becomes one space,
     and what a browser would not show is left out. Broken markup is read as far as it goes.
     """
-    page = _Flattener()
-    page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    page.close()
+    page = _Flattener(html)
     measured = [(text.count(" ") + 1, density) for text, density, _ in page.blocks]
     holders = [element for *_, element in page.blocks]
     _add_up(page.elements, holders, measured)

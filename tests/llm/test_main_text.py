@@ -63,8 +63,10 @@ def texts_of(page: str) -> list[str]:
         ("<div>a<div>b</div>c</div></span></div>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<![odd]>a<![if x]>b &#000000000065; &#" + "9" * 5000 + ";", ["ab A �"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("cut" + "<a b='" * 100_000, ["cut"]),
+        ('<SCRIPT src="x"/><p title="a > b">one<svg/> two</P><script>never closed', ["one two"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks(page, blocks):
     assert texts_of(page) == blocks
