@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingestlib.jobs.maps import refine
 from ingestlib.jobs.maps.raw import current_places, geocodes, routes
-from ingestlib.plans.layers import TableOutcome, build_tables, if_ready, outcome_report, publish_built
+from ingestlib.plans.layers import TableOutcome, build_tables, if_present, if_ready, outcome_report, publish_built
 from ingestlib.sinks.warehouse import Warehouse, warehouse_for
 from ingestlib.workspace import cached, concurrently
 
@@ -46,9 +46,9 @@ def silver_layer_build(
     warehouse = warehouse_for(spark, warehouse)
 
     def build_from(read: Callable[[SparkSession, str], DataFrame]) -> list[TableOutcome]:
-        rows, tables = if_ready(lambda: read(spark, landing)), SILVER_TABLES[read]
+        rows, tables = if_present(lambda: read(spark, landing)), SILVER_TABLES[read]
         with cached(rows) if rows is not None and len(tables) > 1 else nullcontext():
-            return build_tables(warehouse.schema(SILVER), rows, tables)
+            return build_tables(warehouse.schema(SILVER), if_ready(lambda: rows), tables)
 
     report = outcome_report(spark, list(chain(*concurrently(spark, build_from, SILVER_TABLES))))
     if publish:

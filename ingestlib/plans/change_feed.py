@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from contextlib import ExitStack
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,10 @@ from pyspark.sql import types as T
 from ingestlib.operators.changes import Reduction, live
 from ingestlib.operators.rejects import accepted
 from ingestlib.plans.ingest import Flow
-from ingestlib.sinks import writers
 from ingestlib.sinks.table import Table
 from ingestlib.sinks.warehouse import Warehouse
-from ingestlib.streaming.flows import apply_batch, write_once
-from ingestlib.workspace import concurrently
+from ingestlib.streaming.flows import LAST_BATCH, apply_batch, no_rows
+from ingestlib.workspace import cached, concurrently, materialize
 
 
 class Watched(NamedTuple):
@@ -34,7 +34,7 @@ def apply_and_publish(
     warehouse: Warehouse,
     published: Table,
 ) -> None:
-    """Append to ``published`` what the batches of one run change, then apply them; each at most once.
+    """Append to ``published`` what the batches of a run, numbered from 1, change, then apply them, once.
 
     The changes are committed first, so a run that is resumed in between still has them.
     """
@@ -44,9 +44,16 @@ def apply_and_publish(
         found = row_changes(flow.table(warehouse), accepted(batch), flow.reduction, watched[name])
         return found.select(F.lit(run_no).cast("bigint").alias("run_no"), F.lit(name).alias("destination"), "*")
 
-    write_once(published, reduce(DataFrame.union, (changes(*each) for each in batches)), writers.append, run_no)
-    steps = [partial(apply_batch, flow.table(warehouse), flow.writer, batch, run_no) for flow, batch in batches]
-    concurrently(warehouse.spark, lambda step: step(), steps)
+    def apply(flow: Flow, batch: DataFrame) -> None:
+        apply_batch(flow.table(warehouse), flow.writer, batch, run_no)
+
+    with ExitStack() as caches:
+        for _, batch in batches:
+            caches.enter_context(cached(batch))
+        if run_no > published.progress.get(LAST_BATCH, 0):
+            found = concurrently(warehouse.spark, lambda each: changes(*each), batches)
+            published.append(reduce(DataFrame.union, found), {LAST_BATCH: run_no})
+        concurrently(warehouse.spark, lambda each: apply(*each), batches)
 
 
 def row_changes(table: Table, batch: DataFrame, reduction: Reduction, watched: Watched) -> DataFrame:
@@ -54,7 +61,10 @@ def row_changes(table: Table, batch: DataFrame, reduction: Reduction, watched: W
 
     The columns are ``record_key``, ``change_type``, ``changed_columns``, and ``old_values`` and ``new_values`` as JSON.
     """
-    before = reduction.split(table.stored(), batch)[0] if table.exists() else reduction.apply(batch).limit(0)
+    if table.exists():
+        before, _ = materialize(reduction.split(table.stored(), batch)[0])
+    else:
+        before = no_rows(reduction.apply(batch))
     after = reduction.apply(before.unionByName(batch, allowMissingColumns=True))
     old, new = (
         live(rows).select(*watched.key, F.struct(*watched.columns).alias(side))

@@ -150,7 +150,8 @@ def ingest_together(spark: SparkSession, landing: str, tables: Mapping[str, Land
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             def write(name: str) -> None:
-                apply_batch(flows[name].table(warehouse), flows[name].writer, rows(name, batch), batch_id)
+                with cached(rows(name, batch)) as own:
+                    apply_batch(flows[name].table(warehouse), flows[name].writer, own, batch_id)
 
             concurrently(spark, write, fed)
 

@@ -26,17 +26,22 @@ class TableOutcome(NamedTuple):
     row_count: int
 
 
-def if_ready(read: Callable[[], DataFrame]) -> DataFrame | None:
+def if_ready(read: Callable[[], DataFrame | None]) -> DataFrame | None:
     """The input, or None if it does not exist or has no rows."""
+    rows = if_present(read)
+    return None if rows is None or rows.isEmpty() else rows
+
+
+def if_present(read: Callable[[], DataFrame | None]) -> DataFrame | None:
+    """The input, or None if it does not exist."""
     try:
-        rows = read()
+        return read()
     except FileNotFoundError:
         return None
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         return None
-    return None if rows.isEmpty() else rows
 
 
 def build_tables(warehouse: Warehouse, source: DataFrame | None, derivations: Derivations) -> list[TableOutcome]:

@@ -129,12 +129,14 @@ class Table:
             self._add(_APPENDED, self.stored(small).hint("rebalance"), small)
 
     def upsert(self, changes: DataFrame, reduction: Reduction, progress: Progress | None = None) -> None:
-        """Apply changes, as a rule without reading or rewriting a stored row."""
+        """Apply changes, as a rule without reading or rewriting a stored row. A table keeps its ``reduction``."""
+        described = json.loads(json.dumps(asdict(reduction)))
         if not self.exists():
-            self._add(_SETTLED, reduction.apply(changes), (), progress)
+            self._add(_SETTLED, reduction.apply(changes), (), progress, reduction=described)
             return
-        condensed = self._with_stored_columns(reduction.condense(changes))
-        self._add(_PENDING, condensed, (), progress, reduction=asdict(reduction))
+        if self._head().reduction not in (None, described):
+            raise ValueError(f"{self.path} is kept as {self._reduction()}; another way needs a full refresh.")
+        self._add(_PENDING, self._with_stored_columns(reduction.condense(changes)), (), progress, reduction=described)
         sizes = self._head().part_bytes
         pending_bytes = sum(sizes[part] for part in self._parts_named(_PENDING))
         if pending_bytes > PENDING_SHARE * (sum(sizes.values()) - pending_bytes):
@@ -149,7 +151,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows and the schema."""
-        self._add(_SETTLED, rows, self._head().parts, progress)
+        self._add(_SETTLED, rows, self._head().parts, progress, reduction=None)
 
     def replace_parts(
         self, rows: DataFrame, part: Column, replaced: Collection[str], progress: Progress | None = None

@@ -183,8 +183,8 @@ def _not_taken(batch: DataFrame, batch_id: int, number: str, taken: Table) -> Da
     write_once(taken, numbers, writers.append, batch_id)
     if earlier is None:
         return batch
-    smallest = batch.agg(F.min(number)).first()[0]
-    return lookup(batch, earlier.where(F.col(number) >= smallest), [number], "anti")
+    overlap = earlier.where(F.col(number) >= batch.agg(F.min(number)).first()[0])
+    return batch if overlap.isEmpty() else lookup(batch, overlap, [number], "anti")
 
 
 def _refuse_rewritten_file(spark: SparkSession, checkpoint: str) -> None:

@@ -79,6 +79,16 @@ def test_pending_changes_are_folded_in_when_they_grow(spark, warehouse):
     assert (len(table.folders()), len(table.unused_folders()), table.progress) == (1, 2, {"cursor": 2})
 
 
+def test_a_table_keeps_its_keys_until_it_is_reset(spark, warehouse):
+    table, by_version = warehouse.table("t"), writers.upsert_latest(ChangeRule(["version"], "id"))
+    UPSERT(table, numbered(spark, 0, 3, 1), {})
+    with pytest.raises(ValueError, match="full refresh"):
+        by_version(table, numbered(spark, 0, 3, 1), {})
+    table.reset()
+    by_version(table, numbered(spark, 0, 3, 1), {})
+    assert rows(table.read()) == [(2, 1)]
+
+
 def test_replacing_groups_rewrites_only_their_buckets(spark, tmp_path):
     table = Table(spark, str(tmp_path), rows_per_bucket=20)
     replace(table, numbered(spark, 0, 100, 1))
