@@ -36,7 +36,7 @@ _SPACE_INSIDE = re.compile("[^ ▁][ ▁]")
 _MARKS = "!#$%&)*,.:;?"
 # The Latin, Greek and Cyrillic letters.
 _LETTERS = [letter for letter in map(chr, (*range(0x250), *range(0x386, 0x482))) if letter.isalpha()]
-_PROBE = " It's 12 o'clock,  and all of the\n\n café's \t guests  are in the garden. "
+_PROBE = " It's 12 o'clock,  and all of the\n\n café's \t guests\u00a0 are in the garden. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

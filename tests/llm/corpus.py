@@ -23,10 +23,10 @@ ODD_TEXTS = [
     "a",
     "  two  spaces   and a tab\t end ",
     "line one \r\nline two\n \n\vform\ffeed",
-    "no  break   em 　 wide\u0085 next \x1c field",
+    "no\u00a0 break \u2003 em \u3000 wide\u0085 next \x1c field",
     "mark ▁ and▁ ▁mark | pipe || | ",
     "special <|endoftext|> and  <|startoftext|><s> strings </s> <unk>",
-    "It's 12:30, CAFÉ é ́ ΟΔΟΣ İstanbul ﬁ 😀 日本語のテキスト русский текст",
+    "It's 12:30, CAFÉ e\u0301 \u0301 ΟΔΟΣ İstanbul ﬁ 😀 日本語のテキスト русский текст",
     "nul \x00 byte",
     "x" * 3000,
 ]

@@ -71,7 +71,9 @@ def test_spans_say_where_a_stored_index_has_an_item(spark, tmp_path):
     assert rows(index.search(items, 3, slop=1).drop("key")) == [*exact, (2, "7", 0, 4)]
 
 
-def test_only_the_contaminated_text_of_a_shared_id_is_dropped(spark):
+@pytest.mark.parametrize("most_broadcast_keys", [0, 100])
+def test_only_the_contaminated_text_of_a_shared_id_is_dropped(spark, monkeypatch, most_broadcast_keys):
+    monkeypatch.setattr("ingestlib.llm.documents.MOST_BROADCAST_KEYS", most_broadcast_keys)
     documents = documents_of(spark, [(1, "the answer is here"), (1, "clean"), (None, "The answer!"), (None, None)])
     kept = drop_contaminated(documents, documents_of(spark, [(0, "the answer")], ITEMS))
     assert kept.columns == documents.columns and rows(kept, "doc_id", "text") == [(None, None), (1, "clean")]

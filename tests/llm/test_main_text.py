@@ -61,7 +61,7 @@ def texts_of(page: str) -> list[str]:
         ('<title>t</title><script>var t="</p>";</script><style>p{}</style><!-- <p>x --><p>seen', ["seen"]),
         ('<p hidden>a<p style="display: none">b<p>c<button><div>d</div></button> e</p>', ["c e"]),
         ("<div>a<div>b</div>c</div></span></div>1 < 2", ["a", "b", "c", "1 < 2"]),
-        ("<![odd]>a<![if x]>b &#000000000065; &#" + "9" * 5000 + ";", ["ab A �"]),
+        ("<![odd]>a<![if x]>b &#000000000065; &#" + "9" * 5000 + ";", ["ab A \ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("cut" + "<a b='" * 100_000, ["cut"]),
         ('<SCRIPT src="x"/><p title="a > b">one<svg/> two</P><script>never closed', ["one two"]),

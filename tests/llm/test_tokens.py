@@ -26,7 +26,7 @@ from tests.compare import in_order, rows
 from tests.llm.corpus import documents_of, odd_documents, prose, table_rows
 
 PIECES, WORDS, BYTES = queries.COUNTING_VOCABULARY, queries.FILE_VOCABULARY, queries.PACKING_VOCABULARY
-FRAGMENTS = [*" \n\r\t|'s1aé▁  　́Σ.,#AİßяǅÅ\x1c\x85", " ", " ", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t|'s1aé▁\u00a0\u2003\u3000\u0301Σ.,#AİßяǅÅ\x1c\x85", " ", " ", "the", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=8)
 
 
