@@ -34,12 +34,12 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCK_TAGS}
 _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 _SET_APART_TAGS = set("blockquote caption dd dt figcaption li pre td th".split())
-_FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    foot footer form gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    paywall popup promo recommended related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+_COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies copyright dialog disclaimer foot footer form gdpr legal login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related search share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
@@ -188,6 +188,8 @@ def page_blocks(html: str) -> list[dict]:
     article = _with_descendants(page.elements, _named_article(candidates))
     free_holders = [each for each in holders if each not in furniture]
     core = _with_descendants(page.elements, _core(page.elements[0], free_holders))
+    if article:
+        core = {each for each in core if each in article or each.tag == "h1"} or article
     usual_divs = _usual_divs([each for each in free_holders if each in core] or free_holders)
     return [
         dict(
@@ -196,8 +198,8 @@ def page_blocks(html: str) -> list[dict]:
             heading=_HEADINGS.get(element.tag, 0),
             set_apart=int(element.tag in _SET_APART_TAGS),
             furniture=int(element in furniture),
-            in_article=_side(element, article),
-            in_core=_side(element, core),
+            in_article=_side(element, article, furniture),
+            in_core=_side(element, core, furniture),
             nesting=element.divs - usual_divs,
         )
         for (text, _, element), own, before, after in zip(
@@ -227,7 +229,7 @@ def _free_misnamed_frame(elements: list[_Element]) -> None:
     root = elements[0]
     boxes = (each for each in elements if each.furniture and each.tag in ("div", "form") and each.blocks > 2)
     frame = next((each for each in boxes if 2 * each.words > root.words and each.prose > 10 * root.prose), None)
-    if frame:
+    if frame and not root.has_headline and frame.names.isdisjoint(_COMMENT_WORDS):
         frame.furniture, ancestor = False, frame
         while ancestor := ancestor.parent:
             ancestor.prose += frame.prose
@@ -274,5 +276,8 @@ def _with_descendants(elements: list[_Element], chosen: set[_Element]) -> set[_E
     return chosen
 
 
-def _side(element: _Element, region: set[_Element]) -> int:
+def _side(element: _Element, region: set[_Element], furniture: set[_Element]) -> int:
+    """Furniture counts as outside, wherever it stands."""
+    if element in furniture:
+        return -1
     return 1 if element in region else -1 if region else 0

@@ -30,7 +30,12 @@ _PARTS = {
         "$prose $extra $prose",
         "$bare",
     ),
-    "top": ("<header>$site_name<p>{3-12}</p></header>", "<div>$site_name $menu</div>", "$furniture"),
+    "top": (
+        "<header>$site_name</header>",
+        "<header>$site_name<p>{3-20}</p></header>",
+        "<div>$site_name $menu</div>",
+        "$furniture",
+    ),
     "site_name": ("<h1>{1-3}</h1>", "<h1><a href=/>{1-3}</a></h1>"),
     "bare": ("{+1-6}", "$prose", "$headline $extra", "<article>$story</article>", "$furniture"),
     "story": (
@@ -69,13 +74,13 @@ _PARTS = {
         "<nav>$menu</nav>",
         "<nav><a href=/>{1-2}</a> <a href=/>{1-3}</a></nav>",
         "<aside><p><a href=/>{3-10}</a></p></aside>",
-        "<div class=cookie-notice><p>{15-60}</p></div>",
-        "<div class=advert>{1-40}</div>",
+        "<div class=cookie-notice><p>{10-50} $remark</p></div>",
+        "<div class=advert>$remark</div>",
         "<div class=share>$link_bar</div>",
         "<form><p>{5-25}</p></form>",
         "<aside><h2>{1-3}</h2><p>{10-150}</p></aside>",
         "<section id=comments>$comments</section>",
-        "<footer><p>{3-50}</p></footer>",
+        "<footer><p>$remark</p></footer>",
     ),
     "unnamed": (
         "<div>$menu</div>",
@@ -84,15 +89,16 @@ _PARTS = {
         "<div><p>{10-50} <a href=/>{1-2}</a></p></div>",
         "<div><h3>{1-3}</h3><p>{8-50}</p></div>",
         "<div><h3><a href=/>{3-9}</a></h3><p>{10-25}</p><h3><a href=/>{3-9}</a></h3><p>{10-25}</p></div>",
-        "<div>{1-12}</div>",
+        "<div>$remark</div>",
     ),
+    "remark": ("{1-12}", "{5-40}", "{1-10} <a href=/>{1-12}</a>", "<a href=/>{2-20}</a> {2-30}"),
     "menu": ("<ul>$link$link$link</ul>", "<ul>$link$link$link$link$link</ul>"),
     "link": ("<li><a href=/>{1-3}</a>",),
     "link_bar": ("<div><a href=/>{1-2}</a> | <a href=/>{1-2}</a> | <a href=/>{1-3}</a></div>",),
     "teasers": ("<h3>{1-3}</h3><ul><li><a href=/>{3-10}</a><li><a href=/>{3-10}</a><li><a href=/>{3-10}</a></ul>",),
     "comments": ("<h3>{1-2}</h3>$comment", "$comment$comment$comment"),
     "comment": ("<div><p><a href=/>{1-2}</a> {0-4}<p>{4-50}</div>", "<div><b>{1-2}</b><p>{4-50}</p></div>"),
-    "fine_print": ("$link_bar<p>{3-12}</p>", "$menu<div>{2-10}</div>"),
+    "fine_print": ("$link_bar<p>{3-12}</p>", "$menu<div>{2-10}</div>", "<p>{2-8} <a href=/>{2-6}</a></p>"),
 }
 
 

@@ -92,6 +92,13 @@ def test_the_article_is_found_in_unseen_layouts(spark, classifier):
     assert dict(rows(extract_main_text(pages, classifier), "url", "text")) == dict.fromkeys(LAYOUTS, "\n".join(ARTICLE))
 
 
+@pytest.mark.parametrize(("around", "beside"), [("div", "id=comments"), ("div", "id=sidebar"), ("article", "id=x")])
+def test_a_short_article_is_not_outweighed_by_what_stands_beside_it(spark, classifier, around, beside):
+    page = f"{LINKS}<div><{around}><h1>{TITLE}</h1><p>Not yet.</{around}><div {beside}>{f'<p>{NOISE}' * 20}</div></div>"
+    found = extract_main_text(documents_of(spark, [(1, None, page)], PAGES), classifier)
+    assert rows(found, "text") == [(f"{TITLE}\nNot yet.",)]
+
+
 def test_accuracy_on_held_out_blocks(spark, classifier):
     verdict = decision_tree.as_sql(classifier)
     assert rows(labelled_examples(spark, seed=1), f"avg(int(is_main = {verdict}))")[0][0] > 0.97
