@@ -10,7 +10,7 @@ import pytest
 from ingestlib import ConnectorSource, Request, ingest
 from ingestlib.__main__ import main
 from ingestlib.jobs import JOBS
-from ingestlib.jobs.ingestion import ingest_spec_run, source_plugin_stream_read
+from ingestlib.jobs.ingestion import ingest_spec_run, matrix_spec_run, source_plugin_stream_read
 from ingestlib.plans.spec import destinations_of
 from ingestlib.sources.landed_connector import LandedFeeds
 from ingestlib.workspace import small_frame
@@ -151,6 +151,12 @@ def test_a_table_of_parameter_sets_is_one_flow_that_resumes(spark, landing, ware
     assert stored == [("cat", 0), ("cat", 3), ("dog", 4), ("dog", 5)]
 
 
+def test_running_the_matrix_spec_again_changes_nothing(spark, small_tables, warehouse):
+    first, again = (rows(matrix_spec_run(spark, small_tables, warehouse)) for _ in range(2))
+    assert first == again and len({source_table for source_table, *_ in first}) == 4
+    assert rows(warehouse.table("maps.places").read(), "max(valid_from)") == [(1,)]
+
+
 def test_faulty_options_are_named_before_anything_is_written(spark, landing, warehouse):
     for name in ("api_pages", "ticket_feed"):
         landing.add(name)
