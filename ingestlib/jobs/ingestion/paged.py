@@ -1,7 +1,7 @@
 """The catalogue's paged tables as typed rows, in their declared schemas.
 
-Nothing that was sent is lost: a value that does not fit its field is kept in the row's ``misfits``, and a
-field that is not declared in its ``other_fields``. A row's columns never depend on what else has landed.
+A value that does not fit its field is kept in the row's ``misfits``, and a top-level field that is not
+declared in its ``other_fields``. A row's columns never depend on what else has landed.
 """
 
 from __future__ import annotations
