@@ -23,6 +23,8 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _TITLES = "Dr Dra Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra".split()
 _PARTICLES = "da de der di van von".split()
 _GENDER_ENDINGS = "[oe]va?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|η"
+# The words that end the name of a street in English.
+_STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Terrace Way".split()
 
 # Latin, Greek and Cyrillic letters. Scripts without spaces are left out, since numbers touch their words.
 _LETTERS = "a-zA-ZÀ-ÖØ-öø-ɏΆ-ӿ"
@@ -41,6 +43,7 @@ _HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
 _CODES = {
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ipv6_address": rf"(?=\p{{XDigit}}{{4}}:)(?:{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}})",
+    "street_address": rf"\d{{1,5}}[A-Za-z]?(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{'|'.join(_STREET_WORDS)})",
 }
 _DOMAIN = rf"(?:[{_LETTERS}0-9-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
 _EMAIL = rf"[{_LETTERS}0-9][{_LETTERS}0-9._%+-]{{0,63}}+@{_DOMAIN}{_END}"
@@ -63,9 +66,9 @@ def with_mentions(rows: DataFrame) -> DataFrame:
     """Add the ``mentions`` in ``text``, and the ``gaps`` before, between and after them; both NULL for a NULL text.
 
     A mention has its ``spelling``, a ``kind``, and a ``value`` that is the same for every way of writing the
-    entity. The kinds are email, phone, card, iban, national_id, ip_address, ipv6_address, secret, given_name
-    and family_name. A person is up to three names that follow a title or start with a known given name. Each
-    of these names is then a mention wherever the same document has it, also alone or in capitals.
+    entity. The kinds are email, phone, card, iban, national_id, ip_address, ipv6_address, street_address,
+    secret, given_name and family_name. A person is up to three names that follow a title or start with a known
+    given name. Each of these names is then a mention wherever the same document has it, also alone or in capitals.
     """
     people = f"regexp_extract_all(text, {literal(_PERSON)}, 1)"
     names = f"array_join(array_distinct(regexp_extract_all(array_join({people}, ' '), {literal(_NAME)}, 0)), '|')"
@@ -96,11 +99,12 @@ def _kind(spelling: str) -> str:
 
 
 def _value(spelling: str, kind: str) -> str:
-    """A phone number gets its country code, and a family name loses the ending that differs within a family."""
+    """A phone number gets its country code. A family name loses its gender ending, and an address its "Street"."""
     digits = rf"regexp_replace({spelling}, '\\D', '')"
     return f"""CASE
         WHEN {kind} IN ('card', 'national_id') OR {kind} = 'phone' AND startswith({spelling}, '+') THEN {digits}
         WHEN {kind} = 'phone' THEN lpad({digits}, 11, '1')
         WHEN {kind} = 'family_name' THEN regexp_replace(lower({spelling}), '(?<=...)(?:{_GENDER_ENDINGS})$', '')
+        WHEN {kind} = 'street_address' THEN regexp_replace(lower({spelling}), ' [a-z]+$', '')
         WHEN {kind} IN ('secret', 'iban') THEN replace({spelling}, ' ')
         ELSE lower({spelling}) END"""

@@ -130,6 +130,7 @@ def _drawn(kind: str, value: str, seed: str) -> str:
             WHEN 'email' THEN concat(left({word}, length({word}) - length({suffix})), {suffix})
             WHEN 'phone' THEN overlay({word} PLACING left({value}, {region}) FROM 1)
             WHEN 'card' THEN {let(f"concat(left({value}, 2), substr({word}, 4))", _with_check_digit)}
+            WHEN 'street_address' THEN regexp_replace({word}, '^0', '1')
             ELSE {word} END"""
 
     is_hex = rf"{kind} = 'ipv6_address' OR {kind} = 'secret' AND {value} RLIKE '^\\p{{XDigit}}+$'"
