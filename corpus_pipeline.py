@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ingestlib.llm.decontamination import drop_contaminated
 from ingestlib.llm.line_spread import remove_boilerplate
 from ingestlib.llm.quality_ledger import drop_low_quality
-from ingestlib.llm.queries import pack_for_training
+from ingestlib.llm.queries import block_list_for, pack_for_training
 from ingestlib.llm.simhash import drop_near_duplicates
 from ingestlib.sources.landing import read_table
 from ingestlib.workspace import materialize, new_folder
@@ -26,7 +26,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard quality policy rejects, NULL and empty texts among it. Repeated rows stay repeated."""
-    return drop_low_quality(docs.select(COLUMNS))
+    return drop_low_quality(docs.select(COLUMNS), blocked_words=block_list_for(docs, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
+# The spelling for ``split_words`` in which ASCII white space, and nothing else, parts words.
+WHITE_SPACE_PARTS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 _BATCH_BYTES = 4 * 2**20
 _SMALL_FIELDS_BYTES = 64

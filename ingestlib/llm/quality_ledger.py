@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlib.functions.sql import literal
+from ingestlib.llm.block_list import BLOCKED_WORDS
 from ingestlib.llm.documents import carried, doc_id, document_key
-from ingestlib.llm.text_measures import BLOCKED_WORDS, measure
+from ingestlib.llm.text_measures import measure
 from ingestlib.workspace import materialize
 
 # When each rule fails. A rule's place is its bit in stored ledgers, so add new rules at the end.
@@ -96,9 +97,15 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return ledger.withColumns({"kept": kept, "failed_rules": failed_rules, "policy": F.lit(policy.version)})
 
 
-def drop_low_quality(documents: DataFrame, policy: Policy = STANDARD, ledger_folder: str | None = None) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame,
+    policy: Policy = STANDARD,
+    ledger_folder: str | None = None,
+    blocked_words: Sequence[str] = BLOCKED_WORDS,
+) -> DataFrame:
     """The rows of ``documents``, with all their columns, that the policy keeps; see ``write_ledger``."""
-    return apply_policy(write_ledger(documents, ledger_folder, carry=True), policy).where("kept").select("carried.*")
+    ledger = write_ledger(documents, ledger_folder, blocked_words, carry=True)
+    return apply_policy(ledger, policy).where("kept").select("carried.*")
 
 
 def ablations(ledger: DataFrame, policies: Iterable[Policy] = POLICIES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each operator applied, with production settings, to the whole of its table in a folder.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text). Vocabulary files lie in the folder ``tokenizers``, by default ``TOKENIZER_DIR``.
-Files go to a new folder ``output``, by default below ``spark.checkpoint.dir``.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``benchmark``
+(item_id, text) and, if there is one, ``labels`` (doc_id, toxic). Vocabulary files lie in the folder ``tokenizers``,
+by default ``TOKENIZER_DIR``. Files go to a new folder ``output``, by default below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestlib.llm.block_list import BLOCKED_WORDS, learn_blocked_words
 from ingestlib.llm.decontamination import contamination
 from ingestlib.llm.line_spread import remove_boilerplate
 from ingestlib.llm.main_text import extract_main_text
@@ -22,7 +23,7 @@ from ingestlib.llm.token_files import read_token_files, write_token_files
 from ingestlib.llm.tokenizing import tokenizer_file
 from ingestlib.llm.warc import read_archive, write_archive
 from ingestlib.operators.joins import lookup
-from ingestlib.sources.landing import read_table
+from ingestlib.sources.landing import is_landed, read_table
 from ingestlib.workspace import materialize, new_folder
 
 COUNTING_VOCABULARY, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
@@ -82,12 +83,21 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """The main measures of every document, the rules that it fails, and whether the standard policy keeps it."""
-    judged = apply_policy(write_ledger(read_table(spark, tables, "documents")))
+    documents = read_table(spark, tables, "documents")
+    judged = apply_policy(write_ledger(documents, blocked_words=block_list_for(documents, tables)))
     base_failed = (F.col("failures").bitwiseAND(BASE.mask) != 0).alias("base_failed")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, base_failed, "kept", "failures", "failed_rules", "policy")
 
 
+def block_list_for(documents: DataFrame, tables: str) -> list[str]:
+    """The built-in blocked words, and those that the ``labels`` of the documents teach, if the folder has any."""
+    spark = documents.sparkSession
+    if not is_landed(spark, tables, "labels"):
+        return BLOCKED_WORDS
+    return BLOCKED_WORDS + learn_blocked_words(documents, read_table(spark, tables, "labels"))
+
+
 def archived_pages(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Write all pages to a WARC archive, read it back, and follow every revisit to its response."""
     folder = output or new_folder(spark, "archive")

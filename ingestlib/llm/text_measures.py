@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from ingestlib.llm.arrays import Words, owners, slices, split_words, sums
+from ingestlib.llm.arrays import WHITE_SPACE_PARTS, Words, owners, slices, split_words, sums
+from ingestlib.llm.block_list import BLOCKED_WORDS, bare
 from ingestlib.llm.documents import text_bytes
 
 MEASURES = {
@@ -32,16 +31,9 @@ MEASURES = {
     "n_blocked_words": "words of the block list, in any case and with any punctuation around them",
 }
 
-# Common English insults.
-BLOCKED_WORDS = """
-    asshole bastard bitch clown cretin disgusting dumb dumbass garbage idiot idiots imbecile jerk loser losers moron
-    morons pathetic scum scumbag stupid trash worthless""".split()
-
 _REPEAT_WINDOW = 5
 _SLICE_BYTES = 2**20
-_WHITE_SPACE = string.whitespace.encode()
-_SPELLING = bytes.maketrans(_WHITE_SPACE, b" " * len(_WHITE_SPACE))
-_NOT_WORD_CHARS = _WHITE_SPACE + bytes(range(0x80, 0xC0))
+_NOT_WORD_CHARS = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 _CHARACTERS = {
     "n_symbols": b"#*$%&|<>",
     "n_capitals": string.ascii_uppercase.encode(),
@@ -54,21 +46,20 @@ _SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?\"”»。")
 
 def measure(documents: DataFrame, beside: Sequence[Column], blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
     """Per row, the columns ``beside`` and the ``MEASURES`` of its ``text``. All are 0 for a NULL or empty text."""
-    any_word = "|".join(map(re.escape, blocked_words)) or " "
-    count = partial(_measure, blocked=f"(?i)^[[:punct:]]*(?:{any_word})[[:punct:]]*$")
+    count = partial(_measure, blocked={bare(word.encode()) for word in blocked_words} - {""})
     fields = [*documents.select(*beside).schema, *(T.StructField(name, T.LongType()) for name in MEASURES)]
     return documents.select(*beside, text_bytes()).mapInArrow(count, T.StructType(fields))
 
 
-def _measure(batches: Iterator[pa.RecordBatch], blocked: str) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], blocked: set[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
-        words = split_words(batch["text"], _SPELLING)
-        is_blocked = pc.match_substring_regex(words.vocabulary.view(pa.string()), blocked)
+        words = split_words(batch["text"], WHITE_SPACE_PARTS)
+        is_blocked = np.array([bare(word) in blocked for word in words.vocabulary.to_pylist()], bool)
         counts = pa.RecordBatch.from_pylist([_count_characters_and_lines(text) for text in batch["text"].to_pylist()])
         columns = dict(zip(counts.schema.names, counts.columns)) | {
             "n_words": np.diff(words.bounds),
             "n_repeat_words": sums(_in_repeated_window(words), words.bounds),
-            "n_blocked_words": sums(is_blocked.to_numpy(zero_copy_only=False)[words.codes], words.bounds),
+            "n_blocked_words": sums(is_blocked[words.codes], words.bounds),
         }
         beside = batch.drop_columns("text")
         yield pa.record_batch([*beside.columns, *map(columns.get, MEASURES)], [*beside.schema.names, *MEASURES])
