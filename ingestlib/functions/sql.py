@@ -23,10 +23,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
-def function(body: Callable[[str], str]) -> str:
-    """A one-argument lambda whose variable cannot clash with that of an enclosing one."""
-    variable = f"_v{next(_variables)}"
-    return f"{variable} -> {body(variable)}"
+def function(body: Callable[..., str], arguments: int = 1) -> str:
+    """A lambda whose variables cannot clash with those of an enclosing one."""
+    variables = [f"_v{next(_variables)}" for _ in range(arguments)]
+    head = variables[0] if arguments == 1 else f"({', '.join(variables)})"
+    return f"{head} -> {body(*variables)}"
 
 
 def let(value: str, body: Callable[[str], str]) -> str:

@@ -1,7 +1,7 @@
 """The catalogue's paged tables as typed rows, in their declared schemas.
 
-A value that does not fit its field is kept in the row's ``misfits``, and a top-level field that is not
-declared in its ``other_fields``. A row's columns never depend on what else has landed.
+A value that does not fit its field is kept in the row's ``misfits``, and a field that is not declared, at
+any depth, in its ``other_fields``. A row's columns never depend on what else has landed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from pyspark.sql import types as T
 
 from ingestlib.functions.convert import only_boolean, to_timestamp
 from ingestlib.functions.instants import ISO_LOOSE, ISO_SECONDS, utc_instant
-from ingestlib.functions.sql import literal
 from ingestlib.jobs.codehost.records import lifted_commit_fields
 from ingestlib.jobs.ingestion.catalogue import CHANGED_AT, MISFITS, PagedTable
 from ingestlib.jobs.ingestion.pages import ENVELOPES
 from ingestlib.operators import envelopes
 from ingestlib.operators.changes import flag_keyless
-from ingestlib.operators.conform import DOCUMENT, PARSED, VIOLATIONS, RecordSchema, conform, json_key, with_field
+from ingestlib.operators.conform import DOCUMENT, PARSED, VIOLATIONS, RecordSchema, conform, with_field
 from ingestlib.operators.envelopes import PAGE_ORDER, RECORD, RECORD_JSON
 from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import accepted
@@ -73,10 +72,8 @@ def typed_rows(pages: DataFrame, table: PagedTable) -> DataFrame:
         complete = envelopes.newest_complete(envelopes.listing_status(own, f"{_ENVELOPE} IS NOT NULL"))
         own = lookup(own, complete, envelopes.LISTING, "semi")
     schema = record_schema(table)
-    declared = ", ".join(literal(json_key(each)) for each in schema.struct)
-    others = f"map_filter({RECORD.read_as('map<string, string>')}, (name, _) -> name NOT IN ({declared}))"
     rows = conform(records_of(own, ["account", "parent_number"]), RECORD, schema).withColumnRenamed(VIOLATIONS, MISFITS)
-    rows = rows.withColumns({OTHER_FIELDS: F.expr(others), **_derived_columns(table)})
+    rows = rows.withColumns({OTHER_FIELDS: F.expr(schema.undeclared(RECORD)), **_derived_columns(table)})
     return flag_keyless(rows, table.keys, RECORD_JSON).drop(PARSED, "table_name", "parent_number")
 
 

@@ -1,7 +1,7 @@
 """The declared fields of every paged table, as the services' public APIs name and type them.
 
 Times stay as the services write them. Objects whose keys the customers choose are text maps, and those
-whose shape depends on another field are JSON text. Other top-level fields are kept in ``other_fields``.
+whose shape depends on another field are JSON text. All other fields are kept in ``other_fields``.
 """
 
 _TEXTS = "map<string, string>"

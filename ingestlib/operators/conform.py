@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,9 @@ class RecordSchema:
     """The typed form of a JSON object.
 
     ``fields``
-        A struct type or its DDL. Keys that it lacks are dropped, and missing ones are NULL. A
-        struct needs a non-empty object and a map any object. A field reads the key of its name,
-        or the ``json_key`` in its metadata.
+        A struct type or its DDL. Keys that it lacks are left to ``undeclared``, and missing ones
+        are NULL. A struct needs a non-empty object and a map any object. A field reads the key of
+        its name, or the ``json_key`` in its metadata.
     ``rules``
         Conversions that replace the lenient defaults, by dotted field path or by type name such
         as ``"<bigint>"``. The elements of a list or map have the path of the list or map.
@@ -60,6 +60,40 @@ class RecordSchema:
         """SQL for the list of a record's violations."""
         return f"concat({', '.join([_NO_VIOLATIONS, *self._violations(record, self.struct, '')])})"
 
+    def undeclared(self, record: Json) -> str:
+        """SQL for a map from the path of every key that the fields lack, at any depth, to its value's text.
+
+        A path has dots between keys and list positions, as in ``labels.0.url``. A dot or backslash inside a
+        key gets a backslash before it, so that no two paths are equal.
+        """
+        return f"map_from_entries({self._undeclared(record, self.struct, ())})"
+
+    def _undeclared(self, value: Json, data_type: T.DataType, steps: tuple[str, ...]) -> str:
+        """The entries for a value whose type holds a struct; ``steps`` are SQL for the parts of its path."""
+
+        def in_item(item: str, position: str) -> str:
+            return self._undeclared(Json(item), data_type.elementType, (*steps, f"string({position})"))
+
+        def in_member(member: str) -> str:
+            return self._undeclared(Json(f"{member}.value"), data_type.valueType, (*steps, f"{member}.key"))
+
+        def as_entry(member: str) -> str:
+            return named_struct({"key": _dotted([*steps, f"{member}.key"]), "value": Json(f"{member}.value").text})
+
+        members = f"map_entries({value.members})"
+        if isinstance(data_type, T.ArrayType):
+            lists = f"transform({self._items(value, data_type)}, {function(in_item, 2)})"
+        elif isinstance(data_type, T.MapType):
+            lists = f"transform({members}, {function(in_member)})"
+        else:
+            types = {json_key(each): each.dataType for each in data_type}
+            is_other = function(lambda member: f"{member}.key NOT IN ({', '.join(map(literal, types))})")
+            found = [f"transform(filter({members}, {is_other}), {function(as_entry)})"]
+            nested = (key for key in types if _holds_struct(types[key]))
+            found += [self._undeclared(value[key], types[key], (*steps, literal(key))) for key in nested]
+            lists = f"array({', '.join(found)})"
+        return f"flatten(array_compact({lists}))"
+
     def _values(self, record: Json, struct: T.StructType, path: str) -> dict[str, str]:
         return {each.name: self._value(record[json_key(each)], each.dataType, _below(path, each)) for each in struct}
 
@@ -215,6 +249,19 @@ def _below(path: str, declared: T.StructField) -> str:
     return f"{path}.{declared.name}" if path else declared.name
 
 
+def _dotted(steps: Sequence[str]) -> str:
+    escaped = (rf"replace(replace({step}, '\\', '\\\\'), '.', '\\.')" for step in steps)
+    return f"concat_ws('.', {', '.join(escaped)})"
+
+
+def _holds_struct(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.ArrayType):
+        return _holds_struct(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return _holds_struct(data_type.valueType)
+    return isinstance(data_type, T.StructType)
+
+
 def _map_key(entry: str, data_type: T.MapType) -> str:
     if isinstance(data_type.keyType, T.StringType):
         return f"{entry}.key"

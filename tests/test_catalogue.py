@@ -96,6 +96,20 @@ def test_values_do_not_depend_on_batches_and_nothing_is_lost(spark, landing, war
         assert rows(table.quarantine.read(), "reject_reason", "raw_record") == [("missing_key", '{"created":1}')]
 
 
+def test_undeclared_fields_are_kept_at_any_depth(spark, landing, warehouse):
+    lines = {"url": "/lines", "data": [{"id": "a"}, None, {"period": {"start": 1, "zone": "UTC"}, "taxes": [1, 2]}]}
+    invoice = {"id": "i", "created": 1, "lines": lines, "lines.url": "same path", "note": None}
+    landing.add("api_pages", [page(1, "invoices", {"data": [invoice]}, source_name="payments")])
+    ingest_spec_run(spark, landing.path, warehouse, spec=spec_of("payments.invoices"))
+    assert warehouse.table("payments.invoices").read().first().other_fields == {
+        "lines.url": "/lines",
+        "lines.data.2.period.zone": "UTC",
+        "lines.data.2.taxes": "[1,2]",
+        r"lines\.url": "same path",
+        "note": None,
+    }
+
+
 def test_field_profile_has_no_limit_of_depth_or_width(spark, landing):
     deep = reduce(lambda inner, key: {key: inner}, reversed("abcdefghijkl"), [[True]])
     landing.add("api_pages", [charges(1, deep | {"wide": {f"key{number}": number for number in range(500)}})])
