@@ -7,15 +7,15 @@ toxic or harmless tell which words play that part in the corpus at hand.
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlib.llm.arrays import WHITE_SPACE_PARTS, slices, split_words
+from ingestlib.llm.arrays import WHITE_SPACE_PARTS, owners, slices, split_words
 from ingestlib.llm.documents import doc_id, text_bytes
 from ingestlib.workspace import materialize, scratch_folder
 
@@ -33,9 +33,13 @@ _TELLING_DENSITY = 1000
 _SLICE_BYTES = 2**20
 
 
-def bare(word: bytes) -> str:
-    """A word as block lists have it: in lower case, and without the punctuation around it."""
-    return word.decode(errors="replace").strip(_PUNCTUATION).lower()
+def bare(words: pa.Array) -> pa.Array:
+    """Words as block lists have them: in lower case, without the punctuation around them, and as valid UTF-8."""
+    try:
+        spelled = words.cast(pa.string())
+    except pa.ArrowInvalid:
+        spelled = pa.array([word.decode(errors="replace") for word in words.to_pylist()])
+    return pc.utf8_lower(pc.utf8_trim(spelled, _PUNCTUATION))
 
 
 def learn_blocked_words(
@@ -62,8 +66,7 @@ def learn_blocked_words(
     texts = documents.select(doc_id(), text_bytes()).join(F.broadcast(sample), "doc_id")
     counts = (
         texts.select("text", F.when(F.col("toxic"), F.xxhash64("text")).alias("toxic_text"))
-        .mapInArrow(_distinct_words, "toxic_text bigint, words array<string>")
-        .select("toxic_text", F.explode("words").alias("word"))
+        .mapInArrow(_distinct_words, "toxic_text bigint, word string")
         .groupBy("word")
         .agg(F.count_distinct("toxic_text").alias("n_toxic"), F.expr("count_if(toxic_text IS NULL) + 1 AS n_harmless"))
     )
@@ -78,9 +81,11 @@ def learn_blocked_words(
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All words of a harmless text, or the telling ones of a toxic text; and the empty word, which counts texts."""
     for batch in slices(batches, _SLICE_BYTES):
-        words, found = split_words(batch["text"], WHITE_SPACE_PARTS), []
-        spellings = np.array([bare(word) for word in words.vocabulary.to_pylist()], object)
-        for codes, toxic_text in zip(np.split(words.codes, words.bounds[1:-1]), batch["toxic_text"]):
-            too_few = len(codes) // _TELLING_DENSITY if toxic_text.is_valid else 0
-            found.append(["", *(word for word, count in Counter(spellings[codes]).items() if word and count > too_few)])
-        yield batch.drop_columns("text").append_column("words", pa.array(found, pa.list_(pa.string())))
+        words = split_words(batch["text"], WHITE_SPACE_PARTS)
+        coded = bare(words.vocabulary).dictionary_encode()
+        pairs, uses = np.unique(owners(words.bounds) << 32 | coded.indices.to_numpy()[words.codes], return_counts=True)
+        toxic_text, word = batch["toxic_text"].take(pairs >> 32), coded.dictionary.take(pairs & 0xFFFFFFFF)
+        is_telling = pc.or_(toxic_text.is_null(), uses * _TELLING_DENSITY > np.diff(words.bounds)[pairs >> 32])
+        sightings = pa.record_batch({"toxic_text": toxic_text, "word": word})
+        yield sightings.filter(pc.and_(is_telling, pc.not_equal(word, "")))
+        yield pa.record_batch({"toxic_text": batch["toxic_text"], "word": pa.repeat("", len(batch))})

@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
@@ -46,15 +47,16 @@ _SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?\"”»。")
 
 def measure(documents: DataFrame, beside: Sequence[Column], blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
     """Per row, the columns ``beside`` and the ``MEASURES`` of its ``text``. All are 0 for a NULL or empty text."""
-    count = partial(_measure, blocked={bare(word.encode()) for word in blocked_words} - {""})
+    blocked = bare(pa.array(blocked_words, pa.string()))
+    count = partial(_measure, blocked=blocked.filter(pc.not_equal(blocked, "")))
     fields = [*documents.select(*beside).schema, *(T.StructField(name, T.LongType()) for name in MEASURES)]
     return documents.select(*beside, text_bytes()).mapInArrow(count, T.StructType(fields))
 
 
-def _measure(batches: Iterator[pa.RecordBatch], blocked: set[str]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], blocked: pa.Array) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
         words = split_words(batch["text"], WHITE_SPACE_PARTS)
-        is_blocked = np.array([bare(word) in blocked for word in words.vocabulary.to_pylist()], bool)
+        is_blocked = pc.is_in(bare(words.vocabulary), blocked).to_numpy(zero_copy_only=False)
         counts = pa.RecordBatch.from_pylist([_count_characters_and_lines(text) for text in batch["text"].to_pylist()])
         columns = dict(zip(counts.schema.names, counts.columns)) | {
             "n_words": np.diff(words.bounds),

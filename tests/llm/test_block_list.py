@@ -65,3 +65,9 @@ def test_a_long_list_counts_whole_words_in_any_case(spark):
     blocked = ["ÉFRUM", "...", *(f"word{number}" for number in range(100_000))]
     documents = documents_of(spark, [(1, "Éfrum! “éfrum” éfrums ... (Word99999) sword1"), (2, None)])
     assert rows(write_ledger(documents, blocked_words=blocked), "doc_id", "n_blocked_words") == [(1, 3), (2, 0)]
+
+
+def test_bytes_that_are_no_text_do_not_stop_the_count(spark):
+    # Corrupted on purpose.
+    broken = spark.sql("SELECT 1 AS doc_id, string(concat(X'C3', binary(' Idiot! '), X'FFFE')) AS text")
+    assert rows(write_ledger(broken), "n_words", "n_blocked_words") == [(3, 1)]
