Read each destination once per run in scheduled_runs_change_feed

Symptom: A daily run of a few thousand rows scanned each stored table two or three times, and the first run computed every destination twice.
Evidence: Pending changes were merged into the whole table before it was narrowed to the batch, and the join was planned before the batch's size was known. On the large input: 3,246,540 rows read, 133 exchanges, 217 MB shuffled, 62 CPU s, 51 MB in the largest task.
Fix: Narrow settled and pending rows to the batch's keys and the watched columns first, then reduce the old and the new state in one pass. A new destination is written first and its inserts are read from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 736 s, shuffle 1.75 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 13.01 -> 7.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 2454 -> 1859 s, shuffle 13.81 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 96.87 -> 44.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1136 -> 741 s, shuffle 1.70 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.07 -> 7.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,14 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestlib.operators.changes import Reduction, live
+from ingestlib.operators.changes import DELETED, HISTORY_COLUMNS, Reduction, live
 from ingestlib.operators.rejects import accepted
 from ingestlib.plans.ingest import Flow
-from ingestlib.sinks.table import Table
+from ingestlib.sinks.table import Progress, Table
 from ingestlib.sinks.warehouse import Warehouse
-from ingestlib.streaming.flows import LAST_BATCH, apply_batch, no_rows
+from ingestlib.streaming.flows import LAST_BATCH, apply_batch, no_rows, quarantine_batch
 from ingestlib.workspace import cached, concurrently, materialize
 
+CREATED_BY_RUN = "created_by_run"
+
+# Tells the states before and after a batch apart. The name sorts first, so it sways no tie that content decides.
+_IS_AFTER = "$after"
+
 
 class Watched(NamedTuple):
     """The ``key`` by which the rows of a destination are compared, and the ``columns`` in which they may differ."""
@@ -36,21 +42,35 @@ def apply_and_publish(
 ) -> None:
     """Append to ``published`` what the batches of a run, numbered from 1, change, then apply them, once.
 
-    The changes are committed first, so a run that is resumed in between still has them.
+    The changes are committed first, so a run that is resumed in between still has them. Only a new destination
+    is written ahead of them: all its rows are inserts, so they are read from it and not computed a second time.
     """
 
+    def create(flow: Flow, batch: DataFrame) -> None:
+        def write(table: Table, rows: DataFrame, progress: Progress) -> None:
+            flow.writer(table, rows, {**progress, CREATED_BY_RUN: run_no})
+
+        if not (table := flow.table(warehouse)).exists():
+            apply_batch(table, write, accepted(batch), run_no)
+
     def changes(flow: Flow, batch: DataFrame) -> DataFrame:
-        name = ".".join(flow.destination.name)
-        found = row_changes(flow.table(warehouse), accepted(batch), flow.reduction, watched[name])
+        table, name = flow.table(warehouse), ".".join(flow.destination.name)
+        if table.progress.get(CREATED_BY_RUN) == table.progress.get(LAST_BATCH) == run_no:
+            found = _inserts(table.stored(), watched[name])
+        else:
+            found = row_changes(table, accepted(batch), flow.reduction, watched[name])
         return found.select(F.lit(run_no).cast("bigint").alias("run_no"), F.lit(name).alias("destination"), "*")
 
     def apply(flow: Flow, batch: DataFrame) -> None:
-        apply_batch(flow.table(warehouse), flow.writer, batch, run_no)
+        apply_batch(flow.table(warehouse), flow.writer, accepted(batch), run_no)
 
     with ExitStack() as caches:
-        for _, batch in batches:
-            caches.enter_context(cached(batch))
+        # Counting the rejects fills each cache once, also one that flows share. Spark then knows
+        # the size of a batch, and does not shuffle a stored table to join it with a small one.
+        for flow, batch in batches:
+            quarantine_batch(flow.table(warehouse), caches.enter_context(cached(batch)), run_no)
         if run_no > published.progress.get(LAST_BATCH, 0):
+            concurrently(warehouse.spark, lambda each: create(*each), batches)
             found = concurrently(warehouse.spark, lambda each: changes(*each), batches)
             published.append(reduce(DataFrame.union, found), {LAST_BATCH: run_no})
         concurrently(warehouse.spark, lambda each: apply(*each), batches)
@@ -61,11 +81,37 @@ def row_changes(table: Table, batch: DataFrame, reduction: Reduction, watched: W
 
     The columns are ``record_key``, ``change_type``, ``changed_columns``, and ``old_values`` and ``new_values`` as JSON.
     """
-    if table.exists():
-        before, _ = materialize(reduction.split(table.stored(), batch)[0])
-    else:
-        before = no_rows(reduction.apply(batch))
-    after = reduction.apply(before.unionByName(batch, allowMissingColumns=True))
+    if not table.exists():
+        return _inserts(reduction.apply(batch), watched)
+    stored, batch = (_deciding_columns(rows, reduction, watched) for rows in (table.unmerged(), batch))
+    # Narrowing before the merge scans the table once. A pending version that lies before the narrowed
+    # ones may get too late an end, but the same one on both sides, so it never shows as a change.
+    known = reduction.split(stored, batch)[0].withColumn(_IS_AFTER, F.expr("explode(array(false, true))"))
+    changes = known.unionByName(batch.withColumn(_IS_AFTER, F.lit(True)), allowMissingColumns=True)
+    if reduction.kind == "history":
+        # A history reads its input several times.
+        changes, _ = materialize(changes)
+    by_state = replace(reduction, rule=replace(reduction.rule, keys=[*reduction.rule.keys, _IS_AFTER]))
+    states, _ = materialize(by_state.apply(changes))
+    return _differences(states.where(~F.col(_IS_AFTER)), states.where(F.col(_IS_AFTER)), watched)
+
+
+def _deciding_columns(rows: DataFrame, reduction: Reduction, watched: Watched) -> DataFrame:
+    """Only the columns that are watched or that pick the winning change. Without tie breakers, all do."""
+    rule = reduction.rule
+    if not rule.tie_breakers:
+        return rows
+    paths = [*rule.keys, rule.sequence_by, *rule.tie_breakers, *reduction.totals, *watched.key, *watched.columns]
+    roots = {path.split(".")[0].strip("`").lower() for path in [*paths, DELETED, *HISTORY_COLUMNS]}
+    return rows.drop(*(name for name in rows.columns if name.split(".")[0].lower() not in roots))
+
+
+def _inserts(rows: DataFrame, watched: Watched) -> DataFrame:
+    """All rows as inserts. The limit lets the optimizer drop the join with the empty side."""
+    return _differences(no_rows(rows).limit(0), rows, watched)
+
+
+def _differences(before: DataFrame, after: DataFrame, watched: Watched) -> DataFrame:
     old, new = (
         live(rows).select(*watched.key, F.struct(*watched.columns).alias(side))
         for side, rows in (("old", before), ("new", after))

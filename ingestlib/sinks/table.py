@@ -109,6 +109,10 @@ class Table:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
 
+    def unmerged(self) -> DataFrame:
+        """The settled rows and the pending changes as they lie, in one scan. Reducing them gives ``stored``."""
+        return self.stored(self._head().parts)
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as of now; later writes do not disturb the returned DataFrame."""
         return live(self.stored(parts))

@@ -78,6 +78,12 @@ def write_once(table: Table, rows: DataFrame, writer: Writer, batch_id: int) ->
         writer(table, rows, {LAST_BATCH: batch_id})
 
 
+def quarantine_batch(table: Table, batch: DataFrame, batch_id: int) -> None:
+    """Send a micro-batch's marked rows, counted, to the table's quarantine, unless that took them before."""
+    if REJECT_REASON in batch.columns:
+        write_once(table.quarantine, rejected(batch), writers.append_counted, batch_id)
+
+
 def apply_batch(table: Table, writer: Writer, batch: DataFrame, batch_id: int) -> None:
     """Send a micro-batch's marked rows, counted, to the table's quarantine and the others to the table."""
     writes = [(table, accepted(batch), writer)]
