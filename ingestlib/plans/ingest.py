@@ -58,10 +58,10 @@ class Flow:
         """How a batch changes the destination, unless that follows snapshots."""
         return writers.append if self.info.mode == "append" else writers.upsert(self.reduction)
 
-    def table(self, warehouse: Warehouse) -> Table:
+    def table(self, warehouse: Warehouse, counted: bool = False) -> Table:
         """The stored table. That of a matrix keeps the rows of each of its destinations together."""
         clustered_by = None if self.destination.sets is None else DESTINATION
-        return warehouse.table(*self.destination.name, clustered_by=clustered_by)
+        return warehouse.table(*self.destination.name, clustered_by=clustered_by, counted=counted)
 
     def rows(self, read: Callable[[bool], DataFrame]) -> DataFrame:
         """The rows to apply, unusable ones marked. ``read`` gives the table's rows, or if told so its deleted ones."""
@@ -122,14 +122,14 @@ def ingest(
 
     def run(flow: Flow, rows: DataFrame) -> tuple:
         destination, mode = flow.destination, flow.info.mode
-        table, name = flow.table(warehouse), ".".join(destination.name)
+        table, name = flow.table(warehouse, counted=True), ".".join(destination.name)
         if full_refresh is True or name in (full_refresh or ()):
             table.reset()
         flow.run(rows, table)
         if len(destination.name) > 1:
             warehouse.publish(*destination.name)
         scd_type = None if mode == "append" else destination.scd_type
-        return name, destination.source_table, mode, scd_type, table.read().count()
+        return name, destination.source_table, mode, scd_type, table.row_count()
 
     runs = [partial(run, flow, rows_of(flow)) for flow in plan(spark, spec, source)]
     return small_frame(spark, concurrently(spark, lambda each: each(), runs), _REPORT)

@@ -18,12 +18,12 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestlib.files import Folder
-from ingestlib.operators.changes import ChangeRule, Reduction, live
+from ingestlib.operators.changes import DELETED, ChangeRule, Reduction, live
 from ingestlib.operators.joins import lookup
 
 Progress = Mapping[str, Any]
@@ -59,18 +59,26 @@ class Table:
     """The table in the folder ``path``, created by its first write.
 
     With ``clustered_by``, every write keeps the rows of each value of that column together, so that
-    Parquet's statistics let a read of one value skip the others.
+    Parquet's statistics let a read of one value skip the others. With ``counted``, every write counts
+    its rows as they pass, for ``row_count``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET, clustered_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+        clustered_by: str | None = None,
+        counted: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.rows_per_bucket = rows_per_bucket
         self.clustered_by = clustered_by
+        self.counted = counted
         self._folder = Folder(spark, self.path)
         self._known: _Commit | None = None
+        self._live_rows_written: dict[frozenset[str], int] = {}
 
     @cached_property
     def quarantine(self) -> Table:
@@ -117,6 +125,14 @@ class Table:
         """The table as of now; later writes do not disturb the returned DataFrame."""
         return live(self.stored(parts))
 
+    def row_count(self) -> int:
+        """How many rows ``read`` gives. They are not read if all come from whole writes that this object counted."""
+        listed = set(self._head().parts.values())
+        writes = {folders: count for folders, count in self._live_rows_written.items() if folders <= listed}
+        if writes and set().union(*writes) == listed and not self._parts_named(_PENDING):
+            return sum(writes.values())
+        return self.read().count()
+
     def read_key(self, *values: Any) -> DataFrame:
         """The rows of one group of ``replace_groups``, from its bucket alone."""
         head = self._head()
@@ -271,10 +287,17 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> str:
         folder = f"data/{self._head().version + 1:08d}-{uuid4().hex[:12]}"
-        if self.clustered_by:
-            order = [*(partition_by or ()), self.clustered_by]
-            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
+        order = [*(partition_by or ()), self.clustered_by] if self.clustered_by else []
+        rows = rows.hint("rebalance", *order) if order else rows
+        if self.counted:
+            # After the last shuffle, a task that runs twice is counted once.
+            is_live = f"NOT {DELETED} <=> true" if DELETED in rows.columns else "true"
+            rows = rows.observe(seen := Observation(), F.expr(f"count_if({is_live}) AS live"))
+        rows = rows.sortWithinPartitions(*order) if order else rows
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        if self.counted:
+            written = self._part_folders(folder).values() if partition_by else [folder]
+            self._live_rows_written[frozenset(written)] = seen.get["live"]
         return folder
 
     def _write_parts(self, labelled: DataFrame) -> dict[str, str]:

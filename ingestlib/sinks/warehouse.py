@@ -25,9 +25,9 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder, for a run that nobody will resume."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def table(self, *name: str, clustered_by: str | None = None) -> Table:
+    def table(self, *name: str, clustered_by: str | None = None, counted: bool = False) -> Table:
         """The table of this name, whether or not it exists yet."""
-        return Table(self.spark, self._path(name), self.rows_per_bucket, clustered_by)
+        return Table(self.spark, self._path(name), self.rows_per_bucket, clustered_by, counted)
 
     def schema(self, *name: str) -> Warehouse:
         """The warehouse of the tables whose names start like this."""

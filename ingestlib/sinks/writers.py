@@ -19,6 +19,7 @@ from ingestlib.operators.joins import lookup
 from ingestlib.operators.rejects import REJECT_REASON, accepted, reject_counts, rejected
 from ingestlib.operators.snapshots import SnapshotRule
 from ingestlib.sinks.table import Progress, Table
+from ingestlib.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -119,26 +120,40 @@ def apply_snapshots(
     for deletes, and this raises until the table is reset.
     """
     last, applied_rows = table.progress.get(LAST_SNAPSHOT), table.progress.get(LAST_SNAPSHOT_ROWS)
-    if applied_rows is not None and _row_count(series, rule, last) > applied_rows:
-        raise ValueError(f"Snapshot {last} has grown since it was applied to {table.path}; it needs a full refresh.")
-    for pending in snapshots.snapshot_numbers(series, rule, after=last):
-        for start in range(0, len(pending), per_commit):
-            numbers = pending[start : start + per_commit]
-            noted = {LAST_SNAPSHOT_ROWS: _row_count(series, rule, numbers[-1])}
-            apply_numbered(table, series, rule, numbers, noted, keep_history=keep_history)
+    with cached(_tally(series, rule, last)) as tally:
+        if applied_rows is not None and _row_count(tally, rule, last) > applied_rows:
+            raise ValueError(
+                f"Snapshot {last} has grown since it was applied to {table.path}; it needs a full refresh."
+            )
+        for pending in snapshots.snapshot_numbers(tally, rule, after=last):
+            all_usable = REJECT_REASON not in tally.columns or rejected(tally).isEmpty()
+            for start in range(0, len(pending), per_commit):
+                numbers = pending[start : start + per_commit]
+                noted = {LAST_SNAPSHOT_ROWS: _row_count(tally, rule, numbers[-1])}
+                apply_numbered(table, series, rule, numbers, noted, keep_history=keep_history, all_usable=all_usable)
     if not table.exists():
         apply_numbered(table, series, rule, [], {}, keep_history=keep_history)
 
 
 def apply_numbered(
-    table: Table, series: DataFrame, rule: SnapshotRule, numbers: list[int], noted: Progress, *, keep_history: bool
+    table: Table,
+    series: DataFrame,
+    rule: SnapshotRule,
+    numbers: list[int],
+    noted: Progress,
+    *,
+    keep_history: bool,
+    all_usable: bool = False,
 ) -> None:
-    """Apply the snapshots ``numbers`` in one commit. A number without rows is a snapshot of an empty table."""
+    """Apply the snapshots ``numbers`` in one commit. A number without rows is a snapshot of an empty table.
+
+    A series that is known to be ``all_usable`` is not searched for marked rows.
+    """
     progress = {**noted, LAST_SNAPSHOT: numbers[-1] if numbers else None}
     if REJECT_REASON in series.columns and numbers:
         taken = table.quarantine.progress.get(LAST_SNAPSHOT, numbers[0] - 1)
         unseen = F.col(rule.snapshot_by).between(max(taken + 1, numbers[0]), numbers[-1])
-        append_counted(table.quarantine, rejected(series).where(unseen), progress)
+        append_counted(table.quarantine, rejected(series).where(F.lit(False) if all_usable else unseen), progress)
     open_versions = table.read({OPEN_VERSIONS} if keep_history else None) if table.exists() else None
     versions = snapshots.snapshot_history(accepted(series), rule, numbers, open_versions)
     if keep_history:
@@ -148,5 +163,12 @@ def apply_numbered(
         table.overwrite(versions.where("is_current").drop("valid_to", "is_current"), progress)
 
 
-def _row_count(series: DataFrame, rule: SnapshotRule, number: int) -> int:
-    return series.where(F.col(rule.snapshot_by) == number).count()
+def _tally(series: DataFrame, rule: SnapshotRule, first: int | None) -> DataFrame:
+    """The number of ``_rows`` per snapshot from ``first`` on and reject reason. These few counts fit one task."""
+    wanted = series if first is None else series.where(F.col(rule.snapshot_by) >= first)
+    groups = [rule.snapshot_by, *([REJECT_REASON] if REJECT_REASON in series.columns else [])]
+    return wanted.groupBy(groups).agg(F.expr("count(*) AS _rows")).repartition(1)
+
+
+def _row_count(tally: DataFrame, rule: SnapshotRule, number: int) -> int:
+    return sum(row["_rows"] for row in tally.where(F.col(rule.snapshot_by) == number).collect())

@@ -85,11 +85,12 @@ def quarantine_batch(table: Table, batch: DataFrame, batch_id: int) -> None:
 
 
 def apply_batch(table: Table, writer: Writer, batch: DataFrame, batch_id: int) -> None:
-    """Send a micro-batch's marked rows, counted, to the table's quarantine and the others to the table."""
-    writes = [(table, accepted(batch), writer)]
-    if REJECT_REASON in batch.columns:
-        writes.append((table.quarantine, rejected(batch), writers.append_counted))
-    concurrently(table.spark, lambda write: write_once(*write, batch_id), writes)
+    """Send a micro-batch's marked rows, counted, to the table's quarantine and the others to the table.
+
+    The count comes first and fills the batch's cache. Jobs that start side by side would each compute the batch.
+    """
+    quarantine_batch(table, batch, batch_id)
+    write_once(table, accepted(batch), writer, batch_id)
 
 
 def sync(
