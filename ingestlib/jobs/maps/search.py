@@ -148,14 +148,15 @@ def searched_places(spark: SparkSession, landing: str, sets: DataFrame) -> DataF
     faults = TEXT_FAULTS | {name: f"text_query IS NULL AND {fault}" for name, fault in NEARBY_FAULTS.items()}
     checked = flag(flag(given, misfits).withColumns(typed), faults)
     numbered = checked.withColumn("search_id", F.monotonically_increasing_id())
-    searches, fault = materialize(numbered, F.min(REJECT_REASON))
+    searches, (fault, text_count) = materialize(numbered, F.struct(F.min(REJECT_REASON), F.count("text_query")))
     if fault:
         raise ValueError(f"A search for places is faulty: {fault}.")
 
     circles = searches.where("text_query IS NULL")
     centred = with_centres(spark, landing, circles.where("location_address IS NOT NULL")).select(searches.columns)
     nearby = nearby_places(spark, landing, centred.union(circles.where("location_address IS NULL")))
-    matching = matching_places(spark, landing, searches.where("text_query IS NOT NULL"))
+    # Without text searches, the constant lets Spark leave out the word index of all places.
+    matching = matching_places(spark, landing, searches.where(F.isnotnull("text_query") & F.lit(text_count > 0)))
     found = nearby.unionByName(matching, allowMissingColumns=True).join(searches, "search_id")
     kept = found.select("destination", "place_id").distinct()
     return lookup(kept, current_places(spark, landing), ["place_id"], "inner")

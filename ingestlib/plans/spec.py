@@ -106,13 +106,14 @@ def _shared_destination(matrix: Mapping[str, Any]) -> Destination:
     target, given = matrix.get("destination", {}), matrix["parameters"]
     names = {f"destination_{part}": target.get(part) for part in ("catalog", "schema", "table")}
     common = _destination({"source_table": matrix.get("source_table"), **names} | _configured(matrix, {}))
-    texts = given.select(*(F.col(identifier(name)).cast("string") for name in given.columns))
+    # Written first, so that the check for an empty matrix does not compute the sets a second time.
+    texts, _ = materialize(given.select(*(F.col(identifier(name)).cast("string") for name in given.columns)))
     sets = with_common_options(texts, {name: value for name, value in common.options.items() if name in given.columns})
     if DESTINATION not in given.columns:
         template = F.lit(target.get("table_template", ""))
         sets = sets.select("*", destination_name(template, given.columns, F.lit(common.source_table)))
     shared = {name: value for name, value in common.options.items() if name not in given.columns}
-    return replace(common, options=shared, sets=materialize(sets)[0])
+    return replace(common, options=shared, sets=sets)
 
 
 def _configured(matrix: Mapping[str, Any], parameters: Mapping[str, Any]) -> dict[str, Any]:

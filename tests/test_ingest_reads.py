@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from ingestlib.jobs.ingestion import ingest_spec_run
+from ingestlib.jobs.maps.search import searched_places
+from ingestlib.plans.spec import destinations_of
+from ingestlib.workspace import small_frame
 from tests.compare import rows
-from tests.landings import place
+from tests.landings import geocode, place
 from tests.metering import metered
-from tests.test_ingest import TICKETS, table
+from tests.test_ingest import TICKETS, matrix_of, table
 
 
 def test_snapshots_are_read_once_for_their_sizes_and_once_for_their_rows(spark, landing, warehouse):
@@ -38,3 +41,27 @@ def test_reported_counts_follow_empty_repeated_keyless_and_deleted_rows(spark, l
         names, counts = zip(*rows(ingest_spec_run(spark, landing.path, warehouse), "destination", "row_count"))
         assert list(counts) == expected == [warehouse.table(name).read().count() for name in names]
     assert warehouse.table("places_history").quarantine.progress["reject_counts"] == {"missing_key": 1}
+
+
+def test_parameter_sets_are_computed_once_with_their_nulls_and_common_options(spark, tmp_path):
+    size, folder = 10_000, str(tmp_path / "numbers")
+    spark.range(size).write.parquet(folder)
+    parameters = spark.read.parquet(folder).selectExpr("nullif(id % 3, 0) AS repo").distinct()
+    with metered(spark) as work:
+        (destination,) = destinations_of(spark, {"objects": [matrix_of("t", "r{repo}", parameters, repo="9")]})
+    assert size <= work.rows_read < size + 100
+    assert rows(destination.sets) == [("1", "r1"), ("2", "r2"), ("9", "r9")]
+
+
+def test_the_words_of_places_are_indexed_only_for_text_searches(spark, landing, capsys):
+    mill = place(2, 51, 8, formatted_address="Mill Lane")
+    landing.add("place_snapshots", [place(1, 50.001, 8), mill, mill, place(3, None, None)])
+    landing.add("geocode_responses", [geocode(1, "Old Town", 50, 8)])
+    schema = "destination string, location_address string, radius string, text_query string"
+    towns = [("a", "Old Town", "500", None)] * 2 + [("b", "Nowhere", "500", None)]
+    texts = [("c", None, None, "mill"), ("d", None, None, "")]
+    for more, expected in (([], [("a", "p1")]), (texts, [("a", "p1"), ("c", "p2")])):
+        found = searched_places(spark, landing.path, small_frame(spark, towns + more, schema))
+        found.explain()
+        assert ("frequency" in capsys.readouterr().out) == bool(more)
+        assert rows(found, "destination", "place_id") == expected
